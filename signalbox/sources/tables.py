@@ -48,3 +48,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_patterns(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept issue patterns, from Parquet or from a ``.csv`` file with ``;`` and a header."""
+    reader = spark.read.schema(SCHEMAS["issue_patterns"])
+    if path.endswith(".csv"):
+        patterns = reader.csv(path, sep=";", header=True, mode="FAILFAST")
+        return patterns.fillna("", ["issue_affiliate"])
+    return reader.parquet(path)
