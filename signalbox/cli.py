@@ -12,10 +12,10 @@ from signalbox.functions.times import as_day
 from signalbox.jobs import ingest, issues, refund_model, refunds
 from signalbox.queries.catalog import named_queries
 from signalbox.sources.database import Database, read_day_keys
-from signalbox.sources.feed_json import FEED_FIELDS, read_feed
+from signalbox.sources.feed_json import read_feed
 from signalbox.sources.files import read_whole_files
 from signalbox.sources.reports import read_refund_report
-from signalbox.sources.tables import read_patterns
+from signalbox.sources.tables import FEED_FIELDS, read_patterns
 
 Arguments = argparse.Namespace
 

@@ -13,4 +13,15 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
     ``lit`` builds one expression per element, which makes long lists slow to plan. This is one
     expression of any length, and the optimiser evaluates it once.
     """
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.expr(constant_sql(value, data_type))
+
+
+def constant_sql(value: list | dict, data_type: DataType | str) -> str:
+    """``constant`` as SQL text, for expressions that hold many of them."""
+    type_name = data_type if isinstance(data_type, str) else data_type.json()
+    return f"from_json({text_sql(json.dumps(value))}, {text_sql(type_name)})"
+
+
+def text_sql(text: str) -> str:
+    """Any text as an SQL constant. It is spelt in hexadecimal, so no character needs escaping."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"

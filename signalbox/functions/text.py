@@ -34,9 +34,14 @@ def digit_shape(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "#")
 
 
+def is_written_like(text: Column, pattern: str) -> Column:
+    """Whether all of the text fits the regular expression."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def if_written_like(text: Column, pattern: str) -> Column:
     """The text if all of it fits the regular expression, else null.
 
     Spark's casts forgive padding, other case and missing parts; this guard makes them strict.
     """
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+    return F.when(is_written_like(text, pattern), text)

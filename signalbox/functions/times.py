@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import floor_div
-from signalbox.functions.text import if_written_like
+from signalbox.functions.text import if_written_like, is_written_like
 
 Day = dt.date | str
 
@@ -25,9 +25,8 @@ _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _OFFSET = r"[+-]\d\d:\d\d"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
-_WORDY_DAY = (
-    r"(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d\d"
-)
+_WORDY_DAY = r"(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) \w\w\w \d\d"
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 
 def as_day(value: Day) -> dt.date:
@@ -56,7 +55,8 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_feed_date(text: Column) -> Column:
     """A date written like ``Mon Dec 04 2023``. The weekday word need not fit the date."""
-    return F.try_to_date(_without_weekday(text, f"{_WORDY_DAY} {_YEAR}"), "MMM dd yyyy")
+    day = _in_iso_order(text, len("04")).try_cast("date")
+    return F.when(is_written_like(text, f"{_WORDY_DAY} {_YEAR}"), day)
 
 
 def parse_trip_time(text: Column, zone: str) -> Column:
@@ -64,9 +64,9 @@ def parse_trip_time(text: Column, zone: str) -> Column:
 
     ``zone`` is an offset such as ``+03:00`` or a region such as ``Europe/Helsinki``.
     """
-    local = _without_weekday(text, f"{_WORDY_DAY} {_CLOCK} {_YEAR}")
-    as_if_utc = F.try_to_timestamp(F.concat(local, F.lit("Z")), F.lit("MMM dd HH:mm:ss yyyyX"))
-    return F.to_utc_timestamp(as_if_utc, zone)
+    as_if_utc = F.concat(_in_iso_order(text, len("04 07:05:00")), F.lit("Z")).try_cast("timestamp")
+    instant = F.to_utc_timestamp(as_if_utc, zone)
+    return F.when(is_written_like(text, f"{_WORDY_DAY} {_CLOCK} {_YEAR}"), instant)
 
 
 def parse_booking_time(text: Column) -> Column:
@@ -95,5 +95,7 @@ def weekday_name(day: Column) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))
 
 
-def _without_weekday(text: Column, form: str) -> Column:
-    return F.substr(if_written_like(text, form), F.lit(len("Mon ") + 1))
+def _in_iso_order(text: Column, day_length: int) -> Column:
+    """``Mon Dec <day> 2023`` as ``2023-12-<day>``, which a cast reads faster than any pattern."""
+    month = F.find_in_set(F.substring(text, 5, 3), F.lit(_MONTHS))
+    return F.concat_ws("-", F.substring(text, -4, 4), month, F.substring(text, 9, day_length))

@@ -9,7 +9,7 @@ one second, and however often they were delivered, they leave their task as a si
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import floor_div
@@ -30,46 +30,43 @@ def first_per_anchored_bin(
     time: str,
     weight: str,
     bin_seconds: int,
+    counted: bool = False,
     hot_key_ticks: int = HOT_KEY_TICKS,
 ) -> DataFrame:
-    """One row per key and bin: ``bin_no``, the earliest ``time``, its ``weight``, ``n_events``.
+    """One row per key and bin: ``bin_no``, the earliest ``time`` and its ``weight``.
 
     Weights are non-negative 32-bit integers; of several earliest events the heaviest is kept.
+    ``counted`` adds the bin's ``n_events``.
 
     An ordinary key finds its anchor in a window, at the cost of one shuffle. The anchors of hot
     keys are aggregated and broadcast instead, so that their ticks are shuffled by bin and spread
-    over all tasks.
+    over all tasks. The events are read once.
     """
-    ticks = to_ticks(events, keys, time, weight)
-    hot = (
-        ticks.groupBy(*keys)
-        .agg(F.min("second").alias("hot_anchor"), F.count("*").alias("n_ticks"))
-        .where(F.col("n_ticks") > hot_key_ticks)
-        .orderBy(F.desc("n_ticks"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .drop("n_ticks")
-    )
+    ticks = to_ticks(events, keys, time, weight, counted)
     hot_bin = floor_div(F.col("second") - F.col("hot_anchor"), bin_seconds)
     own_anchor = F.min("second").over(Window.partitionBy(*keys, "hot_bin"))
     anchored = (
-        ticks.join(F.broadcast(hot), list(keys), "left")
+        ticks.join(F.broadcast(_hot_anchors(ticks, keys, hot_key_ticks)), list(keys), "left")
         .withColumn("hot_bin", hot_bin)
         .withColumn("anchor", F.coalesce("hot_anchor", own_anchor))
     )
     return first_per_bin(anchored, [*keys, "hot_bin"], time, weight, bin_seconds).drop("hot_bin")
 
 
-def to_ticks(events: DataFrame, keys: Sequence[str], time: str, weight: str) -> DataFrame:
-    """One row per key and whole ``second``, with ``n_events`` and the second's ``first`` event.
+def to_ticks(
+    events: DataFrame, keys: Sequence[str], time: str, weight: str, counted: bool = False
+) -> DataFrame:
+    """One row per key and whole ``second``, with its ``first`` event and perhaps ``n_events``.
 
     ``first`` packs the event's microsecond and weight into one number whose minimum is the
     earliest, then heaviest event. A struct would do the same, but only in a sorting aggregation.
     """
     microsecond = F.coalesce(F.pmod(F.unix_micros(time), F.lit(MICROS_PER_SECOND)), F.lit(0))
     packed = F.shiftleft(microsecond, _WEIGHT_BITS) + (_MAX_WEIGHT - F.col(weight))
-    return events.groupBy(*keys, F.unix_seconds(time).alias("second")).agg(
+    ticks = events.groupBy(*keys, F.unix_seconds(time).alias("second")).agg(
         F.min(packed).alias("first"), F.count("*").alias("n_events")
     )
+    return ticks if counted else ticks.drop("n_events")
 
 
 def first_per_bin(
@@ -87,16 +84,46 @@ def first_per_bin(
         precedence = F.shiftleft(second_in_bin, _FIRST_BITS) + F.col("first")
     else:
         precedence = F.struct(second_in_bin, "first")
+    counts = _counts(ticks)
     bins = ticks.groupBy(*keys, floor_div(elapsed, bin_seconds).alias("bin_no")).agg(
         F.min("second").alias("second"),
         F.min_by("first", precedence).alias("first"),
-        F.sum("n_events").alias("n_events"),
+        *(F.sum(name).alias(name) for name in counts),
     )
-    micros = F.col("second") * MICROS_PER_SECOND + F.shiftright("first", _WEIGHT_BITS)
     return bins.select(
         *keys,
         "bin_no",
-        F.timestamp_micros(micros).alias(time),
+        _first_time().alias(time),
         (_MAX_WEIGHT - F.col("first").bitwiseAND(_MAX_WEIGHT)).cast("int").alias(weight),
-        "n_events",
+        *counts,
     )
+
+
+def _hot_anchors(ticks: DataFrame, keys: Sequence[str], hot_key_ticks: int) -> DataFrame:
+    """The ``hot_anchor`` of at most ``MAX_HOT_KEYS`` keys.
+
+    Every column of the ticks is used here on purpose. Spark shares their shuffle with the binning
+    only if both need the same columns, and would otherwise compute the events a second time.
+    """
+    sizes = ["n_ticks", *_counts(ticks)]
+    return (
+        ticks.groupBy(*keys)
+        .agg(
+            F.unix_seconds(F.min(_first_time())).alias("hot_anchor"),
+            F.count("*").alias("n_ticks"),
+            *(F.sum(name).alias(name) for name in _counts(ticks)),
+        )
+        .where(F.col("n_ticks") > hot_key_ticks)
+        .orderBy(*map(F.desc, sizes), *keys)
+        .limit(MAX_HOT_KEYS)
+        .drop(*sizes)
+    )
+
+
+def _counts(ticks: DataFrame) -> list[str]:
+    return [name for name in ticks.columns if name == "n_events"]
+
+
+def _first_time() -> Column:
+    microsecond = F.shiftright("first", _WEIGHT_BITS)
+    return F.timestamp_micros(F.col("second") * MICROS_PER_SECOND + microsecond)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from signalbox.functions.constants import constant
+from signalbox.functions.constants import constant_sql, text_sql
 from signalbox.operators.joins import splittable_join
 
 # A pattern table within these bounds travels inside the plan.
-MAX_INLINE_PATTERNS = 4_096
-MAX_INLINE_PATTERN_BYTES = 1_024
+MAX_INLINE_PATTERNS = 1_024
+MAX_INLINE_PATTERN_BYTES = 4_096
 
 
 def with_contained_patterns(
@@ -26,21 +26,33 @@ def with_contained_patterns(
     The list is null for null text. A small pattern table is tested inside the scan, with no
     shuffle; a larger one is equi-joined with the substrings of the texts. Both give equal results.
     """
-    inline = _as_literal(patterns, max_inline)
-    if inline is None:
+    patterns = patterns.where(F.col(needle).isNotNull())
+    entries = _entries_if_small(patterns, max_inline)
+    if entries is None:
         return _join_on_substrings(rows, text, patterns, needle)
-    found = F.filter(inline, lambda pattern: F.col(text).contains(pattern[needle]))
-    return rows.withColumn("found", F.when(F.col(text).isNotNull(), found))
+    found = _search_inline(text, entries, needle, ArrayType(patterns.schema))
+    return rows.withColumn("found", found)
 
 
-def _as_literal(patterns: DataFrame, max_inline: int) -> Column | None:
-    """The whole table as one constant list, or None if it has too many or too long rows."""
+def _entries_if_small(patterns: DataFrame, max_inline: int) -> list[dict] | None:
+    """The rows of the table, or None if it has too many or too long ones."""
     encoded = F.to_json(F.struct("*"))
     bounded = F.when(F.octet_length(encoded) <= MAX_INLINE_PATTERN_BYTES, encoded)
     entries = [row[0] for row in patterns.select(bounded).take(max_inline + 1)]
     if len(entries) > max_inline or None in entries:
         return None
-    return constant([json.loads(entry) for entry in entries], ArrayType(patterns.schema))
+    return [json.loads(entry) for entry in sorted(entries)]
+
+
+def _search_inline(text: str, entries: list[dict], needle: str, list_type: ArrayType) -> Column:
+    """One test per pattern. Unlike ``filter`` over a list, this compiles into the scan's code."""
+    tests = (
+        f"if(contains(`{text}`, {text_sql(entry[needle])}), "
+        f"{constant_sql([entry], list_type)}, array())"
+        for entry in entries
+    )
+    lists = ", ".join([constant_sql([], list_type), *tests])
+    return F.when(F.col(text).isNotNull(), F.expr(f"concat({lists})"))
 
 
 def _join_on_substrings(rows: DataFrame, text: str, patterns: DataFrame, needle: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 A *trip* is one train's call at one station. A *booking* points to its trip by station, platform
 and scheduled departure. An item's id is its document's id and its place in the list, so ids are
-the same in every run, and repeated items stay apart.
+the same in every run, and repeated items stay apart. Documents that were read with only some of
+their items' fields give the columns that follow from those.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,14 @@ from signalbox.functions.times import (
     parse_trip_time,
     seconds_between,
 )
+from signalbox.sources.tables import BOOKING_FIELDS
 
 _TRIP_TIMES = ("sked_arr_time", "sked_dep_time", "act_arr_time", "act_dep_time")
+_TRIP_COLUMNS = ("station", "platform", "train_no", *_TRIP_TIMES)
+_DELAYS = {
+    "arr_delay": ("sked_arr_time", "act_arr_time"),
+    "dep_delay": ("sked_dep_time", "act_dep_time"),
+}
 
 
 def dated_between(documents: DataFrame, first: Day, last: Day) -> DataFrame:
@@ -35,37 +43,22 @@ def flatten_trips(documents: DataFrame, zone: str, keep: Sequence[str] = ()) ->
     the documents to carry along, or ``item_pos``.
     """
     items = _items(documents, "trips", "trip_id", "trip_date")
-    trips = items.select(
-        *keep,
-        "trip_id",
-        "trip_date",
-        "item.station",
-        "item.platform",
-        "item.train_no",
-        *(parse_trip_time(F.col("item")[name], zone).alias(name) for name in _TRIP_TIMES),
-    )
+    parsers = dict.fromkeys(_TRIP_TIMES, partial(parse_trip_time, zone=zone))
+    trips = items.select(*keep, "trip_id", "trip_date", *_typed(items, _TRIP_COLUMNS, parsers))
     return trips.withColumns(
         {
-            "arr_delay": seconds_between(F.col("sked_arr_time"), F.col("act_arr_time")),
-            "dep_delay": seconds_between(F.col("sked_dep_time"), F.col("act_dep_time")),
+            name: seconds_between(F.col(scheduled), F.col(actual))
+            for name, (scheduled, actual) in _DELAYS.items()
+            if scheduled in trips.columns and actual in trips.columns
         }
     )
 
 
 def flatten_bookings(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per booking. A price that is not finite is null; ``keep`` is as for trips."""
-    return _items(documents, "users", "booking_id", "booking_date").select(
-        *keep,
-        "booking_id",
-        "booking_date",
-        "item.user_id",
-        "item.full_name",
-        "item.station",
-        "item.platform",
-        parse_booking_time(F.col("item.sked_dep_time")).alias("sked_dep_time"),
-        "item.class",
-        _finite(F.col("item.price")).alias("price"),
-    )
+    items = _items(documents, "users", "booking_id", "booking_date")
+    typed = _typed(items, BOOKING_FIELDS, {"sked_dep_time": parse_booking_time, "price": _finite})
+    return items.select(*keep, "booking_id", "booking_date", *typed)
 
 
 def _items(documents: DataFrame, feed: str, id_name: str, date_name: str) -> DataFrame:
@@ -76,5 +69,17 @@ def _items(documents: DataFrame, feed: str, id_name: str, date_name: str) -> Dat
     )
 
 
+def _typed(
+    items: DataFrame, names: Iterable[str], parsers: Mapping[str, Callable[[Column], Column]]
+) -> list[Column]:
+    """Those of the named fields that the items have, each put through its parser if it has one."""
+    present = items.schema["item"].dataType.names
+    fields = {name: F.col(f"item.{name}") for name in names if name in present}
+    return [
+        parsers[name](field).alias(name) if name in parsers else field
+        for name, field in fields.items()
+    ]
+
+
 def _finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)

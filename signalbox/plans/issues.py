@@ -64,10 +64,15 @@ def attributable(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("user_id").isNotNull() & F.col("dt").isNotNull())
 
 
-def first_hits(matches: DataFrame, bin_seconds: int = BURST_SECONDS) -> DataFrame:
-    """Each user's first match of an issue in every bin, with bins laid from their very first."""
+def first_hits(
+    matches: DataFrame, bin_seconds: int = BURST_SECONDS, counted: bool = False
+) -> DataFrame:
+    """Each user's first match of an issue in every bin, with bins laid from their very first.
+
+    ``counted`` adds the bin's ``n_matches``. Without it, repeated matches do no harm.
+    """
     hits = first_per_anchored_bin(
-        attributable(matches), USER_ISSUE, "dt", "num_occurrence", bin_seconds
+        attributable(matches), USER_ISSUE, "dt", "num_occurrence", bin_seconds, counted
     )
     return hits.withColumnsRenamed({"bin_no": "group_no", "n_events": "n_matches"})
 

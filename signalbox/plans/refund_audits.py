@@ -9,6 +9,7 @@ from signalbox.plans.refunds import (
     STANDARD_POLICY,
     RefundPolicy,
     booking_terms,
+    keyed_by_slot,
     line_totals,
     sum_bookings,
     sum_trips,
@@ -24,9 +25,9 @@ def unmatched_bookings(trips: DataFrame, bookings: DataFrame) -> DataFrame:
     A booking is ``incomplete`` if part of its slot is missing. Otherwise a train leaves its station
     at its time from an ``other_platform``, or there is ``no_departure``.
     """
-    slots = trips.select(SLOT).distinct()
+    slots = keyed_by_slot(trips).select(SLOT).distinct()
     departures = slots.select(_DEPARTURE).distinct().withColumn("departs", F.lit(True))
-    lost = splittable_join(booking_terms(bookings), slots, SLOT, "left_anti")
+    lost = splittable_join(keyed_by_slot(bookings), slots, SLOT, "left_anti")
     incomplete = F.isnull("sked_dep_time") | F.isnull("station") | F.isnull("platform")
     return splittable_join(lost, departures, _DEPARTURE, "left").select(
         "booking_id",
@@ -45,13 +46,15 @@ def unmatched_bookings(trips: DataFrame, bookings: DataFrame) -> DataFrame:
 def slot_conflicts(trips: DataFrame, bookings: DataFrame) -> DataFrame:
     """The slots with several trips, and the ``extra_lines`` that are refunded because of it."""
     contested = (
-        trips.groupBy(SLOT)
+        keyed_by_slot(trips)
+        .groupBy(SLOT)
         .agg(F.count("*").alias("n_trips"), F.count_distinct("train_no").alias("n_trains"))
         .where(F.col("n_trips") > 1)
         .dropna(subset=SLOT)
     )
+    booked = keyed_by_slot(bookings).groupBy(SLOT).agg(F.count("*").alias("n_bookings"))
     return (
-        contested.join(sum_bookings(booking_terms(bookings)), SLOT, "left")
+        contested.join(booked, SLOT, "left")
         .fillna(0, ["n_bookings"])
         .select("station", "platform", "sked_dep_time", "n_trips", "n_trains", "n_bookings")
         .withColumn("extra_lines", F.col("n_bookings") * (F.col("n_trips") - 1))

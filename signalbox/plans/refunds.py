@@ -18,9 +18,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import evaluated_once
 from signalbox.operators.joins import splittable_join
 
 SLOT = ["sked_dep_time", "station", "platform"]
+
+# The fields of the feeds that the rule needs.
+REFUND_FIELDS = {
+    "trips": (*SLOT, "act_dep_time", "sked_arr_time", "act_arr_time"),
+    "users": (*SLOT, "user_id", "class", "price"),
+}
+
 TRIP_TERMS = ["n_trips", "percent", "n_full", "flat_refund"]
 BOOKING_TERMS = ["n_bookings", "fares", "n_entitled"]
 LINE_TOTALS = ["n_lines", "total_price", "total_refund"]
@@ -44,20 +52,30 @@ class RefundPolicy:
 STANDARD_POLICY = RefundPolicy()
 
 
+def keyed_by_slot(items: DataFrame) -> DataFrame:
+    """Trips or bookings with their slot ready to be joined on: the feeds' platform types differ."""
+    return items.withColumns(
+        {
+            "sked_dep_time": evaluated_once(F.col("sked_dep_time")),
+            "platform": F.col("platform").cast("bigint"),
+        }
+    )
+
+
 def trip_terms(trips: DataFrame, policy: RefundPolicy = STANDARD_POLICY) -> DataFrame:
     """Add the trip's side of the rule.
 
     ``percent`` of the price is refunded after a short delay, ``n_full`` is 1 if the whole price
     is, and ``flat_refund`` is what an entitled booking gets for the departure.
     """
-    arrival, departure = F.col("delta_arr_min"), F.col("delta_dep_min")
+    arrival, departure = F.col("arr_delay") / 60, F.col("dep_delay") / 60
     is_short = arrival < policy.late_minutes
     percent = arrival if policy.charge_early_arrivals else F.greatest(arrival, F.lit(0.0))
     flat_refund = F.when(departure >= policy.late_minutes, policy.departure_refund).otherwise(0)
-    return trips.withColumns(
-        {"delta_arr_min": F.col("arr_delay") / 60, "delta_dep_min": F.col("dep_delay") / 60}
-    ).withColumns(
+    return keyed_by_slot(trips).withColumns(
         {
+            "delta_arr_min": arrival,
+            "delta_dep_min": departure,
             "n_trips": F.lit(1),
             "percent": F.when(is_short, percent).otherwise(0.0),
             "n_full": F.when(is_short, 0).otherwise(1),
@@ -68,16 +86,13 @@ def trip_terms(trips: DataFrame, policy: RefundPolicy = STANDARD_POLICY) -> Data
 
 def booking_terms(bookings: DataFrame, policy: RefundPolicy = STANDARD_POLICY) -> DataFrame:
     """Add the booking's side of the rule: its ``fares``, and ``n_entitled`` if it has a price."""
-    return bookings.withColumns(
-        {
-            "platform": F.col("platform").cast("bigint"),
-            "is_entitled": F.col("class").isin(*policy.entitled_classes),
-        }
-    ).withColumns(
+    is_entitled = F.col("class").isin(*policy.entitled_classes)
+    return keyed_by_slot(bookings).withColumns(
         {
+            "is_entitled": is_entitled,
             "n_bookings": F.lit(1).cast("bigint"),
             "fares": F.col("price"),
-            "n_entitled": F.when(F.col("is_entitled") & F.col("price").isNotNull(), 1).otherwise(0),
+            "n_entitled": F.when(is_entitled & F.col("price").isNotNull(), 1).otherwise(0),
         }
     )
 
@@ -118,7 +133,8 @@ def refund_lines(
     trips: DataFrame, bookings: DataFrame, policy: RefundPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """One row per line, with the delays in minutes and both parts of the refund."""
-    return itemise(splittable_join(booking_terms(bookings, policy), trip_terms(trips, policy), SLOT))
+    lines = splittable_join(booking_terms(bookings, policy), trip_terms(trips, policy), SLOT)
+    return itemise(lines)
 
 
 def itemise(lines: DataFrame) -> DataFrame:

@@ -1,16 +1,25 @@
 """Queries over ``booking_docs``, alone or against the passenger register."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.operators import bags, quantiles, ranking
 from signalbox.plans import feeds, passengers
 from signalbox.queries.trips import FEED_DATE_SQL
-from signalbox.sources.tables import read_table
+from signalbox.sources.tables import read_documents, read_table
+
+
+def read_bookings(
+    spark: SparkSession, data_dir: str, fields: Collection[str] | None = None
+) -> DataFrame:
+    """The typed bookings, from all or some fields of the feed."""
+    return feeds.flatten_bookings(read_documents(spark, data_dir, "users", fields))
 
 
 def booking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested booking documents as typed bookings, with departure times as instants."""
-    return feeds.flatten_bookings(read_table(spark, data_dir, "booking_docs"))
+    return read_bookings(spark, data_dir)
 
 
 BOOKING_TIME_SQL = r"""
@@ -36,7 +45,7 @@ BOOKING_ROWS_SQL = f"SELECT * EXCLUDE (received_on) FROM ({RECEIVED_BOOKINGS_SQL
 
 def passenger_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary that numbers passenger ids by how often they booked."""
-    dictionary = ranking.frequency_index(booking_rows(spark, data_dir), ["user_id"])
+    dictionary = ranking.frequency_index(read_bookings(spark, data_dir, ["user_id"]), ["user_id"])
     return dictionary.drop("column").toDF("user_id", "n_bookings", "user_id_index")
 
 
@@ -73,13 +82,13 @@ FROM passengers ANTI JOIN ({BOOKING_ROWS_SQL}) ON id IS NOT DISTINCT FROM user_i
 
 def price_quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking in one of ten price bands of about equal size."""
-    prices = booking_rows(spark, data_dir).select("booking_id", "price")
+    prices = read_bookings(spark, data_dir, ["price"]).select("booking_id", "price")
     return quantiles.with_quantile_bucket(prices, "price", 10)
 
 
 def monthly_passenger_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many passengers stayed, came and left from one month to the next."""
-    return passengers.monthly_turnover(booking_rows(spark, data_dir))
+    return passengers.monthly_turnover(read_bookings(spark, data_dir, ["user_id"]))
 
 
 MONTHLY_PASSENGER_TURNOVER_SQL = f"""
@@ -95,4 +104,4 @@ FROM active a FULL JOIN earlier e USING (user_id, month) GROUP BY month HAVING n
 
 def _booked_and_registered_ids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     register = read_table(spark, data_dir, "passengers")
-    return booking_rows(spark, data_dir).select("user_id"), register.select("id")
+    return read_bookings(spark, data_dir, ["user_id"]).select("user_id"), register.select("id")

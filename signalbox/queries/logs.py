@@ -55,7 +55,7 @@ _ATTRIBUTABLE_SQL = f"FROM ({ISSUE_MATCHES_SQL}) WHERE user_id IS NOT NULL AND d
 
 def issue_first_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first match of an issue in every five-minute bin from their very first one."""
-    return issues.first_hits(issue_matches(spark, data_dir))
+    return issues.first_hits(issue_matches(spark, data_dir), counted=True)
 
 
 _HITS_OF_LOGS_SQL = f"""

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from signalbox.jobs.refunds import backfill_refunds, journeys_between, read_refund_history
 from signalbox.plans import passengers, refund_audits, refunds, station_reports
-from signalbox.queries.bookings import BOOKING_ROWS_SQL, RECEIVED_BOOKINGS_SQL, booking_rows
+from signalbox.plans.feeds import flatten_bookings, flatten_trips
+from signalbox.queries.bookings import BOOKING_ROWS_SQL, RECEIVED_BOOKINGS_SQL, read_bookings
 from signalbox.queries.periods import CUTOFF, REFUND_PERIOD, TRIP_ZONE
-from signalbox.queries.trips import RECEIVED_TRIPS_SQL, TRIP_ROWS_SQL, trip_rows
-from signalbox.sources.tables import read_table
+from signalbox.queries.trips import RECEIVED_TRIPS_SQL, TRIP_ROWS_SQL, read_trips, trip_rows
+from signalbox.sources.tables import read_documents, read_table
 from signalbox.sources.workspace import new_folder
 
 BACKFILL_MONTHS = ("2023-12", "2024-03")
 
 
 def both_feeds(spark: SparkSession, data_dir: str, where: Column | None = None) -> list[DataFrame]:
-    """The trip and the booking documents, or those of them that meet a condition."""
-    feeds = [read_table(spark, data_dir, name) for name in ("trip_docs", "booking_docs")]
+    """What refunds need of the trip and booking documents, or of those that meet a condition."""
+    feeds = [read_documents(spark, data_dir, *needs) for needs in refunds.REFUND_FIELDS.items()]
     return feeds if where is None else [documents.where(where) for documents in feeds]
 
 
@@ -133,7 +134,8 @@ GROUP BY ALL
 
 def trip_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, takings, refunds and income of every trip, booked or not."""
-    return station_reports.trip_income(*_trips_and_bookings(spark, data_dir))
+    _, booking_docs = both_feeds(spark, data_dir)
+    return station_reports.trip_income(trip_rows(spark, data_dir), flatten_bookings(booking_docs))
 
 
 TRIP_INCOME_SQL = f"""
@@ -165,7 +167,8 @@ FROM l LEFT JOIN busiest ON busiest.station = l.station GROUP BY ALL
 
 def unmatched_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that fit no trip, and why."""
-    return refund_audits.unmatched_bookings(*_trips_and_bookings(spark, data_dir))
+    bookings = read_bookings(spark, data_dir, [*refunds.SLOT, "user_id", "price"])
+    return refund_audits.unmatched_bookings(read_trips(spark, data_dir, refunds.SLOT), bookings)
 
 
 UNMATCHED_BOOKINGS_SQL = f"""
@@ -181,7 +184,8 @@ FROM ({BOOKING_ROWS_SQL}) b ANTI JOIN t USING (sked_dep_time, station, platform)
 
 def trip_slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departures that the trip feed reports more than once."""
-    return refund_audits.slot_conflicts(*_trips_and_bookings(spark, data_dir))
+    trips = read_trips(spark, data_dir, [*refunds.SLOT, "train_no"])
+    return refund_audits.slot_conflicts(trips, read_bookings(spark, data_dir, refunds.SLOT))
 
 
 TRIP_SLOT_CONFLICTS_SQL = f"""
@@ -250,4 +254,5 @@ FROM ({DELAY_REFUNDS_SQL}) LEFT JOIN bands ON id = user_id GROUP BY ALL
 
 
 def _trips_and_bookings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return trip_rows(spark, data_dir), booking_rows(spark, data_dir)
+    trip_docs, booking_docs = both_feeds(spark, data_dir)
+    return flatten_trips(trip_docs, TRIP_ZONE), flatten_bookings(booking_docs)

@@ -1,15 +1,27 @@
 """Queries over ``trip_docs`` alone."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.plans import delay_forecast, feeds, punctuality
 from signalbox.queries.periods import CUTOFF, SEASON, TRIP_ZONE
-from signalbox.sources.tables import read_table
+from signalbox.sources.tables import read_documents
+
+_ARRIVAL = ("sked_arr_time", "act_arr_time")
+_STATION_ARRIVAL = ("station", *_ARRIVAL)
+
+
+def read_trips(
+    spark: SparkSession, data_dir: str, fields: Collection[str] | None = None
+) -> DataFrame:
+    """The typed trips, from all or some fields of the feed."""
+    return feeds.flatten_trips(read_documents(spark, data_dir, "trips", fields), TRIP_ZONE)
 
 
 def trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested trip documents as typed trips, with stable ids and delays."""
-    return feeds.flatten_trips(read_table(spark, data_dir, "trip_docs"), TRIP_ZONE)
+    return read_trips(spark, data_dir)
 
 
 FEED_DATE_SQL = r"""
@@ -46,7 +58,7 @@ FROM ({RECEIVED_TRIPS_SQL})
 
 def station_daily_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily punctuality series for every station."""
-    return punctuality.daily_punctuality(trip_rows(spark, data_dir), *SEASON)
+    return punctuality.daily_punctuality(read_trips(spark, data_dir, _STATION_ARRIVAL), *SEASON)
 
 
 STATION_DAILY_PUNCTUALITY_SQL = f"""
@@ -64,7 +76,7 @@ FROM (
 
 def critical_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a station is among the three most delayed."""
-    return punctuality.station_streaks(trip_rows(spark, data_dir))
+    return punctuality.station_streaks(read_trips(spark, data_dir, _STATION_ARRIVAL))
 
 
 CRITICAL_STATIONS_SQL = f"""
@@ -85,12 +97,12 @@ FROM (
 
 def station_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail of the arrival delay at every station."""
-    return punctuality.delay_quantiles(trip_rows(spark, data_dir))
+    return punctuality.delay_quantiles(read_trips(spark, data_dir, _STATION_ARRIVAL))
 
 
 def delay_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips late enough for a full refund, grouped into incidents."""
-    return punctuality.delay_incidents(trip_rows(spark, data_dir))
+    return punctuality.delay_incidents(read_trips(spark, data_dir, [*_STATION_ARRIVAL, "train_no"]))
 
 
 DELAY_INCIDENT_CLUSTERS_SQL = f"""
@@ -111,4 +123,5 @@ SELECT trip_id, min(reached) AS incident_id, count(*) AS incident_size FROM reac
 
 def departure_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted departure delay of recent arrivals, learnt from earlier trips."""
-    return delay_forecast.forecast_departures(trip_rows(spark, data_dir), CUTOFF)
+    trips = read_trips(spark, data_dir, [*_ARRIVAL, "sked_dep_time", "act_dep_time"])
+    return delay_forecast.forecast_departures(trips, CUTOFF)

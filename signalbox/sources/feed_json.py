@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions import json_values
-from signalbox.sources.tables import BOOKING_FIELDS, TRIP_FIELDS, list_type
-
-FEED_FIELDS = {"trips": TRIP_FIELDS, "users": BOOKING_FIELDS}
+from signalbox.functions.evaluation import evaluated_once
+from signalbox.sources.tables import FEED_FIELDS, list_type
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, id_field: str | None = None) -> DataFrame:
@@ -57,8 +56,7 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     values = json_values.parse_complete_json(F.col("body")).try_cast("array<variant>")
-    # As the output of a generator the parse runs once, not again in each filter that follows.
-    parsed = files.withColumn("documents", F.explode(F.array(values)))
+    parsed = files.withColumn("documents", evaluated_once(values))
     all_objects = F.forall("documents", json_values.is_object)
     return parsed.withColumn("documents", F.when(all_objects, F.col("documents")))
 

@@ -7,6 +7,7 @@ Both readers keep every record. A good one has a null ``reason``; a bad one name
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import evaluated_once
 from signalbox.functions.text import if_written_like
 from signalbox.functions.times import parse_log_time
 
@@ -67,11 +68,12 @@ def _typed(records: DataFrame) -> DataFrame:
     def unreadable(name: str) -> Column:
         return fields[name].isNotNull() & F.col(name).isNull()
 
+    user_id = if_written_like(fields["user_id"], "[+-]?[0-9]+").try_cast("bigint")
     typed = records.withColumns(
         {
-            "user_id": if_written_like(fields["user_id"], "[+-]?[0-9]+").try_cast("bigint"),
+            "user_id": evaluated_once(user_id),
             "logs": fields["logs"],
-            "dt": parse_log_time(fields["dt"]),
+            "dt": evaluated_once(parse_log_time(fields["dt"])),
         }
     )
     return typed.withColumn(

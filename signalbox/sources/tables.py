@@ -1,5 +1,7 @@
 """The operator's source tables: their declared schemas, and a reader for a folder of them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The fields of one trip and of one booking, as the feeds send them.
@@ -21,6 +23,8 @@ BOOKING_FIELDS = {
     "class": "string",
     "price": "double",
 }
+FEED_FIELDS = {"trips": TRIP_FIELDS, "users": BOOKING_FIELDS}
+FEED_TABLES = {"trips": "trip_docs", "users": "booking_docs"}
 
 
 def list_type(fields: dict[str, str]) -> str:
@@ -29,14 +33,17 @@ def list_type(fields: dict[str, str]) -> str:
     return f"array<struct<{members}>>"
 
 
+def _documents_schema(feed: str, fields: Collection[str] | None = None) -> str:
+    wanted = {name: FEED_FIELDS[feed][name] for name in fields or FEED_FIELDS[feed]}
+    return f"doc_id bigint, date string, {feed} {list_type(wanted)}, received_on date"
+
+
 SCHEMAS = {
     "app_logs": "user_id bigint, logs string, dt timestamp, received_on date",
     "issue_patterns": "issue_name string, issue_affiliate string",
     "log_files": "file_id bigint, body string",
-    "trip_docs": f"doc_id bigint, date string, trips {list_type(TRIP_FIELDS)}, received_on date",
-    "booking_docs": (
-        f"doc_id bigint, date string, users {list_type(BOOKING_FIELDS)}, received_on date"
-    ),
+    "trip_docs": _documents_schema("trips"),
+    "booking_docs": _documents_schema("users"),
     "feed_files": "file_id bigint, feed string, body string",
     "day_keys": "encription_key string, ecription_date date",
     "passengers": "id string, name string, age bigint, job string, value bigint, remark string",
@@ -50,8 +57,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(
+    spark: SparkSession, data_dir: str, feed: str, fields: Collection[str] | None = None
+) -> DataFrame:
+    """The table of a feed's documents, with all or some ``fields`` of their items.
+
+    Spark reads every field of a list that it explodes as soon as two of them are used, so naming
+    the fields is the only way to leave the others on disk.
+    """
+    reader = spark.read.schema(_documents_schema(feed, fields))
+    return reader.parquet(f"{data_dir}/{FEED_TABLES[feed]}.parquet")
+
+
 def read_patterns(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-kept issue patterns, from Parquet or from a ``.csv`` file with ``;`` and a header."""
+    """The hand-kept issue patterns, from Parquet or a ``.csv`` file with ``;`` and a header."""
     reader = spark.read.schema(SCHEMAS["issue_patterns"])
     if path.endswith(".csv"):
         patterns = reader.csv(path, sep=";", header=True, mode="FAILFAST")
