@@ -14,8 +14,9 @@ from signalbox.queries.catalog import named_queries
 from signalbox.sources.database import Database, read_day_keys
 from signalbox.sources.feed_json import read_feed
 from signalbox.sources.files import read_whole_files
+from signalbox.sources.patterns import read_patterns, standard_patterns
 from signalbox.sources.reports import read_refund_report
-from signalbox.sources.tables import FEED_FIELDS, read_patterns
+from signalbox.sources.tables import FEED_FIELDS
 
 Arguments = argparse.Namespace
 
@@ -48,8 +49,10 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the daily issue counts of CSV logs, and the list of critical issues."""
-    patterns = read_patterns(spark, args.patterns)
-    return issues.run_log_job(args.logs, patterns, args.output, args.keep_rejects)
+    patterns = read_patterns(spark, args.patterns) if args.patterns else standard_patterns(spark)
+    return issues.run_log_job(
+        args.logs, patterns, args.output, args.keep_rejects, multi_line=not args.single_line
+    )
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -118,7 +121,6 @@ _REQUIRED_OPTIONS = {
     "bookings": "file or folder of the booking feed's JSON",
     "zone": "zone of the trip feed's times, such as +03:00 or Europe/Helsinki",
     "logs": "file or folder of CSV logs",
-    "patterns": "Parquet table, or .csv file, of issue_name;issue_affiliate",
     "report": "folder of a refund report",
     "model": "folder of a stored model",
     "files": "folder of delivered files",
@@ -151,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (rail, backfill):
         subparser.add_argument("--id-field", help="field that identifies a document, if any")
 
-    logs = command("logs", _logs, "logs", "patterns", "output")
+    logs = command("logs", _logs, "logs", "output")
+    logs.add_argument("--patterns", help="Parquet table or .csv file in place of the built-in list")
+    logs.add_argument("--single-line", action="store_true", help="no record spans lines")
     logs.add_argument("--keep-rejects", action="store_true", help="also store unreadable records")
 
     command("train", _train, "report", "output")

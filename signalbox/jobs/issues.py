@@ -31,13 +31,18 @@ def store_critical_issues(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_daily_counts_job(
-    logs_path: str, patterns: DataFrame, output_dir: str, keep_rejects: bool = False
+    logs_path: str,
+    patterns: DataFrame,
+    output_dir: str,
+    keep_rejects: bool = False,
+    multi_line: bool = True,
 ) -> DayTable:
     """The first half of the log job: store the daily counts of the good records of CSV files.
 
     With ``keep_rejects``, a second pass over the files stores the others in ``rejected_logs``.
+    Turn ``multi_line`` off if no record spans lines, so that large files can be divided.
     """
-    records = read_log_csv(patterns.sparkSession, logs_path)
+    records = read_log_csv(patterns.sparkSession, logs_path, multi_line)
     is_good = F.col("reason").isNull()
     if keep_rejects:
         rejects = records.where(~is_good).select("file_id", "fields.*", "reason")
@@ -46,8 +51,12 @@ def run_daily_counts_job(
 
 
 def run_log_job(
-    logs_path: str, patterns: DataFrame, output_dir: str, keep_rejects: bool = False
+    logs_path: str,
+    patterns: DataFrame,
+    output_dir: str,
+    keep_rejects: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Store the daily counts, then the critical issues, and return the latter as stored."""
-    run_daily_counts_job(logs_path, patterns, output_dir, keep_rejects)
+    run_daily_counts_job(logs_path, patterns, output_dir, keep_rejects, multi_line)
     return store_critical_issues(patterns.sparkSession, output_dir)

@@ -32,7 +32,8 @@ def apply_trip_load(store: LoadStore, load_id: int | str, trip_docs: DataFrame,
     """
     if store.has(load_id):
         return
-    trips = flatten_trips(trip_docs, zone, keep=_PRECEDENCE).select(*CALL, *_PRECEDENCE, *_DETAILS)
+    trips = refunds.keyed_by_slot(flatten_trips(trip_docs, zone, keep=_PRECEDENCE))
+    trips = trips.select(*CALL, *_PRECEDENCE, *_DETAILS)
     incomplete = F.greatest(*(F.isnull(column) for column in CALL))
     store.append("quarantined_trips", trips.where(incomplete))
     reports = trips.where(~incomplete).withColumn("n_reports", F.lit(1).cast("bigint"))

@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import evaluated_once
+
 # Directions in which the standardised features vary less than this count as collinear.
 _COLLINEAR = 1e-12
 
@@ -97,9 +99,12 @@ def moments_by_fold(
     """The moments of the complete rows of each fold; a row's fold is ``number mod n_folds``."""
     values = [F.col(column).cast("double") for column in columns]
     upper = np.triu_indices(len(columns))
+    example = F.struct(F.pmod(number, F.lit(n_folds)).alias("_fold"), *columns)
     folds = (
-        rows.dropna(subset=list(columns))
-        .groupBy(F.pmod(number, F.lit(n_folds)))
+        rows.select(evaluated_once(example).alias("example"))
+        .select("example.*")
+        .dropna()
+        .groupBy("_fold")
         .agg(
             F.count("*"),
             *(F.array(*map(measure, values)) for measure in (F.min, F.max, F.avg)),

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import evaluated_once
 from signalbox.functions.times import Day, as_day, seconds_between
 from signalbox.operators.regression import LinearModel, Moments, cross_validate, moments_by_fold
 
@@ -25,6 +26,7 @@ def forecast_departures(trips: DataFrame, first_day: Day) -> DataFrame:
     The model learns only from earlier trips, and predicts 0 if there are none.
     """
     is_past = F.col("trip_date") < as_day(first_day)
+    trips = trips.withColumn("arr_delay", evaluated_once(F.col("arr_delay")))
     arrivals = _with_features(trips.where(F.col("arr_delay").isNotNull()))
     folds = moments_by_fold(
         arrivals.where(is_past), [*_BENT, _LABEL], F.unix_date("trip_date"), _FOLDS

@@ -10,6 +10,7 @@ messages that differ only in their numbers.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import evaluated_once
 from signalbox.functions.text import digit_shape
 from signalbox.operators.matching import with_contained_patterns
 from signalbox.plans.issues import distinct_logs, with_known_issues
@@ -29,7 +30,7 @@ _FAULT_WORDS = (
 )
 
 # A clause ends after a line break, closing punctuation or a word in capitals, and before key=value.
-_CLAUSE_END = r"(?<=\n|[.!?;:\]] |[A-Z]{4} )|(?= \w+=)"
+_CLAUSE_END = r"(?<=[\n ])(?<=\n|[.!?;:\]] |[A-Z]{4} )|(?= \w+=)"
 _STACK_FRAME = r"\n[ \t][^\n]*"
 _WORDS = r"(?s)[\p{L}\p{N}](?:.*[\p{L}\p{N}])?"
 
@@ -43,11 +44,13 @@ def message_families(logs: DataFrame, patterns: DataFrame) -> DataFrame:
     """
     texts = checkpointed(
         with_known_issues(distinct_logs(logs.where(F.col("logs").isNotNull())), patterns).select(
-            "user_id", "logs", (F.size("found") > 0).alias("is_known"), _clauses(F.col("logs"))
+            "user_id", "logs", (F.size("found") > 0).alias("is_known")
         )
     )
     wrappers, alarming = _learn_wrappers(texts)
-    unmatched = _with_variant(texts.where(~F.col("is_known")), patterns)
+    unmatched = _with_variant(texts.where(~F.col("is_known")), patterns).withColumn(
+        "clauses", evaluated_once(_clauses(F.col("logs")))
+    )
     has_alarm = F.exists("clauses", lambda clause: clause["key"].isin(alarming))
     messages = unmatched.withColumns(
         {
@@ -65,24 +68,38 @@ def _clauses(text: Column) -> Column:
         return F.struct(piece.alias("text"), F.xxhash64(digit_shape(_trimmed(piece))).alias("key"))
 
     pieces = F.split(F.regexp_replace(text, _STACK_FRAME, ""), _CLAUSE_END)
-    return F.transform(pieces, clause).alias("clauses")
+    return F.transform(pieces, clause)
 
 
 def _learn_wrappers(texts: DataFrame) -> tuple[list[int], list[int]]:
-    """The keys of all wrappers, and those of the alarming ones."""
-    is_known, n_clauses = F.col("is_known"), F.size("clauses")
-    known_logs, other_logs, known_clauses = texts.agg(
-        F.count_if(is_known), F.count_if(~is_known), F.sum(F.when(is_known, n_clauses))
+    """The keys of all wrappers, and those of the alarming ones.
+
+    Texts that differ only in their numbers have the same keys, so they are counted and cut once.
+    """
+
+    def logs_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    is_known, n_clauses = F.col("is_known"), F.size("keys")
+    shapes = checkpointed(
+        texts.groupBy("is_known", F.regexp_replace("logs", "[0-9]+", "0").alias("shape"))
+        .count()
+        .select("is_known", "count", _clauses(F.col("shape"))["key"].alias("keys"))
+    )
+    known_logs, other_logs, known_clauses = shapes.agg(
+        logs_where(is_known),
+        logs_where(~is_known),
+        F.sum(F.when(is_known, n_clauses * F.col("count"))),
     ).first()
     if not known_logs:
         return [], []
     wrappers = (
-        texts.select("is_known", (n_clauses == 1).alias("alone"), F.explode("clauses.key"))
-        .groupBy(F.col("col").alias("key"))
+        shapes.withColumns({"alone": n_clauses == 1, "key": F.explode("keys")})
+        .groupBy("key")
         .agg(
-            F.count_if(is_known).alias("known"),
-            F.count_if(~is_known).alias("other"),
-            F.avg(F.col("alone").cast("int")).alias("alone_share"),
+            logs_where(is_known).alias("known"),
+            logs_where(~is_known).alias("other"),
+            (logs_where(F.col("alone")) / F.sum("count")).alias("alone_share"),
         )
         .where(F.col("known") >= MIN_WRAPPER_SHARE * known_clauses)
         .where(F.col("alone_share") <= MAX_WRAPPER_ALONE_SHARE)

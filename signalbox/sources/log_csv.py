@@ -21,12 +21,13 @@ _READ_OPTIONS = {"sep": ";", "columnNameOfCorruptRecord": "malformed"}
 _FIELD = r'(?:"(?:[^"\\]++|\\(?s:.))*+"|(?!")[^;]*+)'
 
 
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_log_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The records of CSV files: ``file_id, fields, user_id, logs, dt, reason``.
 
-    A quoted field may span lines, as stack traces do, so each file is read by one task.
+    With ``multi_line`` a quoted field may span lines, as stack traces do, and each file is read by
+    one task. Without it, every line is a record and a large file is divided among tasks.
     """
-    records = spark.read.schema(_SCHEMA).csv(path, header=True, multiLine=True, **_READ_OPTIONS)
+    records = spark.read.csv(path, _SCHEMA, header=True, multiLine=multi_line, **_READ_OPTIONS)
     return _typed(
         records.where(F.concat_ws(";", "user_id", "logs", "dt") != HEADER).select(
             F.col("_metadata.file_path").alias("file_id"), F.struct("*").alias("fields")

@@ -67,12 +67,3 @@ def read_documents(
     """
     reader = spark.read.schema(_documents_schema(feed, fields))
     return reader.parquet(f"{data_dir}/{FEED_TABLES[feed]}.parquet")
-
-
-def read_patterns(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-kept issue patterns, from Parquet or a ``.csv`` file with ``;`` and a header."""
-    reader = spark.read.schema(SCHEMAS["issue_patterns"])
-    if path.endswith(".csv"):
-        patterns = reader.csv(path, sep=";", header=True, mode="FAILFAST")
-        return patterns.fillna("", ["issue_affiliate"])
-    return reader.parquet(path)

@@ -16,6 +16,14 @@ from signalbox.functions.times import SECONDS_PER_DAY
 from signalbox.sources.loads import LoadStore
 from signalbox.sources.tables import SCHEMAS
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The stream of Parquet files of a source table that land in a folder or its subfolders."""
@@ -32,13 +40,17 @@ class StreamRun:
     """Where and how a streaming job runs.
 
     With ``every``, such as ``"1 minute"``, it runs until it is stopped; without, it takes what has
-    arrived and ends. ``state_partitions`` is fixed by the first start. Its default is one per core,
-    because Spark cannot merge small partitions of state as it does those of a batch shuffle.
+    arrived and ends.
+
+    The first start fixes the other two. By default there is one of the ``state_partitions`` per
+    core, because Spark cannot merge small partitions of state as it does those of a batch shuffle.
+    ``state_on_disk`` keeps the state in RocksDB, so that days of records need not fit in memory.
     """
 
     root: str
     every: str | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def store(self, spark: SparkSession) -> LoadStore:
         """The tables of a job that was started by ``into_store``."""
@@ -79,6 +91,7 @@ class StreamRun:
             "spark.sql.shuffle.partitions": str(partitions),
             # No job here holds results back for the watermark, so a batch without data is idle.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            **(_STATE_ON_DISK if self.state_on_disk else {}),
         }
         with _settings_for_start(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
@@ -87,11 +100,14 @@ class StreamRun:
 @contextmanager
 def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts; afterwards they are put back."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,13 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import AWKWARD_ROWS, write_tables
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a zone far from UTC, with clock changes, to expose any reliance on it."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
@@ -42,3 +46,21 @@ def settings(spark):
 def data_dir():
     """The folder of the medium-sized sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """A folder of small tables whose rows sit on the edges of the rules."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    """Each of the three folders of tables in turn."""
+    return request.getfixturevalue(request.param)
