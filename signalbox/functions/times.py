@@ -23,7 +23,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # The parts that dates and times are written with.
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
-_OFFSET = r"[+-]\d\d:\d\d"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _WORDY_DAY = r"(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) \w\w\w \d\d"
 _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
@@ -64,14 +64,21 @@ def parse_trip_time(text: Column, zone: str) -> Column:
 
     ``zone`` is an offset such as ``+03:00`` or a region such as ``Europe/Helsinki``.
     """
-    as_if_utc = F.concat(_in_iso_order(text, len("04 07:05:00")), F.lit("Z")).try_cast("timestamp")
-    instant = F.to_utc_timestamp(as_if_utc, zone)
+    clock = _clock_seconds(_in_iso_order(text, len("04 07:05:00")))
+    if re.fullmatch(_OFFSET, zone):
+        offset = dt.datetime.strptime(zone, "%z").utcoffset()
+        instant = F.timestamp_seconds(clock - int(offset.total_seconds()))
+    else:
+        instant = F.to_utc_timestamp(F.timestamp_seconds(clock), zone)
     return F.when(is_written_like(text, f"{_WORDY_DAY} {_CLOCK} {_YEAR}"), instant)
 
 
 def parse_booking_time(text: Column) -> Column:
     """An instant written like ``2023-12-04 04:05:00 UTC`` or ``2023-12-04 07:05:00 GMT+03:00``."""
-    return if_written_like(text, f"{_ISO_DAY} {_CLOCK} (?:UTC|GMT{_OFFSET})").try_cast("timestamp")
+    clock = _clock_seconds(F.substring(text, 1, len("2023-12-04 04:05:00")))
+    offset = F.when(text.endswith("UTC"), 0).otherwise(_trailing_offset_seconds(text))
+    form = f"{_ISO_DAY} {_CLOCK} (?:UTC|GMT{_OFFSET})"
+    return F.when(is_written_like(text, form), F.timestamp_seconds(clock - offset))
 
 
 def parse_log_time(text: Column) -> Column:
@@ -95,6 +102,20 @@ def weekday_name(day: Column) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))
 
 
+def _clock_seconds(text: Column) -> Column:
+    """A time without a zone, as seconds since 1970 on the same clock.
+
+    Casting text that names its zone would look the zone up for every row, at thrice the cost.
+    """
+    return F.unix_timestamp(text.try_cast("timestamp_ntz"))
+
+
+def _trailing_offset_seconds(text: Column) -> Column:
+    """The offset of text that ends like ``+03:00``."""
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    return F.when(F.substring(text, -6, 1) == "-", -60).otherwise(60) * (hours * 60 + minutes)
+
+
 def _in_iso_order(text: Column, day_length: int) -> Column:
     """``Mon Dec <day> 2023`` as ``2023-12-<day>``, which a cast reads faster than any pattern."""
     month = F.find_in_set(F.substring(text, 5, 3), F.lit(_MONTHS))

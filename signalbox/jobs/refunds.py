@@ -13,7 +13,7 @@ from signalbox.plans.station_reports import weekday_report
 from signalbox.sources import reports
 from signalbox.sources.feed_json import read_feed
 from signalbox.sources.files import list_names, no_rows, publish_small_text
-from signalbox.sources.workspace import checkpointed
+from signalbox.sources.workspace import written_out
 
 _HISTORY_SCHEMA = f"{reports.REFUND_REPORT_SCHEMA}, trip_date date"
 
@@ -58,7 +58,8 @@ def run_rail_job(
     first, last = as_day_range(start_date, end_date)
     trip_docs = read_feed(spark, trips_path, "trips", id_field)
     booking_docs = read_feed(spark, bookings_path, "users", id_field)
-    journeys = checkpointed(journeys_between(trip_docs, booking_docs, first, last, zone, policy))
+    journeys = journeys_between(trip_docs, booking_docs, first, last, zone, policy)
+    journeys = written_out(journeys, "journeys")
 
     refunds_path, weekdays_path = f"{output_dir}/refund_report", f"{output_dir}/weekday_report"
     reports.write_report(refund_report(journeys), refunds_path)

@@ -22,7 +22,7 @@ from signalbox.operators.regression import (
     moments_by_fold,
 )
 from signalbox.plans.refunds import REFUND_TOTAL, REPORT_COLUMNS
-from signalbox.sources.workspace import checkpointed
+from signalbox.sources.workspace import written_out
 
 IDS = ("user_id", "trip_id")
 FEATURES = ("user_id_index", "trip_id_index", "price")
@@ -125,9 +125,9 @@ def station_lines(lines: DataFrame, min_lines: int = 30) -> DataFrame:
 
 def _examples(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dictionary of the complete rows, and those rows with their indexes."""
-    complete = checkpointed(report.where(is_complete()))
+    complete = written_out(report.where(is_complete()), "complete-refunds")
     dictionary = frequency_index(complete, IDS)
-    return dictionary, checkpointed(_indexed(complete, dictionary))
+    return dictionary, written_out(_indexed(complete, dictionary), "indexed-refunds")
 
 
 def _indexed(rows: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from signalbox.plans.refunds import (
     trip_terms,
     with_totals,
 )
+from signalbox.sources.reports import WEEKDAY_CELL_TYPE
 from signalbox.sources.workspace import checkpointed
 
 # 2^13 registers: a standard error of 1.2% in at most 8 KB.
@@ -54,8 +55,9 @@ def weekday_report(journeys: DataFrame, all_weekdays: bool = False) -> DataFrame
 
 def report_cells(report: DataFrame) -> DataFrame:
     """A weekday report in long form: one row per station and weekday that it has."""
-    weekdays = [name for name in report.columns if name in WEEKDAYS]
-    cells = report.unpivot("station", weekdays, "weekday", "cell")
+    no_cell = F.lit(None).cast(WEEKDAY_CELL_TYPE)
+    week = report.withColumns({day: no_cell for day in WEEKDAYS if day not in report.columns})
+    cells = week.unpivot("station", list(WEEKDAYS), "weekday", "cell")
     return cells.where(F.col("cell").isNotNull()).select("station", "weekday", "cell.*")
 
 

@@ -14,7 +14,7 @@ from signalbox.queries.refunds import (
     refund_lines,
 )
 from signalbox.sources.reports import read_refund_report, write_report
-from signalbox.sources.workspace import checkpointed, new_folder
+from signalbox.sources.workspace import new_folder, written_out
 
 
 def refund_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def refund_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of recent refunds by a model that was trained on earlier ones and saved."""
-    report = checkpointed(_dated_report(spark, data_dir))
+    report = written_out(_dated_report(spark, data_dir), "dated-report")
     is_past = F.col("trip_date") < CUTOFF
     folder = new_folder(spark, "refund-scoring")
     model, _ = refund_model.train(report.where(is_past))
