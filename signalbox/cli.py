@@ -3,20 +3,23 @@
 import argparse
 import configparser
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import as_day
-from signalbox.jobs import ingest, issues, refund_model, refunds
+from signalbox.jobs import ingest, issue_loads, issues, rail_loads, refund_model, refunds
 from signalbox.queries.catalog import named_queries
 from signalbox.sources.database import Database, read_day_keys
 from signalbox.sources.feed_json import read_feed
 from signalbox.sources.files import read_whole_files
+from signalbox.sources.loads import LoadStore
 from signalbox.sources.patterns import read_patterns, standard_patterns
 from signalbox.sources.reports import read_refund_report
-from signalbox.sources.tables import FEED_FIELDS
+from signalbox.sources.tables import FEED_FIELDS, read_table
+from signalbox.streaming import log_files, logs, rail
+from signalbox.streaming.running import StreamRun, read_inbox
 
 Arguments = argparse.Namespace
 
@@ -49,10 +52,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the daily issue counts of CSV logs, and the list of critical issues."""
-    patterns = read_patterns(spark, args.patterns) if args.patterns else standard_patterns(spark)
-    return issues.run_log_job(
-        args.logs, patterns, args.output, args.keep_rejects, multi_line=not args.single_line
-    )
+    options = {"keep_rejects": args.keep_rejects, "multi_line": not args.single_line}
+    return issues.run_log_job(args.logs, _patterns(spark, args), args.output, **options)
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -100,13 +101,87 @@ def _keys(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.parquet(args.output).groupBy("ecription_date").count()
 
 
+def _load_logs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge one load of app_logs into the stored daily issue counts."""
+    store, new_logs = LoadStore(spark, args.output), read_table(spark, args.tables, "app_logs")
+    issue_loads.apply_log_load(store, args.load_no, new_logs, _patterns(spark, args))
+    return issue_loads.stored_counts(store)
+
+
+def _load_trips(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Upsert one load of trip_docs into the table of current trips."""
+    store, documents = LoadStore(spark, args.output), read_table(spark, args.tables, "trip_docs")
+    rail_loads.apply_trip_load(store, args.load_no, documents, args.zone)
+    return rail_loads.current_trips(store)
+
+
+def _load_refunds(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Upsert one load of trip_docs and booking_docs into the stored refund report."""
+    store = LoadStore(spark, args.output)
+    feeds = (read_table(spark, args.tables, name) for name in ("trip_docs", "booking_docs"))
+    rail_loads.apply_refund_load(store, args.load_no, *feeds, args.zone)
+    return rail_loads.current_refund_report(store)
+
+
+def _stream_dedup(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Pass each timely record of app_logs on once, and set late ones aside."""
+    run = StreamRun(args.output, args.every)
+    logs.start_log_dedup(_inbox(spark, args, "app_logs"), run).awaitTermination()
+    return logs.passed_logs(spark, run)
+
+
+def _stream_windows(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the matches and users of each issue in app_logs, per five minutes of the clock."""
+    run, patterns = StreamRun(args.output, args.every), _patterns(spark, args)
+    logs.start_window_counts(_inbox(spark, args, "app_logs"), patterns, run).awaitTermination()
+    return logs.window_counts(spark, run)
+
+
+def _stream_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep the daily issue counts of app_logs current, and the alerts on critical issues."""
+    run, patterns = StreamRun(args.output, args.every), _patterns(spark, args)
+    stream = _inbox(spark, args, "app_logs")
+    logs.start_daily_counts(stream, patterns, run, with_alerts=True).awaitTermination()
+    return issue_loads.standing_alerts(run.store(spark))
+
+
+def _stream_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load log_files as they land, and keep a ledger of what each held."""
+    run = StreamRun(args.output, args.every)
+    log_files.start_log_file_ingest(_inbox(spark, args, "log_files"), run).awaitTermination()
+    return log_files.file_ledger(spark, run)
+
+
+def _stream_refunds(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give out refund lines as trip_docs and booking_docs arrive."""
+    run = StreamRun(args.output, args.every)
+    feeds = (_inbox(spark, args, name) for name in ("trip_docs", "booking_docs"))
+    rail.start_refund_lines(*feeds, run, args.zone).awaitTermination()
+    return rail.streamed_refund_lines(spark, run)
+
+
+def _stream_board(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep each station's punctuality totals and latest departure as trip_docs arrive."""
+    run = StreamRun(args.output, args.every)
+    rail.start_station_board(_inbox(spark, args, "trip_docs"), run, args.zone).awaitTermination()
+    return rail.station_board(spark, run)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.tables)
-    if args.output is None:
+    if args.save_to is None:
         return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    result.write.parquet(args.save_to)
+    return spark.read.parquet(args.save_to)
+
+
+def _patterns(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_patterns(spark, args.patterns) if args.patterns else standard_patterns(spark)
+
+
+def _inbox(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
+    return read_inbox(spark, f"{args.inbox}/{table}", table)
 
 
 def _day(text: str) -> dt.date:
@@ -116,57 +191,71 @@ def _day(text: str) -> dt.date:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
-_REQUIRED_OPTIONS = {
-    "trips": "file or folder of the trip feed's JSON",
-    "bookings": "file or folder of the booking feed's JSON",
-    "zone": "zone of the trip feed's times, such as +03:00 or Europe/Helsinki",
-    "logs": "file or folder of CSV logs",
-    "report": "folder of a refund report",
-    "model": "folder of a stored model",
-    "files": "folder of delivered files",
-    "config": "INI file whose [database] has url, table and the connection's properties",
-    "tables": "folder of Parquet tables",
-    "output": "folder to write to",
+def _required(help_text: str) -> dict:
+    return {"required": True, "help": help_text}
+
+
+_ARGUMENTS = {
+    "start_date": {"type": _day, "help": "first day, as YYYY-MM-DD"},
+    "end_date": {"type": _day, "help": "last day, as YYYY-MM-DD"},
+    "first_month": {"help": "as YYYY-MM"},
+    "last_month": {"help": "as YYYY-MM"},
+    "load_no": {"type": int, "help": "number of the load; one that was applied is skipped"},
+    "feed": {"choices": FEED_FIELDS},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
+    "--trips": _required("file or folder of the trip feed's JSON"),
+    "--bookings": _required("file or folder of the booking feed's JSON"),
+    "--zone": _required("zone of the trip feed's times, such as +03:00 or Europe/Helsinki"),
+    "--logs": _required("file or folder of CSV logs"),
+    "--report": _required("folder of a refund report"),
+    "--model": _required("folder of a stored model"),
+    "--files": _required("folder of delivered files"),
+    "--config": _required("INI file whose [database] has url, table and connection properties"),
+    "--tables": _required("folder of tables, each named like app_logs.parquet"),
+    "--inbox": _required("folder with a subfolder per table, in which Parquet files land"),
+    "--output": _required("folder to write to"),
+    "--id-field": {"help": "field that identifies a document, if any"},
+    "--months-per-run": {"type": int, "help": "stop after this many months"},
+    "--patterns": {"help": "Parquet table or .csv file in place of the built-in list"},
+    "--single-line": {"action": "store_true", "help": "no record spans lines"},
+    "--keep-rejects": {"action": "store_true", "help": "also store unreadable records"},
+    "--every": {"help": "keep running, such as '1 minute'; else take what has arrived and end"},
+    "--save-to": {"help": "new folder to store the whole result in, as Parquet"},
+}
+
+_FEEDS = "--trips --bookings --zone --id-field"
+
+# Each command's function, whose docstring is its help, and its arguments.
+_COMMANDS = {
+    "rail": (_rail, f"start_date end_date {_FEEDS} --output"),
+    "backfill": (_backfill, f"first_month last_month {_FEEDS} --months-per-run --output"),
+    "logs": (_logs, "--logs --patterns --single-line --keep-rejects --output"),
+    "train": (_train, "--report --output"),
+    "score": (_score, "--report --model --output"),
+    "ingest-logs": (_ingest_logs, "--files --output"),
+    "ingest-trips": (_ingest_trips, "--files --zone --output"),
+    "ingest-bookings": (_ingest_bookings, "--files --output"),
+    "check-feed": (_check_feed, "feed --files --output"),
+    "keys": (_keys, "--config --output"),
+    "load-logs": (_load_logs, "load_no --tables --patterns --output"),
+    "load-trips": (_load_trips, "load_no --tables --zone --output"),
+    "load-refunds": (_load_refunds, "load_no --tables --zone --output"),
+    "stream-dedup": (_stream_dedup, "--inbox --every --output"),
+    "stream-windows": (_stream_windows, "--inbox --patterns --every --output"),
+    "stream-alerts": (_stream_alerts, "--inbox --patterns --every --output"),
+    "stream-files": (_stream_files, "--inbox --every --output"),
+    "stream-refunds": (_stream_refunds, "--inbox --zone --every --output"),
+    "stream-board": (_stream_board, "--inbox --zone --every --output"),
+    "query": (_query, "name --tables --save-to"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="signalbox", description="Rail and log jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for option in required:
-            subparser.add_argument(f"--{option}", required=True, help=_REQUIRED_OPTIONS[option])
-        return subparser
-
-    rail = command("rail", _rail, "trips", "bookings", "zone", "output")
-    rail.add_argument("start_date", type=_day, help="first day, as YYYY-MM-DD")
-    rail.add_argument("end_date", type=_day, help="last day, as YYYY-MM-DD")
-
-    backfill = command("backfill", _backfill, "trips", "bookings", "zone", "output")
-    backfill.add_argument("first_month", help="as YYYY-MM")
-    backfill.add_argument("last_month", help="as YYYY-MM")
-    backfill.add_argument("--months-per-run", type=int, help="stop after this many months")
-
-    for subparser in (rail, backfill):
-        subparser.add_argument("--id-field", help="field that identifies a document, if any")
-
-    logs = command("logs", _logs, "logs", "output")
-    logs.add_argument("--patterns", help="Parquet table or .csv file in place of the built-in list")
-    logs.add_argument("--single-line", action="store_true", help="no record spans lines")
-    logs.add_argument("--keep-rejects", action="store_true", help="also store unreadable records")
-
-    command("train", _train, "report", "output")
-    command("score", _score, "report", "model", "output")
-    command("ingest-logs", _ingest_logs, "files", "output")
-    command("ingest-trips", _ingest_trips, "files", "zone", "output")
-    command("ingest-bookings", _ingest_bookings, "files", "output")
-    command("check-feed", _check_feed, "files", "output").add_argument("feed", choices=FEED_FIELDS)
-    command("keys", _keys, "config", "output")
-
-    query = command("query", _query, "tables")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("--output", help="new folder to store the whole result in, as Parquet")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -34,6 +34,11 @@ def digit_shape(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "#")
 
 
+def digest(text: Column) -> Column:
+    """32 bytes that stand for the whole text, in keys that must stay small. Null stays null."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def is_written_like(text: Column, pattern: str) -> Column:
     """Whether all of the text fits the regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")

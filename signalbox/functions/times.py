@@ -97,6 +97,11 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_seconds(instant), SECONDS_PER_DAY).cast("int"))
 
 
+def start_second(day: Column) -> Column:
+    """The first second of a UTC day, counted from 1970."""
+    return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY
+
+
 def weekday_name(day: Column) -> Column:
     """The English name of a date's weekday."""
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))

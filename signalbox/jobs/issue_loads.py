@@ -15,10 +15,10 @@ from signalbox.jobs.issues import DAILY_SCHEMA
 from signalbox.operators.bins import first_per_bin, to_ticks
 from signalbox.operators.joins import splittable_join
 from signalbox.plans.issues import BURST_SECONDS, LOG_KEY, USER_ISSUE, alerts, tag_issues
-from signalbox.sources.loads import UNDATED, LoadStore, week_part
+from signalbox.sources.loads import FLAGGED, UNDATED, LoadStore, week_part
 
 _COUNTS_SCHEMA = f"{DAILY_SCHEMA}, n_hits bigint"
-_ANCHORS_SCHEMA = "user_id bigint, issue_name string, old_anchor bigint, anchor bigint"
+_ANCHORS_SCHEMA = "user_id bigint, issue_name string, anchor bigint"
 _ALERTS_SCHEMA = "issue_name string, first_day date, alert_day date, last_day date"
 
 
@@ -45,7 +45,8 @@ def apply_log_load(
     matches = tag_issues(logs.select(LOG_KEY).where(F.col("user_id").isNotNull()), patterns)
     ticks = to_ticks(matches, USER_ISSUE, "dt", "num_occurrence")
     new = store.append("ticks", ticks, week_part(F.col("second")))
-    touched = store.append("anchors", _touched_keys(store, new.rows)).rows
+    is_moved = ~F.equal_null("anchor", "old_anchor")
+    touched = store.append_flagged("anchors", _touched_keys(store, new.rows), is_moved).rows
 
     # The bin of the load's first match may begin in the week before.
     first_week = min(new.parts, default=UNDATED) - 1
@@ -66,11 +67,7 @@ def apply_log_load(
 
 def _touched_keys(store: LoadStore, new_ticks: DataFrame) -> DataFrame:
     """Per user and issue of the load: its first second ``since``, ``old_anchor`` and ``anchor``."""
-    anchors = (
-        store.read("anchors", _ANCHORS_SCHEMA)
-        .where(~F.equal_null("anchor", "old_anchor"))
-        .drop("old_anchor")
-    )
+    anchors = store.read("anchors", _ANCHORS_SCHEMA, [FLAGGED])
     return (
         new_ticks.unionByName(anchors, allowMissingColumns=True)
         .groupBy(USER_ISSUE)

@@ -1,12 +1,15 @@
-"""Keep the table of current trips and the refund report up to date as documents arrive in loads.
+"""Keep the current trips, the refund report and the refund lines up to date, load by load.
 
-All tables are divided by the week of the scheduled departure, which is part of every key. A load
-reads and rewrites only the weeks that its documents speak of.
+Trips and the report are divided by the week of the scheduled departure, which is part of every
+key. A load reads and rewrites only the weeks that its documents speak of.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.times import start_second
 from signalbox.plans import refunds
 from signalbox.plans.feeds import flatten_bookings, flatten_trips
 from signalbox.plans.refunds import REFUND_TOTAL, SLOT, STANDARD_POLICY, RefundPolicy
@@ -20,6 +23,7 @@ _TRIP_SCHEMA = (
     "platform bigint, sked_arr_time timestamp, act_arr_time timestamp, act_dep_time timestamp, "
     "received_on date"
 )
+_LINE_SCHEMA = "booking_id string, trip_id string, user_id string, price double, refund double"
 _PRECEDENCE = ["received_on", "doc_id", "item_pos"]
 _DETAILS = ["trip_id", "trip_date", "platform", "sked_arr_time", "act_arr_time", "act_dep_time"]
 
@@ -59,11 +63,7 @@ def apply_refund_load(
     zone: str,
     policy: RefundPolicy = STANDARD_POLICY,
 ) -> None:
-    """Upsert the lines that a load completes into the report. A known ``load_no`` is skipped.
-
-    Both sides are stored, since either may come first. The new lines are those of new bookings
-    with any trip, and those of earlier bookings with new trips.
-    """
+    """Upsert the lines that a load completes into the report. A known ``load_no`` is skipped."""
     if store.has(load_no):
         return
     trips = refunds.trip_terms(flatten_trips(trip_docs, zone), policy).select(
@@ -74,15 +74,9 @@ def apply_refund_load(
         by=["user_id"],
         also=[F.min("price").alias("price"), F.lit(load_no).alias("booking_load")],
     )
-    new_trips = store.append("trips", trips, _departure_week())
-    new_fares = store.append("fares", fares, _departure_week())
-    old_trips = store.read("trips", trips.schema, new_fares.parts)
-    old_fares = store.read("fares", fares.schema, new_trips.parts)
-    new_lines = (
-        refunds.line_totals(old_trips.union(new_trips.rows), new_fares.rows)
-        .unionByName(refunds.line_totals(new_trips.rows, old_fares))
-        .withColumn("last_load", F.greatest("trip_load", "booking_load"))
-    )
+    sides = (side.withColumn("week", _departure_week()) for side in (trips, fares))
+    last_load = F.greatest("trip_load", "booking_load")
+    new_lines = _new_lines(store, *sides).withColumn("last_load", last_load)
     changes = refunds.refund_report(new_lines, keep=["last_load", "sked_dep_time"])
     store.merge("refund_report", changes, _departure_week(), _combined_rows)
     store.commit(load_no)
@@ -93,6 +87,68 @@ def current_refund_report(store: LoadStore) -> DataFrame:
     return store.read("refund_report", f"{REFUND_REPORT_SCHEMA}, last_load int")
 
 
+def apply_line_load(
+    store: LoadStore,
+    load_id: int | str,
+    trip_docs: DataFrame,
+    booking_docs: DataFrame,
+    zone: str,
+    wait_days: int,
+    policy: RefundPolicy = STANDARD_POLICY,
+) -> None:
+    """Append each line that a load completes, if its sides came at most ``wait_days`` apart.
+
+    The sides wait by the week of their arrival, so a load reads only the weeks around its own
+    however long the history is. A known ``load_id`` is skipped.
+    """
+    if store.has(load_id):
+        return
+
+    def waiting(items: DataFrame, received: str, *columns: str) -> DataFrame:
+        day = F.col("received_on")
+        week = week_part(start_second(day)).alias("week")
+        return items.select(*SLOT, *columns, day.alias(received), week)
+
+    trips = refunds.trip_terms(flatten_trips(trip_docs, zone, keep=["received_on"]), policy)
+    fares = refunds.booking_terms(flatten_bookings(booking_docs, keep=["received_on"]), policy)
+    lines = _new_lines(
+        store,
+        waiting(trips, "reported", "trip_id", *refunds.TRIP_TERMS),
+        waiting(fares, "booked", "booking_id", "user_id", *refunds.BOOKING_TERMS),
+        weeks_apart=math.ceil(wait_days / 7),
+    ).where(F.abs(F.datediff("booked", "reported")) <= wait_days)
+    amounts = F.col("fares").alias("price"), F.col("total_refund").alias("refund")
+    store.append("lines", lines.select("booking_id", "trip_id", "user_id", *amounts))
+    store.commit(load_id)
+
+
+def completed_lines(store: LoadStore) -> DataFrame:
+    """The lines that ``apply_line_load`` has given out."""
+    return store.read("lines", _LINE_SCHEMA)
+
+
+def _new_lines(
+    store: LoadStore, trips: DataFrame, fares: DataFrame, weeks_apart: int = 0
+) -> DataFrame:
+    """The ``line_totals`` of new bookings with any trip, and of earlier bookings with new trips.
+
+    Either side may come first, so both are stored, each by its column ``week``. The two sides of a
+    wanted line lie at most ``weeks_apart`` from each other.
+    """
+
+    def near(weeks: set[int]) -> set[int]:
+        return {week + step for week in weeks for step in range(-weeks_apart, weeks_apart + 1)}
+
+    def joined(some_trips: DataFrame, some_fares: DataFrame) -> DataFrame:
+        return refunds.line_totals(some_trips.drop("week"), some_fares.drop("week"))
+
+    new_trips = store.append("trips", trips, F.col("week"))
+    new_fares = store.append("fares", fares, F.col("week"))
+    all_trips = store.read("trips", trips.schema, near(new_fares.parts)).union(new_trips.rows)
+    old_fares = store.read("fares", fares.schema, near(new_trips.parts))
+    return joined(all_trips, new_fares.rows).unionByName(joined(new_trips.rows, old_fares))
+
+
 def _departure_week() -> Column:
     return week_part(F.unix_seconds("sked_dep_time"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from signalbox.functions.constants import constant_sql, text_sql
+from signalbox.functions.text import digest
 from signalbox.operators.joins import splittable_join
 
 # A pattern table within these bounds travels inside the plan.
@@ -62,7 +63,7 @@ def _join_on_substrings(rows: DataFrame, text: str, patterns: DataFrame, needle:
     place of their text, so the shuffle grows linearly with the length of a text.
     """
     lengths = patterns.agg(F.collect_set(F.octet_length(needle))).scalar()
-    digested = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    digested = rows.withColumn("_digest", digest(F.col(text)))
     last_start = F.length("bytes") - F.col("length") + 1
     pieces = (
         digested.select("_digest", F.col(text).cast("binary").alias("bytes"))

@@ -134,11 +134,6 @@ def refund_lines(
 ) -> DataFrame:
     """One row per line, with the delays in minutes and both parts of the refund."""
     lines = splittable_join(booking_terms(bookings, policy), trip_terms(trips, policy), SLOT)
-    return itemise(lines)
-
-
-def itemise(lines: DataFrame) -> DataFrame:
-    """The columns of ``refund_lines``, for rows that hold the terms of one booking and one trip."""
     return lines.select(
         "booking_id",
         "trip_id",

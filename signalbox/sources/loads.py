@@ -26,6 +26,11 @@ from signalbox.sources.workspace import checkpointed
 # The part of rows without a time. It sorts after every real week.
 UNDATED = 2**31 - 1
 
+# The two parts of a table that is divided by a condition.
+UNFLAGGED, FLAGGED = 0, 1
+
+_PART = "store_part"
+
 
 def week_part(epoch_second: Column) -> Column:
     """The number of the seven-day period that holds a second."""
@@ -68,11 +73,17 @@ class LoadStore:
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> Written:
         """Add rows to a table."""
-        return self._write(table, rows, part, keep_earlier=True)
+        divided = rows if part is None else _gathered(rows, part)
+        return self._write(table, divided, keep_earlier=True)
+
+    def append_flagged(self, table: str, rows: DataFrame, flag: Column) -> Written:
+        """Add rows to the part ``FLAGGED`` or ``UNFLAGGED``, in one pass and without a shuffle."""
+        part = F.when(flag, FLAGGED).otherwise(UNFLAGGED)
+        return self._write(table, rows.withColumn(_PART, part), keep_earlier=True)
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Replace a small table whole."""
-        return self._write(table, rows, None, keep_earlier=False)
+        return self._write(table, rows, keep_earlier=False)
 
     def merge(
         self,
@@ -86,7 +97,7 @@ class LoadStore:
             changes = checkpointed(changes)
             touched = [row[0] for row in changes.select(part).distinct().collect()]
             changes = changes.unionByName(self.read(table, changes.schema, touched))
-        return self._write(table, combine(changes), part, keep_earlier=False)
+        return self._write(table, _gathered(combine(changes), part), keep_earlier=False)
 
     def commit(self, load_id: int | str) -> None:
         """Let all writes since the last commit take effect together."""
@@ -97,30 +108,32 @@ class LoadStore:
 
     def live_folders(self) -> list[str]:
         """The folders in use. Nothing is deleted here; a retention job may remove the others."""
-        parts = (folders for table in self._committed["tables"].values() for folders in table.values())
-        return sorted(f"{self._root}/{folder}" for folders in parts for folder in folders)
+        parts = (part for table in self._committed["tables"].values() for part in table.values())
+        return sorted(f"{self._root}/{folder}" for part in parts for folder in part)
 
-    def _write(
-        self, table: str, rows: DataFrame, part: Column | None, keep_earlier: bool
-    ) -> Written:
+    def _write(self, table: str, rows: DataFrame, keep_earlier: bool) -> Written:
         base = f"{table}/{uuid.uuid4().hex}"
         path = f"{self._root}/{base}"
-        if part is None:
+        if _PART in rows.columns:
+            rows.write.parquet(path, partitionBy=_PART)
+            names = (name for name in list_names(self._spark, path) if name.startswith(_PART))
+            written = {name.removeprefix(f"{_PART}="): f"{base}/{name}" for name in names}
+        else:
             rows.write.parquet(path)
             written = {"0": base}
-        else:
-            # Rebalancing gathers small parts into few files and splits a hot one among tasks.
-            balanced = rows.withColumn("part", part).hint("rebalance", "part")
-            balanced.write.parquet(path, partitionBy="part")
-            names = (name for name in list_names(self._spark, path) if name.startswith("part="))
-            written = {name.removeprefix("part="): f"{base}/{name}" for name in names}
         stored = self._pending.setdefault(table, {})
         for number, folder in written.items():
             stored[number] = [*stored.get(number, []), folder] if keep_earlier else [folder]
-        return Written(self._scan(list(written.values()), rows.schema), set(map(int, written)))
+        as_stored = self._scan(list(written.values()), rows.drop(_PART).schema)
+        return Written(as_stored, set(map(int, written)))
 
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         if not folders:
             return no_rows(self._spark, schema)
         paths = (f"{self._root}/{folder}" for folder in folders)
         return self._spark.read.schema(schema).parquet(*paths)
+
+
+def _gathered(rows: DataFrame, part: Column) -> DataFrame:
+    """Rebalancing gathers small parts into few files and splits a hot one among tasks."""
+    return rows.withColumn(_PART, part).hint("rebalance", _PART)

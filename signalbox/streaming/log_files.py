@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalbox.sources.loads import LoadStore
+from signalbox.sources.loads import FLAGGED, UNFLAGGED, LoadStore
 from signalbox.sources.log_csv import parse_log_files
 from signalbox.streaming.running import StreamRun
 
@@ -16,9 +16,6 @@ _LEDGER_SCHEMA = (
     "file_id bigint, n_good bigint, n_bad bigint, first_dt timestamp, last_dt timestamp"
 )
 
-# The two parts of the table of lines, which are written in one pass.
-_GOOD, _BAD = 0, 1
-
 
 def start_log_file_ingest(files: DataFrame, run: StreamRun) -> StreamingQuery:
     """Load a stream of ``file_id, body`` rows. Logs, quarantine and ledger advance together."""
@@ -27,13 +24,13 @@ def start_log_file_ingest(files: DataFrame, run: StreamRun) -> StreamingQuery:
 
 def ingested_logs(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The good lines of all files, as typed logs."""
-    lines = run.store(spark).read("lines", _LINE_SCHEMA, [_GOOD])
+    lines = run.store(spark).read("lines", _LINE_SCHEMA, [UNFLAGGED])
     return lines.select("file_id", "user_id", "logs", "dt")
 
 
 def quarantined_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The bad lines of all files, with their place and reason."""
-    lines = run.store(spark).read("lines", _LINE_SCHEMA, [_BAD])
+    lines = run.store(spark).read("lines", _LINE_SCHEMA, [FLAGGED])
     return lines.select("file_id", "line_no", "line", "reason")
 
 
@@ -45,7 +42,7 @@ def file_ledger(spark: SparkSession, run: StreamRun) -> DataFrame:
 def _load_files(store: LoadStore, batch_id: int, files: DataFrame) -> None:
     is_bad = F.col("reason").isNotNull()
     lines = parse_log_files(files).withColumn("line", F.when(is_bad, F.col("line")))
-    stored = store.append("lines", lines, F.when(is_bad, _BAD).otherwise(_GOOD)).rows
+    stored = store.append_flagged("lines", lines, is_bad).rows
     good_time = F.when(~is_bad, F.col("dt"))
     ledger = (
         stored.unionByName(files.select("file_id"), allowMissingColumns=True)

@@ -1,22 +1,26 @@
 """Streaming jobs over logs, which are expected in order of ``received_on``.
 
 A log is *timely* if it has a time and arrived at most ``max_days_late`` days after that time's UTC
-day. Jobs with such a limit remember a log only for as long as a timely copy could still come, and
-send all other logs to a side output. The daily counts have no limit and take every log.
+day. Jobs with such a limit remember a log, by a digest of its text, only for as long as a timely
+copy could still come, and send all other logs to a side output. The daily counts have no limit and
+take every log.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalbox.functions.times import utc_day
+from signalbox.functions.numbers import floor_div
+from signalbox.functions.text import digest
+from signalbox.functions.times import SECONDS_PER_DAY, start_second, utc_day
 from signalbox.jobs.issue_loads import apply_log_load
 from signalbox.plans.issues import BURST_SECONDS, LOG_KEY, tag_issues
 from signalbox.sources.loads import LoadStore, week_part
 from signalbox.sources.tables import SCHEMAS
 from signalbox.sources.workspace import checkpointed
-from signalbox.streaming.running import StreamRun, arrival_time
+from signalbox.streaming.running import StreamRun
 
+_LOG_IDENTITY = ["user_id", "digest", "dt", "clock"]
 _SCREENED_SCHEMA = f"{SCHEMAS['app_logs']}, outcome string"
 _WINDOW_KEY = ["issue_name", "window_start"]
 _WINDOW_SCHEMA = (
@@ -26,7 +30,11 @@ _WINDOW_SCHEMA = (
 
 def start_log_dedup(logs: DataFrame, run: StreamRun, max_days_late: int = 7) -> StreamingQuery:
     """Pass each timely log on once; see ``passed_logs`` and ``logs_set_aside``."""
-    return run.into_files(_screened(logs, max_days_late), "outcome")
+    passed = _timely(logs, "dt", max_days_late).dropDuplicates(_LOG_IDENTITY).select(logs.columns)
+    screened = passed.withColumn("outcome", F.lit("passed")).unionByName(
+        _set_aside(logs, max_days_late).withColumn("outcome", F.lit("set_aside"))
+    )
+    return run.into_files(screened, "outcome")
 
 
 def passed_logs(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -48,25 +56,32 @@ def start_window_counts(
 ) -> StreamingQuery:
     """Keep exact counts of matches and users per issue and clock interval; see ``window_counts``.
 
-    The stream yields each log once, and each user once per issue and interval. All figures are
+    The stream yields each match once, and each user once per issue and interval. All figures are
     then plain sums, so a batch just adds its share to the table, open intervals included.
     """
-    interval = F.window("dt", f"{seconds} seconds")
+    if not 1 <= seconds <= SECONDS_PER_DAY:
+        raise ValueError("an interval must last between one second and one day")
+    start = F.timestamp_seconds(floor_div(F.unix_seconds("dt"), seconds) * seconds)
+    timely = _timely(logs.withColumn("window_start", start), "window_start", max_days_late)
+    matches = tag_issues(timely, patterns)
+    new_matches = (
+        matches.select(*_WINDOW_KEY, *_LOG_IDENTITY, "num_occurrence")
+        .distinct()
+        .select(*_WINDOW_KEY, "num_occurrence")
+    )
     new_users = (
-        tag_issues(_timely(logs, max_days_late).where(F.col("user_id").isNotNull()), patterns)
-        .select("issue_name", "user_id", interval)
+        matches.where(F.col("user_id").isNotNull())
+        .select(*_WINDOW_KEY, "user_id", "clock")
         .distinct()
-        .select("issue_name", F.col("window.start").alias("dt"), F.lit("new_user").alias("outcome"))
+        .select(_WINDOW_KEY)
     )
 
     def apply_load(store: LoadStore, batch_id: int, batch: DataFrame) -> None:
         batch = checkpointed(batch)
-        store.append("set_aside", batch.where(_outcome_is("set_aside")).select(logs.columns))
-        matches = tag_issues(batch.where(_outcome_is("passed")).select("logs", "dt"), patterns)
-        users = batch.where(_outcome_is("new_user")).select("issue_name", "dt")
+        store.append("set_aside", batch.where(F.isnull("issue_name")).select(logs.columns))
         shares = (
-            matches.unionByName(users, allowMissingColumns=True)
-            .groupBy("issue_name", interval["start"].alias("window_start"))
+            batch.where(F.isnotnull("issue_name"))
+            .groupBy(_WINDOW_KEY)
             .agg(
                 F.count("num_occurrence").alias("n_logs"),
                 F.count_if(F.isnull("num_occurrence")).alias("n_users"),
@@ -76,7 +91,11 @@ def start_window_counts(
         store.merge("counts", shares, week_part(F.unix_seconds("window_start")), _added_up)
         store.commit(batch_id)
 
-    events = _screened(logs, max_days_late).unionByName(new_users, allowMissingColumns=True)
+    events = (
+        _set_aside(logs, max_days_late)
+        .unionByName(new_matches, allowMissingColumns=True)
+        .unionByName(new_users, allowMissingColumns=True)
+    )
     return run.into_store(events, apply_load)
 
 
@@ -105,27 +124,31 @@ def start_daily_counts(
     return run.into_store(logs, apply_load)
 
 
-def _screened(logs: DataFrame, max_days_late: int) -> DataFrame:
-    """The first copy of each timely log (``passed``), and all other rows (``set_aside``).
+def _timely(logs: DataFrame, time: str, max_days_late: int) -> DataFrame:
+    """The timely rows, with their ``digest`` and a ``clock`` by which their state expires.
+
+    The clock shows ``time``, but never less than the start of 1970, where a watermark begins.
+    """
+    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+    return (
+        logs.where(_is_timely(F.col("received_on"), max_days_late))
+        .withColumns({"digest": digest(F.col("logs")), "clock": clock})
+        .withWatermark("clock", _patience(max_days_late))
+    )
+
+
+def _set_aside(logs: DataFrame, max_days_late: int) -> DataFrame:
+    """The rows that are not timely.
 
-    A stream's watermark is the lowest of its branches'. The branch that sets rows aside follows
-    the arrival time, so a log dated far ahead cannot push timely ones behind the watermark.
+    A stream's watermark is the lowest of its branches'. This branch follows the day of arrival,
+    which no sender can set wrong, so a log dated far ahead cannot push timely ones behind it.
     """
-    passed = _timely(logs, max_days_late).dropDuplicates(LOG_KEY)
-    set_aside = (
-        logs.withColumn("arrived", arrival_time())
+    return (
+        logs.withColumn("arrived", F.timestamp_seconds(start_second(F.col("received_on"))))
         .withWatermark("arrived", _patience(max_days_late))
         .where(~_is_timely(utc_day(F.col("arrived")), max_days_late))
         .drop("arrived")
     )
-    return passed.withColumn("outcome", F.lit("passed")).unionByName(
-        set_aside.withColumn("outcome", F.lit("set_aside"))
-    )
-
-
-def _timely(logs: DataFrame, max_days_late: int) -> DataFrame:
-    timely = logs.where(_is_timely(F.col("received_on"), max_days_late))
-    return timely.withWatermark("dt", _patience(max_days_late))
 
 
 def _is_timely(arrival_day: Column, max_days_late: int) -> Column:

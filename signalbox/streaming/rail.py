@@ -1,19 +1,16 @@
-"""Streaming jobs over the trip and booking feeds, which are expected in order of ``received_on``."""
-
-import datetime as dt
+"""Streaming jobs over the trip and booking feeds. The order of arrival does not matter to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalbox.plans import refunds
-from signalbox.plans.feeds import flatten_bookings, flatten_trips
+from signalbox.jobs.rail_loads import apply_line_load, completed_lines
+from signalbox.plans.feeds import flatten_trips
 from signalbox.plans.punctuality import is_hour_late
-from signalbox.plans.refunds import SLOT, STANDARD_POLICY, RefundPolicy
+from signalbox.plans.refunds import STANDARD_POLICY, RefundPolicy
 from signalbox.sources.loads import LoadStore
-from signalbox.streaming.running import StreamRun, arrival_time
+from signalbox.streaming.running import StreamRun
 
-_LINE_SCHEMA = "booking_id string, trip_id string, user_id string, price double, refund double"
 _BOARD_SCHEMA = (
     "station string, n_trips bigint, n_hour_late bigint, last_dep_time timestamp, "
     "last_train_no string, last_dep_delay bigint"
@@ -26,44 +23,24 @@ def start_refund_lines(
     run: StreamRun,
     zone: str,
     wait_days: int = 14,
-    lanes: int = 4,
     policy: RefundPolicy = STANDARD_POLICY,
 ) -> StreamingQuery:
     """Append a refund line once its booking and trip have arrived at most ``wait_days`` apart.
 
-    Either side waits in the stream's state for that long. State cannot be split as it runs, so the
-    bookings of a slot are dealt into ``lanes`` and each trip waits in all of them. Raise ``lanes``
-    before the first start if single departures draw a large share of all bookings.
+    Either side waits in a table, and each batch is joined with it. Spark's join of two streams
+    would keep all bookings of a departure in the state of one task; a batch join can split them.
     """
 
-    def waiting(documents: DataFrame, column: str) -> DataFrame:
-        return documents.withColumn(column, arrival_time()).withWatermark(column, "1 day")
-
-    key = [*SLOT, "lane"]
-    bookings = refunds.booking_terms(
-        flatten_bookings(waiting(booking_docs, "booked"), keep=["booked"]), policy
-    ).withColumn("lane", F.pmod(F.hash("booking_id"), F.lit(lanes)))
-    trips = (
-        refunds.trip_terms(flatten_trips(waiting(trip_docs, "run"), zone, keep=["run"]), policy)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        .withColumnsRenamed({name: f"trip_{name}" for name in key})
-    )
-    # The time range lets Spark drop old state. It has a day to spare for clock changes in the
-    # session's zone, and the exact limit is set on the days themselves.
-    reach = dt.timedelta(days=wait_days + 1)
-    apart = F.abs(F.unix_seconds("booked") - F.unix_seconds("run"))
-    conditions = [
-        *(F.col(name) == F.col(f"trip_{name}") for name in key),
-        F.col("booked").between(F.col("run") - reach, F.col("run") + reach),
-        apart <= dt.timedelta(days=wait_days).total_seconds(),
-    ]
-    lines = refunds.itemise(bookings.join(trips, conditions))
-    return run.into_files(lines.select("booking_id", "trip_id", "user_id", "price", "refund"))
+    def apply_load(store: LoadStore, batch_id: int, batch: DataFrame) -> None:
+        feeds = batch.drop("users"), batch.drop("trips")
+        apply_line_load(store, batch_id, *feeds, zone, wait_days, policy)
+
+    return run.into_store(trip_docs.unionByName(booking_docs, allowMissingColumns=True), apply_load)
 
 
 def streamed_refund_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The lines that ``start_refund_lines`` has given out."""
-    return run.output(spark, _LINE_SCHEMA)
+    return completed_lines(run.store(spark))
 
 
 def start_station_board(trip_docs: DataFrame, run: StreamRun, zone: str) -> StreamingQuery:
