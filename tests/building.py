@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalbox.sources.tables import SCHEMAS
+from tests.comparing import without_zone
 
 ZONE = "+03:00"
 START = dt.datetime(2024, 1, 10, 12)
@@ -37,6 +39,12 @@ def column(spark, schema, values):
     return table(spark, schema, [(value,) for value in values])
 
 
+def evaluate(spark, function, texts):
+    """The values of a column function at some texts, in order. Instants become naive UTC times."""
+    values = column(spark, "text string", texts).select(function(F.col("text"))).toArrow()[0]
+    return without_zone(values).to_pylist()
+
+
 def log(user, text, when, received=None):
     """A row of ``app_logs`` that arrived on its own day unless ``received`` says otherwise."""
     return user, text, when, received or (when or START).date()

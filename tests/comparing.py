@@ -44,6 +44,11 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def without_zone(column):
+    """An Arrow column with its instants, if it has any, as naive UTC times."""
+    return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+
+
 @functools.cache
 def _connection(data_dir):
     connection = duckdb.connect()
@@ -53,10 +58,7 @@ def _connection(data_dir):
 
 
 def _plain(table):
-    def plain(column):
-        return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-
-    return pa.table([plain(column) for column in table.columns], names=table.column_names)
+    return pa.table(list(map(without_zone, table.columns)), names=table.column_names)
 
 
 def _in_order(tuples):

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import AWKWARD_ROWS, write_tables
 
+# Small inputs are done long before the JVM's optimising compiler would pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
@@ -42,6 +47,20 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_cluster_limits(settings):
+    """Shrink Spark's size limits, so that a few thousand rows are planned as terabytes would be."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder of the medium-sized sample tables."""
