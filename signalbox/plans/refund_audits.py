@@ -18,6 +18,9 @@ from signalbox.plans.refunds import (
 
 _DEPARTURE = ["sked_dep_time", "station"]
 
+# A booking's platform has 32 bits, so this one fits none.
+_UNKNOWN_PLATFORM = 2**32
+
 
 def unmatched_bookings(trips: DataFrame, bookings: DataFrame) -> DataFrame:
     """The bookings that fit no trip, with the ``reason``.
@@ -25,8 +28,9 @@ def unmatched_bookings(trips: DataFrame, bookings: DataFrame) -> DataFrame:
     A booking is ``incomplete`` if part of its slot is missing. Otherwise a train leaves its station
     at its time from an ``other_platform``, or there is ``no_departure``.
     """
-    slots = keyed_by_slot(trips).select(SLOT).distinct()
-    departures = slots.select(_DEPARTURE).distinct().withColumn("departs", F.lit(True))
+    # Without null platforms both joins need the very same slots, so Spark computes them once.
+    slots = keyed_by_slot(trips).select(SLOT).fillna(_UNKNOWN_PLATFORM, ["platform"]).distinct()
+    departures = slots.groupBy(_DEPARTURE).agg(F.count("*").alias("n_platforms"))
     lost = splittable_join(keyed_by_slot(bookings), slots, SLOT, "left_anti")
     incomplete = F.isnull("sked_dep_time") | F.isnull("station") | F.isnull("platform")
     return splittable_join(lost, departures, _DEPARTURE, "left").select(
@@ -37,7 +41,7 @@ def unmatched_bookings(trips: DataFrame, bookings: DataFrame) -> DataFrame:
         "sked_dep_time",
         "price",
         F.when(incomplete, "incomplete")
-        .when(F.col("departs"), "other_platform")
+        .when(F.col("n_platforms") > 0, "other_platform")
         .otherwise("no_departure")
         .alias("reason"),
     )

@@ -17,6 +17,9 @@ HEADER = "user_id;logs;dt"
 _SCHEMA = "user_id string, logs string, dt string, malformed string"
 _READ_OPTIONS = {"sep": ";", "columnNameOfCorruptRecord": "malformed"}
 
+# Spark reads "" as null unless some other text stands for null. These are Unicode noncharacters.
+_NO_TEXT = "\uffff\ufffe\uffff"
+
 # One field: wrapped in quotes with backslash escapes, or bare.
 _FIELD = r'(?:"(?:[^"\\]++|\\(?s:.))*+"|(?!")[^;]*+)'
 
@@ -25,9 +28,12 @@ def read_log_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     """The records of CSV files: ``file_id, fields, user_id, logs, dt, reason``.
 
     With ``multi_line`` a quoted field may span lines, as stack traces do, and each file is read by
-    one task. Without it, every line is a record and a large file is divided among tasks.
+    one task. Without it, every line is a record and a large file is divided among tasks. A text
+    written as ``""`` is empty, and one written as nothing is null.
     """
-    records = spark.read.csv(path, _SCHEMA, header=True, multiLine=multi_line, **_READ_OPTIONS)
+    records = spark.read.csv(
+        path, _SCHEMA, header=True, multiLine=multi_line, nullValue=_NO_TEXT, **_READ_OPTIONS
+    )
     return _typed(
         records.where(F.concat_ws(";", "user_id", "logs", "dt") != HEADER).select(
             F.col("_metadata.file_path").alias("file_id"), F.struct("*").alias("fields")
@@ -53,7 +59,7 @@ def parse_log_files(files: DataFrame) -> DataFrame:
 
 
 def write_log_csv(logs: DataFrame, path: str) -> None:
-    """Export logs to a new folder. ``read_log_csv`` gives them back, with null for empty text."""
+    """Export logs to a new folder. ``read_log_csv`` gives them back unchanged."""
     utc_clock = F.to_timestamp_ntz(F.lit("1970-01-01")) + F.unix_micros("dt") * F.expr(
         "INTERVAL 1 MICROSECOND"
     )
@@ -67,7 +73,7 @@ def _typed(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
 
     def unreadable(name: str) -> Column:
-        return fields[name].isNotNull() & F.col(name).isNull()
+        return (fields[name] != "") & F.col(name).isNull()
 
     user_id = if_written_like(fields["user_id"], "[+-]?[0-9]+").try_cast("bigint")
     typed = records.withColumns(
