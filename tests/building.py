@@ -1,6 +1,7 @@
 """Build small inputs. Times without a zone are UTC, except in trips, which are local to +03:00."""
 
 import datetime as dt
+import json
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -87,3 +88,14 @@ def document(doc_id, items, dated=START, received=None):
     if isinstance(dated, dt.datetime):
         return doc_id, f"{dated:%a %b %d %Y}", items, received or dated.date()
     return doc_id, dated, items, received or START.date()
+
+
+def feed_file(feed, documents):
+    """Rows of a feed's table as the text of a multi-line JSON file."""
+    return json.dumps([{"date": date, feed: items} for _, date, items, _ in documents], indent=2)
+
+
+def log_file(logs):
+    """``user, text, time`` triples as the text of a CSV file. No text may need quotes."""
+    lines = (f"{user};{text};{when.isoformat()}Z\n" for user, text, when in logs)
+    return "user_id;logs;dt\n" + "".join(lines)

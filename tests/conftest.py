@@ -1,16 +1,22 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from signalbox.sources.database import Database
+from signalbox.sources.loads import LoadStore
 from tests.awkward_tables import AWKWARD_ROWS, write_tables
 
 # Small inputs are done long before the JVM's optimising compiler would pay off.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+_NO_OUTPUT = "java.io.OutputStream.nullOutputStream"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -61,6 +67,39 @@ def small_cluster_limits(settings):
     )
 
 
+@pytest.fixture
+def open_store(spark, tmp_path):
+    """A function that opens the test's store anew, as a later run of a job would."""
+    return lambda: LoadStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def database(spark):
+    """An empty Derby database that lives in the memory of the Spark process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", _NO_OUTPUT)
+    return Database(f"jdbc:derby:memory:test-{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which a job dies on reaching a step, or ``afterwards``."""
+
+    @contextmanager
+    def stopping(owner, name, afterwards=False):
+        step = getattr(owner, name)
+
+        def fail(*arguments):
+            if afterwards:
+                step(*arguments)
+            raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, fail)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder of the medium-sized sample tables."""
