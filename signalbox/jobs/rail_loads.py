@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import start_second
 from signalbox.plans import refunds
-from signalbox.plans.feeds import flatten_bookings, flatten_trips
+from signalbox.plans.feeds import REPORT_ORDER, flatten_bookings, flatten_trips
 from signalbox.plans.refunds import REFUND_TOTAL, SLOT, STANDARD_POLICY, RefundPolicy
 from signalbox.sources.loads import LoadStore, week_part
 from signalbox.sources.reports import REFUND_REPORT_SCHEMA
@@ -24,7 +24,6 @@ _TRIP_SCHEMA = (
     "received_on date"
 )
 _LINE_SCHEMA = "booking_id string, trip_id string, user_id string, price double, refund double"
-_PRECEDENCE = ["received_on", "doc_id", "item_pos"]
 _DETAILS = ["trip_id", "trip_date", "platform", "sked_arr_time", "act_arr_time", "act_dep_time"]
 
 
@@ -36,8 +35,8 @@ def apply_trip_load(store: LoadStore, load_id: int | str, trip_docs: DataFrame,
     """
     if store.has(load_id):
         return
-    trips = refunds.keyed_by_slot(flatten_trips(trip_docs, zone, keep=_PRECEDENCE))
-    trips = trips.select(*CALL, *_PRECEDENCE, *_DETAILS)
+    trips = refunds.keyed_by_slot(flatten_trips(trip_docs, zone, keep=REPORT_ORDER))
+    trips = trips.select(*CALL, *REPORT_ORDER, *_DETAILS)
     incomplete = F.greatest(*(F.isnull(column) for column in CALL))
     store.append("quarantined_trips", trips.where(incomplete))
     reports = trips.where(~incomplete).withColumn("n_reports", F.lit(1).cast("bigint"))
@@ -154,7 +153,7 @@ def _departure_week() -> Column:
 
 
 def _latest_reports(reports: DataFrame) -> DataFrame:
-    latest = F.max(F.struct(*_PRECEDENCE, *_DETAILS)).alias("latest")
+    latest = F.max(F.struct(*REPORT_ORDER, *_DETAILS)).alias("latest")
     calls = reports.groupBy(CALL).agg(latest, F.sum("n_reports").alias("n_reports"))
     return calls.select(*CALL, "latest.*", "n_reports")
 

@@ -23,6 +23,9 @@ from signalbox.functions.times import (
 )
 from signalbox.sources.tables import BOOKING_FIELDS
 
+# Of two reports on one trip, the later is the one that is greater in these columns.
+REPORT_ORDER = ("received_on", "doc_id", "item_pos")
+
 _TRIP_TIMES = ("sked_arr_time", "sked_dep_time", "act_arr_time", "act_dep_time")
 _TRIP_COLUMNS = ("station", "platform", "train_no", *_TRIP_TIMES)
 _DELAYS = {

@@ -1,19 +1,26 @@
-"""Reports on issues and on the pattern list.
+"""Reports on issues, on the pattern list and on the delivery of logs.
 
 Distinct users are counted in two steps, first per user and then over users, so that an account
 with a large share of the logs is reduced inside the tasks that read them.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.text import digit_shape
 from signalbox.functions.times import WEEKDAYS, Day, as_day_range, utc_day
 from signalbox.operators.calendar import fill_days
 from signalbox.operators.ranking import OTHER
-from signalbox.plans.issues import USER_ISSUE, attributable, distinct_logs, with_known_issues
+from signalbox.plans.issues import (
+    USER_ISSUE,
+    attributable,
+    distinct_logs,
+    is_timely,
+    with_known_issues,
+)
 from signalbox.sources.workspace import checkpointed
 
 
@@ -148,3 +155,18 @@ def heaviest_users(hits: DataFrame, n: int = 5) -> DataFrame:
             "hit_share", F.col("n_hits") / F.sum("n_hits").over(Window.partitionBy("issue_name"))
         )
     )
+
+
+def lateness_losses(logs: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Per month of receipt and limit on lateness, how many rows a stream would set aside."""
+
+    def loss(limit: int) -> Column:
+        n_set_aside = F.count_if(~is_timely(F.col("received_on"), limit))
+        return F.struct(F.lit(limit).alias("max_days_late"), n_set_aside.alias("n_set_aside"))
+
+    return (
+        logs.groupBy(F.trunc("received_on", "month").alias("month"))
+        .agg(F.count("*").alias("n_rows"), F.array(*map(loss, limits)).alias("losses"))
+        .select("month", "n_rows", F.inline("losses"))
+        .withColumn("share", F.col("n_set_aside") / F.col("n_rows"))
+    )

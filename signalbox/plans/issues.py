@@ -6,7 +6,7 @@ A *log* is a distinct ``(user_id, logs, dt)``. It has a *match* for each pattern
 are summed per day. An issue that leads the daily counts for five days running is *critical*.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.text import count_occurrences
@@ -37,6 +37,11 @@ def log_deliveries(logs: DataFrame) -> DataFrame:
     )
 
 
+def is_timely(arrival_day: Column, max_days_late: int) -> Column:
+    """Whether a log has a time, and arrived at most so many days after that time's UTC day."""
+    return F.coalesce(F.datediff(arrival_day, utc_day(F.col("dt"))) <= max_days_late, F.lit(False))
+
+
 def with_known_issues(logs: DataFrame, patterns: DataFrame) -> DataFrame:
     """Add ``found``: the patterns that each row names; null for null text."""
     return with_contained_patterns(logs, "logs", patterns, "issue_name")

@@ -73,12 +73,14 @@ def summarise(model: RefundModel, predictions: DataFrame) -> DataFrame:
 def holdout_predictions(report: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Predict all complete rows by a fit that has not seen those marked ``is_test``.
 
-    The mark is drawn from the row's ids, so it is the same in every run.
+    The mark is drawn from the row's ids, so it is the same in every run. If it falls on every row,
+    the prediction is 0.
     """
     _, examples = _examples(report)
     examples = examples.withColumn("is_test", seeded_uniform(seed, *IDS) < test_share)
     line = fit_linear(examples.where(~F.col("is_test")), FEATURES, REFUND_TOTAL)
-    return examples.select(*IDS, *FEATURES, REFUND_TOTAL, "is_test", _prediction(line))
+    prediction = _prediction(line or LinearModel(0.0, {}))
+    return examples.select(*IDS, *FEATURES, REFUND_TOTAL, "is_test", prediction)
 
 
 def holdout_fit(predictions: DataFrame) -> DataFrame:

@@ -48,6 +48,26 @@ class RefundPolicy:
     entitled_classes: tuple[str, ...] = ("VIP",)
     charge_early_arrivals: bool = True
 
+    def trip_terms(self) -> dict[str, Column]:
+        """What follows from a trip's delays.
+
+        ``percent`` of the price is refunded after a short delay, ``n_full`` is 1 if the whole
+        price is, and ``flat_refund`` is what an entitled booking gets for the departure.
+        """
+        arrival, departure = F.col("arr_delay") / 60, F.col("dep_delay") / 60
+        is_short, left_late = arrival < self.late_minutes, departure >= self.late_minutes
+        percent = arrival if self.charge_early_arrivals else F.greatest(arrival, F.lit(0.0))
+        return {
+            "n_trips": F.lit(1),
+            "percent": F.when(is_short, percent).otherwise(0.0),
+            "n_full": F.when(is_short, 0).otherwise(1),
+            "flat_refund": F.when(left_late, self.departure_refund).otherwise(0),
+        }
+
+    def is_entitled(self) -> Column:
+        """Whether a booking's class gets the flat sum for a late departure."""
+        return F.col("class").isin(list(self.entitled_classes))
+
 
 STANDARD_POLICY = RefundPolicy()
 
@@ -63,36 +83,18 @@ def keyed_by_slot(items: DataFrame) -> DataFrame:
 
 
 def trip_terms(trips: DataFrame, policy: RefundPolicy = STANDARD_POLICY) -> DataFrame:
-    """Add the trip's side of the rule.
-
-    ``percent`` of the price is refunded after a short delay, ``n_full`` is 1 if the whole price
-    is, and ``flat_refund`` is what an entitled booking gets for the departure.
-    """
-    arrival, departure = F.col("arr_delay") / 60, F.col("dep_delay") / 60
-    is_short = arrival < policy.late_minutes
-    percent = arrival if policy.charge_early_arrivals else F.greatest(arrival, F.lit(0.0))
-    flat_refund = F.when(departure >= policy.late_minutes, policy.departure_refund).otherwise(0)
-    return keyed_by_slot(trips).withColumns(
-        {
-            "delta_arr_min": arrival,
-            "delta_dep_min": departure,
-            "n_trips": F.lit(1),
-            "percent": F.when(is_short, percent).otherwise(0.0),
-            "n_full": F.when(is_short, 0).otherwise(1),
-            "flat_refund": flat_refund,
-        }
-    )
+    """Add the trip's side of the rule, the ``TRIP_TERMS``."""
+    return keyed_by_slot(trips).withColumns(policy.trip_terms())
 
 
 def booking_terms(bookings: DataFrame, policy: RefundPolicy = STANDARD_POLICY) -> DataFrame:
     """Add the booking's side of the rule: its ``fares``, and ``n_entitled`` if it has a price."""
-    is_entitled = F.col("class").isin(*policy.entitled_classes)
+    earns_flat_sum = policy.is_entitled() & F.col("price").isNotNull()
     return keyed_by_slot(bookings).withColumns(
         {
-            "is_entitled": is_entitled,
             "n_bookings": F.lit(1).cast("bigint"),
             "fares": F.col("price"),
-            "n_entitled": F.when(is_entitled & F.col("price").isNotNull(), 1).otherwise(0),
+            "n_entitled": F.when(earns_flat_sum, 1).otherwise(0),
         }
     )
 
@@ -142,9 +144,9 @@ def refund_lines(
         "user_id",
         "class",
         "price",
-        "delta_arr_min",
-        "delta_dep_min",
-        F.when(F.col("is_entitled"), F.col("flat_refund")).otherwise(0).alias("dep_refund"),
+        (F.col("arr_delay") / 60).alias("delta_arr_min"),
+        (F.col("dep_delay") / 60).alias("delta_dep_min"),
+        F.when(policy.is_entitled(), F.col("flat_refund")).otherwise(0).alias("dep_refund"),
         _arrival_refund().alias("arr_refund"),
     ).withColumn("refund", F.col("dep_refund") + F.col("arr_refund"))
 

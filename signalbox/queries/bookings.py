@@ -1,11 +1,11 @@
-"""Queries over ``booking_docs``, alone or against the passenger register."""
+"""Queries over ``booking_docs``, alone or against the passenger register or the daily keys."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.operators import bags, quantiles, ranking
-from signalbox.plans import feeds, passengers
+from signalbox.plans import day_keys, feeds, passengers
 from signalbox.queries.trips import FEED_DATE_SQL
 from signalbox.sources.tables import read_documents, read_table
 
@@ -102,6 +102,23 @@ FROM active a FULL JOIN earlier e USING (user_id, month) GROUP BY month HAVING n
 """
 
 
+def day_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day with bookings has exactly one daily key."""
+    # Bookings are only counted, so their smallest field is enough.
+    bookings = read_bookings(spark, data_dir, ["platform"])
+    return day_keys.key_coverage(bookings, read_table(spark, data_dir, "day_keys"))
+
+
+DAY_KEY_COVERAGE_SQL = f"""
+SELECT coalesce(booking_date, ecription_date) AS day, count(DISTINCT booking_id) AS n_bookings,
+       count(DISTINCT encription_key) AS n_keys,
+       CASE WHEN n_keys = 0 THEN 'missing' WHEN n_keys > 1 THEN 'ambiguous'
+            WHEN n_bookings = 0 THEN 'unused' ELSE 'ok' END AS status
+FROM ({BOOKING_ROWS_SQL}) FULL JOIN day_keys ON booking_date = ecription_date
+WHERE day IS NOT NULL GROUP BY day
+"""
+
+
 def _booked_and_registered_ids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     register = read_table(spark, data_dir, "passengers")
     return read_bookings(spark, data_dir, ["user_id"]).select("user_id"), register.select("id")

@@ -9,7 +9,7 @@ from signalbox.queries.bookings import BOOKING_TIME_SQL
 from signalbox.queries.periods import TRIP_ZONE
 from signalbox.queries.trips import FEED_DATE_SQL, TRIP_TIMES_SQL
 from signalbox.sources.feed_json import parse_feed_files
-from signalbox.sources.tables import read_table
+from signalbox.sources.tables import read_spread_table
 from signalbox.sources.workspace import new_folder
 
 
@@ -110,7 +110,7 @@ FROM (
 
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every delivered JSON file; those that are not ``ok`` are quarantined."""
-    files = read_table(spark, data_dir, "feed_files")
+    files = read_spread_table(spark, data_dir, "feed_files")
     good, bad = ingest.check_feed_files(files, new_folder(spark, "feed-check"))
     return good.union(bad).drop("body")
 
@@ -134,7 +134,7 @@ FROM ({_PARSED_FILES_SQL}) LEFT JOIN counts USING (file_id)
 
 def feed_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type that the JSON feeds really contain."""
-    return discover_schema(parse_feed_files(read_table(spark, data_dir, "feed_files")))
+    return discover_schema(parse_feed_files(read_spread_table(spark, data_dir, "feed_files")))
 
 
 FEED_SCHEMA_DISCOVERY_SQL = rf"""
@@ -148,9 +148,9 @@ WHERE t.fullkey <> '$' GROUP BY ALL
 
 
 def _ingest_logs(spark: SparkSession, data_dir: str) -> ingest.Ingested:
-    files = read_table(spark, data_dir, "log_files")
+    files = read_spread_table(spark, data_dir, "log_files")
     return ingest.ingest_log_files(files, new_folder(spark, "log-ingest"))
 
 
 def _files_of_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_files").where(F.col("feed") == feed)
+    return read_spread_table(spark, data_dir, "feed_files").where(F.col("feed") == feed)

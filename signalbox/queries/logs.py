@@ -15,6 +15,7 @@ from signalbox.sources.workspace import new_folder
 
 RELOAD_FROM = dt.datetime(2024, 2, 20, tzinfo=dt.timezone.utc)
 SUMMARY_DAYS = ("2024-02-01", "2024-02-29")
+LATENESS_LIMITS = [0, 1, 2, 7, 14, 21]
 
 
 def logs_and_patterns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -35,6 +36,20 @@ FROM ({UTC_LOGS_SQL}) GROUP BY ALL
 """
 
 
+def log_lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each limit on lateness would set aside, to choose one for the streams."""
+    return issue_reports.lateness_losses(read_table(spark, data_dir, "app_logs"), LATENESS_LIMITS)
+
+
+LOG_LATENESS_LOSSES_SQL = f"""
+SELECT date_trunc('month', received_on)::DATE AS month, count(*) AS n_rows, max_days_late,
+       count(*) FILTER (dt IS NULL OR received_on - dt::DATE > max_days_late) AS n_set_aside,
+       n_set_aside / n_rows AS share
+FROM (SELECT *, unnest({LATENESS_LIMITS}) AS max_days_late FROM ({UTC_LOGS_SQL}))
+GROUP BY month, max_days_late
+"""
+
+
 def issue_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct log with every known issue that it names, and the count of its full phrase."""
     return issues.issue_matches(*logs_and_patterns(spark, data_dir))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.jobs.refunds import backfill_refunds, journeys_between, read_refund_history
-from signalbox.plans import passengers, refund_audits, refunds, station_reports
-from signalbox.plans.feeds import flatten_bookings, flatten_trips
+from signalbox.plans import passengers, refund_audits, refund_scenarios, refunds, station_reports
+from signalbox.plans.feeds import REPORT_ORDER, flatten_bookings, flatten_trips
 from signalbox.queries.bookings import BOOKING_ROWS_SQL, RECEIVED_BOOKINGS_SQL, read_bookings
 from signalbox.queries.periods import CUTOFF, REFUND_PERIOD, TRIP_ZONE
 from signalbox.queries.trips import RECEIVED_TRIPS_SQL, TRIP_ROWS_SQL, read_trips, trip_rows
@@ -14,6 +14,13 @@ from signalbox.sources.workspace import new_folder
 
 BACKFILL_MONTHS = ("2023-12", "2024-03")
 
+POLICIES = {
+    "standard": refunds.STANDARD_POLICY,
+    "no_charge_if_early": refunds.RefundPolicy(charge_early_arrivals=False),
+    "half_an_hour": refunds.RefundPolicy(late_minutes=30),
+    "flat_sum_for_all": refunds.RefundPolicy(departure_refund=25, entitled_classes=refunds.CLASSES),
+}
+
 
 def both_feeds(spark: SparkSession, data_dir: str, where: Column | None = None) -> list[DataFrame]:
     """What refunds need of the trip and booking documents, or of those that meet a condition."""
@@ -218,6 +225,46 @@ WHERE applies GROUP BY ALL
 """
 
 
+def refund_overpayment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each station pays than one refund per ticket, by the latest trip report."""
+    trip_docs, booking_docs = both_feeds(spark, data_dir)
+    trips = flatten_trips(trip_docs, TRIP_ZONE, keep=REPORT_ORDER)
+    return refund_scenarios.overpayment(trips, flatten_bookings(booking_docs))
+
+
+REFUND_OVERPAYMENT_SQL = f"""
+SELECT station, count(*) AS n_lines, count(*) FILTER (place = 1) AS n_tickets,
+       sum(refund) AS paid, sum(refund) FILTER (place = 1) AS due, paid - due AS overpaid
+FROM (
+    SELECT station, refund, row_number() OVER (
+               PARTITION BY station, platform, sked_dep_time, user_id, class, price,
+                            if(user_id IS NULL, booking_id, NULL)
+               ORDER BY received_on DESC, doc_id DESC, item_pos DESC) AS place
+    FROM ({REFUND_LINES_SQL}) JOIN ({RECEIVED_TRIPS_SQL}) USING (trip_id, station)
+) GROUP BY station
+"""
+
+
+def refund_policy_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's refunds would have cost under four different policies."""
+    return refund_scenarios.policy_costs(*_trips_and_bookings(spark, data_dir), POLICIES)
+
+
+REFUND_POLICY_COSTS_SQL = f"""
+SELECT month, policy, count(*) AS n_lines, sum(price) AS total_price, sum(amount) AS total_refund
+FROM (
+    SELECT date_trunc('month', trip_date)::DATE AS month, price, refund AS standard,
+           dep_refund + if(delta_arr_min < 0, 0 * price, arr_refund) AS no_charge_if_early,
+           if(class = 'VIP' AND delta_dep_min >= 30, 100, 0)
+               + if(delta_arr_min < 30, arr_refund, price) AS half_an_hour,
+           if(class IN {refunds.CLASSES} AND delta_dep_min >= 60, 25, 0) + arr_refund
+               AS flat_sum_for_all
+    FROM ({REFUND_LINES_SQL})
+) UNPIVOT INCLUDE NULLS (amount FOR policy IN ({", ".join(POLICIES)}))
+GROUP BY ALL
+"""
+
+
 def passenger_refund_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's monthly trips, fares and refunds, and whether the register knows them."""
     report = refunds.refund_report(period_journeys(spark, data_dir), keep=["trip_date"])

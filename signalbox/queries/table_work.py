@@ -7,7 +7,7 @@ from signalbox.functions.numbers import seeded_uniform
 from signalbox.functions.text import fill_spaces
 from signalbox.operators import quantiles, ranking, reshape
 from signalbox.plans import passengers
-from signalbox.sources.tables import read_table
+from signalbox.sources.tables import read_spread_table, read_table
 
 REGIONS = ("coast", "east", "north", "south", "upland", "west")
 FISCAL_NAMES = {
@@ -52,7 +52,7 @@ FROM passengers
 
 def fill_spaces_rarest_char(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each remark with its spaces replaced by its least frequent character."""
-    register = read_table(spark, data_dir, "passengers")
+    register = read_spread_table(spark, data_dir, "passengers")
     return register.select("id", "remark", fill_spaces(F.col("remark")).alias("filled"))
 
 

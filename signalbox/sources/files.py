@@ -35,6 +35,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The bytes of a file; None for a folder."""
+    system, path = _locate(spark, location)
+    status = system.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
+
+
 def read_small_text(spark: SparkSession, file: str) -> str:
     """The content of a small bookkeeping file."""
     system, path = _locate(spark, file)

@@ -4,6 +4,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.sources.files import file_size
+
+# Parquet writers close a row group at about this size.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 # The fields of one trip and of one booking, as the feeds send them.
 TRIP_FIELDS = {
     "act_arr_time": "string",
@@ -57,6 +62,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that costs far more per row than a shuffle, such as parsing files.
+
+    Spark cannot divide a row group, so a table that is one file of a few row groups would leave
+    most cores idle. Only such a table is dealt out to all of them.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = file_size(spark, f"{data_dir}/{name}.parquet")
+    return rows.repartition(cores) if size and size < cores * _ROW_GROUP_BYTES else rows
+
+
 def read_documents(
     spark: SparkSession, data_dir: str, feed: str, fields: Collection[str] | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from signalbox.functions.numbers import floor_div
 from signalbox.functions.text import digest
 from signalbox.functions.times import SECONDS_PER_DAY, start_second, utc_day
 from signalbox.jobs.issue_loads import apply_log_load
-from signalbox.plans.issues import BURST_SECONDS, LOG_KEY, tag_issues
+from signalbox.plans.issues import BURST_SECONDS, LOG_KEY, is_timely, tag_issues
 from signalbox.sources.loads import LoadStore, week_part
 from signalbox.sources.tables import SCHEMAS
 from signalbox.sources.workspace import checkpointed
@@ -131,7 +131,7 @@ def _timely(logs: DataFrame, time: str, max_days_late: int) -> DataFrame:
     """
     clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
     return (
-        logs.where(_is_timely(F.col("received_on"), max_days_late))
+        logs.where(is_timely(F.col("received_on"), max_days_late))
         .withColumns({"digest": digest(F.col("logs")), "clock": clock})
         .withWatermark("clock", _patience(max_days_late))
     )
@@ -146,15 +146,11 @@ def _set_aside(logs: DataFrame, max_days_late: int) -> DataFrame:
     return (
         logs.withColumn("arrived", F.timestamp_seconds(start_second(F.col("received_on"))))
         .withWatermark("arrived", _patience(max_days_late))
-        .where(~_is_timely(utc_day(F.col("arrived")), max_days_late))
+        .where(~is_timely(utc_day(F.col("arrived")), max_days_late))
         .drop("arrived")
     )
 
 
-def _is_timely(arrival_day: Column, max_days_late: int) -> Column:
-    return F.coalesce(F.datediff(arrival_day, utc_day(F.col("dt"))) <= max_days_late, F.lit(False))
-
-
 def _patience(max_days_late: int) -> str:
     return f"{max_days_late + 1} days"
 

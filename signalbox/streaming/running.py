@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalbox.sources.loads import LoadStore
 from signalbox.sources.tables import SCHEMAS
+from signalbox.sources.workspace import is_local
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,9 +36,8 @@ class StreamRun:
     With ``every``, such as ``"1 minute"``, it runs until it is stopped; without, it takes what has
     arrived and ends.
 
-    The first start fixes the other two. By default there is one of the ``state_partitions`` per
-    core, because Spark cannot merge small partitions of state as it does those of a batch shuffle.
-    ``state_on_disk`` keeps the state in RocksDB, so that days of records need not fit in memory.
+    The first start fixes the other two for good: the number of ``state_partitions``, and whether
+    the ``state_on_disk`` is kept in RocksDB, so that days of records need not fit in memory.
     """
 
     root: str
@@ -79,7 +79,7 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        partitions = self.state_partitions or _default_partitions(spark)
         settings = {
             "spark.sql.shuffle.partitions": str(partitions),
             # No job here holds results back for the watermark, so a batch without data is idle.
@@ -90,6 +90,16 @@ class StreamRun:
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
 
+def _default_partitions(spark: SparkSession) -> int:
+    """A cluster's own setting, since it may grow; on one machine, a partition per core.
+
+    Spark cannot merge small partitions of state as it does those of a batch shuffle.
+    """
+    if is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts; afterwards they are put back."""

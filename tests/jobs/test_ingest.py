@@ -18,8 +18,8 @@ def test_unreadable_files_are_quarantined_unchanged(spark, tmp_path):
 def test_files_that_must_be_sent_again_keep_their_body(spark, tmp_path):
     mistyped = feed_file("users", [document(1, [booking(price="12")])])
     bodies = {"ok": "[]", "mistyped": mistyped, "malformed": "<html>", "empty": "\t"}
-    files = [(number, "users", body) for number, body in enumerate(bodies.values())]
-    accepted, quarantined = ingest.check_feed_files(table(spark, "feed_files", files), str(tmp_path))
+    files = table(spark, "feed_files", [(n, "users", b) for n, b in enumerate(bodies.values())])
+    accepted, quarantined = ingest.check_feed_files(files, str(tmp_path))
     assert_rows(accepted.select("status", "body"), [("ok", None)])
     assert_rows(quarantined.select("status", "body"), list(bodies.items())[1:])
 

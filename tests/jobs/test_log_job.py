@@ -30,7 +30,7 @@ def timeouts_on(days):
 def test_one_hit_counts_per_user_and_five_minutes(spark, run_job, tmp_path):
     both = f"{STANDARD_PATTERNS[TIMEOUT] * 2}. {STANDARD_PATTERNS[BREACH]}"
     burst = [(1, both, at(60 * minute)) for minute in (4, 5, 8, 12)]
-    others = [(2, both, at(0)), (2, both, at(0)), (3, "All is well", at(0)), (4, BREACH, at(days=1))]
+    others = [(2, both, at(0)), (2, both, at(0)), (3, "Fine", at(0)), (4, BREACH, at(days=1))]
     run_job(log_file([*burst, *others]))
 
     today, tomorrow = at().date(), at(days=1).date()
@@ -64,6 +64,6 @@ def test_a_rerun_after_a_stop_between_the_writes_gives_the_same(spark, run_job,
 
 
 def test_unreadable_records_can_be_kept(spark, run_job, tmp_path):
-    run_job(timeouts_on([0]) + "1;Jam;yesterday\n", keep_rejects=True)
+    run_job(timeouts_on([0]) + "1;Jam;at noon\n", keep_rejects=True)
     rejects = spark.read.parquet(str(tmp_path / "output" / "rejected_logs"))
-    assert_rows(rejects.select("user_id", "logs", "dt", "reason"), [("1", "Jam", "yesterday", "dt")])
+    assert_rows(rejects.select("user_id", "logs", "dt", "reason"), [("1", "Jam", "at noon", "dt")])

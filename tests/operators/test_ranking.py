@@ -16,7 +16,8 @@ JOBS = ["Engineer"] * 4 + ["Scientist", "Doctor"] * 2 + ["Cook"] + [None] * 5
     "n, kept", [(0, []), (1, ["Engineer"]), (2, ["Engineer", "Doctor"]), (20_000, JOBS[:9])]
 )
 def test_all_but_the_top_values_become_other(spark, n, kept):
-    labelled = ranking.keep_top_values(table(spark, "id int, job string", enumerate(JOBS)), "job", n)
+    rows = table(spark, "id int, job string", enumerate(JOBS))
+    labelled = ranking.keep_top_values(rows, "job", n)
     assert_rows(labelled, [(i, job if job in kept else "Other") for i, job in enumerate(JOBS)])
 
 

@@ -45,7 +45,8 @@ def fitted(training, features=FEATURES, label=LABEL):
 
 
 def predicted(examples, training, features=FEATURES, label=LABEL):
-    return examples.assign(prediction=design(examples, features) @ fitted(training, features, label))
+    factors = fitted(training, features, label)
+    return examples.assign(prediction=design(examples, features) @ factors)
 
 
 def rmse(examples, label=LABEL):

@@ -30,6 +30,8 @@ def plan_of(spark, data_dir, settings, small_cluster_limits):
         (trips.critical_stations, ["trip_docs"]),
         (refunds.delay_refunds, ["booking_docs", "trip_docs"]),
         (refunds.refund_audit, ["booking_docs", "trip_docs"]),
+        (refunds.refund_overpayment, ["booking_docs", "trip_docs"]),
+        (refunds.refund_policy_costs, ["booking_docs", "trip_docs"]),
         (refunds.trip_income, ["booking_docs", "trip_docs"]),
         (refunds.unmatched_bookings, ["booking_docs", "trip_docs"]),
         (bookings.monthly_passenger_turnover, ["booking_docs"]),
@@ -43,7 +45,9 @@ def test_tables_are_read_once_and_no_task_gets_everything(plan_of, query, tables
     assert not re.findall(SLOW_OPERATORS, plan)
 
 
-@pytest.mark.parametrize("query", [trips.trip_rows, bookings.booking_rows, table_work.pass_calendar])
+@pytest.mark.parametrize(
+    "query", [trips.trip_rows, bookings.booking_rows, table_work.pass_calendar]
+)
 def test_flattening_needs_no_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
 

@@ -14,7 +14,8 @@ COLUMNS = ["user_id", "logs", "dt", "reason"]
 def test_exported_logs_come_back_unchanged(spark, tmp_path):
     draw = random.Random(4)
     texts = ["".join(draw.choices('a ;"\\\r\n\t#\0é🚆', k=draw.randint(0, 6))) for _ in range(3_000)]
-    logs = [(n * 2**40, text, at(n / 64)) for n, text in enumerate([*texts, "x\n" * 40_000, HEADER])]
+    texts += ["x\n" * 40_000, HEADER]
+    logs = [(n * 2**40, text, at(n / 64)) for n, text in enumerate(texts)]
     logs += [(None, None, None), (-1, "", None), (None, None, time("0001-01-01"))]
     path = str(tmp_path / "csv")
     write_log_csv(table(spark, "user_id bigint, logs string, dt timestamp", logs), path)
