@@ -181,7 +181,7 @@ def _patterns(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _inbox(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
-    return read_inbox(spark, f"{args.inbox}/{table}", table)
+    return read_inbox(spark, f"{args.inbox}/{table}", table, args.files_per_batch)
 
 
 def _day(text: str) -> dt.date:
@@ -220,10 +220,12 @@ _ARGUMENTS = {
     "--single-line": {"action": "store_true", "help": "no record spans lines"},
     "--keep-rejects": {"action": "store_true", "help": "also store unreadable records"},
     "--every": {"help": "keep running, such as '1 minute'; else take what has arrived and end"},
+    "--files-per-batch": {"type": int, "help": "work a backlog off in portions of this size"},
     "--save-to": {"help": "new folder to store the whole result in, as Parquet"},
 }
 
 _FEEDS = "--trips --bookings --zone --id-field"
+_STREAM = "--inbox --every --files-per-batch --output"
 
 # Each command's function, whose docstring is its help, and its arguments.
 _COMMANDS = {
@@ -240,12 +242,12 @@ _COMMANDS = {
     "load-logs": (_load_logs, "load_no --tables --patterns --output"),
     "load-trips": (_load_trips, "load_no --tables --zone --output"),
     "load-refunds": (_load_refunds, "load_no --tables --zone --output"),
-    "stream-dedup": (_stream_dedup, "--inbox --every --output"),
-    "stream-windows": (_stream_windows, "--inbox --patterns --every --output"),
-    "stream-alerts": (_stream_alerts, "--inbox --patterns --every --output"),
-    "stream-files": (_stream_files, "--inbox --every --output"),
-    "stream-refunds": (_stream_refunds, "--inbox --zone --every --output"),
-    "stream-board": (_stream_board, "--inbox --zone --every --output"),
+    "stream-dedup": (_stream_dedup, _STREAM),
+    "stream-windows": (_stream_windows, f"{_STREAM} --patterns"),
+    "stream-alerts": (_stream_alerts, f"{_STREAM} --patterns"),
+    "stream-files": (_stream_files, _STREAM),
+    "stream-refunds": (_stream_refunds, f"{_STREAM} --zone"),
+    "stream-board": (_stream_board, f"{_STREAM} --zone"),
     "query": (_query, "name --tables --save-to"),
 }
 

@@ -34,13 +34,13 @@ def standing_alerts(store: LoadStore) -> DataFrame:
 
 def apply_log_load(
     store: LoadStore,
-    load_id: int | str,
+    load_no: int,
     logs: DataFrame,
     patterns: DataFrame,
     with_alerts: bool = False,
 ) -> None:
-    """Bring the counts, and optionally the alerts, up to date. A known ``load_id`` is skipped."""
-    if store.has(load_id):
+    """Bring the counts, and optionally the alerts, up to date. A known ``load_no`` is skipped."""
+    if store.has(load_no):
         return
     matches = tag_issues(logs.select(LOG_KEY).where(F.col("user_id").isNotNull()), patterns)
     ticks = to_ticks(matches, USER_ISSUE, "dt", "num_occurrence")
@@ -62,7 +62,7 @@ def apply_log_load(
     counts = store.replace("counts", counts).rows
     if with_alerts:
         store.replace("alerts", alerts(counts))
-    store.commit(load_id)
+    store.commit(load_no)
 
 
 def _touched_keys(store: LoadStore, new_ticks: DataFrame) -> DataFrame:

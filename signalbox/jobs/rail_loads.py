@@ -27,13 +27,13 @@ _LINE_SCHEMA = "booking_id string, trip_id string, user_id string, price double,
 _DETAILS = ["trip_id", "trip_date", "platform", "sked_arr_time", "act_arr_time", "act_dep_time"]
 
 
-def apply_trip_load(store: LoadStore, load_id: int | str, trip_docs: DataFrame, zone: str) -> None:
-    """Upsert a load into the current trips, one per ``CALL``. A known ``load_id`` is skipped.
+def apply_trip_load(store: LoadStore, load_no: int, trip_docs: DataFrame, zone: str) -> None:
+    """Upsert a load into the current trips, one per ``CALL``. A known ``load_no`` is skipped.
 
     The report received last replaces the others whole; ties go to the larger document id and then
     to the later place in the list. So the order in which loads are applied does not matter.
     """
-    if store.has(load_id):
+    if store.has(load_no):
         return
     trips = refunds.keyed_by_slot(flatten_trips(trip_docs, zone, keep=REPORT_ORDER))
     trips = trips.select(*CALL, *REPORT_ORDER, *_DETAILS)
@@ -41,7 +41,7 @@ def apply_trip_load(store: LoadStore, load_id: int | str, trip_docs: DataFrame,
     store.append("quarantined_trips", trips.where(incomplete))
     reports = trips.where(~incomplete).withColumn("n_reports", F.lit(1).cast("bigint"))
     store.merge("current_trips", reports, _departure_week(), _latest_reports)
-    store.commit(load_id)
+    store.commit(load_no)
 
 
 def current_trips(store: LoadStore) -> DataFrame:
@@ -88,7 +88,7 @@ def current_refund_report(store: LoadStore) -> DataFrame:
 
 def apply_line_load(
     store: LoadStore,
-    load_id: int | str,
+    load_no: int,
     trip_docs: DataFrame,
     booking_docs: DataFrame,
     zone: str,
@@ -98,9 +98,9 @@ def apply_line_load(
     """Append each line that a load completes, if its sides came at most ``wait_days`` apart.
 
     The sides wait by the week of their arrival, so a load reads only the weeks around its own
-    however long the history is. A known ``load_id`` is skipped.
+    however long the history is. A known ``load_no`` is skipped.
     """
-    if store.has(load_id):
+    if store.has(load_no):
         return
 
     def waiting(items: DataFrame, received: str, *columns: str) -> DataFrame:
@@ -118,7 +118,7 @@ def apply_line_load(
     ).where(F.abs(F.datediff("booked", "reported")) <= wait_days)
     amounts = F.col("fares").alias("price"), F.col("total_refund").alias("refund")
     store.append("lines", lines.select("booking_id", "trip_id", "user_id", *amounts))
-    store.commit(load_id)
+    store.commit(load_no)
 
 
 def completed_lines(store: LoadStore) -> DataFrame:

@@ -30,7 +30,7 @@ def run_model_job(spark: SparkSession, report_path: str, output_dir: str) -> Eva
     """
     report = read_refund_report(spark, report_path)
     model, predictions = refund_model.train(report)
-    save_model(model, f"{output_dir}/model")
+    save_model(model, output_dir)
     replace_table(report.where(~is_complete()), f"{output_dir}/incomplete_rows")
     predictions = replace_table(predictions, f"{output_dir}/predictions")
     fit = replace_table(refund_model.summarise(model, predictions), f"{output_dir}/fit")
@@ -51,11 +51,13 @@ def run_scoring_job(report: DataFrame, model_path: str, output_dir: str) -> Data
     return replace_table(scores.select(*IDS, *FEATURES, "prediction"), f"{output_dir}/scores")
 
 
-def save_model(model: RefundModel, path: str) -> None:
-    """Store a model, replacing an earlier one. Its line comes last and marks it as complete."""
+def save_model(model: RefundModel, output_dir: str) -> str:
+    """Replace ``model`` and return its path. The line is written last, to mark it as complete."""
+    path = f"{output_dir}/model"
     replace_table(model.dictionary, path)
     line = model.line and dataclasses.asdict(model.line)
     publish_small_text(model.dictionary.sparkSession, f"{path}/_line.json", json.dumps(line))
+    return path
 
 
 def load_model(spark: SparkSession, path: str) -> RefundModel:

@@ -9,9 +9,8 @@ from signalbox.functions.times import WEEKDAYS
 from signalbox.jobs.issues import store_daily_counts
 from signalbox.plans import issue_reports, issue_sketches, issues, pattern_discovery
 from signalbox.queries.periods import CUTOFF, SEASON
-from signalbox.sources.files import replace_table
 from signalbox.sources.tables import read_table
-from signalbox.sources.workspace import new_folder
+from signalbox.sources.workspace import new_folder, written_out
 
 RELOAD_FROM = dt.datetime(2024, 2, 20, tzinfo=dt.timezone.utc)
 SUMMARY_DAYS = ("2024-02-01", "2024-02-29")
@@ -312,7 +311,7 @@ WHERE m.dt >= r.dt AND m.dt < r.dt + INTERVAL 300 SECOND GROUP BY user_id, issue
 def issue_weekly_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users per issue and trailing week, from stored daily sketches."""
     sketches = issue_sketches.daily_user_sketches(issue_matches(spark, data_dir))
-    return issue_sketches.weekly_reach(replace_table(sketches, new_folder(spark, "user-sketches")))
+    return issue_sketches.weekly_reach(written_out(sketches, "user-sketches"))
 
 
 def frequent_user_issues_approx(spark: SparkSession, data_dir: str) -> DataFrame:

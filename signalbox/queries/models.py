@@ -42,8 +42,8 @@ def refund_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     is_past = F.col("trip_date") < CUTOFF
     folder = new_folder(spark, "refund-scoring")
     model, _ = refund_model.train(report.where(is_past))
-    model_jobs.save_model(model, f"{folder}/model")
-    return model_jobs.run_scoring_job(report.where(~is_past), f"{folder}/model", folder)
+    model_path = model_jobs.save_model(model, folder)
+    return model_jobs.run_scoring_job(report.where(~is_past), model_path, folder)
 
 
 def refund_regression_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ UNDATED = 2**31 - 1
 # The two parts of a table that is divided by a condition.
 UNFLAGGED, FLAGGED = 0, 1
 
+# So many appended folders of one generation are rewritten as one folder of the next.
+FOLDERS_PER_GENERATION = 16
+
 _PART = "store_part"
 
 
@@ -45,19 +48,23 @@ class Written(NamedTuple):
 
 
 class LoadStore:
-    """The tables under ``root`` as of the latest commit, and the writes of the next load."""
+    """The tables under ``root`` as of the latest commit, and the writes of the next load.
+
+    A record has the ``loads`` as inclusive ranges of numbers, and the ``tables`` as a map from
+    name to part to folder to generation. So it stays small over years of streaming batches.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root
         records = [name for name in list_names(spark, f"{root}/_commits") if name.endswith(".json")]
-        self._committed = {"loads": [], "tables": {}}
+        self._committed = {"version": 0, "loads": [], "tables": {}}
         if records:
             self._committed = json.loads(read_small_text(spark, f"{root}/_commits/{records[-1]}"))
         self._pending = copy.deepcopy(self._committed["tables"])
 
-    def has(self, load_id: int | str) -> bool:
+    def has(self, load_no: int) -> bool:
         """Whether this load has been applied."""
-        return load_id in self._committed["loads"]
+        return any(first <= load_no <= last for first, last in self._committed["loads"])
 
     def parts(self, table: str) -> set[int]:
         """The committed parts of a table."""
@@ -69,21 +76,20 @@ class LoadStore:
         """A table's committed rows, or those of some parts. Later loads never change the result."""
         stored = self._committed["tables"].get(table, {})
         wanted = stored if parts is None else map(str, parts)
-        return self._scan([folder for part in wanted for folder in stored.get(part, [])], schema)
+        return self._scan([folder for part in wanted for folder in stored.get(part, {})], schema)
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> Written:
         """Add rows to a table."""
-        divided = rows if part is None else _gathered(rows, part)
-        return self._write(table, divided, keep_earlier=True)
+        return self._append(table, rows if part is None else _gathered(rows, part))
 
     def append_flagged(self, table: str, rows: DataFrame, flag: Column) -> Written:
         """Add rows to the part ``FLAGGED`` or ``UNFLAGGED``, in one pass and without a shuffle."""
         part = F.when(flag, FLAGGED).otherwise(UNFLAGGED)
-        return self._write(table, rows.withColumn(_PART, part), keep_earlier=True)
+        return self._append(table, rows.withColumn(_PART, part))
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Replace a small table whole."""
-        return self._write(table, rows, keep_earlier=False)
+        return self._replace_parts(table, rows)
 
     def merge(
         self,
@@ -97,35 +103,59 @@ class LoadStore:
             changes = checkpointed(changes)
             touched = [row[0] for row in changes.select(part).distinct().collect()]
             changes = changes.unionByName(self.read(table, changes.schema, touched))
-        return self._write(table, _gathered(combine(changes), part), keep_earlier=False)
+        return self._replace_parts(table, _gathered(combine(changes), part))
 
-    def commit(self, load_id: int | str) -> None:
+    def commit(self, load_no: int) -> None:
         """Let all writes since the last commit take effect together."""
-        loads = [*self._committed["loads"], load_id]
-        record = json.dumps({"loads": loads, "tables": self._pending})
-        publish_small_text(self._spark, f"{self._root}/_commits/{len(loads):010}.json", record)
+        version, loads = self._committed["version"] + 1, _added(self._committed["loads"], load_no)
+        record = json.dumps({"version": version, "loads": loads, "tables": self._pending})
+        publish_small_text(self._spark, f"{self._root}/_commits/{version:010}.json", record)
         self._committed = json.loads(record)
 
     def live_folders(self) -> list[str]:
-        """The folders in use. Nothing is deleted here; a retention job may remove the others."""
+        """The folders in use. A retention job may remove all others, and all earlier records."""
         parts = (part for table in self._committed["tables"].values() for part in table.values())
         return sorted(f"{self._root}/{folder}" for part in parts for folder in part)
 
-    def _write(self, table: str, rows: DataFrame, keep_earlier: bool) -> Written:
+    def _append(self, table: str, rows: DataFrame) -> Written:
+        folders = self._write(table, rows)
+        for part, folder in folders.items():
+            generations = self._pending.setdefault(table, {}).setdefault(part, {})
+            generations[folder] = 0
+            self._compact(table, generations, rows.drop(_PART).schema)
+        return self._as_written(folders, rows)
+
+    def _replace_parts(self, table: str, rows: DataFrame) -> Written:
+        folders = self._write(table, rows)
+        for part, folder in folders.items():
+            self._pending.setdefault(table, {})[part] = {folder: 0}
+        return self._as_written(folders, rows)
+
+    def _compact(self, table: str, generations: dict[str, int], schema: StructType) -> None:
+        """Keep a part's folders, and the rewrites of each row, logarithmic in its appends."""
+        for generation in range(max(generations.values()) + 1):
+            folders = [folder for folder, own in generations.items() if own == generation]
+            if len(folders) >= FOLDERS_PER_GENERATION:
+                rows = self._scan(folders, schema).hint("rebalance")
+                [merged] = self._write(table, rows).values()
+                generations[merged] = generation + 1
+                for folder in folders:
+                    del generations[folder]
+
+    def _write(self, table: str, rows: DataFrame) -> dict[str, str]:
+        """Write to new folders, and return each part's. An undivided table has just part 0."""
         base = f"{table}/{uuid.uuid4().hex}"
         path = f"{self._root}/{base}"
-        if _PART in rows.columns:
-            rows.write.parquet(path, partitionBy=_PART)
-            names = (name for name in list_names(self._spark, path) if name.startswith(_PART))
-            written = {name.removeprefix(f"{_PART}="): f"{base}/{name}" for name in names}
-        else:
+        if _PART not in rows.columns:
             rows.write.parquet(path)
-            written = {"0": base}
-        stored = self._pending.setdefault(table, {})
-        for number, folder in written.items():
-            stored[number] = [*stored.get(number, []), folder] if keep_earlier else [folder]
-        as_stored = self._scan(list(written.values()), rows.drop(_PART).schema)
-        return Written(as_stored, set(map(int, written)))
+            return {"0": base}
+        rows.write.parquet(path, partitionBy=_PART)
+        names = (name for name in list_names(self._spark, path) if name.startswith(_PART))
+        return {name.removeprefix(f"{_PART}="): f"{base}/{name}" for name in names}
+
+    def _as_written(self, folders: dict[str, str], rows: DataFrame) -> Written:
+        stored = self._scan(list(folders.values()), rows.drop(_PART).schema)
+        return Written(stored, set(map(int, folders)))
 
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         if not folders:
@@ -137,3 +167,9 @@ class LoadStore:
 def _gathered(rows: DataFrame, part: Column) -> DataFrame:
     """Rebalancing gathers small parts into few files and splits a hot one among tasks."""
     return rows.withColumn(_PART, part).hint("rebalance", _PART)
+
+
+def _added(ranges: list[list[int]], number: int) -> list[list[int]]:
+    if ranges and ranges[-1][1] == number - 1:
+        return [*ranges[:-1], [ranges[-1][0], number]]
+    return [*ranges, [number, number]]

@@ -24,9 +24,17 @@ _STATE_ON_DISK = {
 }
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The stream of Parquet files of a source table that land in a folder or its subfolders."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+def read_inbox(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of Parquet files of a source table that land in a folder or its subfolders.
+
+    ``files_per_batch`` works a backlog off in portions, oldest files first.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -65,9 +73,11 @@ class StreamRun:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Hand each batch to ``apply_load``, unless it was committed before a stop."""
+        store = None
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            store = self.store(batch.sparkSession)
+            nonlocal store
+            store = store or self.store(batch.sparkSession)
             if store.has(batch_id):
                 # The tables have this batch already, but the stream's own state still needs it.
                 batch.write.format("noop").mode("append").save()

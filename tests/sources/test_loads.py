@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from signalbox.sources import loads
 from signalbox.sources.loads import FLAGGED, UNFLAGGED, LoadStore
 from tests.building import table
 from tests.comparing import assert_rows
@@ -20,8 +21,8 @@ def test_writes_take_effect_together_at_the_commit(spark, open_store):
     store.replace("other", table(spark, SCHEMA, [(2, 2)]))
     assert open_store().live_folders() == []
 
-    store.commit("first")
-    assert open_store().has("first")
+    store.commit(1)
+    assert open_store().has(1)
     assert_rows(open_store().read("one", SCHEMA), [(1, 1)])
     assert_rows(open_store().read("other", SCHEMA), [(2, 2)])
 
@@ -39,6 +40,24 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, open_store):
     assert_rows(earlier, [(1, 1), (2, 2), (3, 3)])
 
 
+def test_many_appends_leave_few_folders_and_all_rows(spark, open_store, monkeypatch):
+    monkeypatch.setattr(loads, "FOLDERS_PER_GENERATION", 2)
+    store, sizes = open_store(), []
+    for number in range(5):
+        store.append_flagged("rows", table(spark, SCHEMA, [(number, 1)]), F.lit(True))
+        store.commit(number)
+        sizes.append(len(open_store().live_folders()))
+    assert sizes == [1, 1, 2, 1, 2]
+    assert_rows(open_store().read("rows", SCHEMA, [FLAGGED]), [(n, 1) for n in range(5)])
+
+
+def test_loads_are_remembered_in_any_order(open_store):
+    store = open_store()
+    for number in (5, 6, 7, 1, 9, 2):
+        store.commit(number)
+    assert list(filter(open_store().has, range(12))) == [1, 2, 5, 6, 7, 9]
+
+
 def test_flagged_rows_can_be_read_apart(spark, open_store):
     store = open_store()
     store.append_flagged("rows", table(spark, SCHEMA, [(1, 1), (2, 9), (3, None)]), F.col("n") > 5)
@@ -56,6 +75,6 @@ def test_a_hot_part_is_written_by_several_tasks(spark, open_store, small_cluster
 
 def test_the_slower_of_two_concurrent_loads_is_refused(spark, tmp_path):
     one, other = LoadStore(spark, str(tmp_path)), LoadStore(spark, str(tmp_path))
-    one.commit("a")
+    one.commit(1)
     with pytest.raises(FileExistsError):
-        other.commit("b")
+        other.commit(2)

@@ -19,11 +19,11 @@ def run(tmp_path):
 def deliver(spark, tmp_path):
     """A function that lands rows of a table in the inbox, and returns the inbox as a stream."""
 
-    def land(name, rows):
+    def land(name, rows, **options):
         folder = tmp_path / "inbox" / name
         folder.mkdir(parents=True, exist_ok=True)
         if rows:
             pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{uuid.uuid4()}.parquet")
-        return read_inbox(spark, str(folder), name)
+        return read_inbox(spark, str(folder), name, **options)
 
     return land

@@ -77,6 +77,14 @@ def test_a_late_log_joins_two_streaks_into_an_alert(spark, run, deliver, pattern
     assert_rows(standing_alerts(store), [("Jam", on_day(0), on_day(4), on_day(5))])
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, run, deliver, patterns):
+    for second in (400, 200, 0):
+        stream = deliver("app_logs", [log(1, "Jam!", at(second))], files_per_batch=1)
+    logs.start_daily_counts(stream, patterns, run).awaitTermination()
+    assert run.store(spark).has(2)
+    assert_rows(stored_counts(run.store(spark)), [("Jam", on_day(0), 2)])
+
+
 def test_every_file_is_loaded_once_and_enters_the_ledger(spark, run, deliver, stop_at):
     def load(files):
         log_files.start_log_file_ingest(deliver("log_files", files), run).awaitTermination()
