@@ -29,7 +29,7 @@ def run_model_job(spark: SparkSession, report_path: str, output_dir: str) -> Eva
     rows that were set aside for a null, under ``output_dir``.
     """
     report = read_refund_report(spark, report_path)
-    model, predictions = refund_model.train(report)
+    model, predictions = refund_model.train_and_predict(report)
     save_model(model, output_dir)
     replace_table(report.where(~is_complete()), f"{output_dir}/incomplete_rows")
     predictions = replace_table(predictions, f"{output_dir}/predictions")

@@ -14,7 +14,7 @@ from signalbox.functions.evaluation import evaluated_once
 from signalbox.functions.text import digit_shape
 from signalbox.operators.matching import with_contained_patterns
 from signalbox.plans.issues import distinct_logs, with_known_issues
-from signalbox.sources.workspace import checkpointed
+from signalbox.sources.workspace import checkpointed, written_out
 
 # A wrapper makes up at least this share of the clauses beside known issues, so there are at most
 # 1 / MIN_WRAPPER_SHARE of them.
@@ -42,11 +42,9 @@ def message_families(logs: DataFrame, patterns: DataFrame) -> DataFrame:
     the family's logs have a fault word or an alarming wrapper (``alarm_share``), else ``routine``.
     The first two kinds get an ``issue_name`` and ``issue_affiliate`` ready for the pattern table.
     """
-    texts = checkpointed(
-        with_known_issues(distinct_logs(logs.where(F.col("logs").isNotNull())), patterns).select(
-            "user_id", "logs", (F.size("found") > 0).alias("is_known")
-        )
-    )
+    tagged = with_known_issues(distinct_logs(logs.where(F.col("logs").isNotNull())), patterns)
+    is_known = (F.size("found") > 0).alias("is_known")
+    texts = written_out(tagged.select("user_id", "logs", is_known), "distinct-logs")
     wrappers, alarming = _learn_wrappers(texts)
     unmatched = _with_variant(texts.where(~F.col("is_known")), patterns).withColumn(
         "clauses", evaluated_once(_clauses(F.col("logs")))

@@ -52,9 +52,16 @@ def is_complete() -> Column:
     return ~F.greatest(*(F.isnull(column) for column in REPORT_COLUMNS))
 
 
-def train(report: DataFrame) -> tuple[RefundModel, DataFrame]:
-    """The model fitted on all complete rows, and those rows with their ``prediction``."""
+def train(report: DataFrame) -> RefundModel:
+    """The model fitted on all complete rows."""
     dictionary, examples = _examples(report)
+    return RefundModel(dictionary, fit_linear(examples, FEATURES, REFUND_TOTAL))
+
+
+def train_and_predict(report: DataFrame) -> tuple[RefundModel, DataFrame]:
+    """``train``, and also the complete rows with their indexes and ``prediction``."""
+    dictionary, examples = _examples(report)
+    examples = written_out(examples, "indexed-refunds")
     line = fit_linear(examples, FEATURES, REFUND_TOTAL)
     predictions = examples.select(*IDS, *FEATURES, REFUND_TOTAL, _prediction(line))
     return RefundModel(dictionary, line), predictions
@@ -77,7 +84,8 @@ def holdout_predictions(report: DataFrame, test_share: float = 0.2, seed: int =
     the prediction is 0.
     """
     _, examples = _examples(report)
-    examples = examples.withColumn("is_test", seeded_uniform(seed, *IDS) < test_share)
+    is_test = seeded_uniform(seed, *IDS) < test_share
+    examples = written_out(examples.withColumn("is_test", is_test), "indexed-refunds")
     line = fit_linear(examples.where(~F.col("is_test")), FEATURES, REFUND_TOTAL)
     prediction = _prediction(line or LinearModel(0.0, {}))
     return examples.select(*IDS, *FEATURES, REFUND_TOTAL, "is_test", prediction)
@@ -129,7 +137,7 @@ def _examples(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dictionary of the complete rows, and those rows with their indexes."""
     complete = written_out(report.where(is_complete()), "complete-refunds")
     dictionary = frequency_index(complete, IDS)
-    return dictionary, written_out(_indexed(complete, dictionary), "indexed-refunds")
+    return dictionary, _indexed(complete, dictionary)
 
 
 def _indexed(rows: DataFrame, dictionary: DataFrame) -> DataFrame:

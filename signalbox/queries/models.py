@@ -26,7 +26,7 @@ def refund_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row of the written refund report with its features and prediction."""
     report = read_refund_report(spark, _written_report(spark, data_dir))
-    _, predictions = refund_model.train(report)
+    _, predictions = refund_model.train_and_predict(report)
     return predictions
 
 
@@ -41,7 +41,7 @@ def refund_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     report = written_out(_dated_report(spark, data_dir), "dated-report")
     is_past = F.col("trip_date") < CUTOFF
     folder = new_folder(spark, "refund-scoring")
-    model, _ = refund_model.train(report.where(is_past))
+    model = refund_model.train(report.where(is_past))
     model_path = model_jobs.save_model(model, folder)
     return model_jobs.run_scoring_job(report.where(~is_past), model_path, folder)
 
