@@ -11,8 +11,7 @@ from signalbox.sources.tables import SCHEMAS
 
 def rows(result):
     """A DataFrame or Arrow table as sorted tuples. Instants become naive UTC times."""
-    table = _plain(result if isinstance(result, pa.Table) else result.toArrow())
-    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return _in_order(zip(*(column.to_pylist() for column in _plain(result).columns)))
 
 
 def assert_rows(result, expected, tolerance=1e-7):
@@ -27,7 +26,7 @@ def assert_rows(result, expected, tolerance=1e-7):
 
 def assert_matches_sql(result, sql, data_dir):
     """The result has the column names, types and rows of a DuckDB query over the same tables."""
-    found, expected = _plain(result.toArrow()), _plain(run_sql(sql, data_dir))
+    found, expected = _plain(result), _plain(run_sql(sql, data_dir))
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types, f"{found.schema} != {expected.schema}"
     assert_rows(found, expected, tolerance=1e-6)
@@ -57,7 +56,8 @@ def _connection(data_dir):
     return connection
 
 
-def _plain(table):
+def _plain(result):
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     return pa.table(list(map(without_zone, table.columns)), names=table.column_names)
 
 

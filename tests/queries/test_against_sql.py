@@ -1,6 +1,7 @@
 """Every named query whose result SQL can state gives the same rows as that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,6 +16,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running_queries(spark, request):
+    """Start the queries of all selected cases. Small jobs mostly wait, so several run at a time."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = (test.callspec.params for test in request.session.items if test.path == request.path)
+    cases = [(case["name"], request.getfixturevalue(case["any_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), STATEMENTS[name], any_dir)
+def test_query_matches_its_sql(running_queries, any_dir, name):
+    assert_matches_sql(running_queries[name, any_dir].result(), STATEMENTS[name], any_dir)
