@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import evaluated_once
 from signalbox.plans.feed_quality import validate_files
 from signalbox.plans.feeds import flatten_bookings, flatten_trips
 from signalbox.sources.feed_json import feed_documents, parse_feed_files
@@ -67,7 +68,8 @@ def _documents(files: DataFrame, feed: str) -> DataFrame:
     """The files' documents. An unreadable file goes along as one blank item with its ``body``."""
     documents = feed_documents(parse_feed_files(files), feed)
     items = F.when(F.col("body").isNull(), F.col(feed)).otherwise(F.array(F.lit(None)))
-    return documents.withColumns({"doc_id": F.concat_ws(":", "file_id", "doc_pos"), feed: items})
+    doc_id = F.concat_ws(":", "file_id", "doc_pos")
+    return documents.withColumns({"doc_id": doc_id, feed: evaluated_once(items)})
 
 
 def _store_items(items: DataFrame, path: str) -> Ingested:

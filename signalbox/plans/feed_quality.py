@@ -60,7 +60,7 @@ def discover_schema(parsed_files: DataFrame) -> DataFrame:
         "file_id",
         F.lit(None).cast("string").alias("path"),
         F.lit("object").alias("json_type"),
-        F.explode("documents").alias("content"),
+        F.explode_outer("documents").alias("content"),
         F.lit(1).alias("n_values"),
     )
     found = []

@@ -102,8 +102,9 @@ def cooccurrence(logs: DataFrame, patterns: DataFrame) -> DataFrame:
     )
     a, b, both = F.col("issue_a"), F.col("issue_b"), F.col("n_both")
     own_logs = F.max(F.when(a == b, both))
+    # A plain explode would make the optimiser search every text again, to filter out empty lists.
     return (
-        combinations.withColumn("issue_a", F.explode("issues"))
+        combinations.withColumn("issue_a", F.explode_outer("issues"))
         .withColumn("issue_b", F.explode(F.filter("issues", lambda issue: issue >= a)))
         .groupBy(a, b)
         .agg(F.sum("count").alias("n_both"))

@@ -19,7 +19,7 @@ _LEDGER_SCHEMA = (
 
 def start_log_file_ingest(files: DataFrame, run: StreamRun) -> StreamingQuery:
     """Load a stream of ``file_id, body`` rows. Logs, quarantine and ledger advance together."""
-    return run.into_store(files, _load_files)
+    return run.start(files, _load_files)
 
 
 def ingested_logs(spark: SparkSession, run: StreamRun) -> DataFrame:

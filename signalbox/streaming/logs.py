@@ -1,12 +1,12 @@
-"""Streaming jobs over logs, which are expected in order of ``received_on``.
+"""Streaming jobs over logs.
 
 A log is *timely* if it has a time and arrived at most ``max_days_late`` days after that time's UTC
-day. Jobs with such a limit remember a log, by a digest of its text, only for as long as a timely
-copy could still come, and send all other logs to a side output. The daily counts have no limit and
-take every log.
+day. Jobs with such a limit expect logs in order of ``received_on``. They remember a log only for as
+long as a timely copy could still come, and send all other logs to a side output. The daily counts
+have no limit and take every log, in any order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +15,11 @@ from signalbox.functions.text import digest
 from signalbox.functions.times import SECONDS_PER_DAY, start_second, utc_day
 from signalbox.jobs.issue_loads import apply_log_load
 from signalbox.plans.issues import BURST_SECONDS, LOG_KEY, is_timely, tag_issues
-from signalbox.sources.loads import LoadStore, week_part
+from signalbox.sources.loads import FLAGGED, UNFLAGGED, LoadStore, week_part
 from signalbox.sources.tables import SCHEMAS
 from signalbox.sources.workspace import checkpointed
-from signalbox.streaming.running import StreamRun
+from signalbox.streaming.running import StreamRun, first_sightings
 
-_LOG_IDENTITY = ["user_id", "digest", "dt", "clock"]
-_SCREENED_SCHEMA = f"{SCHEMAS['app_logs']}, outcome string"
 _WINDOW_KEY = ["issue_name", "window_start"]
 _WINDOW_SCHEMA = (
     "issue_name string, window_start timestamp, n_logs bigint, n_users bigint, occurrences bigint"
@@ -30,21 +28,23 @@ _WINDOW_SCHEMA = (
 
 def start_log_dedup(logs: DataFrame, run: StreamRun, max_days_late: int = 7) -> StreamingQuery:
     """Pass each timely log on once; see ``passed_logs`` and ``logs_set_aside``."""
-    passed = _timely(logs, "dt", max_days_late).dropDuplicates(_LOG_IDENTITY).select(logs.columns)
-    screened = passed.withColumn("outcome", F.lit("passed")).unionByName(
-        _set_aside(logs, max_days_late).withColumn("outcome", F.lit("set_aside"))
-    )
-    return run.into_files(screened, "outcome")
+
+    def apply_load(store: LoadStore, batch_id: int, batch: DataFrame) -> None:
+        store.append_flagged("logs", batch, F.col("is_set_aside"))
+        store.commit(batch_id)
+
+    new_logs = first_sightings(_timely(logs, "dt", max_days_late).select(*LOG_KEY, "clock"))
+    return run.start(_with_set_aside(new_logs, logs, max_days_late), apply_load)
 
 
 def passed_logs(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The distinct timely logs that ``start_log_dedup`` has passed on."""
-    return run.output(spark, _SCREENED_SCHEMA).where(_outcome_is("passed")).select(LOG_KEY)
+    return run.store(spark).read("logs", SCHEMAS["app_logs"], [UNFLAGGED]).select(LOG_KEY)
 
 
 def logs_set_aside(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The rows that ``start_log_dedup`` found too late or without a time, copies included."""
-    return run.output(spark, _SCREENED_SCHEMA).where(_outcome_is("set_aside")).drop("outcome")
+    return run.store(spark).read("logs", SCHEMAS["app_logs"], [FLAGGED])
 
 
 def start_window_counts(
@@ -56,47 +56,35 @@ def start_window_counts(
 ) -> StreamingQuery:
     """Keep exact counts of matches and users per issue and clock interval; see ``window_counts``.
 
-    The stream yields each match once, and each user once per issue and interval. All figures are
-    then plain sums, so a batch just adds its share to the table, open intervals included.
+    The stream yields each ``match`` once, and each user of an issue and interval once more without
+    it. All figures are then plain sums, so a batch just adds its share to the table, open
+    intervals included.
     """
     if not 1 <= seconds <= SECONDS_PER_DAY:
         raise ValueError("an interval must last between one second and one day")
     start = F.timestamp_seconds(floor_div(F.unix_seconds("dt"), seconds) * seconds)
     timely = _timely(logs.withColumn("window_start", start), "window_start", max_days_late)
-    matches = tag_issues(timely, patterns)
-    new_matches = (
-        matches.select(*_WINDOW_KEY, *_LOG_IDENTITY, "num_occurrence")
-        .distinct()
-        .select(*_WINDOW_KEY, "num_occurrence")
-    )
-    new_users = (
-        matches.where(F.col("user_id").isNotNull())
-        .select(*_WINDOW_KEY, "user_id", "clock")
-        .distinct()
-        .select(_WINDOW_KEY)
+    match = F.struct("dt", "num_occurrence", digest(F.col("logs")).alias("digest"))
+    sightings = tag_issues(timely, patterns).select(
+        *_WINDOW_KEY, "clock", "user_id", F.explode(F.array(match, F.lit(None))).alias("match")
     )
 
     def apply_load(store: LoadStore, batch_id: int, batch: DataFrame) -> None:
-        batch = checkpointed(batch)
-        store.append("set_aside", batch.where(F.isnull("issue_name")).select(logs.columns))
+        batch = checkpointed(batch.withColumn("match", F.col("match.num_occurrence")))
+        store.append("set_aside", batch.where("is_set_aside").select(logs.columns))
         shares = (
-            batch.where(F.isnotnull("issue_name"))
+            batch.where(~F.col("is_set_aside"))
             .groupBy(_WINDOW_KEY)
             .agg(
-                F.count("num_occurrence").alias("n_logs"),
-                F.count_if(F.isnull("num_occurrence")).alias("n_users"),
-                F.sum("num_occurrence").alias("occurrences"),
+                F.count("match").alias("n_logs"),
+                F.count(F.when(F.isnull("match"), F.col("user_id"))).alias("n_users"),
+                F.sum("match").alias("occurrences"),
             )
         )
         store.merge("counts", shares, week_part(F.unix_seconds("window_start")), _added_up)
         store.commit(batch_id)
 
-    events = (
-        _set_aside(logs, max_days_late)
-        .unionByName(new_matches, allowMissingColumns=True)
-        .unionByName(new_users, allowMissingColumns=True)
-    )
-    return run.into_store(events, apply_load)
+    return run.start(_with_set_aside(first_sightings(sightings), logs, max_days_late), apply_load)
 
 
 def window_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -121,44 +109,41 @@ def start_daily_counts(
     def apply_load(store: LoadStore, batch_id: int, batch: DataFrame) -> None:
         apply_log_load(store, batch_id, batch, patterns, with_alerts)
 
-    return run.into_store(logs, apply_load)
+    return run.start(logs, apply_load)
 
 
 def _timely(logs: DataFrame, time: str, max_days_late: int) -> DataFrame:
-    """The timely rows, with their ``digest`` and a ``clock`` by which their state expires.
+    """The timely rows, with a ``clock`` by which their state expires.
 
     The clock shows ``time``, but never less than the start of 1970, where a watermark begins.
     """
-    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
     return (
         logs.where(is_timely(F.col("received_on"), max_days_late))
-        .withColumns({"digest": digest(F.col("logs")), "clock": clock})
+        .withColumn("clock", F.greatest(time, F.timestamp_seconds(F.lit(1))))
         .withWatermark("clock", _patience(max_days_late))
     )
 
 
-def _set_aside(logs: DataFrame, max_days_late: int) -> DataFrame:
-    """The rows that are not timely.
+def _with_set_aside(results: DataFrame, logs: DataFrame, max_days_late: int) -> DataFrame:
+    """The results of timely logs, and the other logs, told apart by ``is_set_aside``.
 
     A stream's watermark is the lowest of its branches'. This branch follows the day of arrival,
     which no sender can set wrong, so a log dated far ahead cannot push timely ones behind it.
     """
-    return (
+    set_aside = (
         logs.withColumn("arrived", F.timestamp_seconds(start_second(F.col("received_on"))))
         .withWatermark("arrived", _patience(max_days_late))
         .where(~is_timely(utc_day(F.col("arrived")), max_days_late))
-        .drop("arrived")
+        .select(*logs.columns, F.lit(True).alias("is_set_aside"))
     )
+    kept = results.drop("clock").withColumn("is_set_aside", F.lit(False))
+    return kept.unionByName(set_aside, allowMissingColumns=True)
 
 
 def _patience(max_days_late: int) -> str:
     return f"{max_days_late + 1} days"
 
 
-def _outcome_is(outcome: str) -> Column:
-    return F.col("outcome") == outcome
-
-
 def _added_up(shares: DataFrame) -> DataFrame:
     measures = (name for name in shares.columns if name not in _WINDOW_KEY)
     return shares.groupBy(_WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in measures))

@@ -35,7 +35,7 @@ def start_refund_lines(
         feeds = batch.drop("users"), batch.drop("trips")
         apply_line_load(store, batch_id, *feeds, zone, wait_days, policy)
 
-    return run.into_store(trip_docs.unionByName(booking_docs, allowMissingColumns=True), apply_load)
+    return run.start(trip_docs.unionByName(booking_docs, allowMissingColumns=True), apply_load)
 
 
 def streamed_refund_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -68,7 +68,7 @@ def start_station_board(trip_docs: DataFrame, run: StreamRun, zone: str) -> Stre
             F.col("latest.dep_delay").alias("last_dep_delay"),
         )
     )
-    return run.into_store(board, _upsert_stations, output_mode="update")
+    return run.start(board, _upsert_stations)
 
 
 def station_board(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their input, their sinks and how they are started.
+"""What all streaming jobs share: their input, their tables and how they are started.
 
 A job keeps its checkpoint and its outputs under one ``root``, since neither is valid without the
 other. Started again with the same root, it goes on where it stopped.
@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from signalbox.sources.loads import LoadStore
 from signalbox.sources.tables import SCHEMAS
@@ -37,6 +38,18 @@ def read_inbox(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first has it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
+    before the shuffle, and a row is new while only one batch has seen it. Batches are told apart
+    by their start time, which Spark records and keeps when it repeats one.
+    """
+    is_new = F.min("_batch") == F.max("_batch")
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where and how a streaming job runs.
@@ -54,25 +67,13 @@ class StreamRun:
     state_on_disk: bool = True
 
     def store(self, spark: SparkSession) -> LoadStore:
-        """The tables of a job that was started by ``into_store``."""
+        """The job's tables."""
         return LoadStore(spark, f"{self.root}/tables")
 
-    def output(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The committed rows of a job that was started by ``into_files``."""
-        return spark.read.schema(schema).parquet(f"{self.root}/output")
-
-    def into_files(self, stream: DataFrame, *partition_by: str) -> StreamingQuery:
-        """Append the stream's rows to a Parquet table, each exactly once."""
-        writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
-        return self._start(stream.sparkSession, writer.option("path", f"{self.root}/output"))
-
-    def into_store(
-        self,
-        stream: DataFrame,
-        apply_load: Callable[[LoadStore, int, DataFrame], None],
-        output_mode: str = "append",
+    def start(
+        self, stream: DataFrame, apply_load: Callable[[LoadStore, int, DataFrame], None]
     ) -> StreamingQuery:
-        """Hand each batch to ``apply_load``, unless it was committed before a stop."""
+        """Hand each batch of new or changed rows to ``apply_load``, unless it is committed."""
         store = None
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -84,20 +85,20 @@ class StreamRun:
             else:
                 apply_load(store, batch_id, batch)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-        return self._start(stream.sparkSession, writer)
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+        with _settings_for_start(stream.sparkSession, self._settings(stream.sparkSession)):
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
         partitions = self.state_partitions or _default_partitions(spark)
-        settings = {
+        return {
             "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.multipleWatermarkPolicy": "min",
             # No job here holds results back for the watermark, so a batch without data is idle.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             **(_STATE_ON_DISK if self.state_on_disk else {}),
         }
-        with _settings_for_start(spark, settings):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
 
 def _default_partitions(spark: SparkSession) -> int:

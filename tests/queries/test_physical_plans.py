@@ -58,6 +58,15 @@ def test_the_daily_counts_shuffle_no_text(plan_of):
     assert not re.findall(r"(?:Exchange|Aggregate).*\blogs#", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [logs.issue_daily_counts, logs.issue_cooccurrence, logs.top_unmatched_messages]
+)
+def test_no_text_is_searched_twice_for_one_pattern(plan_of, query):
+    above_scan = re.sub("FileScan.*", "", plan_of(query))
+    searches = re.findall(r"Contains\(logs#\d+, (.*?)\)\)", above_scan)
+    assert len(searches) == len(set(searches))
+
+
 def test_refunds_leave_unused_fields_on_disk_and_parse_each_time_once(plan_of):
     plan = plan_of(refunds.refund_lines)
     assert "full_name" not in plan and "train_no" not in plan

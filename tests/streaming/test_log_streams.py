@@ -44,6 +44,14 @@ def test_logs_are_forgotten_once_no_timely_copy_can_come(spark, run, deliver):
     assert_rows(state.select("key.dt"), [(at(days=20),), (at(days=21),)])
 
 
+def test_a_flood_of_copies_is_combined_before_the_shuffle(spark, run, deliver):
+    query = logs.start_log_dedup(deliver("app_logs", [log(1, "a", at())] * 5_000), run)
+    query.awaitTermination()
+    _, before_shuffle = query._jsq.explainInternal(False).split("Exchange hashpartitioning")
+    assert "partial_min" in before_shuffle
+    assert_rows(logs.passed_logs(spark, run), [(1, "a", at())])
+
+
 def test_window_counts_survive_stops_before_and_after_a_commit(
     spark, run, deliver, patterns, stop_at
 ):
