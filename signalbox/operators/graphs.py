@@ -1,10 +1,14 @@
-"""Graph algorithms that take a logarithmic number of passes, each made of joins."""
+"""Graph algorithms that take a logarithmic number of passes, each made of joins.
+
+The edges pass from one to the next as a written table. A checkpoint would keep the optimiser's
+estimate of their size, which every join multiplies, until its digits alone take hours to compute.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.operators.joins import splittable_join
-from signalbox.sources.workspace import checkpointed
+from signalbox.sources.workspace import checkpointed, written_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor whatever its shape, and a node of huge degree is only ever aggregated or joined.
     """
     merges = []
-    remaining = checkpointed(_simplified(edges))
+    remaining = written_out(_simplified(edges), "edges")
     while not remaining.isEmpty():
         merges.append(checkpointed(_lowest_neighbours(remaining, seed=len(merges))))
         contracted = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])
-        remaining = checkpointed(_simplified(contracted))
+        remaining = written_out(_simplified(contracted), "edges")
     if not merges:
         return remaining.toDF("node", "component")
     components = merges.pop()
@@ -44,7 +48,8 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
         visitable = reached.union(links.select("next")).distinct()
         first_legs = links.join(visitable, "node", "left_semi").withColumnRenamed("next", "stop")
         second_legs = links.withColumnRenamed("node", "stop")
-        links = checkpointed(splittable_join(first_legs, second_legs, ["stop"]).drop("stop"))
+        doubled = splittable_join(first_legs, second_legs, ["stop"]).drop("stop")
+        links = written_out(doubled, "links")
     return reached
 
 

@@ -36,7 +36,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute a summary or one pass of a loop now, and keep it in the shared folder."""
+    """Compute the rows now and keep them in the shared folder, for plans that read them twice."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -44,8 +44,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written_out(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, as a Parquet table.
 
-    This is for rows that are about as many as the input's. It takes longer to set up than a
-    checkpoint, but is compressed, is read column by column, and tells the optimiser its true size.
+    This takes longer to set up than a checkpoint, but is compressed, is read column by column, and
+    tells the optimiser its true size. Prefer it for wide rows, and for joins in a loop.
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
