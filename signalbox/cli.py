@@ -27,7 +27,8 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"signalbox {arguments.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"signalbox {arguments.command}")
+    spark = builder.config("spark.ui.enabled", arguments.spark_ui).getOrCreate()
     arguments.run(spark, arguments).show(truncate=60)
 
 
@@ -254,6 +255,7 @@ _COMMANDS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="signalbox", description="Rail and log jobs on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="turn Spark's web page on")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -1,7 +1,8 @@
 """Logs as CSV: a ``user_id;logs;dt`` header, quotes around awkward fields, times with offsets.
 
-Both readers keep every record. A good one has a null ``reason``; a bad one names its first fault
-(``field_count``, ``user_id`` or ``dt``), so that one bad line never fails a load.
+Both readers skip the header wherever it stands, and keep every other record. A good one has a null
+``reason``; a bad one names its first fault (``field_count``, ``user_id`` or ``dt``), so that one
+bad line never fails a load.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ def read_log_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     written as ``""`` is empty, and one written as nothing is null.
     """
     records = spark.read.csv(
-        path, _SCHEMA, header=True, multiLine=multi_line, nullValue=_NO_TEXT, **_READ_OPTIONS
+        path, _SCHEMA, multiLine=multi_line, nullValue=_NO_TEXT, **_READ_OPTIONS
     )
     return _typed(
         records.where(F.concat_ws(";", "user_id", "logs", "dt") != HEADER).select(

@@ -1,4 +1,4 @@
-"""The feeds as multi-line JSON files. The damaged file is made up for the tests."""
+"""The feeds as multi-line JSON files. The damaged files are made up for the tests."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from signalbox.plans.feeds import flatten_trips
 from signalbox.sources.feed_json import read_feed, write_feed
 from signalbox.sources.tables import read_documents
 from tests.building import ZONE, document, feed_file, trip
-from tests.comparing import rows
+from tests.comparing import assert_rows, rows
 
 
 @pytest.mark.parametrize("feed", ["trips", "users"])
@@ -30,3 +30,14 @@ def test_documents_without_ids_get_distinct_and_stable_ones(spark, tmp_path, set
     (tmp_path / "cut-off.json").write_text('[{"date": "Wed Jan 10 2024", "trips": [{"sta')
     settings({"spark.sql.shuffle.partitions": "1"})
     assert trip_ids() == ids
+
+
+def test_a_mistyped_field_costs_neither_its_item_nor_its_file(spark, tmp_path):
+    first = [trip("Alder"), trip("Birch", platform="two"), trip("Cedar", platform=2.5)]
+    documents = [document(0, [*first, trip("Elm", platform=[3])]), document(0, [trip("Fir")])]
+    (tmp_path / "trips.json").write_text(feed_file("trips", documents))
+    trips = flatten_trips(read_feed(spark, str(tmp_path), "trips"), ZONE)
+    assert_rows(
+        trips.select("station", "platform", "arr_delay"),
+        [("Alder", 1, 0), ("Birch", None, 0), ("Cedar", None, 0), ("Elm", None, 0), ("Fir", 1, 0)],
+    )

@@ -39,6 +39,11 @@ def test_bad_records_get_a_reason_and_spoil_no_others(spark, tmp_path, multi_lin
     )
 
 
+def test_a_file_without_a_header_keeps_its_first_record(spark, tmp_path):
+    (tmp_path / "bare.csv").write_text("1;first;\n")
+    assert_rows(read_log_csv(spark, str(tmp_path)).select(COLUMNS), [(1, "first", None, None)])
+
+
 def test_a_stray_quote_spoils_only_its_own_line(spark):
     files = table(spark, "log_files", [(7, f'{HEADER}\n1;"open;\n\n2;fine;\n')])
     lines = parse_log_files(files).select("line_no", "user_id", "reason")
