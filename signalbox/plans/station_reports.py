@@ -43,14 +43,12 @@ def weekday_report(journeys: DataFrame, all_weekdays: bool = False) -> DataFrame
         cells = checkpointed(cells)
         served = cells.agg(F.collect_set("weekday")).first()[0]
         weekdays = [weekday for weekday in WEEKDAYS if weekday in served]
-
-    def completed(cell: Column) -> Column:
-        counts = (F.coalesce(cell[name], F.lit(0)).alias(name) for name in _CELL_COUNTS)
-        return F.struct(*counts, *(cell[name].alias(name) for name in _CELL_AMOUNTS))
-
+    nothing = [0] * len(_CELL_COUNTS) + [None] * len(_CELL_AMOUNTS)
+    empty_cell = F.struct(*map(F.lit, nothing)).cast(WEEKDAY_CELL_TYPE)
     entry = F.struct("weekday", F.struct(*_CELL_COUNTS, *_CELL_AMOUNTS))
     weeks = cells.groupBy("station").agg(F.map_from_entries(F.collect_list(entry)).alias("week"))
-    return weeks.select("station", *(completed(F.col("week")[day]).alias(day) for day in weekdays))
+    days = (F.coalesce(F.col("week")[day], empty_cell).alias(day) for day in weekdays)
+    return weeks.select("station", *days)
 
 
 def report_cells(report: DataFrame) -> DataFrame:
