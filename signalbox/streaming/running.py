@@ -57,8 +57,8 @@ class StreamRun:
     With ``every``, such as ``"1 minute"``, it runs until it is stopped; without, it takes what has
     arrived and ends.
 
-    The first start fixes the other two for good: the number of ``state_partitions``, and whether
-    the ``state_on_disk`` is kept in RocksDB, so that days of records need not fit in memory.
+    ``state_on_disk`` keeps the state in RocksDB, so that days of records need not fit in memory.
+    The first start fixes this choice and the number of ``state_partitions`` for good.
     """
 
     root: str

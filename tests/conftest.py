@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from signalbox.sources.database import Database
 from signalbox.sources.loads import LoadStore
 from tests.awkward_tables import AWKWARD_ROWS, write_tables
+from tests.random_tables import random_rows
 
 # Small inputs are done long before the JVM's optimising compiler would pay off.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -112,13 +113,19 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS)
 
 
+@pytest.fixture(scope="session")
+def random_dir(spark, tmp_path_factory):
+    """A folder of small random tables that are full of ties."""
+    return write_tables(tmp_path_factory.mktemp("random"), random_rows(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """A folder of tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=["data_dir", "awkward_dir", "random_dir", "empty_dir"])
 def any_dir(request):
-    """Each of the three folders of tables in turn."""
+    """Each of the four folders of tables in turn."""
     return request.getfixturevalue(request.param)

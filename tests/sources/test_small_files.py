@@ -6,8 +6,9 @@ from py4j.protocol import Py4JJavaError
 from signalbox.sources.files import read_whole_files
 from signalbox.sources.patterns import read_patterns
 from signalbox.sources.reports import REFUND_REPORT_SCHEMA, read_refund_report, write_report
+from signalbox.sources.tables import read_spread_table
 from tests.building import table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, final_plan
 
 
 def test_a_pattern_list_from_csv(spark, tmp_path):
@@ -28,6 +29,14 @@ def test_a_damaged_report_is_an_error(spark, tmp_path):
         read_refund_report(spark, str(tmp_path)).collect()
 
 
+def test_only_a_table_of_one_file_is_spread_over_the_cores(spark, awkward_dir, tmp_path):
+    single = read_spread_table(spark, awkward_dir, "log_files")
+    assert single.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+    single.write.parquet(str(tmp_path / "log_files.parquet"))
+    assert "Exchange" not in final_plan(read_spread_table(spark, str(tmp_path), "log_files"))
+
+
 def test_a_file_is_read_whole(spark, tmp_path):
     (tmp_path / "delivery.txt").write_bytes("a\r\n\né".encode())
     assert_rows(read_whole_files(spark, str(tmp_path)).select("body"), [("a\r\n\né",)])

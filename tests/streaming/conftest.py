@@ -23,7 +23,9 @@ def deliver(spark, tmp_path):
         folder = tmp_path / "inbox" / name
         folder.mkdir(parents=True, exist_ok=True)
         if rows:
-            pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{uuid.uuid4()}.parquet")
+            draft = tmp_path / f"{uuid.uuid4()}.parquet"
+            pq.write_table(arrow_table(SCHEMAS[name], rows), draft)
+            draft.rename(folder / draft.name)
         return read_inbox(spark, str(folder), name, **options)
 
     return land

@@ -55,3 +55,16 @@ def test_reports_out_of_order_do_not_set_the_board_back(spark, run, deliver, sto
         update([document(9, [trip(leaves_late=50)]), document(11, [trip(late=59)])]),
         [("Alder", 3, 1, at(3_000), "77", 3_000), ("Birch", 1, 0, None, None, None)],
     )
+
+
+def test_a_job_that_keeps_running_takes_files_as_they_land(spark, run, deliver):
+    run = dataclasses.replace(run, every="100 milliseconds", state_on_disk=False)
+    query = rail.start_station_board(deliver("trip_docs", []), run, ZONE)
+    try:
+        for number in (1, 2):
+            deliver("trip_docs", [document(number, [trip()])])
+            while not run.store(spark).has(number - 1):
+                query.processAllAvailable()
+            assert_rows(rail.station_board(spark, run).select("n_trips"), [(number,)])
+    finally:
+        query.stop()
