@@ -20,7 +20,7 @@ def splittable_join(
     that turns out to be small is still broadcast.
     """
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key!r} must have the same type on both sides")
     left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
