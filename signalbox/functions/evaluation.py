@@ -1,5 +1,7 @@
 """Keep costly expressions from being evaluated more than once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def evaluated_once(value: Column) -> Column:
     this as a whole column, and only where that is needed anyway: a generator is never pruned.
     """
     return F.explode(F.array(value))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often and wherever ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
