@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from signalbox.sources.database import Database
 from signalbox.sources.loads import LoadStore
@@ -68,6 +68,19 @@ def small_cluster_limits(settings):
     )
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all Parquet tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def open_store(spark, tmp_path):
     """A function that opens the test's store anew, as a later run of a job would."""
@@ -102,9 +115,17 @@ def stop_at(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def samples():
+    """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(samples):
     """The folder of the medium-sized sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
