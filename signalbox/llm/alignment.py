@@ -6,14 +6,17 @@ import pyarrow as pa
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A cell holds its score times this, plus the place in the passage where its alignment starts.
-_UNIT = 2**16
+_UNIT = 2**32
 
 
-def local_alignments(items: pa.ListArray, passages: pa.ListArray) -> tuple[np.ndarray, ...]:
+def local_alignments(
+    items: pa.ListArray, gains: pa.ListArray, passages: pa.ListArray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pair's best score, and the start and end of that alignment in the passage.
 
-    Words are 32-bit numbers, and no list is longer than 16,000. The table is filled one item word at
-    a time for all pairs. Within such a row, the best of all gaps is a running maximum.
+    Words are 32-bit numbers, and ``gains`` says what a match earns for each word of an item. The
+    table is filled one item word at a time for all pairs. Within such a row, the best of all gaps
+    is a running maximum.
     """
     item_words, passage_words = _padded(items, 2**32), _padded(passages, -(2**32))
     n_pairs, width = passage_words.shape
@@ -21,8 +24,8 @@ def local_alignments(items: pa.ListArray, passages: pa.ListArray) -> tuple[np.nd
     gaps = fresh * GAP * _UNIT
     row = np.tile(fresh, (n_pairs, 1))
     best = row.copy()
-    for words in item_words.T:
-        step = np.where(passage_words == words[:, None], MATCH * _UNIT, MISMATCH * _UNIT)
+    for words, gain in zip(item_words.T, _padded(gains, 0).T):
+        step = np.where(passage_words == words[:, None], gain[:, None] * _UNIT, MISMATCH * _UNIT)
         row[:, 1:] = np.maximum(row[:, :-1] + step, row[:, 1:] + GAP * _UNIT)
         row = np.maximum.accumulate(np.maximum(row, fresh) - gaps, axis=1) + gaps
         np.maximum(best, row, out=best)

@@ -12,25 +12,18 @@ Bloom filters of bounded size are broadcast.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import with_value
 from signalbox.llm.alignment import MATCH, local_alignments
-from signalbox.llm.batches import text_groups
-from signalbox.llm.bloom import broadcast_filter, possible_members
+from signalbox.llm.passages import corpus_counts, item_pieces, seeded_passages
 from signalbox.llm.tables import document_key, packed
-from signalbox.llm.tokens import ngrams, tokens
 from signalbox.operators.joins import splittable_join
 from signalbox.sources.workspace import written_out
 
-PIECE_WORDS = 64
-
-# A passage reaches this far beyond its seeds: a whole piece, and half as many inserted words.
-_MARGIN_WORDS = PIECE_WORDS * 3 // 2
 _PAIRS_PER_STEP = 128
-_STRETCH = "first_word bigint, words array<int>, grams array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -40,7 +33,7 @@ class MatchPolicy:
     An n-gram of ``seed_words`` is rare if it occurs at most ``rare_count`` times, or ``rare_rate``
     times per document. So that an item is found however often it leaked, the rarest n-gram of every
     ``min_words`` consecutive words is a seed too. N-grams in more than ``template_pieces`` pieces
-    are the benchmark's own boilerplate, and seed only a piece that has nothing else.
+    are the benchmark's own boilerplate: they neither seed nor score, unless a piece has nothing else.
 
     An alignment earns 2 per equal word and loses 1 per changed, added or dropped word. It shows a
     copy if it is worth ``sure_words`` equal words, or ``min_share`` of its piece and ``min_words``.
@@ -100,14 +93,15 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, policy: MatchPolicy = M
 
 def _leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy) -> DataFrame:
     docs = docs.select(document_key(), "text")
-    pieces = written_out(_pieces(items, policy.seed_words), "pieces")
-    seeds = written_out(_seeds(pieces, docs, policy), "seeds")
-    passages = written_out(_seeded_passages(docs, seeds, policy.seed_words), "passages")
+    pieces = written_out(item_pieces(items, policy.seed_words), "pieces")
+    pieces = written_out(_with_seeds_and_gains(pieces, docs, policy), "seeded-pieces")
+    seeds = pieces.select("piece", F.explode("seeds").alias("gram"))
+    passages = written_out(seeded_passages(docs, seeds, policy.seed_words).distinct(), "passages")
     passage = ["key", "first_word"]
     hits = passages.select(*passage, F.explode("grams").alias("gram"))
     pairs = splittable_join(hits, seeds, ["gram"]).select(*passage, "piece").distinct()
-    pairs = splittable_join(pairs, passages.select(*passage, "words").distinct(), passage)
-    pieces = pieces.select("piece", "item_id", F.col("words").alias("piece_words"))
+    pairs = splittable_join(pairs, passages.drop("grams"), passage)
+    pieces = pieces.select("piece", "item_id", "gains", F.col("words").alias("piece_words"))
     copies = _aligned(splittable_join(pairs, pieces, ["piece"])).where(
         F.col("score") >= policy.needed_score(F.col("n_words"))
     )
@@ -116,135 +110,58 @@ def _leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy) -> DataFrame:
     return copies.groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
 
 
-class _Words:
-    """The words of a group of texts, and the n-grams that start at them."""
-
-    def __init__(self, texts: list[str], n: int):
-        found = tokens(texts, words_only=True)
-        self.rows, self.ids = found.rows, (found.hashes >> 32).astype(np.int32)
-        self.edges = np.searchsorted(found.rows, np.arange(len(texts) + 1))
-        self.grams, self.in_one_text = ngrams(found.hashes, found.rows, n)
-
-    def hits(self, bloom: np.ndarray) -> np.ndarray:
-        """The places of the n-grams that pass a Bloom filter."""
-        places = possible_members(bloom, self.grams)
-        return places[self.in_one_text[places]]
-
-
-def _stretches(texts: DataFrame, owner: str, n: int, choose) -> DataFrame:
-    """Stretches of the texts: their ``owner`` column, ``first_word, words`` and some ``grams``.
-
-    ``choose`` takes ``_Words`` and gives, per stretch, its row, start, end and its n-grams' places.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners = batch[owner]
-            for group in text_groups(batch["text"]):
-                words = _Words(group, n)
-                if chosen := list(choose(words)):
-                    rows, starts, ends, places = map(list, zip(*chosen))
-                    yield pa.record_batch(
-                        {
-                            owner: owners.take(rows),
-                            "first_word": np.array(starts) - words.edges[rows],
-                            "words": [words.ids[start:end] for start, end in zip(starts, ends)],
-                            "grams": [words.grams[some].view(np.int64) for some in places],
-                        }
-                    )
-                owners = owners[len(group) :]
-
-    return texts.mapInArrow(cut, f"{owner} {texts.schema[owner].dataType.simpleString()}, {_STRETCH}")
-
-
-def _pieces(items: DataFrame, n: int) -> DataFrame:
-    """The distinct pieces of the items, each overlapping the next by half, with all their n-grams."""
-
-    def overlapping(words: _Words) -> Iterator[tuple]:
-        for row, (first, last) in enumerate(zip(words.edges, words.edges[1:])):
-            if last - first >= n:
-                final = max(first, last - PIECE_WORDS)
-                for start in [*range(first, final, PIECE_WORDS // 2), final]:
-                    end = min(start + PIECE_WORDS, last)
-                    yield row, start, end, slice(start, end - n + 1)
-
-    return (
-        _stretches(items.select("item_id", "text"), "item_id", n, overlapping)
-        .groupBy("words", "grams")
-        .agg(F.min("item_id").alias("item_id"), F.xxhash64("words").alias("piece"))
-    )
-
-
-def _seeds(pieces: DataFrame, docs: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """``gram, piece`` for each seed of each piece."""
+def _with_seeds_and_gains(pieces: DataFrame, docs: DataFrame, policy: MatchPolicy) -> DataFrame:
+    """Add each piece's ``seeds``, and the ``gains`` that matches of its words earn."""
     grams = pieces.select("piece", F.posexplode("grams").alias("place", "gram"))
     counts = (
         grams.groupBy("gram")
         .agg(F.count_distinct("piece").alias("n_pieces"))
-        .join(_corpus_counts(docs, grams, policy.seed_words), "gram", "left")
+        .join(corpus_counts(docs, grams, policy.seed_words), "gram", "left")
         .fillna(0, ["occurrences"])
     )
-    piece = Window.partitionBy("piece")
-    most_pieces = F.greatest(F.min("n_pieces").over(piece), F.lit(policy.template_pieces))
-    in_order, reach = piece.orderBy("place"), max(0, policy.min_words - policy.seed_words)
-    rarest_ahead = F.min(F.struct("occurrences", "gram")).over(in_order.rangeBetween(0, reach)).gram
-    is_rare = F.col("occurrences") <= max(policy.rare_count, policy.rare_rate * docs.count())
-    starts_a_run = F.col("place") <= F.greatest(F.max("place").over(piece) - reach, F.min("place").over(piece))
-    seeds = F.array(F.when(is_rare, F.col("gram")), F.when(starts_a_run, rarest_ahead))
-    return (
-        splittable_join(grams, counts, ["gram"])
-        .withColumn("is_own", F.col("n_pieces") <= most_pieces)
-        .where("is_own")
-        .select("piece", F.array_compact(seeds).alias("seeds"))
-        .select("piece", F.explode("seeds").alias("gram"))
-        .distinct()
+    entry = F.struct("place", "n_pieces", F.struct("occurrences", "gram").alias("rarity"))
+    listed = splittable_join(grams, counts, ["gram"]).groupBy("piece")
+    listed = listed.agg(F.sort_array(F.collect_list(entry)).alias("all"), F.min("n_pieces").alias("fewest"))
+    own = F.filter("all", lambda one: one.n_pieces <= F.greatest("fewest", F.lit(policy.template_pieces)))
+    most_occurrences = max(policy.rare_count, policy.rare_rate * docs.count())
+    run = max(1, policy.min_words - policy.seed_words + 1)
+
+    def seeds(rarities: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(rarities) - run + 1, F.lit(1)))
+        rarest = F.transform(starts, lambda start: F.array_min(F.slice(rarities, start, run)))
+        rare = F.filter(rarities, lambda one: one.occurrences <= most_occurrences)
+        return F.array_union(rare.gram, rarest.gram)
+
+    def gains(shared_places: Column) -> Column:
+        def gain(_: Column, place: Column) -> Column:
+            covered = F.exists(shared_places, lambda at: place.between(at, at + policy.seed_words - 1))
+            return F.when(covered, 0).otherwise(MATCH)
+
+        masked = F.transform("words", gain)
+        has_enough_left = F.size(F.array_remove(masked, 0)) >= policy.min_words
+        return F.when(has_enough_left, masked).otherwise(F.array_repeat(F.lit(MATCH), F.size("words")))
+
+    return pieces.join(listed, "piece").select(
+        "piece",
+        "item_id",
+        "words",
+        with_value(own.rarity, seeds).alias("seeds"),
+        with_value(F.array_except("all.place", own.place), gains).alias("gains"),
     )
 
 
-def _corpus_counts(docs: DataFrame, grams: DataFrame, n: int) -> DataFrame:
-    """``gram, occurrences`` in all documents, for at least the given n-grams that occur."""
-    bloom = broadcast_filter(grams, "gram")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in text_groups(batch["text"]):
-                words = _Words(group, n)
-                found, counts = np.unique(words.grams[words.hits(bloom.value)], return_counts=True)
-                yield pa.record_batch({"gram": found.view(np.int64), "count": counts})
-
-    counts = docs.select("text").mapInArrow(count, "gram bigint, count bigint")
-    return counts.groupBy("gram").agg(F.sum("count").alias("occurrences"))
-
-
-def _seeded_passages(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
-    """For each block of a document's words in which seeds start, these and the words around it."""
-    bloom = broadcast_filter(seeds, "gram")
-
-    def around_seeds(words: _Words) -> Iterator[tuple]:
-        places = words.hits(bloom.value)
-        blocks = places - (places - words.edges[words.rows[places]]) % PIECE_WORDS
-        starts, firsts = np.unique(blocks, return_index=True)
-        for start, inside in zip(starts, np.split(places, firsts[1:])):
-            row = int(words.rows[start])
-            end = min(start + PIECE_WORDS + _MARGIN_WORDS, words.edges[row + 1])
-            yield row, max(start - _MARGIN_WORDS, words.edges[row]), end, inside
-
-    return _stretches(docs, "key", n, around_seeds)
-
-
 def _aligned(pairs: DataFrame) -> DataFrame:
-    """Replace the two lists of words by ``score, start_word, end_word`` and the piece's ``n_words``."""
-    kept = pairs.select("key", "item_id", F.size("piece_words").alias("n_words"))
-    names = [*kept.columns, "score", "start_word", "end_word"]
+    """``key, item_id``, the piece's scoring ``n_words``, and ``score, start_word, end_word``."""
+    pairs = pairs.withColumn("n_words", F.size(F.array_remove("gains", 0)))
+    kept = ["key", "item_id", "n_words"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _PAIRS_PER_STEP):
                 some = batch.slice(start, _PAIRS_PER_STEP)
-                scores, starts, ends = local_alignments(some["piece_words"], some["words"])
-                offsets, lengths = some["first_word"].to_numpy(), some["piece_words"].value_lengths()
-                columns = [some["key"], some["item_id"], lengths, scores, offsets + starts, offsets + ends]
-                yield pa.record_batch(columns, names)
+                scores, *edges = local_alignments(some["piece_words"], some["gains"], some["words"])
+                found = [scores, *(some["first_word"].to_numpy() + edge for edge in edges)]
+                yield pa.record_batch(some.select(kept).columns + found, [*kept, "score", "start_word", "end_word"])
 
-    schema = f"{kept.schema.toDDL()}, score bigint, start_word bigint, end_word bigint"
-    return pairs.mapInArrow(align, schema)
+    added = "score bigint, start_word bigint, end_word bigint"
+    return pairs.mapInArrow(align, f"{pairs.select(kept).schema.toDDL()}, {added}")
