@@ -78,16 +78,16 @@ class QualityModel:
         def rating(texts: pa.Array) -> pa.Array:
             weights = np.zeros(2**FEATURE_BITS, np.float32)
             weights[self.columns] = self.weights
-            groups = map(quality_features, text_groups(texts))
+            groups = text_groups(texts)
             return pa.concat_arrays([self._rated(group, weights, min_grade) for group in groups])
 
         return rating("text")
 
-    def _rated(self, features: SparseRows, weights: np.ndarray, min_grade: float) -> pa.Array:
+    def _rated(self, texts: list[str], weights: np.ndarray, min_grade: float) -> pa.Array:
         edges = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
-        at_least = sigmoid(features.dot(weights)[:, None] - edges)
+        at_least = sigmoid(quality_features(texts).dot(weights)[:, None] - edges)
         expected = -np.diff(at_least)[:, : len(self.grades)] @ self.grades
-        blank = np.bincount(features.rows, minlength=features.n_rows) == 0
+        blank = np.array([not text or text.isspace() for text in texts])
         return pa.StructArray.from_arrays(
             [
                 pa.array(expected, mask=blank | (len(self.grades) == 0)),

@@ -23,6 +23,7 @@ FEATURE_BITS = 20
 
 # Weights below about this size are penalised by their square, which keeps the lasso smooth.
 _SMOOTHING = 0.01
+_PRIOR_COUNT = 4
 
 
 def word_features(texts: list[str]) -> SparseRows:
@@ -116,11 +117,18 @@ class LinkFitter:
     lasso: float
 
     def fit(self, taken: np.ndarray) -> Link:
-        """A lasso logistic regression on the ``taken`` rows, which alone also choose its words."""
+        """A lasso logistic regression on the ``taken`` rows, which alone also choose its words.
+
+        Words are scaled by their log-count ratios (Wang and Manning, 2012), so that the penalty
+        spares a rare word that only ever occurs in one class.
+        """
         if not self.target[taken].any():
             return Link(np.zeros(0, int), np.zeros(self.earlier.shape[1]), -np.inf)
         columns = most_correlated(self.words, self.target, taken, self.max_features)
-        inputs = self.words.only(columns).beside(self.earlier)
+        words = self.words.only(columns)
+        scale = np.append(self._log_count_ratios(words, taken), np.ones(self.earlier.shape[1]))
+        inputs = words.beside(self.earlier)
+        inputs = inputs.with_values(inputs.values * scale[inputs.columns])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights, logits = point[:-1], inputs.dot(point[:-1]) + point[-1]
@@ -130,7 +138,7 @@ class LinkFitter:
             return loss + self.lasso * sizes.sum(), np.append(by_weight, errors.sum())
 
         best = minimise(objective, np.zeros(inputs.n_columns + 1))
-        return Link(columns, best[:-1], best[-1])
+        return Link(columns, best[:-1] * scale, best[-1])
 
     def out_of_fold(self, folds: np.ndarray) -> np.ndarray:
         """Each row's probability by a model fitted on the other folds."""
@@ -139,3 +147,10 @@ class LinkFitter:
             held_out = folds == fold
             probabilities[held_out] = self.fit(~held_out).predict(self.words, self.earlier)[held_out]
         return probabilities
+
+    def _log_count_ratios(self, words: SparseRows, taken: np.ndarray) -> np.ndarray:
+        positive, negative = (
+            _PRIOR_COUNT + words.column_sums(side) * taken.sum() / max(side.sum(), 1)
+            for side in (taken & self.target, taken & ~self.target)
+        )
+        return np.log(positive / negative)
