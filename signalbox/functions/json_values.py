@@ -1,61 +1,113 @@
-"""Strictly typed access to JSON held as VARIANT.
+"""Strictly typed access to JSON of any size, one level at a time.
 
-Spark's casts would read the text ``"4"`` as a number and cut ``4.5`` down to 4. A feed that sends
-such values is at fault, so these functions give null for them instead.
+Spark's VARIANT has a size limit, beyond which valid JSON looks like bad syntax. Its plain parser
+has none, but drops the quotes of a string, so that ``"4"`` and ``4`` look alike. Here every string
+first gets a mark after its opening quote. A *value* is then plain text, whose first character tells
+its type: the mark and a decoded string, or the JSON of anything else. JSON's null is null.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# How Spark names the types of JSON numbers. An integer beyond 64 bits has 19 digits or more.
-_NUMBER_TYPE = r"^(BIGINT|DOUBLE|DECIMAL)"
-_INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"
+from signalbox.functions.evaluation import with_value
 
+_MARK = "'"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_NO_LIMIT = str(2**31 - 1)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "columnNameOfCorruptRecord": "misfit",
+}
 
-def parse_complete_json(text: Column) -> Column:
-    """The value of text that is exactly one JSON value, else null.
 
-    ``try_parse_json`` ignores whatever follows the first value, which would let two files glued
-    together pass as one. So the text is parsed as the first of two list elements: the second, a
-    checksum of the text, is found in its place only if the text held a single whole value.
-    """
-    checksum = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    intact = F.filter(
-        F.array(pair.try_cast("array<variant>")),
-        lambda values: (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == checksum),
+def parse_list(text: Column) -> Column:
+    """The values in text that is exactly one JSON array; else null."""
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    return _whole_array(marked, "string", F.xxhash64(text).cast("string"), lambda seal: seal)
+
+
+def parse_records(text: Column, fields_ddl: str) -> Column:
+    """The objects of text that is exactly one JSON array of them; null if any misfits its type."""
+    seal = F.format_string('{"_seal":%d}', F.xxhash64(text))
+    records = _whole_array(text, f"struct<{fields_ddl}, _seal: bigint>", seal, F.to_json)
+    all_objects = with_value(records, lambda found: F.when(F.forall(found, F.isnotnull), found))
+    return F.transform(all_objects, lambda record: record.dropFields("_seal"))
+
+
+def elements(value: Column) -> Column:
+    """The values in an array; null for anything else."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>", _STANDARD_JSON)
+
+
+def members(value: Column) -> Column:
+    """The ``key`` and ``value`` of all that an object holds, both as values; else null."""
+    pairs = F.from_json(F.when(is_object(value), value), "map<string, string>", _STANDARD_JSON)
+    return F.map_entries(pairs)
+
+
+def fields(value: Column, names: Sequence[str], lists: Sequence[str] = ()) -> Column:
+    """An object's values under ``names``, and their ``elements`` under ``lists``, as a struct."""
+    types = dict.fromkeys(names, StringType()) | dict.fromkeys(lists, ArrayType(StringType()))
+    marked, plain = (
+        StructType([StructField(prefix + name, kind) for name, kind in types.items()])
+        for prefix in (_MARK, "")
     )
-    return F.get(F.get(intact, 0), 0)
+    return F.from_json(F.when(is_object(value), value), marked, _STANDARD_JSON).cast(plain)
+
+
+def as_text(value: Column) -> Column:
+    """The text of a string, or the digits of a number. An array or an object gives null."""
+    is_scalar = ~F.substring(value, 1, 1).isin("[", "{")
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).when(is_scalar, value)
 
 
 def json_type(value: Column) -> Column:
     """One of ``null``, ``boolean``, ``number``, ``string``, ``array`` and ``object``."""
-    scalar_type = F.schema_of_variant(value)
     return (
-        F.when(is_object(value), "object")
-        .when(value.try_cast("array<variant>").isNotNull(), "array")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "VOID", "null")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .when(value.isNotNull(), "number")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(is_object(value), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object."""
-    return value.try_cast("struct<>").isNotNull()
-
-
-def is_given(value: Column) -> Column:
-    """Whether the value is neither missing nor JSON's null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return value.startswith("{").eqNullSafe(True)
 
 
 def is_integer(value: Column) -> Column:
-    """Whether the value is a number written without fraction or exponent."""
-    return F.schema_of_variant(value).rlike(_INTEGER_TYPE)
+    """Whether the value is a number written without fraction or exponent, however long."""
+    return value.rlike(r"\A-?[0-9]+\z")
 
 
 def is_number(value: Column) -> Column:
     """Whether the value is a JSON number."""
-    return F.schema_of_variant(value).rlike(_NUMBER_TYPE)
+    return json_type(value) == "number"
+
+
+def _whole_array(
+    text: Column, element_type: str, seal: Column, as_json: Callable[[Column], Column]
+) -> Column:
+    """The elements of text that is one JSON array and nothing else.
+
+    ``from_json`` ignores whatever follows the first value, which would let two files glued together
+    pass as one. So the text is parsed as the first of two arrays. The second holds a ``seal`` with
+    the text's checksum, and is found in its place only if the text was a single whole value.
+    """
+    pair = F.concat(F.lit('{"pair":['), text, F.lit(",["), seal, F.lit("]]}"))
+
+    def if_intact(parsed: Column) -> Column:
+        is_sealed = (F.size(parsed.pair) == 2) & (as_json(F.get(F.get(parsed.pair, 1), 0)) == seal)
+        return F.when(is_sealed & parsed.misfit.isNull(), parsed.pair[0])
+
+    schema = f"pair array<array<{element_type}>>, misfit string"
+    return with_value(F.from_json(pair, schema, _STANDARD_JSON), if_intact)

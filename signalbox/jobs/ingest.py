@@ -66,7 +66,7 @@ def check_feed_files(files: DataFrame, output_dir: str) -> Ingested:
 
 def _documents(files: DataFrame, feed: str) -> DataFrame:
     """The files' documents. An unreadable file goes along as one blank item with its ``body``."""
-    documents = feed_documents(parse_feed_files(files), feed)
+    documents = feed_documents(files, feed)
     items = F.when(F.col("body").isNull(), F.col(feed)).otherwise(F.array(F.lit(None)))
     doc_id = F.concat_ws(":", "file_id", "doc_pos")
     return documents.withColumns({"doc_id": doc_id, feed: evaluated_once(items)})

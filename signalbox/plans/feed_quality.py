@@ -8,14 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions.json_values import is_given, is_integer, is_number, json_type
+from signalbox.functions import json_values
+from signalbox.functions.json_values import is_integer, is_number, json_type
 from signalbox.sources.workspace import checkpointed
 
 # The levels of nesting that one pass over the data descends. The known fields lie three deep.
 LEVELS_PER_PASS = 3
 
-_ITEMS_TYPE = "array<struct<platform: variant, price: variant>>"
-
 
 def validate_files(parsed_files: DataFrame) -> DataFrame:
     """Add each file's ``status`` and its counts ``n_docs``, ``n_items`` and ``n_mistyped``.
@@ -25,12 +24,16 @@ def validate_files(parsed_files: DataFrame) -> DataFrame:
     """
 
     def items(document: Column) -> Column:
-        listed = document.try_cast(f"map<string, {_ITEMS_TYPE}>")[F.col("feed")]
-        return F.coalesce(listed, F.array())
+        named = F.filter(
+            json_values.members(document), lambda one: json_values.as_text(one.key) == F.col("feed")
+        )
+        listed = json_values.elements(F.try_element_at(named, F.lit(-1)).value)
+        numbers = F.transform(listed, lambda item: json_values.fields(item, ["platform", "price"]))
+        return F.coalesce(numbers, F.array())
 
     def mistyped(item: Column) -> Column:
-        platform, price = item["platform"], item["price"]
-        return (is_given(platform) & ~is_integer(platform)) | (is_given(price) & ~is_number(price))
+        bad_platform = item.platform.isNotNull() & ~is_integer(item.platform)
+        return bad_platform | (item.price.isNotNull() & ~is_number(item.price))
 
     faults = F.transform(F.flatten(F.transform("documents", items)), mistyped)
     counted = parsed_files.withColumn("faults", faults).withColumns(
@@ -69,14 +72,13 @@ def discover_schema(parsed_files: DataFrame) -> DataFrame:
             unopened = _open_one_level(unopened)
         counted = checkpointed(
             unopened.where(F.col("path").isNotNull())
-            .groupBy("feed", "file_id", "path", "json_type", F.to_json("content").alias("content"))
+            .groupBy("feed", "file_id", "path", "json_type", "content")
             .agg(F.sum("n_values").alias("n_values"))
         )
         found.append(counted.where(F.col("content").isNull()))
         unopened = counted.where(F.col("content").isNotNull())
         if not unopened.count():
             break
-        unopened = unopened.withColumn("content", F.parse_json("content"))
     return (
         reduce(DataFrame.union, found)
         .groupBy("feed", "path", "json_type")
@@ -89,21 +91,22 @@ def _open_one_level(values: DataFrame) -> DataFrame:
     path, content = F.col("path"), F.col("content")
 
     def member(member_path: Column, value: Column) -> Column:
-        return F.struct(member_path.alias("path"), value.alias("value"))
+        return F.struct(
+            member_path.alias("path"), json_type(value).alias("kind"), value.alias("value")
+        )
 
     fields = F.transform(
-        F.map_entries(content.try_cast("map<string, variant>")),
-        lambda field: member(F.concat_ws(".", path, field["key"]), field["value"]),
+        json_values.members(content),
+        lambda field: member(F.concat_ws(".", path, json_values.as_text(field.key)), field.value),
     )
     elements = F.transform(
-        content.try_cast("array<variant>"),
-        lambda element: member(F.concat(path, F.lit("[]")), element),
+        json_values.elements(content), lambda element: member(F.concat(path, F.lit("[]")), element)
     )
-    itself = F.array(member(path, F.lit(None).cast("variant")))
-    members = F.concat(itself, F.coalesce(fields, elements, F.array()))
+    itself = member(path, F.lit(None).cast("string")).withField("kind", F.col("json_type"))
+    members = F.concat(F.array(itself), F.coalesce(fields, elements, F.array()))
     return (
-        values.select("feed", "file_id", "n_values", "json_type", F.inline(members))
-        .withColumn("json_type", F.coalesce(json_type(F.col("value")), "json_type"))
+        values.select("feed", "file_id", "n_values", F.inline_outer(members))
+        .withColumnRenamed("kind", "json_type")
         .withColumn("content", F.when(F.col("json_type").isin("array", "object"), F.col("value")))
         .drop("value")
     )

@@ -8,27 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions import json_values
-from signalbox.functions.evaluation import evaluated_once
+from signalbox.functions.evaluation import evaluated_once, with_value
+from signalbox.sources.files import read_whole_files
 from signalbox.sources.tables import FEED_FIELDS, list_type
 
+# JSON has no numbers for these values, so exports spell them as strings.
+_NON_FINITE = ["NaN", "Infinity", "-Infinity"]
+
 
 def read_feed(spark: SparkSession, path: str, feed: str, id_field: str | None = None) -> DataFrame:
     """The documents of a feed's files: ``doc_id``, ``date`` and the list of items.
 
     ``id_field`` names the field that identifies a document. Without one, ``doc_id`` is made of the
-    file's path and the document's place in it, which is just as stable but costs a shuffle. An
-    unreadable file gives no items; ``plans.feed_quality`` tells which files those are.
+    file's path and the document's place in it. Items are typed as by ``feed_documents``. A file
+    that is no complete array of documents fails the job that reads it, with its path in the error.
     """
-    schema = f"date string, {feed} {list_type(FEED_FIELDS[feed])}"
-    if id_field:
-        documents = spark.read.json(path, f"`{id_field}` string, {schema}", multiLine=True)
-        return documents.withColumnRenamed(id_field, "doc_id")
-    place = F.row_number().over(Window.partitionBy("file").orderBy("read_order")) - 1
-    return (
-        spark.read.json(path, schema, multiLine=True)
-        .withColumn("file", F.md5("_metadata.file_path"))
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .select(F.concat_ws("-", "file", place).alias("doc_id"), "date", feed)
+    documents = _typed_documents(feed, ["date", id_field] if id_field else ["date"])
+    refusal = F.raise_error(F.concat("file_id", F.lit(" is not a complete JSON array of objects")))
+    listed = read_whole_files(spark, path).select(
+        "file_id", F.posexplode_outer(F.coalesce(documents, refusal)).alias("doc_pos", "document")
+    )
+    doc_id = F.col("document")[id_field] if id_field else F.concat_ws(
+        "-", F.md5("file_id"), "doc_pos"
+    )
+    return listed.dropna(subset="doc_pos").select(
+        doc_id.alias("doc_id"), "document.date", f"document.{feed}"
     )
 
 
@@ -49,44 +53,62 @@ def write_feed(documents: DataFrame, path: str, id_field: str, n_files: int) ->
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
-    """Add ``documents``, a list of VARIANT, to rows with a ``body``.
+    """Add ``documents``, a list of ``json_values``, to rows with a ``body``.
 
-    The list is null unless the body is one complete JSON array of objects. JSON allows a name
-    twice within an object, so the session is told to accept that; the last value counts.
+    The list is null unless the body is one complete JSON array of objects.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    values = json_values.parse_complete_json(F.col("body")).try_cast("array<variant>")
-    parsed = files.withColumn("documents", evaluated_once(values))
-    all_objects = F.forall("documents", json_values.is_object)
-    return parsed.withColumn("documents", F.when(all_objects, F.col("documents")))
+    return files.withColumn("documents", evaluated_once(_untyped_documents()))
 
 
-def feed_documents(parsed_files: DataFrame, feed: str) -> DataFrame:
-    """The documents of parsed files, in the feed's schema: ``file_id, doc_pos, date`` and items.
+def feed_documents(files: DataFrame, feed: str) -> DataFrame:
+    """The documents of ``file_id, body`` rows: ``file_id, doc_pos, date`` and the typed items.
 
     A numeric field that holds anything but a number of its type is null; the rest of the item
     stays. An item that is no object has null fields, and a list that is no list is null. A file
     without documents gives one row of nulls, which has the file's ``body`` if it is unreadable.
     """
-    fields = FEED_FIELDS[feed]
-    unchecked = {name: "string" if kind == "string" else "variant" for name, kind in fields.items()}
-    document_type = f"struct<date: string, {feed}: {list_type(unchecked)}>"
+    return (
+        files.select(
+            "file_id", "body", evaluated_once(_typed_documents(feed, ["date"])).alias("all")
+        )
+        .withColumn("body", F.when(F.isnull("all"), F.col("body")))
+        .select("file_id", "body", F.posexplode_outer("all").alias("doc_pos", "document"))
+        .select("file_id", "body", "doc_pos", "document.*")
+    )
 
-    def checked(item: Column) -> Column:
-        return F.struct(*(_checked(item[name], kind).alias(name) for name, kind in fields.items()))
 
-    unreadable_body = F.when(F.col("documents").isNull(), F.col("body"))
-    documents = F.posexplode_outer(F.col("documents").try_cast(f"array<{document_type}>"))
-    items = F.transform(f"document.{feed}", checked).alias(feed)
-    return (
-        parsed_files.withColumn("body", unreadable_body)
-        .select("file_id", "body", documents.alias("doc_pos", "document"))
-        .select("file_id", "body", "doc_pos", "document.date", items)
+def _untyped_documents() -> Column:
+    values = json_values.parse_list(F.col("body"))
+    return with_value(values, lambda found: F.when(F.forall(found, json_values.is_object), found))
+
+
+def _typed_documents(feed: str, text_fields: list[str]) -> Column:
+    """A ``body``'s documents: in one pass if it fits the schema, and otherwise value by value."""
+    types = FEED_FIELDS[feed]
+
+    def typed_item(item: Column) -> Column:
+        return F.struct(*(_checked(item[name], kind).alias(name) for name, kind in types.items()))
+
+    def typed_document(document: Column) -> Column:
+        items = F.transform(document[feed], lambda item: json_values.fields(item, list(types)))
+        texts = (json_values.as_text(document[name]).alias(name) for name in text_fields)
+        return F.struct(*texts, F.transform(items, typed_item).alias(feed))
+
+    declared = ", ".join(
+        [*(f"`{name}`: string" for name in text_fields), f"{feed}: {list_type(types)}"]
+    )
+    opened = F.transform(
+        _untyped_documents(), lambda one: json_values.fields(one, text_fields, [feed])
+    )
+    return F.coalesce(
+        json_values.parse_records(F.col("body"), declared), F.transform(opened, typed_document)
     )
 
 
 def _checked(value: Column, kind: str) -> Column:
+    text = json_values.as_text(value)
     if kind == "string":
-        return value
-    fits = json_values.is_number if kind == "double" else json_values.is_integer
-    return F.when(fits(value), value.try_cast(kind))
+        return text
+    if kind == "double":
+        return F.when(json_values.is_number(value) | text.isin(_NON_FINITE), text.try_cast(kind))
+    return F.when(json_values.is_integer(value), text.try_cast(kind))

@@ -5,23 +5,48 @@ from pyspark.sql import functions as F
 from signalbox.functions import json_values
 from tests.building import evaluate
 
+DAMAGED = ["[{}] [{}]", "[{}],[{}]", "[{}]]", "[{}]]}", "{}] x", '[{"a": "b', "[{'a': 1}]", "[{},]"]
+DAMAGED += ['[{"a": NaN}]', "", " ", "NaN", "null", "{}", '""', None]
+
 
 def assert_applied(spark, function, expected):
-    found = evaluate(spark, lambda text: function(json_values.parse_complete_json(text)), expected)
-    assert dict(zip(expected, found)) == expected
+    def only_value(text):
+        return function(json_values.parse_list(F.concat(F.lit("["), text, F.lit("]")))[0])
+
+    assert dict(zip(expected, evaluate(spark, only_value, expected))) == expected
+
 
+def test_only_one_whole_array_is_parsed(spark):
+    texts = [' [{"a": 2}, {}]\n', "[]", *DAMAGED]
+    for parse in (json_values.parse_list, lambda text: json_values.parse_records(text, "a: int")):
+        sizes = evaluate(spark, lambda text: F.array_size(parse(text)), texts)
+        assert sizes == [2, 0] + [None] * len(DAMAGED)
 
-def test_only_one_whole_value_is_parsed(spark):
-    damaged = ["[1] [2]", "[1],[2]", "[1]]", "1] x", '[{"a": "b', "", " ", "NaN", None]
-    assert_applied(spark, F.to_json, {' [1, {"a": 2}]\n': '[1,{"a":2}]', **dict.fromkeys(damaged)})
+
+def test_records_must_all_fit_their_type(spark):
+    misfits = ['[{"a": [1, "2"]}]', '[{"a": [1.0]}]', '[{"a": 1}]', "[{}, null]", "[{}, 5]", "[[]]"]
+    found = evaluate(
+        spark, lambda text: json_values.parse_records(text, "a: array<int>"), [
+            '[{"a": [1]}]', *misfits
+        ]
+    )
+    assert found == [[{"a": [1]}]] + [None] * len(misfits)
 
 
 def test_types(spark):
     expected = {"null": "null", "true": "boolean", '"[]"': "string", "[]": "array", "{}": "object"}
-    numbers = dict.fromkeys(["1", "-0.5", "1e300", str(10**30)], "number")
-    assert_applied(spark, json_values.json_type, {**expected, **numbers, "{": None})
+    numbers = dict.fromkeys(["1", "-0.5", "1e300", "1e999", str(10**30)], "number")
+    assert_applied(spark, json_values.json_type, {**expected, **numbers, '"true"': "string"})
+
+
+def test_strings_come_back_decoded_and_unmarked(spark):
+    expected = {
+        '""': "", '"\'"': "'", r'"\"$1\\"': '"$1\\', r'"\u00e9"': "é", "70": "70", "[]": None
+    }
+    assert_applied(spark, json_values.as_text, expected)
 
 
 def test_an_integer_has_no_quotes_fraction_or_exponent(spark):
     others = dict.fromkeys(['"4"', "4.0", "4e0", "true", "[4]"], False)
-    assert_applied(spark, json_values.is_integer, {"-4": True, str(10**20): True, **others})
+    integers = dict.fromkeys(["-4", str(10**20), str(10**40)], True)
+    assert_applied(spark, json_values.is_integer, {**integers, **others})

@@ -1,10 +1,18 @@
 """What the ingest jobs put in quarantine. The damaged files are made up for the tests."""
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import functions as F
+
 from signalbox.jobs import ingest
+from signalbox.plans.feed_quality import discover_schema
+from signalbox.sources.feed_json import parse_feed_files
+from signalbox.sources.files import read_whole_files
 from tests.building import ZONE, booking, document, feed_file, table, trip
 from tests.comparing import assert_rows
 
-UNREADABLE = [(2, '[{"date": "Wed'), (3, " \n"), (4, "[{}, 5]")]
+UNREADABLE = [(2, '[{"date": "Wed'), (3, " \n"), (4, "[{}, 5]"), (5, "[{}] [{}]"), (6, '["{}"]')]
 
 
 def test_unreadable_files_are_quarantined_unchanged(spark, tmp_path):
@@ -33,3 +41,21 @@ def test_a_run_on_repaired_files_empties_the_quarantine(spark, tmp_path, setting
 
     assert sizes("1;a;\nx;b;") == [1, 1]
     assert sizes("1;a;\n2;b;") == [2, 0]
+
+
+def test_a_document_of_over_128_mebibytes_is_read_whole(spark, tmp_path):
+    lists = {"users": [{"full_name": "n" * 2**20}] * 130, "trips": [{"platform": "two"}]}
+    (tmp_path / "large.json").write_text(json.dumps([lists]))
+    files = read_whole_files(spark, str(tmp_path / "large.json")).withColumn("feed", F.lit("users"))
+    output_dir = str(tmp_path / "output")
+
+    # One file is one task, so the four jobs run side by side.
+    with ThreadPoolExecutor() as pool:
+        bookings = pool.submit(ingest.ingest_booking_files, files, output_dir)
+        trips = pool.submit(ingest.ingest_trip_files, files, output_dir, ZONE)
+        statuses = pool.submit(ingest.check_feed_files, files, output_dir)
+        names = discover_schema(parse_feed_files(files)).where("path = 'users[].full_name'")
+    assert_rows(bookings.result().accepted.groupBy(F.length("full_name")).count(), [(2**20, 130)])
+    assert trips.result().accepted.count() == 1
+    assert_rows(statuses.result().accepted.select("status", "n_items"), [("ok", 130)])
+    assert_rows(names.select("json_type", "n_values"), [("string", 130)])
