@@ -1,38 +1,81 @@
-"""Find which entries of a pattern table occur literally in each text, without a cross join."""
+"""Find which entries of a pattern table occur literally in each text, without a cross join.
+
+A small table is tested inside the scan, with no shuffle. Of a larger one, each needle is looked up
+by one short piece of it, and then confirmed on the whole text. Both ways give equal results.
+"""
 
 import json
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from signalbox.functions.constants import constant_sql, text_sql
+from signalbox.functions.evaluation import with_value
 from signalbox.functions.text import digest
 from signalbox.operators.joins import splittable_join
+from signalbox.sources.workspace import written_out
 
 # A pattern table within these bounds travels inside the plan.
-MAX_INLINE_PATTERNS = 1_024
+MAX_INLINE_PATTERNS = 64
 MAX_INLINE_PATTERN_BYTES = 4_096
 
+# A needle is looked up by a piece of the greatest of these lengths that fits into it.
+_PIECE_BYTES = [0, 1, 2, 4, 8]
 
-def with_contained_patterns(
+# A sieve of one byte per slot tells which pieces of a text are worth looking up.
+_SLOTS_PER_PIECE = 128
+_MAX_SLOTS = 2**22
+
+
+def pattern_matches(
     rows: DataFrame,
     text: str,
     patterns: DataFrame,
     needle: str,
     max_inline: int = MAX_INLINE_PATTERNS,
 ) -> DataFrame:
-    """Add ``found``: the list of the rows of ``patterns`` whose ``needle`` occurs in ``text``.
+    """Join the rows with those of ``patterns`` whose ``needle`` occurs in ``text``.
 
-    The list is null for null text. A small pattern table is tested inside the scan, with no
-    shuffle; a larger one is equi-joined with the substrings of the texts. Both give equal results.
+    The rows may be a stream, whatever the size of the pattern table.
     """
-    patterns = patterns.where(F.col(needle).isNotNull())
-    entries = _entries_if_small(patterns, max_inline)
+    found = _found_inline(text, patterns, needle, max_inline)
+    if found is None:
+        return _join_on_pieces(rows, text, patterns, needle).select(*rows.columns, "_pattern.*")
+    # A plain inline would make the optimiser search every text again, to filter out empty lists.
+    matches = rows.withColumn("_found", found).select(*rows.columns, F.inline_outer("_found"))
+    return matches.where(F.col(needle).isNotNull())
+
+
+def with_contained_patterns(
+    rows: DataFrame,
+    text: str,
+    patterns: DataFrame,
+    needle: str,
+    max_inline: int = MAX_INLINE_PATTERNS,
+) -> DataFrame:
+    """Add ``found``: the list of a row's ``pattern_matches``, or null for null text."""
+    found = _found_inline(text, patterns, needle, max_inline)
+    if found is not None:
+        return rows.withColumn("found", found)
+    lists = (
+        _join_on_pieces(rows.select(text).distinct(), text, patterns, needle)
+        .groupBy(digest(F.col(text)).alias("_digest"))
+        .agg(F.collect_list("_pattern").alias("found"))
+    )
+    return (
+        splittable_join(rows.withColumn("_digest", digest(F.col(text))), lists, ["_digest"], "left")
+        .withColumn("found", F.when(F.col(text).isNotNull(), F.coalesce("found", F.array())))
+        .drop("_digest")
+    )
+
+
+def _found_inline(text: str, patterns: DataFrame, needle: str, max_inline: int) -> Column | None:
+    entries = _entries_if_small(patterns.where(F.col(needle).isNotNull()), max_inline)
     if entries is None:
-        return _join_on_substrings(rows, text, patterns, needle)
-    found = _search_inline(text, entries, needle, ArrayType(patterns.schema))
-    return rows.withColumn("found", found)
+        return None
+    return _search_inline(text, entries, needle, ArrayType(patterns.schema))
 
 
 def _entries_if_small(patterns: DataFrame, max_inline: int) -> list[dict] | None:
@@ -56,34 +99,54 @@ def _search_inline(text: str, entries: list[dict], needle: str, list_type: Array
     return F.when(F.col(text).isNotNull(), F.expr(f"concat({lists})"))
 
 
-def _join_on_substrings(rows: DataFrame, text: str, patterns: DataFrame, needle: str) -> DataFrame:
-    """Cut each distinct text into pieces of every needle length, and look the pieces up.
+def _join_on_pieces(rows: DataFrame, text: str, patterns: DataFrame, needle: str) -> DataFrame:
+    """Each row with every ``_pattern`` that it holds, by a plain inner join.
 
-    Pieces are cut from bytes, which takes constant time at any offset, and they carry a digest in
-    place of their text, so the shuffle grows linearly with the length of a text.
+    A row enters the join once for each distinct piece of its text that passes the sieve. A needle
+    has only one piece, so it meets a row at most once.
     """
-    lengths = patterns.agg(F.collect_set(F.octet_length(needle))).scalar()
-    digested = rows.withColumn("_digest", digest(F.col(text)))
-    last_start = F.length("bytes") - F.col("length") + 1
+    keyed = written_out(_with_rarest_pieces(patterns, needle), "patterns")
+    n_patterns, sizes = keyed.agg(F.count("*"), F.collect_set("_size")).first()
+    sieve = np.zeros(min(_SLOTS_PER_PIECE * n_patterns + 1, _MAX_SLOTS), np.uint8)
+    slots = keyed.select(F.pmod("_piece", len(sieve))).distinct().toArrow()
+    sieve[slots[0].to_numpy()] = 1
+
+    def passes(piece: Column) -> Column:
+        slot = F.pmod(piece, len(sieve)).cast("int")
+        return F.substr(F.lit(sieve.tobytes()), slot + 1, F.lit(1)) == b"\1"
+
+    def candidates(encoded: Column) -> Column:
+        sized = F.lit(sorted(sizes)).cast("array<int>")
+        found = F.transform(sized, lambda size: F.filter(_pieces(encoded, size), passes))
+        return F.array_distinct(F.flatten(found))
+
+    pieces = F.explode_outer(with_value(F.col(text).cast("binary"), candidates))
+    joined = splittable_join(rows.withColumn("_piece", pieces), keyed, ["_piece"])
+    return joined.where(F.col(text).contains(F.col("_pattern")[needle]))
+
+
+def _with_rarest_pieces(patterns: DataFrame, needle: str) -> DataFrame:
+    """Each ``_pattern`` with the ``_piece`` of its needle that fewest others share."""
+    encoded = F.col("_pattern")[needle].cast("binary")
+    size = F.array_max(F.filter(F.lit(_PIECE_BYTES), lambda size: size <= F.length(encoded)))
     pieces = (
-        digested.select("_digest", F.col(text).cast("binary").alias("bytes"))
-        .distinct()
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("_digest", F.substr("bytes", "start", "length").alias("piece"))
-    )
-    by_needle = patterns.select(
-        F.col(needle).cast("binary").alias("piece"), F.struct("*").alias("pattern")
+        patterns.where(F.col(needle).isNotNull())
+        .select(F.struct("*").alias("_pattern"))
+        .groupBy("_pattern")
+        .agg(F.count("*").cast("int").alias("copies"))
+        .withColumns({"_size": size, "needle": digest(encoded)})
     )
-    found = (
-        splittable_join(pieces, by_needle, ["piece"])
-        .groupBy("_digest")
-        .agg(F.collect_set("pattern").alias("found"))
-    )
-    return (
-        splittable_join(digested, found, ["_digest"], "left")
-        .withColumn("found", F.when(F.col(text).isNotNull(), F.coalesce("found", F.array())))
-        .drop("_digest")
+    choices = pieces.select("needle", F.explode(_pieces(encoded, F.col("_size"))).alias("_piece"))
+    rarest = (
+        splittable_join(choices, choices.groupBy("_piece").count(), ["_piece"])
+        .groupBy("needle")
+        .agg(F.min(F.struct("count", "_piece"))["_piece"].alias("_piece"))
     )
+    repeated = F.explode(F.array_repeat("_pattern", "copies")).alias("_pattern")
+    return splittable_join(pieces, rarest, ["needle"]).select("_piece", "_size", repeated)
+
+
+def _pieces(encoded: Column, size: Column) -> Column:
+    """The hashes of all runs of ``size`` bytes, which unlike characters cut in constant time."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(encoded) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.xxhash64(F.substr(encoded, start, size)))

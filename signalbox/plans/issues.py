@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from signalbox.functions.text import count_occurrences
 from signalbox.functions.times import utc_day
 from signalbox.operators.bins import first_per_anchored_bin
-from signalbox.operators.matching import with_contained_patterns
+from signalbox.operators.matching import pattern_matches, with_contained_patterns
 from signalbox.operators.sessions import gap_sessions
 from signalbox.operators.streaks import daily_leaders, day_streaks
 from signalbox.operators.suppression import suppress_repeats
@@ -49,14 +49,14 @@ def with_known_issues(logs: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def tag_issues(logs: DataFrame, patterns: DataFrame) -> DataFrame:
     """One row per input row and issue that it names, adding ``issue_name, num_occurrence``."""
-    occurrences = count_occurrences(F.col("logs"), F.col("issue_affiliate"))
-    # A plain inline would make the optimiser search every text again, to filter out empty lists.
-    return (
-        with_known_issues(logs, patterns)
-        .select(*logs.columns, F.inline_outer("found"))
-        .where(F.col("issue_name").isNotNull())
-        .select(*logs.columns, "issue_name", occurrences.alias("num_occurrence"))
-    )
+    matches = pattern_matches(logs, "logs", patterns, "issue_name")
+    return matches.select(*logs.columns, "issue_name", _occurrences())
+
+
+def tag_all_logs(logs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``tag_issues``, but a row that names no issue stays, with nulls."""
+    found = with_known_issues(logs, patterns).select(*logs.columns, F.inline_outer("found"))
+    return found.select(*logs.columns, "issue_name", _occurrences())
 
 
 def issue_matches(logs: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -107,9 +107,14 @@ def daily_counts(
     Logs without a user are left out, and those without a time count on the null day. Copies of a
     log fall into one bin anyway, so they need no removing, and no text is ever shuffled.
     """
-    matches = tag_issues(logs.select(LOG_KEY).where(F.col("user_id").isNotNull()), patterns)
+    return counts_of_matches(tag_issues(logs.select(LOG_KEY), patterns), bin_seconds)
+
+
+def counts_of_matches(matches: DataFrame, bin_seconds: int = BURST_SECONDS) -> DataFrame:
+    """``daily_counts`` from the result of ``tag_issues``."""
+    with_user = matches.where(F.col("user_id").isNotNull())
     return (
-        first_per_anchored_bin(matches, USER_ISSUE, "dt", "num_occurrence", bin_seconds)
+        first_per_anchored_bin(with_user, USER_ISSUE, "dt", "num_occurrence", bin_seconds)
         .groupBy("issue_name", utc_day(F.col("dt")).alias("dt_trunc"))
         .agg(F.sum("num_occurrence").alias("sum"))
     )
@@ -136,3 +141,14 @@ def alerts(
     alert_day = F.date_add("first_day", critical_days - 1).alias("alert_day")
     critical = issue_streaks(daily, places, critical_days).where("is_critical")
     return critical.select("issue_name", "first_day", alert_day, "last_day")
+
+
+def with_critical_days(daily: DataFrame) -> DataFrame:
+    """Add ``is_critical``: whether a row's day lies in one of its issue's critical streaks."""
+    days = F.explode(F.sequence("first_day", "last_day")).alias("dt_trunc")
+    critical = alerts(daily).select("issue_name", days, F.lit(True).alias("is_critical"))
+    return daily.join(critical, ["issue_name", "dt_trunc"], "left").fillna(False)
+
+
+def _occurrences() -> Column:
+    return count_occurrences(F.col("logs"), F.col("issue_affiliate")).alias("num_occurrence")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from signalbox.operators.matching import (
     MAX_INLINE_PATTERN_BYTES,
     MAX_INLINE_PATTERNS,
+    pattern_matches,
     with_contained_patterns,
 )
 from tests.building import column, table
@@ -27,6 +28,10 @@ def assert_found(spark, texts, needles, **options):
         matched.select("text", F.sort_array("found.number")),
         [(text, None if text is None else numbers(text)) for text in texts],
     )
+    assert_rows(
+        pattern_matches(rows, "text", patterns, "needle", **options).select("text", "number"),
+        [(text, number) for text in texts if text is not None for number in numbers(text)],
+    )
 
 
 @pytest.mark.parametrize("max_inline", [100, 2])
@@ -38,7 +43,7 @@ def test_an_empty_table_matches_nothing(spark):
     assert_found(spark, TEXTS, [])
 
 
-@pytest.mark.parametrize("count", [MAX_INLINE_PATTERNS, MAX_INLINE_PATTERNS + 1])
+@pytest.mark.parametrize("count", [MAX_INLINE_PATTERNS, MAX_INLINE_PATTERNS + 1, 1_025])
 def test_tables_on_both_sides_of_the_size_limit(spark, count):
     needles = [f"code {n};" for n in range(count)]
     assert_found(spark, [f"code 0; code {count - 1};", "code 7"], needles)

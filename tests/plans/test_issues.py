@@ -1,5 +1,7 @@
 """Daily counts and critical issues, against results worked out by hand."""
 
+from itertools import product
+
 from signalbox.plans import issues
 from signalbox.sources.patterns import STANDARD_PATTERNS, standard_patterns
 from tests.building import at, day, log, table, time
@@ -34,3 +36,39 @@ def test_places_and_days_of_an_alert_can_be_chosen(spark):
     counts = [(name, one, total) for name, total in [("first", 9), ("second", 5)] for one in days]
     daily = table(spark, "issue_name string, dt_trunc date, sum bigint", counts)
     assert_rows(issues.alerts(daily, places=1, critical_days=2), [("first", *days)])
+
+
+def test_two_busy_weeks_and_a_week_of_three_lasting_issues(spark):
+    # Each issue is named by its first word.
+    by_word = {name.split()[0]: name for name in STANDARD_PATTERNS}
+    once_a_day = {
+        "2024-07-10": "Database Memory",
+        "2024-07-11": "Unauthorized Data",
+        "2024-07-12": "Service Dependency Server",
+        "2024-07-13": "Performance Disk",
+        "2024-07-14": "Network Database Unauthorized",
+        "2024-07-15": "Server Memory",
+        "2024-07-16": "Service Data Network",
+        "2024-07-17": "Disk Performance Dependency",
+        "2024-07-18": "Unauthorized Server Memory",
+        **{f"2025-07-{number}": "Disk Performance Dependency" for number in range(17, 23)},
+    }
+
+    def text(words):
+        return " ".join(STANDARD_PATTERNS[by_word[word]] for word in words.split())
+
+    logs = [log(1, text(words), time(f"{date} 09:00")) for date, words in once_a_day.items()] * 2
+    logs.append(log(2, text("Database"), time("2024-07-10 09:00")))
+    for user, minute in product((1, 2), (34, 35, 38, 42)):
+        logs.append(log(user, text("Network Network Server"), time(f"2024-07-09 11:{minute}")))
+    sums = {(word, date): 1 for date, words in once_a_day.items() for word in words.split()}
+    sums |= {
+        ("Network", "2024-07-09"): 8, ("Server", "2024-07-09"): 4, ("Database", "2024-07-10"): 2
+    }
+
+    daily = issues.daily_counts(table(spark, "app_logs", logs), standard_patterns(spark))
+    assert len(sums) == 43
+    assert_rows(daily, [(by_word[word], day(date), total) for (word, date), total in sums.items()])
+    lasting = [(by_word[word],) for word in ("Disk", "Performance", "Dependency")]
+    assert_rows(issues.alerts(daily).select("issue_name"), lasting)
+    assert issues.with_critical_days(daily).where("is_critical").count() == 3 * 6
