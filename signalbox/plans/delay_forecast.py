@@ -1,6 +1,6 @@
 """Predict how late a train will leave, from what is known when it arrives."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,8 @@ _STRAIGHT = ("arr_delay",)
 _BENT = ("arr_delay", "lateness", "overrun")
 
 _FOLDS = 5
-# With fewer trips, cross-validation cannot tell a better model from a lucky one.
-_MIN_TRIPS_TO_COMPARE = 1_000
+# The bent model must lower the error on every fold by this share, which luck alone rarely does.
+_MARGIN = 0.02
 
 
 def forecast_departures(trips: DataFrame, first_day: Day) -> DataFrame:
@@ -46,13 +46,10 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 
 def _best_model(folds: Mapping[int, Moments]) -> LinearModel:
-    """The straight line, unless the bent one does better on days that it has not seen."""
+    """The straight line, unless the bent one clearly does better on days that it has not seen."""
     if not folds:
         return LinearModel(0.0, {})
-
-    def squared_error(features: Sequence[str]) -> float:
-        return sum(fold.n_test * fold.rmse**2 for fold in cross_validate(folds, features, _LABEL))
-
+    scores = zip(*(cross_validate(folds, features, _LABEL) for features in (_BENT, _STRAIGHT)))
+    wins = [bent.rmse < (1 - _MARGIN) * straight.rmse for bent, straight in scores]
     history = reduce(Moments.merge, folds.values())
-    candidates = [_STRAIGHT, _BENT] if history.n >= _MIN_TRIPS_TO_COMPARE else [_STRAIGHT]
-    return history.fit(min(candidates, key=squared_error), _LABEL)
+    return history.fit(_BENT if wins and all(wins) else _STRAIGHT, _LABEL)

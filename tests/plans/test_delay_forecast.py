@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from signalbox.plans.delay_forecast import forecast_departures
 from signalbox.plans.feeds import flatten_trips
 from tests.building import ZONE, at, document, table, trip
@@ -14,8 +16,9 @@ def forecasts(spark, history, arrivals):
     return forecast.select("trip_id", "predicted_delay")
 
 
-def test_the_scheduled_stop_is_learnt_and_later_departures_are_not_looked_at(spark):
-    delays = random.Random(7).choices(range(-5, 40), k=300)
+@pytest.mark.parametrize("per_day", [20, 300])
+def test_the_scheduled_stop_is_learnt_and_later_departures_are_not_looked_at(spark, per_day):
+    delays = random.Random(7).choices(range(-5, 40), k=per_day)
     trips = [trip(late=minutes, leaves_late=max(minutes - 10, 0)) for minutes in delays]
     history = [document(number, trips, at(days=number)) for number in range(5)]
     arrivals = [trip(late=4, leaves_late=500), trip(late=25, leaves_late=None), trip(late=None)]

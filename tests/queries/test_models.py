@@ -98,7 +98,9 @@ def test_cross_validation(spark, folder, report):
     assert_rows(models.refund_regression_cross_validation(spark, folder), expected, tolerance=1e-5)
 
 
-def test_the_forecast_is_as_good_as_a_straight_line_on_later_trips(spark, data_dir):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_the_forecast_is_as_good_as_a_straight_line_on_later_trips(spark, samples, size):
+    data_dir = str(samples / size)
     delays = f"SELECT trip_id, trip_date, arr_delay, dep_delay FROM ({TRIP_ROWS_SQL})"
     trips = run_sql(delays, data_dir).to_pandas().dropna(subset=["trip_date", "arr_delay"])
     past, later = trips[trips.trip_date < CUTOFF], trips[trips.trip_date >= CUTOFF]
