@@ -2,18 +2,20 @@
 
 Besides the counts, the store keeps every load's ticks (see ``operators.bins``) by week, and the
 anchor of each user and issue. A new match can change only its own bin or, if it moves the anchor,
-bins that come after it. So a load looks only at the users and issues that it has, from its
-earliest match of each on. It counts their hits as they were and as they are now, and adds the
-difference to the stored counts.
+bins that come after it. So a load looks only at the users and issues that it has, and only at the
+weeks of its own matches unless their anchor moves. It counts their hits as they were and as they
+are now, and adds the difference to the stored counts.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import utc_day
 from signalbox.jobs.issues import DAILY_SCHEMA
 from signalbox.operators.bins import first_per_bin, to_ticks
-from signalbox.operators.joins import splittable_join
+from signalbox.operators.joins import having_keys, splittable_join
 from signalbox.plans.issues import BURST_SECONDS, LOG_KEY, USER_ISSUE, alerts, tag_issues
 from signalbox.sources.loads import FLAGGED, UNDATED, LoadStore, week_part
 
@@ -44,14 +46,21 @@ def apply_log_load(
         return
     matches = tag_issues(logs.select(LOG_KEY).where(F.col("user_id").isNotNull()), patterns)
     ticks = to_ticks(matches, USER_ISSUE, "dt", "num_occurrence")
-    new = store.append("ticks", ticks, week_part(F.col("second")))
+    new = store.append("ticks", ticks, week_part(F.col("second"))).rows
     is_moved = ~F.equal_null("anchor", "old_anchor")
-    touched = store.append_flagged("anchors", _touched_keys(store, new.rows), is_moved).rows
-
-    # The bin of the load's first match may begin in the week before.
-    first_week = min(new.parts, default=UNDATED) - 1
-    weeks = [week for week in store.parts("ticks") if week >= first_week]
-    changes = _count_changes(store.read("ticks", ticks.schema, weeks), new.rows, touched)
+    n_keys, weeks = _extent(new)
+    touched = store.append_flagged("anchors", _touched_keys(store, new, n_keys), is_moved).rows
+
+    def stored_ticks(some_weeks: Iterable[int]) -> DataFrame:
+        return store.read("ticks", ticks.schema, some_weeks)
+
+    old = having_keys(stored_ticks(weeks), touched.select(USER_ISSUE), n_keys)
+    if other_weeks := store.parts("ticks") - weeks:
+        moved = touched.where(F.col("anchor") < F.col("old_anchor"))
+        n_moved, first_week = moved.agg(F.count("*"), week_part(F.min("old_anchor"))).first()
+        shifted = stored_ticks(week for week in other_weeks if first_week <= week < UNDATED)
+        old = old.unionByName(having_keys(shifted, moved.select(USER_ISSUE), n_moved))
+    changes = _count_changes(old, new, touched)
     counts = (
         store.read("counts", _COUNTS_SCHEMA)
         .unionByName(changes)
@@ -65,9 +74,17 @@ def apply_log_load(
     store.commit(load_no)
 
 
-def _touched_keys(store: LoadStore, new_ticks: DataFrame) -> DataFrame:
+def _extent(new_ticks: DataFrame) -> tuple[int, set[int]]:
+    """The load's number of keys, and the weeks that the bins of its ticks can reach into."""
+    ends = (week_part(F.col("second") + side * BURST_SECONDS) for side in (-1, 1))
+    n_keys, *weeks = new_ticks.agg(F.count_distinct(*USER_ISSUE), *map(F.collect_set, ends)).first()
+    return n_keys, set().union(*weeks)
+
+
+def _touched_keys(store: LoadStore, new_ticks: DataFrame, n_keys: int) -> DataFrame:
     """Per user and issue of the load: its first second ``since``, ``old_anchor`` and ``anchor``."""
     anchors = store.read("anchors", _ANCHORS_SCHEMA, [FLAGGED])
+    anchors = having_keys(anchors, new_ticks.select(USER_ISSUE).distinct(), n_keys)
     return (
         new_ticks.unionByName(anchors, allowMissingColumns=True)
         .groupBy(USER_ISSUE)
@@ -84,7 +101,7 @@ def _touched_keys(store: LoadStore, new_ticks: DataFrame) -> DataFrame:
 def _count_changes(old_ticks: DataFrame, new_ticks: DataFrame, touched: DataFrame) -> DataFrame:
     """The hits in reach of the load: with sign -1 as they were, and with +1 as they are now.
 
-    The first bin in reach may be cut short, but it is so on both sides, and cancels out.
+    A bin at the edge of the reach may be cut short, but it is so on both sides, and cancels out.
     """
     ticks = old_ticks.withColumn("signs", F.lit([-1, 1])).unionByName(
         new_ticks.withColumn("signs", F.lit([1]))

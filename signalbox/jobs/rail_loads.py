@@ -1,7 +1,7 @@
 """Keep the current trips, the refund report and the refund lines up to date, load by load.
 
 Trips and the report are divided by the week of the scheduled departure, which is part of every
-key. A load reads and rewrites only the weeks that its documents speak of.
+key. A load appends its own changes to those weeks, and readers combine each key's changes.
 """
 
 import math
@@ -46,7 +46,9 @@ def apply_trip_load(store: LoadStore, load_no: int, trip_docs: DataFrame, zone:
 
 def current_trips(store: LoadStore) -> DataFrame:
     """The latest report of each call, and the number of all its reports."""
-    return store.read("current_trips", f"{_TRIP_SCHEMA}, n_reports bigint")
+    schema = f"{_TRIP_SCHEMA}, doc_id bigint, item_pos int, n_reports bigint"
+    latest = _latest_reports(store.read("current_trips", schema))
+    return latest.select(*CALL, *_DETAILS, "received_on", "n_reports")
 
 
 def quarantined_trips(store: LoadStore) -> DataFrame:
@@ -83,7 +85,8 @@ def apply_refund_load(
 
 def current_refund_report(store: LoadStore) -> DataFrame:
     """The refund report over all loads so far, with the ``last_load`` that added to each row."""
-    return store.read("refund_report", f"{REFUND_REPORT_SCHEMA}, last_load int")
+    schema = f"{REFUND_REPORT_SCHEMA}, last_load int, sked_dep_time timestamp"
+    return _combined_rows(store.read("refund_report", schema)).drop("sked_dep_time")
 
 
 def apply_line_load(

@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys adaptive execution is always free to split."""
+"""Equi-joins that stay cheap when a key is hot or one side is small."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# The most keys that are broadcast, each as a hash of eight bytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,3 +27,16 @@ def splittable_join(
             raise TypeError(f"join key {key!r} must have the same type on both sides")
     left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """A first cut of the rows to those that may have one of ``keys``, a table of ``n_keys`` rows.
+
+    It happens inside the scan, so the other rows enter no shuffle. It never loses a row with such a
+    key, and cuts nothing if the keys are too many to broadcast.
+    """
+    if n_keys > MAX_BROADCAST_KEYS:
+        return rows
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(key_hash.alias(_KEY_HASH)))
+    return rows.join(hashes, key_hash == F.col(_KEY_HASH), "left_semi")

@@ -4,8 +4,9 @@ A load only ever writes new folders. Its last step publishes a small record in `
 lists the loads applied so far and the folders that now make up each table. Readers follow the
 latest record, so a load that stops halfway changes nothing and can simply be run again.
 
-A table is divided into numbered *parts*, usually weeks, and a load reads and rewrites only the
-parts that it touches. Only one load may run on a store at a time.
+A table is divided into numbered *parts*, usually weeks. A load appends to the parts that it
+touches, and rewrites earlier rows only once many folders have piled up. Only one load may run on a
+store at a time.
 """
 
 import copy
@@ -21,7 +22,6 @@ from pyspark.sql.types import StructType
 from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import SECONDS_PER_DAY
 from signalbox.sources.files import list_names, no_rows, publish_small_text, read_small_text
-from signalbox.sources.workspace import checkpointed
 
 # The part of rows without a time. It sorts after every real week.
 UNDATED = 2**31 - 1
@@ -34,6 +34,9 @@ FOLDERS_PER_GENERATION = 16
 
 _PART = "store_part"
 
+# Reduces rows to one per key, with the same result in whatever portions it meets them.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def week_part(epoch_second: Column) -> Column:
     """The number of the seven-day period that holds a second."""
@@ -89,21 +92,13 @@ class LoadStore:
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Replace a small table whole."""
-        return self._replace_parts(table, rows)
-
-    def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        part: Column,
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> Written:
-        """Upsert: ``combine`` reduces the changes and their parts' stored rows to one per key."""
-        if self.parts(table):
-            changes = checkpointed(changes)
-            touched = [row[0] for row in changes.select(part).distinct().collect()]
-            changes = changes.unionByName(self.read(table, changes.schema, touched))
-        return self._replace_parts(table, _gathered(combine(changes), part))
+        folders = self._write(table, rows)
+        self._pending[table] = {part: {folder: 0} for part, folder in folders.items()}
+        return self._as_written(folders, rows)
+
+    def merge(self, table: str, changes: DataFrame, part: Column, combine: Combine) -> Written:
+        """Upsert at the cost of the changes alone. Readers ``combine`` what they ``read``."""
+        return self._append(table, _gathered(combine(changes), part), combine)
 
     def commit(self, load_no: int) -> None:
         """Let all writes since the last commit take effect together."""
@@ -117,26 +112,22 @@ class LoadStore:
         parts = (part for table in self._committed["tables"].values() for part in table.values())
         return sorted(f"{self._root}/{folder}" for part in parts for folder in part)
 
-    def _append(self, table: str, rows: DataFrame) -> Written:
+    def _append(self, table: str, rows: DataFrame, combine: Combine = lambda rows: rows) -> Written:
         folders = self._write(table, rows)
         for part, folder in folders.items():
             generations = self._pending.setdefault(table, {}).setdefault(part, {})
             generations[folder] = 0
-            self._compact(table, generations, rows.drop(_PART).schema)
-        return self._as_written(folders, rows)
-
-    def _replace_parts(self, table: str, rows: DataFrame) -> Written:
-        folders = self._write(table, rows)
-        for part, folder in folders.items():
-            self._pending.setdefault(table, {})[part] = {folder: 0}
+            self._compact(table, generations, rows.drop(_PART).schema, combine)
         return self._as_written(folders, rows)
 
-    def _compact(self, table: str, generations: dict[str, int], schema: StructType) -> None:
+    def _compact(
+        self, table: str, generations: dict[str, int], schema: StructType, combine: Combine
+    ) -> None:
         """Keep a part's folders, and the rewrites of each row, logarithmic in its appends."""
         for generation in range(max(generations.values()) + 1):
             folders = [folder for folder, own in generations.items() if own == generation]
             if len(folders) >= FOLDERS_PER_GENERATION:
-                rows = self._scan(folders, schema).hint("rebalance")
+                rows = combine(self._scan(folders, schema)).hint("rebalance")
                 [merged] = self._write(table, rows).values()
                 generations[merged] = generation + 1
                 for folder in folders:

@@ -89,7 +89,7 @@ def start_window_counts(
 
 def window_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The table that ``start_window_counts`` keeps."""
-    return run.store(spark).read("counts", _WINDOW_SCHEMA)
+    return _added_up(run.store(spark).read("counts", _WINDOW_SCHEMA))
 
 
 def uncounted_logs(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.operators.joins import splittable_join
+from signalbox.operators.joins import MAX_BROADCAST_KEYS, having_keys, splittable_join
 from tests.building import table
 from tests.comparing import assert_rows, final_plan
 
@@ -26,3 +26,9 @@ def test_a_hot_key_is_split_even_next_to_an_aggregation_by_it(spark, small_clust
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same type"):
         splittable_join(table(spark, "k int", []), table(spark, "k bigint", []), ["k"])
+
+
+def test_a_first_cut_by_keys_is_left_out_when_they_are_too_many(spark):
+    rows, keys = spark.range(100), spark.range(3)
+    assert having_keys(rows, keys, n_keys=3).count() == 3
+    assert having_keys(rows, keys, n_keys=MAX_BROADCAST_KEYS + 1) is rows

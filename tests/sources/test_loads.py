@@ -27,17 +27,24 @@ def test_writes_take_effect_together_at_the_commit(spark, open_store):
     assert_rows(open_store().read("other", SCHEMA), [(2, 2)])
 
 
-def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, open_store):
-    store, part = open_store(), F.col("key") % 2
-    store.merge("sums", table(spark, SCHEMA, [(1, 1), (2, 2), (3, 3)]), part, added_up)
-    store.commit(1)
-    earlier, even_files = store.read("sums", SCHEMA), store.read("sums", SCHEMA, [0]).inputFiles()
+def test_a_merge_writes_only_its_changes_until_enough_have_piled_up(spark, open_store, monkeypatch):
+    monkeypatch.setattr(loads, "FOLDERS_PER_GENERATION", 3)
+    store = open_store()
+
+    def merge(load_no, changes):
+        store.merge("sums", table(spark, SCHEMA, changes), F.col("key") % 2, added_up)
+        store.commit(load_no)
+        return store.read("sums", SCHEMA)
+
+    first = merge(1, [(1, 1), (2, 2), (3, 3)])
+    second = merge(2, [(1, 4), (1, 6), (5, 5)])
+    new_files = set(second.inputFiles()) - set(first.inputFiles())
+    assert_rows(spark.read.parquet(*new_files).select("key", "n"), [(1, 10), (5, 5)])
+    assert_rows(added_up(second), [(1, 11), (2, 2), (3, 3), (5, 5)])
 
-    store.merge("sums", table(spark, SCHEMA, [(1, 10), (5, 5)]), part, added_up)
-    store.commit(2)
-    assert_rows(store.read("sums", SCHEMA), [(1, 11), (2, 2), (3, 3), (5, 5)])
-    assert store.read("sums", SCHEMA, [0]).inputFiles() == even_files
-    assert_rows(earlier, [(1, 1), (2, 2), (3, 3)])
+    assert_rows(merge(3, [(3, 1)]), [(1, 11), (2, 2), (3, 4), (5, 5)])
+    assert set(store.read("sums", SCHEMA, [0]).inputFiles()) <= set(first.inputFiles())
+    assert_rows(first, [(1, 1), (2, 2), (3, 3)])
 
 
 def test_many_appends_leave_few_folders_and_all_rows(spark, open_store, monkeypatch):
