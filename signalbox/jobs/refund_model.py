@@ -11,6 +11,7 @@ from signalbox.plans import refund_model
 from signalbox.plans.refund_model import FEATURES, IDS, RefundModel, is_complete
 from signalbox.sources.files import publish_small_text, read_small_text, replace_table
 from signalbox.sources.reports import read_refund_report
+from signalbox.sources.workspace import written_out
 
 _DICTIONARY_SCHEMA = "column string, value string, frequency bigint, index bigint"
 
@@ -28,7 +29,7 @@ def run_model_job(spark: SparkSession, report_path: str, output_dir: str) -> Eva
     Replaces ``model``, ``predictions``, ``fit`` and ``incomplete_rows``, which holds the report
     rows that were set aside for a null, under ``output_dir``.
     """
-    report = read_refund_report(spark, report_path)
+    report = written_out(read_refund_report(spark, report_path), "refunds")
     model, predictions = refund_model.train_and_predict(report)
     save_model(model, output_dir)
     replace_table(report.where(~is_complete()), f"{output_dir}/incomplete_rows")

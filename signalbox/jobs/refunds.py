@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalbox.functions.times import Day, as_day_range
+from signalbox.functions.times import Day, as_day_range, parse_feed_date
 from signalbox.plans.feeds import dated_between, flatten_bookings, flatten_trips
 from signalbox.plans.refunds import STANDARD_POLICY, RefundPolicy, passenger_trips, refund_report
 from signalbox.plans.station_reports import weekday_report
@@ -53,14 +54,19 @@ def run_rail_job(
     """Replace ``refund_report`` and ``weekday_report`` under ``output_dir``.
 
     Both dates are included, and ``zone`` is that of the trip feed. The files are read and joined
-    once, before either report is touched, so a run that fails on its input leaves the old ones.
+    once, before either report is touched. An unreadable file fails the run and leaves the old
+    reports; ``jobs.settlement`` is the job that sets such files aside and goes on.
     """
     first, last = as_day_range(start_date, end_date)
     trip_docs = read_feed(spark, trips_path, "trips", id_field)
     booking_docs = read_feed(spark, bookings_path, "users", id_field)
     journeys = journeys_between(trip_docs, booking_docs, first, last, zone, policy)
-    journeys = written_out(journeys, "journeys")
+    return store_reports(journeys, output_dir)
 
+
+def store_reports(journeys: DataFrame, output_dir: str) -> RailReports:
+    """Compute ``passenger_trips`` rows, and only then replace both reports with theirs."""
+    spark, journeys = journeys.sparkSession, written_out(journeys, "journeys")
     refunds_path, weekdays_path = f"{output_dir}/refund_report", f"{output_dir}/weekday_report"
     reports.write_report(refund_report(journeys), refunds_path)
     reports.write_report(weekday_report(journeys), weekdays_path)
@@ -84,15 +90,19 @@ def backfill_refunds(
 
     A month is marked as finished only after its folder is complete. A restart therefore skips the
     finished months and redoes one that was cut off. ``months_per_run`` ends a run early, to fit a
-    long backfill into several nights.
+    long backfill into several nights. A run scans each feed once, however many months are due.
     """
     spark = trip_docs.sparkSession
     finished = finished_months(spark, history_dir)
-    months = {f"{first:%Y-%m}": (first, last) for first, last in _months(first_month, last_month)}
-    due = [month for month in months if month not in finished][:months_per_run]
+    due = [month for month in _months(first_month, last_month) if month not in finished]
+    due = due[:months_per_run]
+    if not due:
+        return []
+    trip_docs, booking_docs = (_staged_by_month(docs, due) for docs in (trip_docs, booking_docs))
     for month in due:
-        journeys = journeys_between(trip_docs, booking_docs, *months[month], zone, policy)
-        report = refund_report(journeys, keep=["trip_date"])
+        trips = flatten_trips(trip_docs.where(F.col("month") == month), zone)
+        bookings = flatten_bookings(booking_docs.where(F.col("month") == month))
+        report = refund_report(passenger_trips(trips, bookings, policy), keep=["trip_date"])
         report.write.parquet(f"{history_dir}/month={month}", mode="overwrite")
         publish_small_text(spark, f"{history_dir}/_finished/{month}.done", "")
     return due
@@ -112,9 +122,14 @@ def read_refund_history(spark: SparkSession, history_dir: str) -> DataFrame:
     return spark.read.schema(_HISTORY_SCHEMA).parquet(*folders)
 
 
-def _months(first_month: str, last_month: str) -> Iterator[tuple[dt.date, dt.date]]:
+def _months(first_month: str, last_month: str) -> Iterator[str]:
     start, last_start = as_day_range(f"{first_month}-01", f"{last_month}-01")
     while start <= last_start:
-        following = (start + dt.timedelta(days=31)).replace(day=1)
-        yield start, following - dt.timedelta(days=1)
-        start = following
+        yield f"{start:%Y-%m}"
+        start = (start + dt.timedelta(days=31)).replace(day=1)
+
+
+def _staged_by_month(documents: DataFrame, months: list[str]) -> DataFrame:
+    """The documents of some months, stored in a folder per ``month``."""
+    dated = documents.withColumn("month", F.date_format(parse_feed_date(F.col("date")), "yyyy-MM"))
+    return written_out(dated.where(F.col("month").isin(months)), "feed", folders_by="month")

@@ -53,7 +53,7 @@ def is_complete() -> Column:
 
 
 def train(report: DataFrame) -> RefundModel:
-    """The model fitted on all complete rows."""
+    """The model fitted on all complete rows of a stored report, which is read twice."""
     dictionary, examples = _examples(report)
     return RefundModel(dictionary, fit_linear(examples, FEATURES, REFUND_TOTAL))
 
@@ -83,7 +83,7 @@ def holdout_predictions(report: DataFrame, test_share: float = 0.2, seed: int =
     The mark is drawn from the row's ids, so it is the same in every run. If it falls on every row,
     the prediction is 0.
     """
-    _, examples = _examples(report)
+    _, examples = _examples(written_out(report, "refunds"))
     is_test = seeded_uniform(seed, *IDS) < test_share
     examples = written_out(examples.withColumn("is_test", is_test), "indexed-refunds")
     line = fit_linear(examples.where(~F.col("is_test")), FEATURES, REFUND_TOTAL)
@@ -103,7 +103,7 @@ def compare_feature_sets(
 
     Folds are whole days, since the rows of one trip share its delay and would give each other away.
     """
-    _, examples = _examples(report)
+    _, examples = _examples(written_out(report, "refunds"))
     folds = moments_by_fold(examples, [*FEATURES, REFUND_TOTAL], F.day("trip_date"), n_folds)
     scores = [
         {"model": name, **score._asdict()}
@@ -114,28 +114,9 @@ def compare_feature_sets(
     return one_row.select(F.inline(constant(scores, f"array<{_FOLD_SCORE}>")))
 
 
-def station_lines(lines: DataFrame, min_lines: int = 30) -> DataFrame:
-    """The least-squares line of refund on price for each station with enough priced lines."""
-
-    def varies(column: str) -> Column:
-        return F.min(column) < F.max(column)
-
-    slope = F.regr_slope("refund", "price")
-    explained = F.least(slope * F.covar_pop("refund", "price"), F.var_pop("refund"))
-    fits = lines.groupBy("station").agg(
-        F.count("price").alias("n_lines"),
-        slope.alias("slope"),
-        F.regr_intercept("refund", "price").alias("intercept"),
-        F.sqrt(F.var_pop("refund") - explained).alias("rmse"),
-        F.when(varies("refund"), F.try_divide(explained, F.var_pop("refund"))).alias("r2"),
-        varies("price").alias("has_slope"),
-    )
-    return fits.where(F.col("has_slope") & (F.col("n_lines") >= min_lines)).drop("has_slope")
-
-
 def _examples(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dictionary of the complete rows, and those rows with their indexes."""
-    complete = written_out(report.where(is_complete()), "complete-refunds")
+    complete = report.where(is_complete())
     dictionary = frequency_index(complete, IDS)
     return dictionary, _indexed(complete, dictionary)
 

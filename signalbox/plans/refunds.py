@@ -173,22 +173,39 @@ def refund_report(journeys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return journeys.withColumnRenamed("total_refund", REFUND_TOTAL).select(*REPORT_COLUMNS, *keep)
 
 
-def report_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """The rows that a newer report has ``added`` or ``changed``, with old and new amounts."""
+def report_changes(
+    trips: DataFrame,
+    bookings: DataFrame,
+    was_known: Column,
+    policy: RefundPolicy = STANDARD_POLICY,
+    tolerance: float = 1e-6,
+) -> DataFrame:
+    """The report rows that are ``added`` or ``changed``, with old and new amounts.
+
+    The old report is that of the trips and bookings that meet ``was_known``. Its sums are taken
+    alongside the new ones, so the feeds are read and joined only once.
+    """
 
     def differs(before: str, after: str) -> Column:
         apart = F.abs(F.col(before) - F.col(after)) > tolerance
         return F.coalesce(apart, F.col(before).isNull() != F.col(after).isNull())
 
-    old = old.select(REPORT_COLUMNS).toDF("old_user", "old_trip", "old_price", "old_total")
-    new = new.select(REPORT_COLUMNS).toDF("user_id", "trip_id", "new_price", "new_total")
-    same_key = (F.col("trip_id") == F.col("old_trip")) & F.equal_null("user_id", "old_user")
+    old_sums = (F.sum(F.when(was_known, F.col(term))).alias(term) for term in BOOKING_TERMS)
+    old = F.struct(*old_sums, F.min(F.when(was_known, F.col("price"))).alias("price")).alias("old")
+    fares = sum_bookings(
+        booking_terms(bookings, policy), ["user_id"], [F.min("price").alias("new_price"), old]
+    )
+    rows = line_totals(trip_terms(trips, policy), fares).withColumnRenamed(
+        "total_refund", "new_total"
+    )
+    rows = with_totals(rows.withColumns({term: F.col("old")[term] for term in BOOKING_TERMS}))
+    existed = F.coalesce(was_known & F.isnotnull("n_lines"), F.lit(False))
     is_changed = differs("old_price", "new_price") | differs("old_total", "new_total")
-    kind = F.when(F.col("old_trip").isNull(), "added").when(is_changed, "changed")
-    amounts = ("old_price", "new_price", "old_total", "new_total")
+    kind = F.when(~existed, "added").when(is_changed, "changed").alias("change_kind")
     return (
-        new.join(old, same_key, "left")
-        .select("user_id", "trip_id", kind.alias("change_kind"), *amounts)
+        rows.withColumn("old_price", F.when(existed, F.col("old.price")))
+        .withColumn("old_total", F.when(existed, F.col("total_refund")))
+        .select("user_id", "trip_id", kind, "old_price", "new_price", "old_total", "new_total")
         .where(F.col("change_kind").isNotNull())
     )
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from signalbox.jobs import refund_model as model_jobs
 from signalbox.plans import refund_model
 from signalbox.plans.refunds import refund_report
+from signalbox.plans.station_lines import station_lines
 from signalbox.queries.periods import CUTOFF
 from signalbox.queries.refunds import (
     REFUND_LINES_SQL,
     delay_refunds,
     period_journeys,
-    refund_lines,
+    trips_and_bookings,
 )
 from signalbox.sources.reports import read_refund_report, write_report
 from signalbox.sources.workspace import new_folder, written_out
@@ -26,7 +27,7 @@ def refund_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row of the written refund report with its features and prediction."""
     report = read_refund_report(spark, _written_report(spark, data_dir))
-    _, predictions = refund_model.train_and_predict(report)
+    _, predictions = refund_model.train_and_predict(written_out(report, "refunds"))
     return predictions
 
 
@@ -53,7 +54,7 @@ def refund_regression_cross_validation(spark: SparkSession, data_dir: str) -> Da
 
 def station_refund_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station, how much of an extra unit of fare is paid back."""
-    return refund_model.station_lines(refund_lines(spark, data_dir))
+    return station_lines(*trips_and_bookings(spark, data_dir))
 
 
 STATION_REFUND_REGRESSIONS_SQL = f"""

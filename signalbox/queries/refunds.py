@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalbox.jobs.refunds import backfill_refunds, journeys_between, read_refund_history
 from signalbox.plans import passengers, refund_audits, refund_scenarios, refunds, station_reports
-from signalbox.plans.feeds import REPORT_ORDER, flatten_bookings, flatten_trips
+from signalbox.plans.feeds import REPORT_ORDER, dated_between, flatten_bookings, flatten_trips
 from signalbox.queries.bookings import BOOKING_ROWS_SQL, RECEIVED_BOOKINGS_SQL, read_bookings
 from signalbox.queries.periods import CUTOFF, REFUND_PERIOD, TRIP_ZONE
 from signalbox.queries.trips import RECEIVED_TRIPS_SQL, TRIP_ROWS_SQL, read_trips, trip_rows
@@ -28,14 +28,14 @@ def both_feeds(spark: SparkSession, data_dir: str, where: Column | None = None)
     return feeds if where is None else [documents.where(where) for documents in feeds]
 
 
-def period_journeys(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+def period_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per passenger and trip of the refund period."""
-    return journeys_between(*both_feeds(spark, data_dir, where), *REFUND_PERIOD, TRIP_ZONE)
+    return journeys_between(*both_feeds(spark, data_dir), *REFUND_PERIOD, TRIP_ZONE)
 
 
 def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking with each trip that it fits: the delays and both parts of the refund."""
-    return refunds.refund_lines(*_trips_and_bookings(spark, data_dir))
+    return refunds.refund_lines(*trips_and_bookings(spark, data_dir))
 
 
 RECEIVED_LINES_SQL = f"""
@@ -102,13 +102,19 @@ FROM cells LEFT JOIN l USING (station, weekday) GROUP BY ALL
 
 def station_weekday_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of different passengers per station, weekday and class."""
-    return station_reports.approximate_weekday_passengers(*_trips_and_bookings(spark, data_dir))
+    return station_reports.approximate_weekday_passengers(*trips_and_bookings(spark, data_dir))
 
 
 def refund_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the documents received since the cutoff have added to or changed in the report."""
-    earlier = period_journeys(spark, data_dir, F.col("received_on") < CUTOFF)
-    return refunds.report_changes(refunds.refund_report(earlier), delay_refunds(spark, data_dir))
+    trip_docs, booking_docs = (
+        dated_between(documents, *REFUND_PERIOD) for documents in both_feeds(spark, data_dir)
+    )
+    return refunds.report_changes(
+        flatten_trips(trip_docs, TRIP_ZONE, keep=["received_on"]),
+        flatten_bookings(booking_docs, keep=["received_on"]),
+        was_known=F.col("received_on") < CUTOFF,
+    )
 
 
 REFUND_REPORT_CHANGES_SQL = f"""
@@ -155,7 +161,7 @@ FROM ({TRIP_ROWS_SQL}) t LEFT JOIN ({REFUND_LINES_SQL}) USING (trip_id) GROUP BY
 
 def top_station_class_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly income per class for the five busiest stations and "Other"."""
-    return station_reports.class_income_by_quarter(*_trips_and_bookings(spark, data_dir))
+    return station_reports.class_income_by_quarter(*trips_and_bookings(spark, data_dir))
 
 
 TOP_STATION_CLASS_INCOME_SQL = f"""
@@ -207,7 +213,7 @@ GROUP BY ALL HAVING n_trips > 1
 
 def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each station's refunds rests on doubtful data."""
-    return refund_audits.doubtful_refunds(*_trips_and_bookings(spark, data_dir))
+    return refund_audits.doubtful_refunds(*trips_and_bookings(spark, data_dir))
 
 
 REFUND_AUDIT_SQL = f"""
@@ -247,7 +253,7 @@ FROM (
 
 def refund_policy_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month's refunds would have cost under four different policies."""
-    return refund_scenarios.policy_costs(*_trips_and_bookings(spark, data_dir), POLICIES)
+    return refund_scenarios.policy_costs(*trips_and_bookings(spark, data_dir), POLICIES)
 
 
 REFUND_POLICY_COSTS_SQL = f"""
@@ -300,6 +306,6 @@ FROM ({DELAY_REFUNDS_SQL}) LEFT JOIN bands ON id = user_id GROUP BY ALL
 """
 
 
-def _trips_and_bookings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def trips_and_bookings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     trip_docs, booking_docs = both_feeds(spark, data_dir)
     return flatten_trips(trip_docs, TRIP_ZONE), flatten_bookings(booking_docs)

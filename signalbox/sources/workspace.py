@@ -41,12 +41,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame, purpose: str) -> DataFrame:
+def written_out(rows: DataFrame, purpose: str, folders_by: str | None = None) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, as a Parquet table.
 
     This takes longer to set up than a checkpoint, but is compressed, is read column by column, and
-    tells the optimiser its true size. Prefer it for wide rows, and for joins in a loop.
+    tells the optimiser its true size. Prefer it for wide rows, and for joins in a loop. A filter on
+    the column ``folders_by`` reads only the folders of its values.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

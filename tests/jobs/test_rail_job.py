@@ -1,11 +1,13 @@
-"""The rail job and its backfill, against amounts worked out by hand."""
+"""The rail job and its backfill, against amounts worked out by hand. Damaged files are made up."""
 
 import json
+import re
 
 import pytest
 
 from signalbox.jobs import refunds
 from signalbox.plans.station_reports import report_cells
+from signalbox.sources.tables import read_table
 from tests.building import ZONE, at, booking, document, feed_file, table, trip
 from tests.comparing import assert_rows
 
@@ -81,6 +83,31 @@ def test_a_badly_written_date_is_refused_before_anything_is_written(run_job, tmp
     assert not (tmp_path / "output").exists()
 
 
+def test_an_element_that_is_no_booking_costs_no_other(run_job, tmp_path):
+    bookings = [booking("1", "Cedar", SUNDAY), 5, booking("2", "Cedar", SUNDAY)]
+    (tmp_path / "users").write_text(feed_file("users", [document(1, bookings, SUNDAY)]))
+    assert_rows(run_job().refunds.select("user_id"), [("1",), ("2",)])
+
+
+def test_a_cut_off_file_fails_the_run_and_leaves_the_old_reports(run_job, tmp_path):
+    earlier = run_job()
+    (tmp_path / "users").write_text(feed_file("users", BOOKING_DOCS)[:-40])
+    with pytest.raises(Exception, match="users is not a complete JSON array"):
+        run_job()
+    assert [report.count() for report in earlier] == [5, 3]
+
+
+def test_a_backfill_scans_each_feed_once_and_each_month_only_its_own_folder(
+    spark, data_dir, tmp_path, settings, written_plans
+):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    feeds = [read_table(spark, data_dir, name) for name in ("trip_docs", "booking_docs")]
+    months = refunds.backfill_refunds(*feeds, str(tmp_path), "2024-01", "2024-02", ZONE)
+    assert re.findall(r"(\w+)_docs\.parquet", "".join(written_plans)) == ["trip", "booking"]
+    for month, plan in zip(months, written_plans[2:], strict=True):
+        assert re.findall(r"PartitionFilters: \[[^]]* = ([\d-]+)", plan) == [month] * 2
+
+
 def test_a_backfill_skips_finished_months_and_redoes_an_unfinished_one(spark, tmp_path, stop_at):
     days = [at(days=number) for number in (-10, 0, 50)]
     trip_docs = [document(n, [trip(departs=day, late=10)], day) for n, day in enumerate(days)]
