@@ -1,8 +1,11 @@
-"""Hold the table of daily keys against the days on which there are bookings."""
+"""Encrypt bookings under the daily keys, and hold those keys against the days with bookings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.text import digest
+from signalbox.operators.joins import splittable_join
+
 
 def key_coverage(bookings: DataFrame, day_keys: DataFrame) -> DataFrame:
     """Per day with bookings or keys, their numbers and a ``status``; no key is ever shown.
@@ -24,3 +27,25 @@ def key_coverage(bookings: DataFrame, day_keys: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return booked.join(keyed, "day", "full").fillna(0).withColumn("status", status)
+
+
+def with_encrypted_names(bookings: DataFrame, day_keys: DataFrame) -> DataFrame:
+    """The bookings with ``name_cipher``, ``status`` and ``has_key`` in place of ``full_name``.
+
+    A cipher is the lower-case hexadecimal of a random 12-byte nonce, the ciphertext and the tag of
+    AES-256-GCM, under the SHA-256 of the smallest key of the booking's date. It is null unless the
+    status is ``encrypted``, rather than ``no_name`` or ``no_key``.
+    """
+    keys = day_keys.groupBy(F.col("ecription_date").alias("booking_date")).agg(
+        digest(F.min("encription_key")).alias("secret")
+    )
+    cipher = F.lower(F.hex(F.aes_encrypt("full_name", "secret", F.lit("GCM"))))
+    status = F.when(F.isnull("full_name"), "no_name").when(F.isnull("secret"), "no_key")
+    return splittable_join(bookings, keys, ["booking_date"], "left").select(
+        *(
+            cipher.alias("name_cipher") if name == "full_name" else name
+            for name in bookings.columns
+        ),
+        status.otherwise("encrypted").alias("status"),
+        F.isnotnull("secret").alias("has_key"),
+    )

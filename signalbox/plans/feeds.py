@@ -47,7 +47,12 @@ def flatten_trips(documents: DataFrame, zone: str, keep: Sequence[str] = ()) ->
     """
     items = _items(documents, "trips", "trip_id", "trip_date")
     parsers = dict.fromkeys(_TRIP_TIMES, partial(parse_trip_time, zone=zone))
-    trips = items.select(*keep, "trip_id", "trip_date", *_typed(items, _TRIP_COLUMNS, parsers))
+    typed = _typed(items, _TRIP_COLUMNS, parsers)
+    return with_delays(items.select(*keep, "trip_id", "trip_date", *typed))
+
+
+def with_delays(trips: DataFrame) -> DataFrame:
+    """Add those of ``arr_delay`` and ``dep_delay`` whose two times the trips have."""
     return trips.withColumns(
         {
             name: seconds_between(F.col(scheduled), F.col(actual))

@@ -3,11 +3,14 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from signalbox.jobs.booking_archive import archive_bookings
 from signalbox.operators import bags, quantiles, ranking
 from signalbox.plans import day_keys, feeds, passengers
 from signalbox.queries.trips import FEED_DATE_SQL
 from signalbox.sources.tables import read_documents, read_table
+from signalbox.sources.workspace import new_folder
 
 
 def read_bookings(
@@ -119,6 +122,27 @@ WHERE day IS NOT NULL GROUP BY day
 """
 
 
+def booking_name_encryption_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived bookings, with each passenger's name encrypted under the day's key."""
+    tables = (read_table(spark, data_dir, name) for name in ("booking_docs", "day_keys"))
+    archive = archive_bookings(*tables, new_folder(spark, "booking-archive"))
+    cipher_bytes = (F.length("name_cipher") / 2).cast("bigint").alias("cipher_bytes")
+    return archive.bookings.select(
+        "booking_id", "booking_date", "status", "name_cipher", cipher_bytes
+    )
+
+
+# All of that result but the ciphers, which are random.
+ENCRYPTION_STATUSES_SQL = f"""
+SELECT booking_id, booking_date,
+       CASE WHEN full_name IS NULL THEN 'no_name' WHEN ecription_date IS NULL THEN 'no_key'
+            ELSE 'encrypted' END AS status,
+       if(status = 'encrypted', strlen(full_name) + 28, NULL) AS cipher_bytes
+FROM ({BOOKING_ROWS_SQL})
+LEFT JOIN (SELECT DISTINCT ecription_date FROM day_keys) ON booking_date = ecription_date
+"""
+
+
 def _booked_and_registered_ids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     register = read_table(spark, data_dir, "passengers")
     return read_bookings(spark, data_dir, ["user_id"]).select("user_id"), register.select("id")

@@ -2,19 +2,26 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.queries import bookings, files, loads, logs, models, refunds, table_work, trips
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _MODULES = (logs, trips, bookings, refunds, models, loads, files, table_work)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of this package from ``(spark, data_dir)`` to a DataFrame."""
+def named_queries() -> dict[str, Query]:
+    """The queries of all modules of this package."""
+    return {name: query for module in _MODULES for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """Every public function of a module from ``(spark, data_dir)`` to a DataFrame."""
     return {
         name: function
-        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and _is_query(function)
     }

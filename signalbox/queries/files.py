@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.jobs import ingest
+from signalbox.jobs.settlement import run_settlement_job
 from signalbox.plans.feed_quality import discover_schema
 from signalbox.queries.bookings import BOOKING_TIME_SQL
-from signalbox.queries.periods import TRIP_ZONE
+from signalbox.queries.periods import REFUND_PERIOD, TRIP_ZONE
 from signalbox.queries.trips import FEED_DATE_SQL, TRIP_TIMES_SQL
 from signalbox.sources.feed_json import parse_feed_files
 from signalbox.sources.tables import read_spread_table
@@ -147,6 +148,45 @@ WHERE t.fullkey <> '$' GROUP BY ALL
 """
 
 
+def feed_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of the rail job on the delivered files: what became of each trip and booking."""
+    feeds = (_files_of_feed(spark, data_dir, feed) for feed in ("trips", "users"))
+    output_dir = new_folder(spark, "settlement")
+    return run_settlement_job(*feeds, output_dir, *REFUND_PERIOD, TRIP_ZONE).ledger
+
+
+_IN_PERIOD_SQL = f"BETWEEN '{REFUND_PERIOD[0]}' AND '{REFUND_PERIOD[1]}'"
+
+FEED_SETTLEMENT_JOB_SQL = f"""
+WITH t AS (
+    SELECT *, [file_id, doc_pos, item_pos] AS item, trip_date {_IN_PERIOD_SQL} AS in_range,
+           epoch(act_arr_time - sked_arr_time) / 60 AS arr,
+           epoch(act_dep_time - sked_dep_time) / 60 AS dep
+    FROM ({TRIP_JSON_INGEST_SQL})
+), b AS (
+    SELECT * REPLACE (if(isfinite(price), price, NULL) AS price),
+           [file_id, doc_pos, item_pos] AS item, booking_date {_IN_PERIOD_SQL} AS in_range
+    FROM ({BOOKING_JSON_INGEST_SQL})
+), pairs AS (
+    SELECT unnest([t.item, b.item]) AS item,
+           if(class = 'VIP' AND dep >= 60, 100, 0)
+               + if(arr < 60, price / 100 * arr, price) AS refund
+    FROM t JOIN b USING (sked_dep_time, station, platform) WHERE t.in_range AND b.in_range
+), items AS (
+    FROM (SELECT file_id, item, in_range FROM t UNION ALL SELECT file_id, item, in_range FROM b)
+    LEFT JOIN (SELECT item, true AS paired, sum(refund) AS refund FROM pairs GROUP BY ALL)
+    USING (item)
+)
+SELECT file_id, feed, docs IS NULL AS is_quarantined,
+       count(item) FILTER (in_range IS NULL) AS n_undated,
+       count(item) FILTER (NOT in_range) AS n_out_of_range,
+       count(item) FILTER (in_range AND paired IS NULL) AS n_unpaired,
+       count(paired) AS n_paired, coalesce(sum(refund), 0) AS refund
+FROM ({_PARSED_FILES_SQL}) LEFT JOIN items USING (file_id)
+WHERE feed IN ('trips', 'users') GROUP BY ALL
+"""
+
+
 def _ingest_logs(spark: SparkSession, data_dir: str) -> ingest.Ingested:
     files = read_spread_table(spark, data_dir, "log_files")
     return ingest.ingest_log_files(files, new_folder(spark, "log-ingest"))
