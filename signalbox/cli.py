@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import as_day
 from signalbox.jobs import ingest, issue_loads, issues, rail_loads, refund_model, refunds
+from signalbox.jobs.booking_archive import archive_bookings
+from signalbox.jobs.settlement import run_settlement_job
 from signalbox.queries.catalog import named_queries
 from signalbox.sources.database import Database, read_day_keys
 from signalbox.sources.feed_json import read_feed
@@ -40,6 +42,18 @@ def _rail(spark: SparkSession, args: Arguments) -> DataFrame:
     ).refunds
 
 
+def _settle(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write both rail reports and a ledger of all files, setting unreadable files aside."""
+    feeds = (read_whole_files(spark, path) for path in (args.trips, args.bookings))
+    return run_settlement_job(*feeds, args.output, args.start_date, args.end_date, args.zone).ledger
+
+
+def _archive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Archive booking_docs with names encrypted under day_keys, and show those without a key."""
+    tables = (read_table(spark, args.tables, name) for name in ("booking_docs", "day_keys"))
+    return archive_bookings(*tables, args.output).without_key
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the refund history month by month, skipping finished months."""
     trip_docs = read_feed(spark, args.trips, "trips", args.id_field)
@@ -53,8 +67,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the daily issue counts of CSV logs, and the list of critical issues."""
-    options = {"keep_rejects": args.keep_rejects, "multi_line": not args.single_line}
-    return issues.run_log_job(args.logs, _patterns(spark, args), args.output, **options)
+    options = {"multi_line": args.multi_line, "zone": args.local_zone}
+    critical = issues.run_log_job(args.logs, _patterns(spark, args), args.output, **options)
+    if n_rejected := issues.rejected_logs(spark, args.output).count():
+        print(f"Unreadable records: {n_rejected}, stored in {args.output}/rejected_logs")
+    return critical
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -218,8 +235,8 @@ _ARGUMENTS = {
     "--id-field": {"help": "field that identifies a document, if any"},
     "--months-per-run": {"type": int, "help": "stop after this many months"},
     "--patterns": {"help": "Parquet table or .csv file in place of the built-in list"},
-    "--single-line": {"action": "store_true", "help": "no record spans lines"},
-    "--keep-rejects": {"action": "store_true", "help": "also store unreadable records"},
+    "--multi-line": {"action": "store_true", "help": "quoted fields may span lines"},
+    "--local-zone": {"help": "zone of times without an offset; without it they are rejected"},
     "--every": {"help": "keep running, such as '1 minute'; else take what has arrived and end"},
     "--files-per-batch": {"type": int, "help": "work a backlog off in portions of this size"},
     "--save-to": {"help": "new folder to store the whole result in, as Parquet"},
@@ -231,8 +248,10 @@ _STREAM = "--inbox --every --files-per-batch --output"
 # Each command's function, whose docstring is its help, and its arguments.
 _COMMANDS = {
     "rail": (_rail, f"start_date end_date {_FEEDS} --output"),
+    "settle": (_settle, "start_date end_date --trips --bookings --zone --output"),
+    "archive": (_archive, "--tables --output"),
     "backfill": (_backfill, f"first_month last_month {_FEEDS} --months-per-run --output"),
-    "logs": (_logs, "--logs --patterns --single-line --keep-rejects --output"),
+    "logs": (_logs, "--logs --patterns --multi-line --local-zone --output"),
     "train": (_train, "--report --output"),
     "score": (_score, "--report --model --output"),
     "ingest-logs": (_ingest_logs, "--files --output"),

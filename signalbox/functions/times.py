@@ -81,10 +81,18 @@ def parse_booking_time(text: Column) -> Column:
     return F.when(is_written_like(text, form), F.timestamp_seconds(clock - offset))
 
 
-def parse_log_time(text: Column) -> Column:
-    """An instant written like ``2024-01-05T07:30:00.250+03:00``, with an offset or ``Z``."""
-    form = rf"{_ISO_DAY}T{_CLOCK}(?:\.\d{{1,6}})?(?:Z|{_OFFSET})"
-    return if_written_like(text, form).try_cast("timestamp")
+def parse_log_time(text: Column, zone: str | None = None) -> Column:
+    """An instant written like ``2024-01-05T07:30:00.250+03:00``, with an offset or ``Z``.
+
+    With a ``zone``, also its local time written like ``2024-01-05 07:30:00.250``, or with a ``T``.
+    A time that the clocks skip moves forward by the gap, and one that they repeat is the earlier.
+    """
+    clock = rf"{_CLOCK}(?:\.\d{{1,6}})?"
+    instant = if_written_like(text, f"{_ISO_DAY}T{clock}(?:Z|{_OFFSET})").try_cast("timestamp")
+    if zone is None:
+        return instant
+    local = F.concat(if_written_like(text, f"{_ISO_DAY}[T ]{clock}"), F.lit("Z"))
+    return F.coalesce(instant, F.to_utc_timestamp(local.try_cast("timestamp"), zone))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from signalbox.plans import issues
 from signalbox.sources.day_table import PLAIN_PARQUET, DayTable
 from signalbox.sources.log_csv import read_log_csv
+from signalbox.sources.workspace import written_out
 
 DAILY_SCHEMA = "issue_name string, dt_trunc date, sum bigint"
 
+_REJECT_COLUMNS = ["file_id", "line", "reason"]
+
 
 def daily_table(output_dir: str) -> DayTable:
     """The table of daily counts that the job keeps under ``output_dir``."""
@@ -30,33 +33,46 @@ def store_critical_issues(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(critical.schema).parquet(path)
 
 
+def rejected_logs(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records that the last run could not read: ``file_id, line, reason``."""
+    return spark.read.parquet(f"{output_dir}/rejected_logs")
+
+
 def run_daily_counts_job(
     logs_path: str,
     patterns: DataFrame,
     output_dir: str,
-    keep_rejects: bool = False,
-    multi_line: bool = True,
+    multi_line: bool = False,
+    zone: str | None = None,
 ) -> DayTable:
-    """The first half of the log job: store the daily counts of the good records of CSV files.
+    """The first half of the log job: store the bad records of CSV files, then the daily counts.
 
-    With ``keep_rejects``, a second pass over the files stores the others in ``rejected_logs``.
-    Turn ``multi_line`` off if no record spans lines, so that large files can be divided.
+    ``multi_line`` and ``zone`` are those of ``read_log_csv``. The files are read once, before any
+    output is touched, and only the bad records and the matches without their texts are kept.
     """
-    records = read_log_csv(patterns.sparkSession, logs_path, multi_line)
-    is_good = F.col("reason").isNull()
-    if keep_rejects:
-        rejects = records.where(~is_good).select("file_id", "fields.*", "reason")
-        rejects.write.parquet(f"{output_dir}/rejected_logs", mode="overwrite")
-    return store_daily_counts(records.where(is_good), patterns, output_dir)
+    records = read_log_csv(patterns.sparkSession, logs_path, multi_line, zone)
+    is_bad = F.col("reason").isNotNull()
+    findings = written_out(
+        issues.tag_all_logs(records.withColumn("logs", F.when(~is_bad, F.col("logs"))), patterns)
+        .where(is_bad | F.col("issue_name").isNotNull())
+        .withColumns({name: F.when(is_bad, F.col(name)) for name in _REJECT_COLUMNS})
+        .drop("logs"),
+        "log-findings",
+    )
+    rejects = findings.where(is_bad).select(_REJECT_COLUMNS)
+    rejects.write.options(**PLAIN_PARQUET).parquet(f"{output_dir}/rejected_logs", mode="overwrite")
+    table = daily_table(output_dir)
+    table.replace_days(issues.counts_of_matches(findings.where(~is_bad)))
+    return table
 
 
 def run_log_job(
     logs_path: str,
     patterns: DataFrame,
     output_dir: str,
-    keep_rejects: bool = False,
-    multi_line: bool = True,
+    multi_line: bool = False,
+    zone: str | None = None,
 ) -> DataFrame:
-    """Store the daily counts, then the critical issues, and return the latter as stored."""
-    run_daily_counts_job(logs_path, patterns, output_dir, keep_rejects, multi_line)
+    """Store the bad records, the daily counts and the critical issues; return the last."""
+    run_daily_counts_job(logs_path, patterns, output_dir, multi_line, zone)
     return store_critical_issues(patterns.sparkSession, output_dir)

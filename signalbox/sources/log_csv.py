@@ -5,6 +5,8 @@ Both readers skip the header wherever it stands, and keep every other record. A
 bad line never fails a load.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,6 @@ from signalbox.functions.times import parse_log_time
 
 HEADER = "user_id;logs;dt"
 
-# Fields are read as text and typed afterwards, to tell an empty field from an unreadable one.
-_SCHEMA = "user_id string, logs string, dt string, malformed string"
-_READ_OPTIONS = {"sep": ";", "columnNameOfCorruptRecord": "malformed"}
-
 # Spark reads "" as null unless some other text stands for null. These are Unicode noncharacters.
 _NO_TEXT = "\uffff\ufffe\uffff"
 
@@ -25,38 +23,55 @@ _NO_TEXT = "\uffff\ufffe\uffff"
 _FIELD = r'(?:"(?:[^"\\]++|\\(?s:.))*+"|(?!")[^;]*+)'
 
 
-def read_log_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The records of CSV files: ``file_id, fields, user_id, logs, dt, reason``.
+def read_log_csv(
+    spark: SparkSession, path: str, multi_line: bool = False, zone: str | None = None
+) -> DataFrame:
+    """The records of CSV files: ``file_id, line, user_id, logs, dt, reason``.
+
+    Every line is a record of its own, as in ``parse_log_files``, and a large file is divided among
+    tasks. Times without an offset are local to ``zone``, and unreadable without one.
 
-    With ``multi_line`` a quoted field may span lines, as stack traces do, and each file is read by
-    one task. Without it, every line is a record and a large file is divided among tasks. A text
-    written as ``""`` is empty, and one written as nothing is null.
+    With ``multi_line`` a quoted field may span lines, as stack traces do, ``""`` is an empty text,
+    and each file is read by one task. A stray quote could then swallow any number of good records,
+    so it fails the job that reads it, as does any other bad record that spans lines.
     """
-    records = spark.read.csv(
-        path, _SCHEMA, multiLine=multi_line, nullValue=_NO_TEXT, **_READ_OPTIONS
-    )
-    return _typed(
-        records.where(F.concat_ws(";", "user_id", "logs", "dt") != HEADER).select(
-            F.col("_metadata.file_path").alias("file_id"), F.struct("*").alias("fields")
+    file_id = F.col("_metadata.file_path").alias("file_id")
+    if not multi_line:
+        line = F.col("value")
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        return _parsed(
+            spark.read.text(path, lineSep="\n").select(file_id, line.alias("line")), zone
         )
+
+    records = spark.read.csv(
+        path,
+        "user_id string, logs string, dt string, misfit string",
+        sep=";",
+        multiLine=True,
+        nullValue=_NO_TEXT,
+        columnNameOfCorruptRecord="misfit",
+        unescapedQuoteHandling="RAISE_ERROR",
     )
+    fields = F.array(*HEADER.split(";"))
+    line = F.coalesce("misfit", F.array_join(fields, ";", "")).alias("line")
+    fields = F.when(F.isnull("misfit"), fields).otherwise(F.array_append(fields, F.col("misfit")))
+    records = records.select(file_id, line, fields.alias("fields"))
+    spans_lines = F.isnotnull("reason") & F.btrim("line", F.lit("\r\n")).contains("\n")
+    refusal = F.raise_error(F.concat("file_id", F.lit(" has a bad record that spans lines")))
+    typed = _typed(records.where(F.col("line") != HEADER), zone)
+    return typed.withColumn("reason", F.when(spans_lines, refusal).otherwise(F.col("reason")))
 
 
 def parse_log_files(files: DataFrame) -> DataFrame:
     """The lines of ``file_id, body`` rows: ``file_id, line_no, line, user_id, logs, dt, reason``.
 
-    Every line is a record of its own, so a stray quote spoils only that line. Empty lines and
-    headers are skipped, but count in ``line_no``, which starts at 1.
+    Every line is a record of its own, so nothing in one line can spoil another. Empty fields are
+    null. Empty lines and headers are skipped, but count in ``line_no``, which starts at 1.
     """
-    lines = files.select("file_id", F.posexplode(F.split("body", r"\r?\n")).alias("place", "line"))
-    well_formed = if_written_like(F.col("line"), ";".join([_FIELD] * 3))
-    records = lines.where(~F.col("line").isin("", HEADER)).select(
-        "file_id",
-        (F.col("place").cast("bigint") + 1).alias("line_no"),
-        "line",
-        F.from_csv(well_formed, _SCHEMA, _READ_OPTIONS).alias("fields"),
+    lines = files.select(
+        "file_id", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
     )
-    return _typed(records).drop("fields")
+    return _parsed(lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1), zone=None)
 
 
 def write_log_csv(logs: DataFrame, path: str) -> None:
@@ -70,23 +85,41 @@ def write_log_csv(logs: DataFrame, path: str) -> None:
     )
 
 
-def _typed(records: DataFrame) -> DataFrame:
-    fields = F.col("fields")
+def _parsed(lines: DataFrame, zone: str | None) -> DataFrame:
+    """Split and type each ``line``. Spark's CSV parser would carry state from row to row."""
+    line = F.col("line")
 
-    def unreadable(name: str) -> Column:
-        return (fields[name] != "") & F.col(name).isNull()
-
-    user_id = if_written_like(fields["user_id"], "[+-]?[0-9]+").try_cast("bigint")
-    typed = records.withColumns(
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(
+            F.substr(field, F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1"
+        )
+        content = F.when(field.startswith('"'), inside).otherwise(field)
+        return F.when(~field.isin("", '""'), content)
+
+    well_quoted = F.concat(if_written_like(line, ";".join([_FIELD] * 3)), F.lit(";"))
+    quoted_fields = F.regexp_extract_all(well_quoted, F.lit(f"({_FIELD});"))
+    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ";"))
+    records = lines.where(~line.isin("", HEADER))
+    return _typed(records.withColumn("fields", evaluated_once(fields)), zone, unquoted)
+
+
+def _typed(
+    records: DataFrame, zone: str | None, content: Callable[[Column], Column] = lambda field: field
+) -> DataFrame:
+    """Replace ``fields``, three texts in a good record, by their values and a ``reason``."""
+    user_id, logs, dt = (content(F.get("fields", place)) for place in range(3))
+    typed = records.withColumns({"id_text": user_id, "time_text": dt}).withColumns(
         {
-            "user_id": evaluated_once(user_id),
-            "logs": fields["logs"],
-            "dt": evaluated_once(parse_log_time(fields["dt"])),
+            "user_id": evaluated_once(
+                if_written_like(F.col("id_text"), "[+-]?[0-9]+").try_cast("bigint")
+            ),
+            "logs": logs,
+            "dt": evaluated_once(parse_log_time(F.col("time_text"), zone)),
         }
     )
-    return typed.withColumn(
-        "reason",
-        F.when(fields.isNull() | fields["malformed"].isNotNull(), "field_count")
-        .when(unreadable("user_id"), "user_id")
-        .when(unreadable("dt"), "dt"),
+    reason = (
+        F.when(~F.array_size("fields").eqNullSafe(3), "field_count")
+        .when((F.col("id_text") != "") & F.isnull("user_id"), "user_id")
+        .when((F.col("time_text") != "") & F.isnull("dt"), "dt")
     )
+    return typed.withColumn("reason", reason).drop("fields", "id_text", "time_text")

@@ -1,4 +1,4 @@
-"""The log job, from CSV files to both outputs. The unreadable line is made up for the tests."""
+"""The log job, from CSV files to both outputs. The unreadable lines are made up for the tests."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,7 +63,30 @@ def test_a_rerun_after_a_stop_between_the_writes_gives_the_same(spark, run_job,
     )
 
 
-def test_unreadable_records_can_be_kept(spark, run_job, tmp_path):
-    run_job(timeouts_on([0]) + "1;Jam;at noon\n", keep_rejects=True)
-    rejects = spark.read.parquet(str(tmp_path / "output" / "rejected_logs"))
-    assert_rows(rejects.select("user_id", "logs", "dt", "reason"), [("1", "Jam", "at noon", "dt")])
+def test_a_bad_line_is_stored_and_costs_no_other(spark, run_job, tmp_path):
+    unclosed, untimed = '1;"cut off;2024-01-10T12:00:00Z', f"1;{TIMEOUT};at noon"
+    assert_rows(run_job(f"{unclosed}\n{timeouts_on(range(5))}{untimed}\n"), [(TIMEOUT,)])
+    rejects = issues.rejected_logs(spark, str(tmp_path / "output"))
+    assert_rows(
+        rejects.selectExpr("endswith(file_id, 'logs.csv')", "line", "reason"),
+        [(True, unclosed, "field_count"), (True, untimed, "dt")],
+    )
+
+
+@pytest.mark.parametrize("last_line", ["", '2;"quoted";2024-01-10T12:00:00Z\n'])
+def test_an_unclosed_quote_in_multi_line_files_fails_the_run_and_leaves_the_old_days(
+    spark, run_job, tmp_path, last_line
+):
+    run_job(timeouts_on([0]) + timeouts_on([0]).replace("\n1;", "\n2;"))
+    with pytest.raises(Exception, match="logs.csv"):
+        run_job(f'{timeouts_on([0])}1;"cut off;\n{timeouts_on([1])}{last_line}', multi_line=True)
+    assert_rows(
+        issues.daily_table(str(tmp_path / "output")).read(spark), [(TIMEOUT, at().date(), 2)]
+    )
+
+
+def test_times_without_an_offset_count_on_their_utc_day(spark, run_job, tmp_path):
+    run_job(f"1;{STANDARD_PATTERNS[TIMEOUT]};2024-01-09 22:00:00\n", zone="America/New_York")
+    assert_rows(
+        issues.daily_table(str(tmp_path / "output")).read(spark), [(TIMEOUT, at().date(), 1)]
+    )

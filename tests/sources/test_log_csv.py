@@ -19,7 +19,8 @@ def test_exported_logs_come_back_unchanged(spark, tmp_path):
     logs += [(None, None, None), (-1, "", None), (None, None, time("0001-01-01"))]
     path = str(tmp_path / "csv")
     write_log_csv(table(spark, "user_id bigint, logs string, dt timestamp", logs), path)
-    assert_rows(read_log_csv(spark, path).select(COLUMNS), [(*log, None) for log in logs])
+    records = read_log_csv(spark, path, multi_line=True)
+    assert_rows(records.select(COLUMNS), [(*log, None) for log in logs])
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
@@ -48,3 +49,32 @@ def test_a_stray_quote_spoils_only_its_own_line(spark):
     files = table(spark, "log_files", [(7, f'{HEADER}\n1;"open;\n\n2;fine;\n')])
     lines = parse_log_files(files).select("line_no", "user_id", "reason")
     assert_rows(lines, [(2, None, "field_count"), (4, 2, None)])
+
+
+def test_no_character_reaches_beyond_its_own_line(spark, tmp_path):
+    bodies = ['1;a\uffffb;\n2;"c;\uffff\\"\0";', "3;plain;"]
+    expected = [
+        (1, "a\uffffb", None, None), (2, 'c;\uffff"\0', None, None), (3, "plain", None, None)
+    ]
+    files = table(spark, "log_files", enumerate(bodies)).coalesce(1)
+    assert_rows(parse_log_files(files).select(COLUMNS), expected)
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_text(body, encoding="utf-8")
+    for multi_line in (False, True):
+        assert_rows(read_log_csv(spark, str(tmp_path), multi_line).select(COLUMNS), expected)
+
+
+def test_times_without_an_offset_need_a_zone(spark, tmp_path):
+    instants = {
+        "2024-01-05 07:30:00.250": "2024-01-05 12:30:00.250",
+        "2024-03-10T02:30:00": "2024-03-10 07:30",
+        "2023-11-05 01:30:00": "2023-11-05 05:30",
+        "2024-01-05T07:30:00+03:00": "2024-01-05 04:30",
+        "2024-02-30 07:30:00": None,
+        "2024-01-05 07:30:00Z": None,
+    }
+    (tmp_path / "logs.csv").write_text("".join(f"1;{text};{text}\n" for text in instants))
+    records = read_log_csv(spark, str(tmp_path), zone="America/New_York")
+    expected = [(text, utc and time(utc), None if utc else "dt") for text, utc in instants.items()]
+    assert_rows(records.select("logs", "dt", "reason"), expected)
+    assert read_log_csv(spark, str(tmp_path)).where("reason IS NULL").count() == 1

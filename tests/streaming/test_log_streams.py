@@ -73,6 +73,18 @@ def test_window_counts_survive_stops_before_and_after_a_commit(
     assert_rows(logs.uncounted_logs(spark, run), [too_late])
 
 
+@pytest.mark.parametrize(
+    "further", [[(f"code {n};", "code") for n in range(1_025)], [("code 7;", "x" * 5_000)]]
+)
+def test_window_counts_take_a_pattern_table_of_any_size(spark, run, deliver, further):
+    patterns = table(spark, "issue_patterns", [("Jam", "Jam!"), *further])
+    rows = [log(1, "Jam! Jam! code 7;", at(0))] * 2 + [log(2, "Jam", at(9)), log(3, "Fine", at(9))]
+    logs.start_window_counts(deliver("app_logs", rows), patterns, run).awaitTermination()
+    phrases = int(len(further) > 1)
+    expected = [("Jam", at(0), 2, 2, 2), ("code 7;", at(0), 1, 1, phrases)]
+    assert_rows(logs.window_counts(spark, run), expected)
+
+
 def test_a_late_log_joins_two_streaks_into_an_alert(spark, run, deliver, patterns):
     def count(days):
         stream = deliver("app_logs", [log(1, "Jam!", at(days=n), on_day(90)) for n in days])
@@ -97,7 +109,7 @@ def test_every_file_is_loaded_once_and_enters_the_ledger(spark, run, deliver, st
     def load(files):
         log_files.start_log_file_ingest(deliver("log_files", files), run).awaitTermination()
 
-    body = log_file([(1, "a", at(5)), (2, "b", at(9))]) + "x;c;2024-01-01T00:00:00Z"
+    body = log_file([(1, "a\uffffb", at(5)), (2, "b", at(9))]) + "x;c;2024-01-01T00:00:00Z"
     with stop_at(LoadStore, "commit", afterwards=True):
         load([(1, body), (2, "")])
     load([(3, body)])

@@ -51,7 +51,10 @@ def test_from_feeds_to_a_report_a_model_and_scores(run):
     "line, shown",
     [
         (f"backfill 2024-01 2024-01 {FEEDS}", "12.5"),
-        ("logs --logs {0}/logs.csv --single-line", "Server timeout"),
+        (f"settle 2024-01-10 2024-01-10 {FEEDS}", "12.5"),
+        ("archive --tables {0}", "no_key"),
+        ("logs --logs {0}/logs.csv --multi-line", "Server timeout"),
+        ("logs --logs {0}/broken.txt --local-zone UTC", "Unreadable records: 1"),
         ("ingest-logs --files {0}/broken.txt", "field_count"),
         ("ingest-trips --files {0}/broken.txt --zone UTC", "not a delivery"),
         ("ingest-bookings --files {0}/broken.txt", "not a delivery"),
