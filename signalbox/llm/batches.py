@@ -31,7 +31,7 @@ def text_groups(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def pieces(text: str, size: int = STEP_CHARS) -> Iterator[str]:
-    """The whole text in pieces of at most ``size`` characters, cut before a blank if there is one."""
+    """The whole text in pieces of at most ``size`` characters, cut before a blank if possible."""
     start = 0
     while len(text) - start > size:
         blank = max(text.rfind(char, start + 1, start + size) for char in " \n")
@@ -41,8 +41,10 @@ def pieces(text: str, size: int = STEP_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def summed(rows: DataFrame, counts: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all batches of ``counts``, an array of ``size`` integers. Only the sum is collected."""
+def summed(
+    rows: DataFrame, counts: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up ``counts``, an array of ``size`` integers, over all batches; collect only the sum."""
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = sum(map(counts, batches), np.zeros(size, np.int64))

@@ -1,4 +1,4 @@
-"""Turn conversations into token ids with a loss mask, and verify such a data set by reading it back."""
+"""Turn conversations into token ids with a loss mask, and verify them by reading them back."""
 
 import hashlib
 from collections.abc import Collection, Iterator
@@ -20,7 +20,9 @@ PART_BYTES = 2**20
 _MARKER_BYTES = 24
 _TURNS_PER_BLOCK = 2**12
 _DIGESTS_PER_BATCH = 2**12
-_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGEST = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 
 
 def format_chats(
@@ -32,14 +34,16 @@ def format_chats(
 ) -> DataFrame:
     """``conv_id, is_split, part, input_ids, loss_mask`` from ``conv_id, turn, role, text``.
 
-    The mask covers the texts of the ``trained_roles``, and with ``train_on_end`` the marker that ends
-    each. A conversation is one row, unless it has more than ``part_bytes``: then it is split between
-    turns into parts of about that size, which give the whole in the order of ``part``.
+    The mask covers the texts of the ``trained_roles``, and with ``train_on_end`` the marker that
+    ends each. A conversation is one row, unless it has more than ``part_bytes``: then it is split
+    between turns into parts of about that size, which give the whole in the order of ``part``.
 
     Turns are ordered by ``turn`` (null last), then role and text; repeated rows are repeated turns.
     A null role or text is empty. Rows with a null ``conv_id`` form one conversation.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    role, text = (
+        F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")
+    )
     rows = turns.select(
         F.struct("conv_id").alias("chat"),
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("entry"),
@@ -49,8 +53,12 @@ def format_chats(
     @F.arrow_udf("struct<input_ids: array<int>, loss_mask: array<boolean>>")
     def assembled(parts: pa.Array) -> pa.Array:
         in_order = ([(entry["role"], entry["text"]) for entry in part.as_py()] for part in parts)
-        ids, masks = zip(*(template.assemble(part, trained_roles, train_on_end) for part in in_order))
-        return pa.StructArray.from_arrays([pa.array(ids), pa.array(masks)], ["input_ids", "loss_mask"])
+        ids, masks = zip(
+            *(template.assemble(part, trained_roles, train_on_end) for part in in_order)
+        )
+        return pa.StructArray.from_arrays(
+            [pa.array(ids), pa.array(masks)], ["input_ids", "loss_mask"]
+        )
 
     return (
         _with_parts(rows, part_bytes)
@@ -80,7 +88,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     whole = formatted.where(~F.col("is_split"))
-    split = formatted.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    split = formatted.where("is_split").repartition("conv_id")
+    split = split.sortWithinPartitions("conv_id", "part")
     return whole.mapInArrow(digests, schema).union(split.mapInArrow(digests, schema))
 
 
@@ -106,7 +115,9 @@ def _digest(parts: Iterator[pa.StructScalar], template: ChatTemplate) -> tuple:
         for role, text in parse_turns(formatted):
             n_turns += 1
             turns_hash.update(f"{role}\n{text}\n".encode())
-        for text in template.masked_texts(ids, part["loss_mask"].values.to_numpy(zero_copy_only=False)):
+        for text in template.masked_texts(
+            ids, part["loss_mask"].values.to_numpy(zero_copy_only=False)
+        ):
             loss_chars += len(text)
             loss_hash.update(text.encode())
     return n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), formatted_chars

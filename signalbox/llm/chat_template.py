@@ -29,7 +29,9 @@ END_OF_TEXT, TURN_START, TURN_END = CONTROLS = ("<|endoftext|>", "<|im_start|>",
 _PIECE_CHARS = 2**13
 
 _REST_OF_CONTROL = rf"(?=\\*+(?:{'|'.join(re.escape(control[1:]) for control in CONTROLS)}))"
-_PLAIN_OPENING, _ESCAPED_OPENING = re.compile(f"<{_REST_OF_CONTROL}"), re.compile(rf"<\\{_REST_OF_CONTROL}")
+_PLAIN_OPENING, _ESCAPED_OPENING = re.compile(f"<{_REST_OF_CONTROL}"), re.compile(
+    rf"<\\{_REST_OF_CONTROL}"
+)
 
 
 def escape(text: str) -> str:
@@ -71,7 +73,8 @@ class ChatTemplate:
         self, turns: list[tuple[str, str]], trained_roles: Collection[str], train_on_end: bool
     ) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of ``(role, text)`` turns, and the mask of those that count in the loss."""
-        start, end, line_break = [self.reserved[TURN_START]], [self.reserved[TURN_END]], [self.ranks[b"\n"]]
+        start, end = [self.reserved[TURN_START]], [self.reserved[TURN_END]]
+        line_break = [self.ranks[b"\n"]]
         segments, trained = [], []
         for role, text in turns:
             header = self._encode(role.replace("%", "%25").replace("\n", "%0A"))

@@ -33,7 +33,8 @@ class MatchPolicy:
     An n-gram of ``seed_words`` is rare if it occurs at most ``rare_count`` times, or ``rare_rate``
     times per document. So that an item is found however often it leaked, the rarest n-gram of every
     ``min_words`` consecutive words is a seed too. N-grams in more than ``template_pieces`` pieces
-    are the benchmark's own boilerplate: they neither seed nor score, unless a piece has nothing else.
+    are the benchmark's own boilerplate: they neither seed nor score, unless a piece has nothing
+    else.
 
     An alignment earns 2 per equal word and loses 1 per changed, added or dropped word. It shows a
     copy if it is worth ``sure_words`` equal words, or ``min_share`` of its piece and ``min_words``.
@@ -55,7 +56,7 @@ class MatchPolicy:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
-    """Each pair of one of ``docs`` (``doc_id, text``) and one of ``items`` (``item_id, text``) in it.
+    """Each of ``docs`` (``doc_id, text``) with each of ``items`` (``item_id, text``) that it holds.
 
     The columns are ``doc_id, item_id``, the best alignment's ``score``, its ``similarity`` (1 for
     a whole piece unchanged), and its ``start_word`` and ``end_word`` in the document, from 0.
@@ -68,8 +69,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy = MatchPol
     return leaks.select("key.doc_id", *leaks.drop("key").columns)
 
 
-def contamination(docs: DataFrame, items: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
-    """Per row of ``docs``: ``doc_id, contaminated, n_items`` and its best leak (see ``find_leaks``).
+def contamination(
+    docs: DataFrame, items: DataFrame, policy: MatchPolicy = MatchPolicy()
+) -> DataFrame:
+    """Per row of ``docs``: ``doc_id, contaminated, n_items`` and the best of its ``find_leaks``.
 
     Of equal leaks the one with the smallest ``item_id`` is best. Clean rows have score 0.
     """
@@ -85,7 +88,9 @@ def contamination(docs: DataFrame, items: DataFrame, policy: MatchPolicy = Match
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, policy: MatchPolicy = MatchPolicy()
+) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, unchanged."""
     leaking = written_out(_leaks(docs, items, policy).select("key").distinct(), "contaminated")
     return splittable_join(packed(docs), leaking, ["key"], "left_anti").select("row.*")
@@ -121,8 +126,12 @@ def _with_seeds_and_gains(pieces: DataFrame, docs: DataFrame, policy: MatchPolic
     )
     entry = F.struct("place", "n_pieces", F.struct("occurrences", "gram").alias("rarity"))
     listed = splittable_join(grams, counts, ["gram"]).groupBy("piece")
-    listed = listed.agg(F.sort_array(F.collect_list(entry)).alias("all"), F.min("n_pieces").alias("fewest"))
-    own = F.filter("all", lambda one: one.n_pieces <= F.greatest("fewest", F.lit(policy.template_pieces)))
+    listed = listed.agg(
+        F.sort_array(F.collect_list(entry)).alias("all"), F.min("n_pieces").alias("fewest")
+    )
+    own = F.filter(
+        "all", lambda one: one.n_pieces <= F.greatest("fewest", F.lit(policy.template_pieces))
+    )
     most_occurrences = max(policy.rare_count, policy.rare_rate * docs.count())
     run = max(1, policy.min_words - policy.seed_words + 1)
 
@@ -134,12 +143,16 @@ def _with_seeds_and_gains(pieces: DataFrame, docs: DataFrame, policy: MatchPolic
 
     def gains(shared_places: Column) -> Column:
         def gain(_: Column, place: Column) -> Column:
-            covered = F.exists(shared_places, lambda at: place.between(at, at + policy.seed_words - 1))
+            covered = F.exists(
+                shared_places, lambda at: place.between(at, at + policy.seed_words - 1)
+            )
             return F.when(covered, 0).otherwise(MATCH)
 
         masked = F.transform("words", gain)
         has_enough_left = F.size(F.array_remove(masked, 0)) >= policy.min_words
-        return F.when(has_enough_left, masked).otherwise(F.array_repeat(F.lit(MATCH), F.size("words")))
+        return F.when(has_enough_left, masked).otherwise(
+            F.array_repeat(F.lit(MATCH), F.size("words"))
+        )
 
     return pieces.join(listed, "piece").select(
         "piece",
@@ -161,7 +174,9 @@ def _aligned(pairs: DataFrame) -> DataFrame:
                 some = batch.slice(start, _PAIRS_PER_STEP)
                 scores, *edges = local_alignments(some["piece_words"], some["gains"], some["words"])
                 found = [scores, *(some["first_word"].to_numpy() + edge for edge in edges)]
-                yield pa.record_batch(some.select(kept).columns + found, [*kept, "score", "start_word", "end_word"])
+                yield pa.record_batch(
+                    some.select(kept).columns + found, [*kept, "score", "start_word", "end_word"]
+                )
 
     added = "score bigint, start_word bigint, end_word bigint"
     return pairs.mapInArrow(align, f"{pairs.select(kept).schema.toDDL()}, {added}")

@@ -80,5 +80,7 @@ def _with_entries(batch: pa.RecordBatch, features: SparseRows) -> pa.RecordBatch
     edges = np.searchsorted(features.rows, np.arange(1, features.n_rows))
     entries = {"columns": features.columns.astype("<i4"), "values": features.values.astype("<f4")}
     for name, flat in entries.items():
-        batch = batch.append_column(name, pa.array(part.tobytes() for part in np.split(flat, edges)))
+        batch = batch.append_column(
+            name, pa.array(part.tobytes() for part in np.split(flat, edges))
+        )
     return batch

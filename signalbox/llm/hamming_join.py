@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.llm.batches import steps
@@ -57,7 +57,9 @@ def spanning_links(
     def verified(tile: pa.Table) -> pa.Table:
         return _spanning_forest(tile, max_distance)
 
-    visitors = fingerprints.mapInArrow(visits, "bucket bigint, fingerprint bigint, is_probe boolean")
+    visitors = fingerprints.mapInArrow(
+        visits, "bucket bigint, fingerprint bigint, is_probe boolean"
+    )
     n_visits = n_fingerprints * (n_partitions + even_probes(max_distance, n_partitions))
     return (
         _in_cells(visitors, cell_rows)
@@ -68,7 +70,7 @@ def spanning_links(
 
 
 def _in_cells(visitors: DataFrame, cell_rows: int) -> DataFrame:
-    """In a crowded bucket, a probe goes to one row of a grid of cells and an entry to one column."""
+    """In a crowded bucket, a probe goes to one row of a grid of cells, an entry to one column."""
     is_probe = F.col("is_probe")
     grids = (
         visitors.groupBy("bucket")
@@ -79,7 +81,7 @@ def _in_cells(visitors: DataFrame, cell_rows: int) -> DataFrame:
         .where(F.greatest("height", "width") > 1)
     )
 
-    def places(size: str, only_one):
+    def places(size: str, only_one: Column) -> Column:
         extent = F.greatest(size, F.lit(1))
         one = F.array(F.pmod(F.xxhash64("fingerprint"), extent))
         return F.explode(F.when(only_one, one).otherwise(F.sequence(F.lit(0), extent - 1)))

@@ -157,7 +157,9 @@ def _table_lines(table: Element) -> list[str]:
         pieces, widths = [[] for _ in range(height)], [0] * height
         for cell in cells:
             for number, text in enumerate(cell.lines):
-                padding = max(starts[cell.column] - widths[number], _COLUMN_GAP if widths[number] else 0)
+                padding = max(
+                    starts[cell.column] - widths[number], _COLUMN_GAP if widths[number] else 0
+                )
                 pieces[number].append(" " * padding + text)
                 widths[number] += padding + len(text)
         lines += ["".join(line).rstrip(" ") for line in pieces]
@@ -174,7 +176,9 @@ def _placed(rows: list[list[Element]]) -> list[list[_Cell]]:
             while column < MAX_TABLE_WIDTH and taken_until.get(column, 0) > row_no:
                 column += 1
             end = min(column + min(max(_number(cell, "colspan", 1), 1), MAX_SPAN), MAX_TABLE_WIDTH)
-            taken_until.update(dict.fromkeys(range(column, end), row_no + _number(cell, "rowspan", 1)))
+            taken_until.update(
+                dict.fromkeys(range(column, end), row_no + _number(cell, "rowspan", 1))
+            )
             grid[-1].append(_Cell(column, end, _lines(cell)))
             column = end
     return grid

@@ -14,16 +14,18 @@ _PAGE = pa.struct({"title": pa.string(), "text": pa.string()})
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """``pages`` with ``title`` and ``text``, which replace input columns of these names.
 
-    Blocks get their own lines, with a blank line around paragraphs, headings, lists and tables. List
-    items get bullets or numbers and are indented by depth, table cells are padded into columns, and
-    preformatted text keeps its white space. Navigation and footers are visible, so they stay.
-
-    Left out are scripts, styles, comments, templates and fallback content, and what is hidden by the
-    ``hidden`` attribute or by ``display`` or ``visibility``, inline or in a style element's rule for
-    a tag, class or id. Linked style sheets are not fetched, and scripts are not run.
-
-    Broken or cut-off markup gives the text that it has. A null page has a null text, and one without
-    visible text an empty one. ``title`` is null if there is none. Rows are independent: no shuffle.
+    Blocks get their own lines, with a blank line around paragraphs, headings, lists and tables.
+    List items get bullets or numbers and are indented by depth, table cells are padded into
+    columns, and preformatted text keeps its white space. Navigation and footers are visible, so
+    they stay.
+
+    Left out are scripts, styles, comments, templates and fallback content, and what is hidden by
+    the ``hidden`` attribute or by ``display`` or ``visibility``, inline or in a style element's
+    rule for a tag, class or id. Linked style sheets are not fetched, and scripts are not run.
+
+    Broken or cut-off markup gives the text that it has. A null page has a null text, and one
+    without visible text an empty one. ``title`` is null if there is none. Rows are independent: no
+    shuffle.
     """
 
     @F.arrow_udf("struct<title: string, text: string>")

@@ -71,7 +71,7 @@ class Element:
 
 def parse(html: str) -> tuple[Element, str | None]:
     """The root of the visible content, and the text of the page's title if it has one."""
-    tokens = list(_tokens(html.lstrip("﻿").replace("\r\n", "\n").replace("\0", "")))
+    tokens = list(_tokens(html.lstrip("\ufeff").replace("\r\n", "\n").replace("\0", "")))
     builder = _TreeBuilder(_style_rules(text for tag, _, _, text in tokens if tag == "style"))
     for tag, ended_tag, attributes, text in tokens:
         if ended_tag:
@@ -84,7 +84,7 @@ def parse(html: str) -> tuple[Element, str | None]:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
-    """Per piece of markup: the tag it starts, the tag it ends, its attributes, the text after it."""
+    """Per piece of markup: the tag it starts, the tag it ends, its attributes, the text after."""
     position, tag, ended_tag, attributes = 0, "", "", ""
     while True:
         is_raw = tag in _RAW_TEXT_ENDS and not attributes.endswith("/")
@@ -126,7 +126,7 @@ def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
 
 
 class _TreeBuilder:
-    """The stack of open elements, with the places of each tag in it for look-ups in constant time."""
+    """The stack of open elements, and each tag's places in it for look-ups in constant time."""
 
     def __init__(self, rules: dict[str, dict[str, str]]):
         self.rules, self.title = rules, None
@@ -146,7 +146,9 @@ class _TreeBuilder:
         if tag in TABLE_PARTS:
             self._pop_to(self._innermost(ROW_GROUPS | {"table", "tr"}) + 1)
         self._push(Element(tag, _attributes(attributes) if attributes else {}))
-        closes_itself = attributes.endswith("/") and (tag in _RAW_TEXT_ENDS or self._innermost(_FOREIGN))
+        closes_itself = attributes.endswith("/") and (
+            tag in _RAW_TEXT_ENDS or self._innermost(_FOREIGN)
+        )
         if tag in _VOID or closes_itself:
             self._pop_to(len(self.open) - 1)
 
@@ -188,7 +190,7 @@ class _TreeBuilder:
         return in_reach
 
     def _outlive(self, place: int) -> None:
-        """End an inline element around blocks that stay open: what follows these is its parent's."""
+        """End an inline element around blocks that stay open: what follows them is its parent's."""
         parent, stand_in = self.open[place - 1], Element(self.open[place].tag, {})
         for name in ("children", "displayed", "visible", "preformatted"):
             setattr(stand_in, name, getattr(parent, name))
@@ -233,6 +235,7 @@ class _TreeBuilder:
         display = style.get("display", "none" if closed else "")
         element.displayed = parent.displayed and tag not in _UNSEEN and display != "none"
         visibility = style.get("visibility", "inherit")
-        element.visible = parent.visible if visibility == "inherit" else visibility not in ("hidden", "collapse")
+        shown = visibility not in ("hidden", "collapse")
+        element.visible = parent.visible if visibility == "inherit" else shown
         kept = parent.preformatted or tag in _PREFORMATTED
         element.preformatted = style.get("white-space", "pre" if kept else "").startswith("pre")

@@ -60,8 +60,8 @@ class LanguageModel:
     def identify(self, docs: DataFrame, tolerance: float = 0.5) -> DataFrame:
         """``docs`` with ``nearest_lang``, its cosine ``score``, ``rejected`` and ``detected_lang``.
 
-        A text is rejected if its cosine distance exceeds 1 minus ``tolerance`` times the cosine that
-        is typical at its length. ``detected_lang`` is then ``und``, and otherwise the nearest
+        A text is rejected if its cosine distance exceeds 1 minus ``tolerance`` times the cosine
+        that is typical at its length. ``detected_lang`` is then ``und``, and otherwise the nearest
         language; ties go to the first in code point order. A null text or one without a letter, and
         any text if nothing was learned, is nearest to ``und`` with score 0. The new columns replace
         input columns of the same names.
@@ -71,7 +71,9 @@ class LanguageModel:
         @F.arrow_udf("struct<lang: string, score: double, rejected: boolean>")
         def nearest(texts: pa.Array) -> pa.Array:
             fitted = LanguageModel(**model.value)
-            return pa.concat_arrays([fitted._nearest(group, tolerance) for group in text_groups(texts)])
+            return pa.concat_arrays(
+                [fitted._nearest(group, tolerance) for group in text_groups(texts)]
+            )
 
         found = nearest("text")
         return docs.withColumns(
@@ -102,9 +104,12 @@ def fit_languages(
     """Learn from ``text`` and ``lang`` of the rows that have a language and a letter.
 
     Document frequencies are counted over all these rows. The centroids of a language are fitted to
-    at most ``max_examples`` of its distinct whole texts, chosen by their hashes, in a task of its own.
+    at most ``max_examples`` of its distinct whole texts, chosen by their hashes, in a task of its
+    own.
     """
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("lang", "text").where(
+        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
+    )
     idf = _inverse_document_frequencies(labelled)
 
     def clustered(sample: pa.Table) -> pa.Table:
@@ -116,9 +121,12 @@ def fit_languages(
         return pa.Table.from_pylist([{**shared, "centroid": row.tobytes()} for row in centroids.T])
 
     sample = _sample(labelled, max_examples, MAX_CENTROIDS // centroids_per_language)
-    fitted = sample.groupBy("lang").applyInArrow(clustered, "lang string, scatter double, centroid binary")
+    fitted = sample.groupBy("lang").applyInArrow(
+        clustered, "lang string, scatter double, centroid binary"
+    )
     rows = sorted(fitted.collect())
-    centroids = np.frombuffer(b"".join(row.centroid for row in rows), np.float32).reshape(-1, len(idf))
+    centroids = np.frombuffer(b"".join(row.centroid for row in rows), np.float32)
+    centroids = centroids.reshape(-1, len(idf))
     scatter = np.array([row.scatter for row in rows])
     return LanguageModel(idf, centroids.T.copy(), [row.lang for row in rows], scatter)
 
@@ -136,7 +144,9 @@ def spherical_kmeans(vectors: SparseRows, k: int) -> tuple[np.ndarray, np.ndarra
     closeness = vectors.dot(centre(np.ones(vectors.n_rows)))
     clusters = closeness.argsort(kind="stable").argsort() * k // vectors.n_rows
     for _ in range(_KMEANS_STEPS):
-        centroids = np.column_stack([centre(clusters == cluster) for cluster in np.unique(clusters)])
+        centroids = np.column_stack(
+            [centre(clusters == cluster) for cluster in np.unique(clusters)]
+        )
         cosines = vectors.dot(centroids)
         if np.array_equal(clusters, clusters := cosines.argmax(axis=1)):
             break

@@ -22,7 +22,9 @@ MIN_CHARS = 50
 _LINE_ID = ("line_hash", "line_crc")
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """``docs`` (``doc_id, text``) without the runs of lines that also start at an earlier place.
 
     A run counts if it has ``min_lines`` lines and ``min_chars`` characters, one line break per line
@@ -30,10 +32,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
     copy. Lines end at ``\\n`` and must be exactly equal. Earlier means a smaller ``doc_id`` (null
     last), or higher up in the same document. The first occurrence of every line always stays.
 
-    Every row is returned, with ``removed_lines`` and ``removed_runs`` (see ``repeated_runs``), which
-    replace input columns of these names. A null text stays null, and a text that loses all lines
-    becomes empty. Rows that agree in id and text are one document and get the same result; other
-    texts under one id are ordered by their hashes.
+    Every row is returned, with ``removed_lines`` and ``removed_runs`` (see ``repeated_runs``),
+    which replace input columns of these names. A null text stays null, and a text that loses all
+    lines becomes empty. Rows that agree in id and text are one document and get the same result;
+    other texts under one id are ordered by their hashes.
     """
     run = F.struct("first_line", "n_lines", "origin_doc_id", "origin_line")
     deletions = (
@@ -52,7 +54,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
     return joined.select(row.alias("row")).select("row.*")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """The runs that ``dedup_lines`` deletes, none inside another, and where each was first seen.
 
     The columns are ``doc_id, first_line, n_lines, origin_doc_id, origin_line``; lines count from 0.
@@ -99,7 +103,9 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
         .select("key", F.posexplode(with_gap).alias("first_line", "line"))
         .withColumn("pos", F.monotonically_increasing_id())
         .where(F.col("line").isNotNull())
-        .select("key", "first_line", "pos", (F.col("pos") - F.col("first_line")).alias("seq"), "line.*")
+        .select(
+            "key", "first_line", "pos", (F.col("pos") - F.col("first_line")).alias("seq"), "line.*"
+        )
     )
 
 
@@ -123,7 +129,7 @@ def _decisive_prefixes(suffixes: DataFrame, min_lines: int, min_chars: int) -> D
 
 
 def _with_intervals(prefixes: DataFrame) -> DataFrame:
-    """Number each depth's stretches of the suffix array in which neighbours share that many lines."""
+    """Number the stretches of the suffix array in which neighbours share ``depth`` lines."""
     opens = (F.col("lcp") < F.col("depth")).cast("int")
     block = F.shiftright("rank", block_bits(prefixes.count()))
     numbered = with_total_before(prefixes, opens, ["depth"], block, ["rank"])
@@ -143,8 +149,12 @@ def _without_runs(text: Column, runs: Column) -> Column:
     def kept(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(runs, lambda run: run.first_line + run.n_lines), 0)
         ends = F.array_append(runs.first_line, F.size(lines))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.when(start < end, F.sequence(start, end - 1)))
-        return F.array_join(F.transform(F.flatten(F.array_compact(gaps)), lambda at: lines[at]), "\n")
+        gaps = F.zip_with(
+            starts, ends, lambda start, end: F.when(start < end, F.sequence(start, end - 1))
+        )
+        return F.array_join(
+            F.transform(F.flatten(F.array_compact(gaps)), lambda at: lines[at]), "\n"
+        )
 
     # As the argument of a function, the text is split once rather than once per line.
     return F.transform(F.array(F.split(text, "\n")), kept)[0]

@@ -87,7 +87,9 @@ def plan_mix(
         .withColumns({"weight": weight, "cap": F.col("source_size") * float(max_epochs)}),
         "sources",
     )
-    n_words, n_docs = (total or 0 for total in sources.groupBy().sum("source_size", "n_docs").first())
+    n_words, n_docs = (
+        total or 0 for total in sources.groupBy().sum("source_size", "n_docs").first()
+    )
     target = F.least("cap", F.col("weight") * _water_level(sources, share * n_words))
     whole_epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     targets = sources.select(

@@ -71,7 +71,7 @@ def corpus_counts(docs: DataFrame, grams: DataFrame, n: int) -> DataFrame:
 
 
 def seeded_passages(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
-    """``key, first_word, words, grams``: the seeds that start in one block, and the words around."""
+    """``key, first_word, words, grams``: the seeds in one block of words, and the words around."""
     bloom = broadcast_filter(seeds, "gram")
 
     def around_seeds(words: _Words) -> Iterator[tuple]:

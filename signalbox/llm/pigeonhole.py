@@ -1,4 +1,4 @@
-"""Plan a search for near 64-bit fingerprints by the general pigeonhole principle (Qin et al., 2018).
+"""Plan a search for near fingerprints by the general pigeonhole principle (Qin et al., 2018).
 
 Cut the bits into m partitions and give each a threshold of -1 or more, so that the thresholds add
 up to d - m + 1. Two fingerprints at most d bits apart are then within the threshold in at least one
@@ -63,7 +63,7 @@ class Partition:
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """The partitions for one set of fingerprints. A bucket is a fingerprint masked to a partition."""
+    """The partitions for a set of fingerprints. A bucket is a fingerprint masked to a partition."""
 
     partitions: list[Partition]
     max_distance: int
@@ -82,7 +82,8 @@ class SearchPlan:
                 step = max(1, _PROBES_PER_STEP // len(flips))
                 for start in range(0, len(askers), step):
                     some = askers[start : start + step]
-                    yield ((some[:, None] & partition.mask) ^ flips).ravel(), some.repeat(len(flips))
+                    buckets = (some[:, None] & partition.mask) ^ flips
+                    yield buckets.ravel(), some.repeat(len(flips))
 
 
 def plan_search(fingerprints: DataFrame, max_distance: int, n_partitions: int) -> SearchPlan:
@@ -176,7 +177,8 @@ def _histogram_bits(bits: list[int]) -> list[list[int]]:
 
 def _values(fingerprints: np.ndarray, bits: list[int]) -> np.ndarray:
     """The given bits of each fingerprint, moved side by side."""
-    return sum(((fingerprints >> bit) & 1) << place for place, bit in enumerate(bits)).astype(np.intp)
+    moved = (((fingerprints >> bit) & 1) << place for place, bit in enumerate(bits))
+    return sum(moved).astype(np.intp)
 
 
 def _by_distance(histogram: np.ndarray, max_distance: int) -> np.ndarray:

@@ -27,7 +27,7 @@ JUNK, READABLE, READABLE_AND_CIVIL = range(3)
 
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
-    """``source, weight``: the sources in code point order, null last, take ``SOURCE_WEIGHTS`` in turn."""
+    """``source, weight``: in code point order, null last, sources take the weights in turn."""
     sources = sorted_ranges(docs.select("source").distinct(), F.asc_nulls_last("source"))
     numbered = with_total_before(sources, F.lit(1), [], F.col("range_no"), ["place"])
     turn = (F.col("before") % len(SOURCE_WEIGHTS)).cast("int")
@@ -48,19 +48,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)::BIGINT) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-        coalesce(list_sum(list_transform(list_zip(q.weights, c.weights), p -> p[1] * p[2])), 0)
-            AS score
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, c.weights)]), 0) AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-    vec_id, score::BIGINT AS score
-FROM scored QUALIFY rank <= 20
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score::BIGINT AS score
+FROM scored WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 20
 """
 
 

@@ -37,7 +37,9 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array((_simhash(text.as_py() or b"", shingle_words) for text in texts), pa.int64())
+        return pa.array(
+            (_simhash(text.as_py() or b"", shingle_words) for text in texts), pa.int64()
+        )
 
     return simhash(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"))
 
@@ -48,8 +50,8 @@ def near_duplicate_groups(
     """Per row of ``docs``: ``doc_id, fingerprint, component_id, group_size``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are linked, and a group is
-    all that can be reached over links. ``component_id`` is its smallest id, and null only if all its
-    ids are. Texts without words form a group like any other. Repeated rows each get their row.
+    all that can be reached over links. ``component_id`` is its smallest id, and null only if all
+    its ids are. Texts without words form a group like any other. Repeated rows each get their row.
     """
     prints, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
     return splittable_join(prints, groups, ["fingerprint"]).select(
@@ -78,7 +80,9 @@ def _fingerprints_and_groups(
     """
     prints = docs.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint"))
     prints = written_out(prints, "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("n_docs"))
+    nodes = prints.groupBy("fingerprint").agg(
+        F.min("key").alias("key"), F.count("*").alias("n_docs")
+    )
     nodes = written_out(nodes, "distinct-fingerprints")
     components = connected_components(spanning_links(nodes, max_distance))
     members = nodes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")

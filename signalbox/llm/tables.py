@@ -37,5 +37,5 @@ def document_key() -> Column:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``key`` and the whole ``row``, so that no column of the caller's clashes with a working one."""
+    """``key`` and the whole ``row``, so that no input column clashes with a working one."""
     return docs.select(document_key(), F.struct("*").alias("row"))

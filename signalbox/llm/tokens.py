@@ -46,7 +46,9 @@ def characters(texts: list[str]) -> Iterator[Characters]:
         lower, kinds = np.zeros(present[-1] + 1, np.uint64), np.zeros(present[-1] + 1, np.uint8)
         lower[present] = [ord(chr(code).lower()[0]) for code in present.tolist()]
         kinds[present] = [_kind(chr(code)) for code in present.tolist()]
-        yield Characters(lower[codes], kinds[codes], np.array(rows[step], np.uint16).repeat(sizes[step]))
+        yield Characters(
+            lower[codes], kinds[codes], np.array(rows[step], np.uint16).repeat(sizes[step])
+        )
 
 
 def tokens(texts: list[str], words_only: bool = False) -> Tokens:
@@ -97,4 +99,6 @@ def _tokens(text: Characters, words_only: bool) -> Tokens:
     hashes = (sums[ends - 1] - before) * shift
     stems = (sums[np.minimum(ends, starts + STEM_CHARS) - 1] - before) * shift
     lengths = np.minimum(ends - starts, LONG_WORD_CHARS).astype(np.uint64)
-    return Tokens(text.rows[starts], hashes, stems, lengths << 8 | kinds[starts] << 4 | kinds[ends - 1])
+    return Tokens(
+        text.rows[starts], hashes, stems, lengths << 8 | kinds[starts] << 4 | kinds[ends - 1]
+    )

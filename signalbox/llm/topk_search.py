@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -20,6 +20,7 @@ BLOCK_ROWS = 16_384
 
 # A posting list that covers this share of a block is faster to add with its zeros filled in.
 _DENSE_SHARE = 0.125
+_MAX_TASKS = 100_000
 
 _Postings = dict[int, tuple[np.ndarray | slice, np.ndarray]]
 
@@ -50,9 +51,9 @@ def top_k(
     """``query_id, rank, vec_id, score`` of each query's ``k`` best candidates, or all if fewer.
 
     Both inputs are sparse rows: an integer ``vec_id``, distinct integer ``terms`` and their finite
-    ``weights``. Ranks start at 1 and ties go to the smaller id. A candidate that shares no term with
-    a query scores 0. Integer weights give exact integer scores, or an error if these could exceed
-    64 bits. With ``exclude_self``, no row under a query's own id is its candidate.
+    ``weights``. Ranks start at 1 and ties go to the smaller id. A candidate that shares no term
+    with a query scores 0. Integer weights give exact integer scores, or an error if these could
+    exceed 64 bits. With ``exclude_self``, no row under a query's own id is its candidate.
 
     Rows with a null in these columns take no part. Repeated candidates are ranked one after the
     other. A repeated query is asked once; different queries under one id share one ranking.
@@ -66,13 +67,14 @@ def top_k(
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_blocks = {"candidate": max(1, math.ceil(candidates.count() / block_rows))}
     n_blocks["query"] = math.ceil(max(queries.count() / block_rows, cores / n_blocks["candidate"]))
+    # A tile is few bytes but much work, so Spark must not choose the number of tasks by size.
+    n_tasks = min(2 * math.prod(n_blocks.values()), _MAX_TASKS)
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_blocks[own]).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
-            # The work is in the tiles, not in their bytes, so Spark must not merge small partitions.
-            .repartition(min(math.prod(n_blocks.values()), 64 * cores), "query", "candidate")
+            .repartition(n_tasks, "query", "candidate")
             .groupBy("query", "candidate")
         )
 
@@ -90,7 +92,8 @@ def top_k(
 
 def _sparse_rows(rows: DataFrame, number: str) -> DataFrame:
     types = {"vec_id": "bigint", "terms": "array<bigint>", "weights": f"array<{number}>"}
-    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items())).dropna()
+    typed = (F.col(name).cast(kind).alias(name) for name, kind in types.items())
+    return rows.select(*typed).dropna()
 
 
 def _search_block(asked: pa.Table, block: pa.Table, k: int, exclude_self: bool) -> pa.Table:
