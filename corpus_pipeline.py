@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
-works on all that the stage before it kept. Every stage accepts nulls, repeated rows, further columns
-and empty tables, with the results that its operator states.
+works on all that the stage before it kept. Every stage accepts nulls, repeated rows, further
+columns and empty tables, with the results that its operator states.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,18 @@ from signalbox.sources.workspace import written_out
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely junk than not, and those with a null or blank text."""
+    """Drop the documents that are more likely junk than not, and null or blank texts."""
     return queries.quality_model(spark, sf_dir).select(docs, min_grade=queries.READABLE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the later copies of runs of lines, and drop the documents of which that leaves nothing."""
+    """Cut the later copies of runs of lines, and drop the documents that this leaves blank."""
     cut = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
     untouched = F.col("removed_lines") == 0
     n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.where(untouched | F.col("text").rlike(r"\S")).select(document.alias("row")).select("row.*")
+    kept = cut.where(untouched | F.col("text").rlike(r"\S"))
+    return kept.select(document.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
