@@ -21,17 +21,23 @@ FEATURE_BITS = 20
 
 _REPEATED = 1 << 16
 
+# The second derivative of one example's loss by its score, once the model fits fairly well.
+_TYPICAL_CURVATURE = 0.05
+
 
 def quality_features(texts: list[str]) -> SparseRows:
     """Hashed shares of each text's tokens, their stems, and the shapes of neighbouring tokens.
 
-    A shape tells case, length and kind of characters, and whether the token just came before. Square
-    roots of the shares make every row of length 1, so a text is judged by its style, not its size.
+    A shape tells case, length and kind of characters, and whether the token just came before.
+    Square roots of the shares make every row of length 1, so a text is judged by its style, not its
+    size.
     """
     found = tokens(texts)
     shapes = found.shapes.copy()
     for back in (1, 2):
-        same = (found.hashes[back:] == found.hashes[:-back]) & (found.rows[back:] == found.rows[:-back])
+        same = (found.hashes[back:] == found.hashes[:-back]) & (
+            found.rows[back:] == found.rows[:-back]
+        )
         shapes[back:][same] |= _REPEATED
     pairs, whole = ngrams(shapes, found.rows, 2)
     families = [
@@ -56,9 +62,9 @@ class QualityModel:
     def rate(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """``docs`` with ``expected_grade``, ``tail_probability`` and ``keep``, replacing namesakes.
 
-        The tail probability is that of ``min_grade`` or better, and a document is kept if it reaches
-        ``min_probability``. A null or blank text has no expected grade and probability 0. A model
-        fitted on no ratings has no grounds to reject any other text: it gives probability 1.
+        The tail probability is that of ``min_grade`` or better, and a document is kept if it
+        reaches ``min_probability``. A null or blank text has no expected grade and probability 0. A
+        model fitted on no ratings has no grounds to reject any other text: it gives probability 1.
         """
         rating = self._rating(min_grade)
         return docs.withColumns(
@@ -91,7 +97,9 @@ class QualityModel:
         return pa.StructArray.from_arrays(
             [
                 pa.array(expected, mask=blank | (len(self.grades) == 0)),
-                pa.array(np.where(blank, 0.0, at_least[:, np.searchsorted(self.grades, min_grade)])),
+                pa.array(
+                    np.where(blank, 0.0, at_least[:, np.searchsorted(self.grades, min_grade)])
+                ),
             ],
             ["expected_grade", "tail_probability"],
         )
@@ -138,10 +146,13 @@ def fit_cumulative_link(
         above, below = scores - edges[levels], edges[levels + 1] - scores
         width = np.array([np.inf, *gaps, np.inf])[levels]
         loss = np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(-np.expm1(-width))
-        by_lower, by_upper = sigmoid(-above) + 1 / np.expm1(width), -sigmoid(-below) - 1 / np.expm1(width)
+        by_lower = sigmoid(-above) + 1 / np.expm1(width)
+        by_upper = -sigmoid(-below) - 1 / np.expm1(width)
         by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         by_parameter = np.cumsum(by_threshold[::-1])[::-1] * [1, *gaps]
         by_weight = ridge * weights - features.column_sums(by_lower + by_upper)
         return loss.sum() + ridge / 2 * weights @ weights, np.concatenate([by_weight, by_parameter])
 
-    return unpacked(minimise(objective, np.zeros(features.n_columns + n_levels - 1)))[:2]
+    squares = features.column_sums(np.ones(len(levels)), 2)
+    curvature = _TYPICAL_CURVATURE * np.append(squares, [len(levels)] * (n_levels - 1)) + ridge
+    return unpacked(minimise(objective, curvature))[:2]

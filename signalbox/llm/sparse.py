@@ -8,6 +8,7 @@ import numpy as np
 
 _ODD = 0xD6E8FEB86659FD93
 _ENTRIES_PER_STEP = 2**19
+_REMEMBERED_STEPS = 40
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,8 @@ class SparseRows:
         places = np.full(self.n_columns, -1, np.int32)
         places[columns] = np.arange(len(columns))
         kept = np.flatnonzero((places >= 0)[self.columns])
-        moved = places[self.columns[kept]]
-        return SparseRows(self.n_rows, len(columns), self.rows[kept], moved, self.values[kept])
+        rows, moved = self.rows[kept].astype(np.intp), places[self.columns[kept]].astype(np.intp)
+        return SparseRows(self.n_rows, len(columns), rows, moved, self.values[kept].astype(float))
 
     def beside(self, dense: np.ndarray) -> "SparseRows":
         """The matrix with the columns of ``dense`` added on the right."""
@@ -114,17 +115,25 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_steps: int = 500
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    curvature: np.ndarray,
+    tolerance: float = 1e-5,
+    max_steps: int = 500,
 ) -> np.ndarray:
-    """The minimum of a smooth function that gives its value and gradient, by L-BFGS."""
-    point, (value, gradient), history = start, objective(start), deque(maxlen=10)
+    """The minimum of a smooth function that gives its value and gradient, by L-BFGS from zero.
+
+    ``curvature`` is a guess at each parameter's second derivative, up to a common factor. The
+    search ends when a step gains less than ``tolerance`` times the value.
+    """
+    point, history = np.zeros(len(curvature)), deque(maxlen=_REMEMBERED_STEPS)
+    value, gradient = objective(point)
     for _ in range(max_steps):
-        move = -_inverse_hessian_times(gradient, history)
+        move = -_inverse_hessian_times(gradient, curvature, history)
         new_value, new_gradient = objective(point + move)
-        while not new_value <= value + 1e-4 * (gradient @ move):
+        while new_value > value + 1e-4 * (gradient @ move):
             move /= 2
             new_value, new_gradient = objective(point + move)
-        if value - new_value <= 1e-8 * max(abs(value), 1):
+        if value - new_value <= tolerance * value + 1e-12:
             break
         if move @ (new_gradient - gradient) > 0:
             history.append((move, new_gradient - gradient))
@@ -132,15 +141,17 @@ def minimise(
     return point
 
 
-def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
-    if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+def _inverse_hessian_times(
+    gradient: np.ndarray, curvature: np.ndarray, history: deque
+) -> np.ndarray:
     result, shares = gradient.copy(), []
     for move, change in reversed(history):
         shares.append(move @ result / (move @ change))
         result -= shares[-1] * change
-    move, change = history[-1]
-    result *= move @ change / (change @ change)
+    result /= curvature
+    if history:
+        move, change = history[-1]
+        result *= move @ change / (change @ (change / curvature))
     for (move, change), share in zip(history, reversed(shares)):
         result += (share - change @ result / (move @ change)) * move
     return result

@@ -27,7 +27,7 @@ _PRIOR_COUNT = 4
 
 
 def word_features(texts: list[str]) -> SparseRows:
-    """Hashed, damped counts of words and stems. An insult weighs the same in a text of any length."""
+    """Hashed, damped counts of words and stems. An insult weighs the same in any length of text."""
     found = tokens(texts, words_only=True)
     words = cells(found.rows, found.hashes, FEATURE_BITS)
     stems = cells(found.rows, found.stems, FEATURE_BITS)[found.stems != found.hashes]
@@ -37,7 +37,7 @@ def word_features(texts: list[str]) -> SparseRows:
 
 @dataclass(frozen=True)
 class Link:
-    """One category's model: ``weights`` for its word ``columns``, then for earlier probabilities."""
+    """One category's model: ``weights`` for its word ``columns``, then for earlier categories."""
 
     columns: np.ndarray
     weights: np.ndarray
@@ -70,13 +70,17 @@ class ToxicityChain:
 
         @F.arrow_udf("array<double>")
         def chain(texts: pa.Array) -> pa.Array:
-            rows = np.concatenate([self.predict(word_features(group)) for group in text_groups(texts)])
+            rows = np.concatenate(
+                [self.predict(word_features(group)) for group in text_groups(texts)]
+            )
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
         probabilities = chain("text")
         columns = {f"p_{name}": probabilities[place] for place, name in enumerate(self.links)}
         toxicity = F.array_max(probabilities)
-        return docs.withColumns({"is_toxic": toxicity >= threshold, "toxicity": toxicity, **columns})
+        return docs.withColumns(
+            {"is_toxic": toxicity >= threshold, "toxicity": toxicity, **columns}
+        )
 
 
 def fit_toxicity(
@@ -96,7 +100,9 @@ def fit_toxicity(
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs at least one category and two folds")
-    words, targets, text_hashes = sample_examples(docs, labels, categories, word_features, max_examples)
+    words, targets, text_hashes = sample_examples(
+        docs, labels, categories, word_features, max_examples
+    )
     links, earlier = {}, np.zeros((words.n_rows, 0))
     for name, target in zip(categories, targets.T > 0):
         fitter = LinkFitter(words, earlier, target, max_features, lasso)
@@ -137,7 +143,7 @@ class LinkFitter:
             by_weight = inputs.column_sums(errors) + self.lasso * weights / sizes
             return loss + self.lasso * sizes.sum(), np.append(by_weight, errors.sum())
 
-        best = minimise(objective, np.zeros(inputs.n_columns + 1))
+        best = minimise(objective, np.full(inputs.n_columns + 1, len(taken)), tolerance=1e-7)
         return Link(columns, best[:-1] * scale, best[-1])
 
     def out_of_fold(self, folds: np.ndarray) -> np.ndarray:
@@ -145,7 +151,8 @@ class LinkFitter:
         probabilities = np.zeros(len(folds))
         for fold in np.unique(folds):
             held_out = folds == fold
-            probabilities[held_out] = self.fit(~held_out).predict(self.words, self.earlier)[held_out]
+            link = self.fit(~held_out)
+            probabilities[held_out] = link.predict(self.words, self.earlier)[held_out]
         return probabilities
 
     def _log_count_ratios(self, words: SparseRows, taken: np.ndarray) -> np.ndarray:
