@@ -110,14 +110,13 @@ def _digest(parts: Iterator[pa.StructScalar], template: ChatTemplate) -> tuple:
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
     for part in parts:
         ids = part["input_ids"].values.to_numpy()
+        mask = part["loss_mask"].values.to_numpy(zero_copy_only=False)
         formatted = template.decode(ids)
         formatted_chars += len(formatted)
         for role, text in parse_turns(formatted):
             n_turns += 1
             turns_hash.update(f"{role}\n{text}\n".encode())
-        for text in template.masked_texts(
-            ids, part["loss_mask"].values.to_numpy(zero_copy_only=False)
-        ):
+        for text in template.masked_texts(ids, mask):
             loss_chars += len(text)
             loss_hash.update(text.encode())
     return n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), formatted_chars

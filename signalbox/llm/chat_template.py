@@ -2,7 +2,8 @@
 
 Role, text and line breaks are encoded separately, so no token straddles the edge of the loss mask.
 The markers are spliced in as reserved ids, which no text can encode to. Control strings inside a
-text are escaped as well, so that the decoded conversation cannot be misread either.
+text are escaped as well, and line breaks inside a role, so that the decoded conversation cannot be
+misread either.
 """
 
 import base64
@@ -29,9 +30,8 @@ END_OF_TEXT, TURN_START, TURN_END = CONTROLS = ("<|endoftext|>", "<|im_start|>",
 _PIECE_CHARS = 2**13
 
 _REST_OF_CONTROL = rf"(?=\\*+(?:{'|'.join(re.escape(control[1:]) for control in CONTROLS)}))"
-_PLAIN_OPENING, _ESCAPED_OPENING = re.compile(f"<{_REST_OF_CONTROL}"), re.compile(
-    rf"<\\{_REST_OF_CONTROL}"
-)
+_PLAIN_OPENING = re.compile(f"<{_REST_OF_CONTROL}")
+_ESCAPED_OPENING = re.compile(rf"<\\{_REST_OF_CONTROL}")
 
 
 def escape(text: str) -> str:
@@ -82,8 +82,8 @@ class ChatTemplate:
             trained += [False, role in trained_roles, role in trained_roles and train_on_end, False]
         edges, trained = np.cumsum([0, *map(len, segments)]), np.array(trained, bool)
         switches = np.zeros(edges[-1] + 1, np.int8)
-        switches[edges[:-1][trained & (np.diff(edges) > 0)]] += 1
-        switches[edges[1:][trained & (np.diff(edges) > 0)]] -= 1
+        np.add.at(switches, edges[:-1][trained], 1)
+        np.add.at(switches, edges[1:][trained], -1)
         ids = np.fromiter((token for segment in segments for token in segment), np.int32, edges[-1])
         return ids, np.cumsum(switches[:-1], dtype=np.int8) > 0
 

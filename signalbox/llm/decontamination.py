@@ -49,6 +49,27 @@ class MatchPolicy:
     sure_words: int = 13
     min_share: float = 0.6
 
+    def seeds(self, grams: Column, n_docs: int) -> Column:
+        """The seeds among a piece's own n-grams, a list of ``occurrences, gram`` in their order."""
+        run = max(1, self.min_words - self.seed_words + 1)
+        starts = F.sequence(F.lit(1), F.greatest(F.size(grams) - run + 1, F.lit(1)))
+        rarest = F.transform(starts, lambda start: F.array_min(F.slice(grams, start, run)))
+        most_occurrences = max(self.rare_count, self.rare_rate * n_docs)
+        rare = F.filter(grams, lambda gram: gram.occurrences <= most_occurrences)
+        return F.array_union(rare.gram, rarest.gram)
+
+    def gains(self, words: Column, shared_places: Column) -> Column:
+        """What a match of each word earns, given the places at which boilerplate n-grams start."""
+
+        def gain(_: Column, place: Column) -> Column:
+            first = place - self.seed_words + 1
+            is_shared = F.exists(shared_places, lambda start: start.between(first, place))
+            return F.when(is_shared, 0).otherwise(MATCH)
+
+        masked, unmasked = F.transform(words, gain), F.array_repeat(F.lit(MATCH), F.size(words))
+        has_enough_left = F.size(F.array_remove(masked, 0)) >= self.min_words
+        return F.when(has_enough_left, masked).otherwise(unmasked)
+
     def needed_score(self, piece_words: Column) -> Column:
         """The lowest score that shows a copy of a piece of this length."""
         worth = F.greatest(piece_words * self.min_share, F.lit(self.min_words))
@@ -125,48 +146,27 @@ def _with_seeds_and_gains(pieces: DataFrame, docs: DataFrame, policy: MatchPolic
         .fillna(0, ["occurrences"])
     )
     entry = F.struct("place", "n_pieces", F.struct("occurrences", "gram").alias("rarity"))
-    listed = splittable_join(grams, counts, ["gram"]).groupBy("piece")
-    listed = listed.agg(
-        F.sort_array(F.collect_list(entry)).alias("all"), F.min("n_pieces").alias("fewest")
-    )
-    own = F.filter(
-        "all", lambda one: one.n_pieces <= F.greatest("fewest", F.lit(policy.template_pieces))
+    most_pieces = F.greatest(F.min("n_pieces"), F.lit(policy.template_pieces))
+    listed = (
+        splittable_join(grams, counts, ["gram"])
+        .groupBy("piece")
+        .agg(F.sort_array(F.collect_list(entry)).alias("all"), most_pieces.alias("most_pieces"))
     )
-    most_occurrences = max(policy.rare_count, policy.rare_rate * docs.count())
-    run = max(1, policy.min_words - policy.seed_words + 1)
-
-    def seeds(rarities: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(rarities) - run + 1, F.lit(1)))
-        rarest = F.transform(starts, lambda start: F.array_min(F.slice(rarities, start, run)))
-        rare = F.filter(rarities, lambda one: one.occurrences <= most_occurrences)
-        return F.array_union(rare.gram, rarest.gram)
-
-    def gains(shared_places: Column) -> Column:
-        def gain(_: Column, place: Column) -> Column:
-            covered = F.exists(
-                shared_places, lambda at: place.between(at, at + policy.seed_words - 1)
-            )
-            return F.when(covered, 0).otherwise(MATCH)
-
-        masked = F.transform("words", gain)
-        has_enough_left = F.size(F.array_remove(masked, 0)) >= policy.min_words
-        return F.when(has_enough_left, masked).otherwise(
-            F.array_repeat(F.lit(MATCH), F.size("words"))
-        )
-
+    own = F.filter("all", lambda one: one.n_pieces <= F.col("most_pieces"))
+    shared_places = F.array_except("all.place", own.place)
     return pieces.join(listed, "piece").select(
         "piece",
         "item_id",
         "words",
-        with_value(own.rarity, seeds).alias("seeds"),
-        with_value(F.array_except("all.place", own.place), gains).alias("gains"),
+        with_value(own.rarity, lambda grams: policy.seeds(grams, docs.count())).alias("seeds"),
+        with_value(shared_places, lambda at: policy.gains(F.col("words"), at)).alias("gains"),
     )
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
     """``key, item_id``, the piece's scoring ``n_words``, and ``score, start_word, end_word``."""
     pairs = pairs.withColumn("n_words", F.size(F.array_remove("gains", 0)))
-    kept = ["key", "item_id", "n_words"]
+    kept, added = ["key", "item_id", "n_words"], ["score", "start_word", "end_word"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,9 +174,7 @@ def _aligned(pairs: DataFrame) -> DataFrame:
                 some = batch.slice(start, _PAIRS_PER_STEP)
                 scores, *edges = local_alignments(some["piece_words"], some["gains"], some["words"])
                 found = [scores, *(some["first_word"].to_numpy() + edge for edge in edges)]
-                yield pa.record_batch(
-                    some.select(kept).columns + found, [*kept, "score", "start_word", "end_word"]
-                )
+                yield pa.record_batch(some.select(kept).columns + found, kept + added)
 
-    added = "score bigint, start_word bigint, end_word bigint"
-    return pairs.mapInArrow(align, f"{pairs.select(kept).schema.toDDL()}, {added}")
+    fields = [pairs.select(kept).schema.toDDL(), *(f"{name} bigint" for name in added)]
+    return pairs.mapInArrow(align, ", ".join(fields))

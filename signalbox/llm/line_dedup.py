@@ -9,6 +9,7 @@ to meet their deletions; everything else works on a few numbers per line.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalbox.functions.evaluation import with_value
 from signalbox.llm.prefix_sums import block_bits, with_total_before
 from signalbox.llm.suffix_array import suffix_array
 from signalbox.llm.tables import document_key, packed
@@ -156,5 +157,4 @@ def _without_runs(text: Column, runs: Column) -> Column:
             F.transform(F.flatten(F.array_compact(gaps)), lambda at: lines[at]), "\n"
         )
 
-    # As the argument of a function, the text is split once rather than once per line.
-    return F.transform(F.array(F.split(text, "\n")), kept)[0]
+    return with_value(F.split(text, "\n"), kept)

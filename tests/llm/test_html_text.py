@@ -99,17 +99,11 @@ def test_no_order_of_tags_loses_or_repeats_text(tags):
     assert sorted(w for w in text.split() if "w" in w) == sorted(f"w{n}" for n in range(len(tags)))
 
 
-@pytest.mark.parametrize(
-    "unit", [
-        "<div>w",
-        "<ul><li>w",
-        "<table><td>w",
-        "<td colspan=999 rowspan=999>w",
-        "<b>w</i>",
-        "<tr><td>w<br>",
-        "&#" + "9" * 50 + " w",
-    ]
-)
+ENDLESSLY_NESTED = ["<div>w", "<ul><li>w", "<table><td>w", "<b>w</i>"]
+OVERSIZED = ["<td colspan=999 rowspan=999>w", "<tr><td>w<br>", f"&#{'9' * 50} w"]
+
+
+@pytest.mark.parametrize("unit", ENDLESSLY_NESTED + OVERSIZED)
 def test_hostile_pages_take_bounded_time_and_space(unit):
     start = time.process_time()
     _, text = page_text("<table><td>" + unit * 10_000)
