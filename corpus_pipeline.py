@@ -5,6 +5,8 @@ works on all that the stage before it kept. Every stage accepts nulls, repeated
 columns and empty tables, with the results that its operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written_out(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store the mix."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
+    run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
