@@ -99,9 +99,10 @@ def test_the_mix_repeats_and_leaves_out_documents_but_keeps_the_size(results):
     assert_clashing_columns_survive(mixed)
 
 
-def test_empty_tables(spark, data_dir, tmp_path):
+def test_empty_tables_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
     for name in ("documents", "labels", "benchmark"):
-        read_corpus_table(spark, data_dir, name).limit(0).write.parquet(
-            f"{tmp_path}/{name}.parquet"
-        )
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+        no_rows = read_corpus_table(spark, data_dir, name).limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/mix"])
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{tmp_path}/mix").isEmpty()
