@@ -28,9 +28,8 @@ def read_feed(spark: SparkSession, path: str, feed: str, id_field: str | None =
     listed = read_whole_files(spark, path).select(
         "file_id", F.posexplode_outer(F.coalesce(documents, refusal)).alias("doc_pos", "document")
     )
-    doc_id = F.col("document")[id_field] if id_field else F.concat_ws(
-        "-", F.md5("file_id"), "doc_pos"
-    )
+    by_place = F.concat_ws("-", F.md5("file_id"), "doc_pos")
+    doc_id = F.col("document")[id_field] if id_field else by_place
     return listed.dropna(subset="doc_pos").select(
         doc_id.alias("doc_id"), "document.date", f"document.{feed}"
     )
@@ -68,9 +67,7 @@ def feed_documents(files: DataFrame, feed: str) -> DataFrame:
     without documents gives one row of nulls, which has the file's ``body`` if it is unreadable.
     """
     return (
-        files.select(
-            "file_id", "body", evaluated_once(_typed_documents(feed, ["date"])).alias("all")
-        )
+        files.withColumn("all", evaluated_once(_typed_documents(feed, ["date"])))
         .withColumn("body", F.when(F.isnull("all"), F.col("body")))
         .select("file_id", "body", F.posexplode_outer("all").alias("doc_pos", "document"))
         .select("file_id", "body", "doc_pos", "document.*")
@@ -94,14 +91,13 @@ def _typed_documents(feed: str, text_fields: list[str]) -> Column:
         texts = (json_values.as_text(document[name]).alias(name) for name in text_fields)
         return F.struct(*texts, F.transform(items, typed_item).alias(feed))
 
-    declared = ", ".join(
-        [*(f"`{name}`: string" for name in text_fields), f"{feed}: {list_type(types)}"]
-    )
-    opened = F.transform(
-        _untyped_documents(), lambda one: json_values.fields(one, text_fields, [feed])
-    )
+    def opened(document: Column) -> Column:
+        return json_values.fields(document, text_fields, [feed])
+
+    declared = [*(f"`{name}`: string" for name in text_fields), f"{feed}: {list_type(types)}"]
     return F.coalesce(
-        json_values.parse_records(F.col("body"), declared), F.transform(opened, typed_document)
+        json_values.parse_records(F.col("body"), ", ".join(declared)),
+        F.transform(F.transform(_untyped_documents(), opened), typed_document),
     )
 
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``, empty ones aside: ``file_id`` (its path) and ``body``."""
+    text = F.col("value")
+    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("body")
+        F.col("_metadata.file_path").alias("file_id"), body.alias("body")
     )
 
 

@@ -35,31 +35,11 @@ def read_log_csv(
     and each file is read by one task. A stray quote could then swallow any number of good records,
     so it fails the job that reads it, as does any other bad record that spans lines.
     """
-    file_id = F.col("_metadata.file_path").alias("file_id")
-    if not multi_line:
-        line = F.col("value")
-        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return _parsed(
-            spark.read.text(path, lineSep="\n").select(file_id, line.alias("line")), zone
-        )
-
-    records = spark.read.csv(
-        path,
-        "user_id string, logs string, dt string, misfit string",
-        sep=";",
-        multiLine=True,
-        nullValue=_NO_TEXT,
-        columnNameOfCorruptRecord="misfit",
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
-    fields = F.array(*HEADER.split(";"))
-    line = F.coalesce("misfit", F.array_join(fields, ";", "")).alias("line")
-    fields = F.when(F.isnull("misfit"), fields).otherwise(F.array_append(fields, F.col("misfit")))
-    records = records.select(file_id, line, fields.alias("fields"))
-    spans_lines = F.isnotnull("reason") & F.btrim("line", F.lit("\r\n")).contains("\n")
-    refusal = F.raise_error(F.concat("file_id", F.lit(" has a bad record that spans lines")))
-    typed = _typed(records.where(F.col("line") != HEADER), zone)
-    return typed.withColumn("reason", F.when(spans_lines, refusal).otherwise(F.col("reason")))
+    if multi_line:
+        return _read_multi_line(spark, path, zone)
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return _parsed(spark.read.text(path, lineSep="\n").select(_file_id(), line.alias("line")), zone)
 
 
 def parse_log_files(files: DataFrame) -> DataFrame:
@@ -75,7 +55,7 @@ def parse_log_files(files: DataFrame) -> DataFrame:
 
 
 def write_log_csv(logs: DataFrame, path: str) -> None:
-    """Export logs to a new folder. ``read_log_csv`` gives them back unchanged."""
+    """Export logs to a new folder. ``read_log_csv`` with ``multi_line`` gives them back."""
     utc_clock = F.to_timestamp_ntz(F.lit("1970-01-01")) + F.unix_micros("dt") * F.expr(
         "INTERVAL 1 MICROSECOND"
     )
@@ -85,6 +65,31 @@ def write_log_csv(logs: DataFrame, path: str) -> None:
     )
 
 
+def _file_id() -> Column:
+    return F.col("_metadata.file_path").alias("file_id")
+
+
+def _read_multi_line(spark: SparkSession, path: str, zone: str | None) -> DataFrame:
+    records = spark.read.csv(
+        path,
+        "user_id string, logs string, dt string, misfit string",
+        sep=";",
+        multiLine=True,
+        nullValue=_NO_TEXT,
+        columnNameOfCorruptRecord="misfit",
+        unescapedQuoteHandling="RAISE_ERROR",
+    )
+    fields = F.array(*HEADER.split(";"))
+    line = F.coalesce("misfit", F.array_join(fields, ";", "")).alias("line")
+    # Spark pads or cuts a record of another length to three fields; a fourth marks it as bad.
+    fields = F.when(F.isnull("misfit"), fields).otherwise(F.array_append(fields, F.col("misfit")))
+    records = records.select(_file_id(), line, fields.alias("fields"))
+    spans_lines = F.isnotnull("reason") & F.btrim("line", F.lit("\r\n")).contains("\n")
+    refusal = F.raise_error(F.concat("file_id", F.lit(" has a bad record that spans lines")))
+    typed = _typed(records.where(F.col("line") != HEADER), zone)
+    return typed.withColumn("reason", F.when(spans_lines, refusal).otherwise(F.col("reason")))
+
+
 def _parsed(lines: DataFrame, zone: str | None) -> DataFrame:
     """Split and type each ``line``. Spark's CSV parser would carry state from row to row."""
     line = F.col("line")

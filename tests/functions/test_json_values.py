@@ -25,11 +25,8 @@ def test_only_one_whole_array_is_parsed(spark):
 
 def test_records_must_all_fit_their_type(spark):
     misfits = ['[{"a": [1, "2"]}]', '[{"a": [1.0]}]', '[{"a": 1}]', "[{}, null]", "[{}, 5]", "[[]]"]
-    found = evaluate(
-        spark, lambda text: json_values.parse_records(text, "a: array<int>"), [
-            '[{"a": [1]}]', *misfits
-        ]
-    )
+    texts = ['[{"a": [1]}]', *misfits]
+    found = evaluate(spark, lambda text: json_values.parse_records(text, "a: array<int>"), texts)
     assert found == [[{"a": [1]}]] + [None] * len(misfits)
 
 

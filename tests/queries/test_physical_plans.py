@@ -29,6 +29,7 @@ def plan_of(spark, data_dir, settings, small_cluster_limits):
         (logs.issue_cooccurrence, ["app_logs"]),
         (trips.critical_stations, ["trip_docs"]),
         (refunds.delay_refunds, ["booking_docs", "trip_docs"]),
+        (refunds.refund_report_changes, ["booking_docs", "trip_docs"]),
         (refunds.refund_audit, ["booking_docs", "trip_docs"]),
         (refunds.refund_overpayment, ["booking_docs", "trip_docs"]),
         (refunds.refund_policy_costs, ["booking_docs", "trip_docs"]),

@@ -27,7 +27,7 @@ def test_documents_without_ids_get_distinct_and_stable_ones(spark, tmp_path, set
 
     ids = trip_ids()
     assert len(set(ids)) == 8
-    (tmp_path / "nothing.json").write_text("[]")
+    (tmp_path / "nothing.json").write_text("[]", encoding="utf-8-sig")
     settings({"spark.sql.shuffle.partitions": "1"})
     assert trip_ids() == ids
 
