@@ -28,9 +28,11 @@ def both_feeds(spark: SparkSession, data_dir: str, where: Column | None = None)
     return feeds if where is None else [documents.where(where) for documents in feeds]
 
 
-def period_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per passenger and trip of the refund period."""
-    return journeys_between(*both_feeds(spark, data_dir), *REFUND_PERIOD, TRIP_ZONE)
+def period_journeys(
+    spark: SparkSession, data_dir: str, period: tuple[str, str] = REFUND_PERIOD
+) -> DataFrame:
+    """One row per passenger and trip of a period."""
+    return journeys_between(*both_feeds(spark, data_dir), *period, TRIP_ZONE)
 
 
 def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
