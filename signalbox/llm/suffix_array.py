@@ -8,17 +8,20 @@ number of suffixes known to be smaller, so it stays valid while later passes spl
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from signalbox.llm.prefix_sums import block_bits, with_total_before
 from signalbox.operators.joins import splittable_join
 from signalbox.sources.workspace import written_out
 
-_LOWEST = -(2**63)
+# A tie of up to this many suffixes is sorted by one task, at the cost of a single shuffle.
+MAX_TIE_ROWS = 2_000
 
 
-def suffix_array(symbols: DataFrame, symbol: Sequence[str]) -> DataFrame:
+def suffix_array(
+    symbols: DataFrame, symbol: Sequence[str], max_tie_rows: int = MAX_TIE_ROWS
+) -> DataFrame:
     """``pos, rank, lcp`` for each suffix whose first symbol occurs more than once.
 
     ``symbols`` is a stored table with one row per symbol of many sequences. ``seq`` names the
@@ -30,68 +33,87 @@ def suffix_array(symbols: DataFrame, symbol: Sequence[str]) -> DataFrame:
     ordered by ``pos``. ``lcp`` is the number of symbols shared with the suffix one place earlier.
     """
     bits = block_bits(symbols.count())
-    first_ranks = written_out(_ranks_by_first_symbol(symbols, symbol, bits), "ranks")
-    suffixes = first_ranks.withColumns(
-        {"shared": F.lit(0), "ahead": F.lit(None).cast("long"), "tied": F.lit(True)}
-    )
-    passes = []
-    while not passes or not suffixes.where("tied").isEmpty():
+    first_ranks, largest_tie = _stored(_ranks_by_first_symbol(symbols, symbol, bits))
+    suffixes, passes = first_ranks.selectExpr("*", "0 AS shared", "bigint(NULL) AS ahead"), []
+    while largest_tie > 1 or not passes:
         depth = 2 ** len(passes)
-        suffixes = written_out(_split_ties(_with_rank_ahead(suffixes, depth), depth, bits), "ranks")
-        passes.append(suffixes.where(~F.col("tied")).select("seq", "pos", "rank", "shared"))
+        tied = _with_rank_ahead(suffixes, depth)
+        split = _split_small_ties(tied.where(F.col("tie_size") <= max_tie_rows))
+        if largest_tie > max_tie_rows:
+            large = _split_large_ties(tied.where(F.col("tie_size") > max_tie_rows), bits)
+            split = split.unionByName(large)
+        suffixes, largest_tie = _stored(
+            split.selectExpr(
+                "seq",
+                "pos",
+                "rank + before AS rank",
+                f"if(before > 0, {depth}, shared) AS shared",
+                "ahead",
+                "count AS tie_size",
+            )
+        )
+        passes.append(suffixes.where("tie_size = 1").select("seq", "pos", "rank", "shared"))
     return _with_common_prefixes(reduce(DataFrame.union, passes), first_ranks)
 
 
+def _stored(suffixes: DataFrame) -> tuple[DataFrame, int]:
+    """The suffixes as a written table, and the size of their largest tie."""
+    sizes = Observation()
+    stored = written_out(suffixes.observe(sizes, F.max("tie_size").alias("largest")), "ranks")
+    return stored, sizes.get["largest"] or 0
+
+
 def _ranks_by_first_symbol(symbols: DataFrame, symbol: Sequence[str], bits: int) -> DataFrame:
-    repeated = symbols.groupBy(*symbol).count().where(F.col("count") > 1)
+    repeated = symbols.groupBy(*symbol).count().where("count > 1")
     block = F.shiftright(symbol[0], 64 - bits)
     ranks = with_total_before(repeated, F.col("count"), [], block, symbol)
-    return splittable_join(symbols, ranks, symbol).select("seq", "pos", F.col("before").alias("rank"))
+    ranked = splittable_join(symbols, ranks, symbol)
+    return ranked.selectExpr("seq", "pos", "before AS rank", "count AS tie_size")
 
 
 def _with_rank_ahead(suffixes: DataFrame, depth: int) -> DataFrame:
     """The suffixes tied on ``depth`` symbols, each with the rank ``ahead`` of what follows these.
 
     What follows either took part in the last pass, or was settled earlier; in that case the suffix
-    halfway to it looked it up in the last pass. Ranks never fall, so the higher one is current.
-    A suffix that ends here gets a value below all ranks that grows with its position.
+    halfway to it looked it up in the last pass. Both send a note. Ranks never fall, so the higher
+    one is current. A suffix that ends here gets a value below all ranks that grows with ``pos``.
     """
-
-    def note(distance: int, ahead: Column) -> Column:
-        return F.struct((F.col("pos") - distance).alias("to"), ahead.cast("long").alias("ahead"))
-
-    notes = F.array(note(0, F.lit(None)), note(depth, F.col("rank")), note(depth // 2, F.col("ahead")))
-    is_own = F.col("tied") & (F.col("to") == F.col("pos"))
-    own = ("seq", "rank", "shared")
+    notes = f"stack(3, pos, NULL, pos - {depth}, rank, pos - {depth // 2}, ahead) AS (target, note)"
+    own = ("seq", "rank", "shared", "tie_size")
     return (
-        suffixes.select("pos", "tied", *own, F.inline(notes))
-        .where(is_own | (F.col("ahead") >= 0))
-        .groupBy(F.col("to").alias("pos"))
+        suffixes.selectExpr("pos", *own, notes)
+        .where("if(target = pos, tie_size > 1, note >= 0)")
+        .groupBy("target")
         .agg(
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in own),
-            F.max("ahead").alias("ahead"),
+            *(F.expr(f"max(if(target = pos, {name}, NULL)) AS {name}") for name in own),
+            F.max("note").alias("note"),
         )
-        .where(F.col("rank").isNotNull())
-        .withColumn("ahead", F.coalesce("ahead", F.col("pos") + _LOWEST))
+        .where("rank IS NOT NULL")
+        .selectExpr("target AS pos", *own, f"coalesce(note, target - {2**63 - 1}) AS ahead")
     )
 
 
-def _split_ties(suffixes: DataFrame, depth: int, bits: int) -> DataFrame:
-    """Order each tie by the rank ahead. ``shared`` is the depth at which a rank last moved."""
-    groups = suffixes.groupBy("rank", "ahead").count()
-    groups = with_total_before(groups, F.col("count"), ["rank"], F.shiftright("ahead", bits), ["ahead"])
-    return splittable_join(suffixes, groups, ["rank", "ahead"]).select(
-        "seq",
-        "pos",
-        (F.col("rank") + F.col("before")).alias("rank"),
-        F.when(F.col("before") > 0, depth).otherwise(F.col("shared")).alias("shared"),
-        "ahead",
-        (F.col("count") > 1).alias("tied"),
+def _split_small_ties(suffixes: DataFrame) -> DataFrame:
+    """Add how many of a tie have a lower rank ahead (``before``) or the same one (``count``)."""
+    by_rank_ahead = Window.partitionBy("rank").orderBy("ahead")
+    return suffixes.withColumns(
+        {
+            "before": F.rank().over(by_rank_ahead) - 1,
+            "count": F.count("*").over(by_rank_ahead) - F.rank().over(by_rank_ahead) + 1,
+        }
     )
 
 
+def _split_large_ties(suffixes: DataFrame, bits: int) -> DataFrame:
+    """``_split_small_ties`` by an aggregation and a join, which spread one tie over many tasks."""
+    groups = suffixes.groupBy("rank", "ahead").count()
+    block = F.shiftright("ahead", bits)
+    groups = with_total_before(groups, F.col("count"), ["rank"], block, ["ahead"])
+    return splittable_join(suffixes, groups, ["rank", "ahead"])
+
+
 def _with_common_prefixes(suffixes: DataFrame, first_ranks: DataFrame) -> DataFrame:
-    """Add ``lcp``, which is at least ``shared`` and, unless zero, less than twice that.
+    """Add ``lcp``: from the depth ``shared``, at which a rank last moved, to below twice that.
 
     Where both neighbours' next suffixes are neighbours again, the two common prefixes stop at the
     same symbol. Only the last pair of such a chain is compared symbol by symbol, which bounds the
