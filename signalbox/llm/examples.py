@@ -1,7 +1,8 @@
-"""The bounded sample of labelled documents on which a classifier is fitted."""
+"""Fit a classifier on a bounded sample of labelled documents."""
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from signalbox.llm.sparse import SparseRows
 
 MAX_EXAMPLES = 10_000
 
-_SCHEMA = "draw bigint, text_hash bigint, labels array<double>, columns binary, values binary"
+Parameters = TypeVar("Parameters")
+
+_SCHEMA = "draw long, text_hash long, labels array<double>, columns array<int>, values array<float>"
 
 
 class Examples(NamedTuple):
@@ -24,20 +27,49 @@ class Examples(NamedTuple):
     text_hashes: np.ndarray
 
 
-def sample_examples(
+def fit_on_sample(
     docs: DataFrame,
     labels: DataFrame,
     label_columns: Sequence[str],
     featurise: Callable[[list[str]], SparseRows],
+    fit: Callable[[Examples], Parameters],
     max_examples: int = MAX_EXAMPLES,
-) -> Examples:
-    """The at most ``max_examples`` labelled documents whose ids hash lowest, in that order.
+) -> Parameters:
+    """``fit`` to the at most ``max_examples`` labelled documents whose ids hash lowest.
 
-    Texts are turned into features by the executors. A row with a null id, text or label is no
-    example. An id with several labels takes the highest, and one with several texts the greatest.
+    Many tasks turn the texts into features, and one fits them. Only the parameters are collected,
+    which must be plain values and arrays. A row with a null id, text or label is no example. An id
+    with several labels takes the highest, and one with several texts the greatest.
     """
+
+    def featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.drop_columns("text")
+            for features in map(featurise, text_groups(batch["text"])):
+                yield _with_entries(rest[: features.n_rows], features)
+                rest = rest[features.n_rows :]
+
+    def parameters(batches: Iterable[pa.RecordBatch]) -> Parameters:
+        return fit(_examples(list(batches), featurise([""]).n_columns, len(label_columns)))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"parameters": [pickle.dumps(parameters(batches))]})
+
+    results = (
+        _sample(docs.select("doc_id", "text"), labels, label_columns, max_examples)
+        .mapInArrow(featurised, _SCHEMA)
+        .repartition(1)
+        .sortWithinPartitions("draw")
+        .mapInArrow(fitted, "parameters binary")
+        .collect()
+    )
+    return pickle.loads(results[0].parameters) if results else parameters([])
+
+
+def _sample(
+    texts: DataFrame, labels: DataFrame, label_columns: Sequence[str], max_examples: int
+) -> DataFrame:
     values = F.array(*(F.max(name).cast("double") for name in label_columns))
-    texts = docs.select("doc_id", "text")
     chosen = (
         labels.select("doc_id", *label_columns)
         .dropna()
@@ -47,7 +79,7 @@ def sample_examples(
         .orderBy("draw", "doc_id")
         .limit(max_examples)
     )
-    sample = (
+    return (
         texts.dropna()
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("draw", "labels")
@@ -55,32 +87,27 @@ def sample_examples(
         .select("draw", F.xxhash64("text").alias("text_hash"), "labels", "text")
     )
 
-    def featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = batch.drop_columns("text")
-            for features in map(featurise, text_groups(batch["text"])):
-                yield _with_entries(rest[: features.n_rows], features)
-                rest = rest[features.n_rows :]
-
-    rows = sorted(sample.mapInArrow(featurised, _SCHEMA).collect(), key=lambda row: row.draw)
-    columns, values = (b"".join(row[name] for row in rows) for name in ("columns", "values"))
-    features = SparseRows(
-        len(rows),
-        featurise([""]).n_columns,
-        np.arange(len(rows), dtype=np.int32).repeat([len(row["columns"]) // 4 for row in rows]),
-        np.frombuffer(columns, "<i4"),
-        np.frombuffer(values, "<f4"),
-    )
-    targets = np.array([row.labels for row in rows]).reshape(len(rows), len(label_columns))
-    return Examples(features, targets, np.array([row.text_hash for row in rows], np.int64))
-
 
 def _with_entries(batch: pa.RecordBatch, features: SparseRows) -> pa.RecordBatch:
-    """Add each row's columns and values, as the bytes of two arrays."""
-    edges = np.searchsorted(features.rows, np.arange(1, features.n_rows))
-    entries = {"columns": features.columns.astype("<i4"), "values": features.values.astype("<f4")}
+    edges = np.searchsorted(features.rows, np.arange(features.n_rows + 1))
+    entries = {"columns": features.columns.astype(np.int32), "values": features.values}
     for name, flat in entries.items():
-        batch = batch.append_column(
-            name, pa.array(part.tobytes() for part in np.split(flat, edges))
-        )
+        batch = batch.append_column(name, pa.ListArray.from_arrays(edges, flat))
     return batch
+
+
+def _examples(batches: list[pa.RecordBatch], n_columns: int, n_labels: int) -> Examples:
+    def joined(arrays: Iterable[pa.Array], dtype: type) -> np.ndarray:
+        return np.concatenate([np.zeros(0, dtype), *arrays], dtype=dtype)
+
+    def flat(name: str, dtype: type) -> np.ndarray:
+        return joined((batch[name].flatten() for batch in batches), dtype)
+
+    lengths = joined((batch["columns"].value_lengths() for batch in batches), np.int32)
+    rows = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+    entries = rows, flat("columns", np.int32), flat("values", np.float32)
+    return Examples(
+        SparseRows(len(lengths), n_columns, *entries),
+        flat("labels", np.float64).reshape(-1, n_labels),
+        joined((batch["text_hash"] for batch in batches), np.int64),
+    )

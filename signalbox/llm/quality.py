@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.llm.batches import text_groups
-from signalbox.llm.examples import MAX_EXAMPLES, sample_examples
+from signalbox.llm.examples import MAX_EXAMPLES, Examples, fit_on_sample
 from signalbox.llm.sparse import SparseRows, cells, counted, minimise, most_correlated, sigmoid
 from signalbox.llm.tokens import ngrams, tokens
 
@@ -115,15 +115,20 @@ def fit_quality(
     """Fit to ``ratings`` (``doc_id, grade``) of ``docs`` by penalised maximum likelihood.
 
     Grades are numbers on a short scale, higher being better. The fit uses at most ``max_examples``
-    whole documents (see ``sample_examples``), and the ``max_features`` most telling features.
+    whole documents (see ``fit_on_sample``), and the ``max_features`` most telling features.
     """
-    examples = sample_examples(docs, ratings, ["grade"], quality_features, max_examples)
-    grades, levels = np.unique(examples.labels[:, 0], return_inverse=True)
-    if len(grades) < 2:
-        return QualityModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
-    columns = most_correlated(examples.features, levels, np.ones(len(levels), bool), max_features)
-    weights, thresholds = fit_cumulative_link(examples.features.only(columns), levels, ridge)
-    return QualityModel(grades, thresholds, columns, weights)
+
+    def fit(examples: Examples) -> tuple[np.ndarray, ...]:
+        grades, levels = np.unique(examples.labels[:, 0], return_inverse=True)
+        if len(grades) < 2:
+            return grades, np.zeros(0), np.zeros(0, int), np.zeros(0)
+        all_rows = np.ones(len(levels), bool)
+        columns = most_correlated(examples.features, levels, all_rows, max_features)
+        weights, thresholds = fit_cumulative_link(examples.features.only(columns), levels, ridge)
+        return grades, thresholds, columns, weights
+
+    parameters = fit_on_sample(docs, ratings, ["grade"], quality_features, fit, max_examples)
+    return QualityModel(*parameters)
 
 
 def fit_cumulative_link(

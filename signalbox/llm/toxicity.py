@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.llm.batches import text_groups
-from signalbox.llm.examples import MAX_EXAMPLES, sample_examples
+from signalbox.llm.examples import MAX_EXAMPLES, Examples, fit_on_sample
 from signalbox.llm.sparse import SparseRows, cells, counted, minimise, most_correlated, sigmoid
 from signalbox.llm.tokens import tokens
 
@@ -95,21 +95,25 @@ def fit_toxicity(
     """Fit a chain to ``labels`` (``doc_id`` and a 0/1 column per category) of ``docs``.
 
     Put general categories first. The fit uses at most ``max_examples`` whole documents (see
-    ``sample_examples``), and per model the ``max_features`` most telling words. Copies of a text
+    ``fit_on_sample``), and per model the ``max_features`` most telling words. Copies of a text
     share a fold. A category without a positive example always gets probability 0.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs at least one category and two folds")
-    words, targets, text_hashes = sample_examples(
-        docs, labels, categories, word_features, max_examples
-    )
-    links, earlier = {}, np.zeros((words.n_rows, 0))
-    for name, target in zip(categories, targets.T > 0):
-        fitter = LinkFitter(words, earlier, target, max_features, lasso)
-        links[name] = fitter.fit(np.ones(words.n_rows, bool))
-        if len(links) < len(categories):
-            earlier = np.column_stack([earlier, fitter.out_of_fold(text_hashes % folds)])
-    return ToxicityChain(links)
+
+    def fit(examples: Examples) -> list[dict]:
+        words, links = examples.features, []
+        earlier = np.zeros((words.n_rows, 0))
+        for target in examples.labels.T > 0:
+            fitter = LinkFitter(words, earlier, target, max_features, lasso)
+            links.append(vars(fitter.fit(np.ones(words.n_rows, bool))))
+            if len(links) < len(categories):
+                unseen = fitter.out_of_fold(examples.text_hashes % folds)
+                earlier = np.column_stack([earlier, unseen])
+        return links
+
+    fitted = fit_on_sample(docs, labels, categories, word_features, fit, max_examples)
+    return ToxicityChain({name: Link(**link) for name, link in zip(categories, fitted)})
 
 
 @dataclass(frozen=True)

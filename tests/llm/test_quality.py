@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.llm.examples import sample_examples
+from signalbox.llm.examples import fit_on_sample
 from signalbox.llm.quality import fit_cumulative_link, fit_quality, quality_features
 from signalbox.llm.queries import quality_ratings
 from signalbox.llm.tables import read_corpus_table
@@ -95,7 +95,12 @@ def test_fewer_than_two_grades(spark, ratings, expected):
 def test_the_sample_is_bounded_and_has_one_example_per_complete_id(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (None, "c"), (3, "d"), (4, "")])
     ratings = table(spark, RATINGS, [(1, 1), (1, 2), (2, 5), (None, 5), (3, None), (4, 0), (9, 5)])
-    examples = sample_examples(docs, ratings, ["grade"], quality_features)
-    assert sorted(examples.labels[:, 0]) == [0, 2]
-    bounded = sample_examples(docs, ratings.where("doc_id != 2"), ["grade"], quality_features, 1)
-    assert len(bounded.labels) == 1
+
+    def grades(some_ratings, bound):
+        def sampled(examples):
+            return sorted(examples.labels[:, 0])
+
+        return fit_on_sample(docs, some_ratings, ["grade"], quality_features, sampled, bound)
+
+    assert grades(ratings, 10) == [0, 2]
+    assert len(grades(ratings.where("doc_id != 2"), 1)) == 1
