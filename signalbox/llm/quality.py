@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from signalbox.llm.batches import text_groups
 from signalbox.llm.examples import MAX_EXAMPLES, Examples, fit_on_sample
 from signalbox.llm.sparse import SparseRows, cells, counted, minimise, most_correlated, sigmoid
-from signalbox.llm.tokens import ngrams, tokens
+from signalbox.llm.tokens import Tokens, ngrams, token_steps
 
 FEATURE_BITS = 20
 
@@ -32,22 +32,24 @@ def quality_features(texts: list[str]) -> SparseRows:
     Square roots of the shares make every row of length 1, so a text is judged by its style, not its
     size.
     """
-    found = tokens(texts)
-    shapes = found.shapes.copy()
+    counts = counted(map(_style_cells, token_steps(texts)), len(texts), FEATURE_BITS)
+    return counts.with_values(np.sqrt(counts.values)).normalised()
+
+
+def _style_cells(found: Tokens) -> np.ndarray:
+    rows, hashes, stems, shapes = found
     for back in (1, 2):
-        same = (found.hashes[back:] == found.hashes[:-back]) & (
-            found.rows[back:] == found.rows[:-back]
-        )
+        same = (hashes[back:] == hashes[:-back]) & (rows[back:] == rows[:-back])
         shapes[back:][same] |= _REPEATED
-    pairs, whole = ngrams(shapes, found.rows, 2)
-    families = [
-        cells(found.rows, found.hashes, FEATURE_BITS),
-        cells(found.rows, found.stems, FEATURE_BITS)[found.stems != found.hashes],
-        cells(found.rows, shapes, FEATURE_BITS),
-        cells(found.rows[: len(pairs)], pairs, FEATURE_BITS)[whole],
-    ]
-    counts = counted([np.concatenate(families)], len(texts), FEATURE_BITS)
-    return counts.with_values(np.sqrt(counts.values)).normalised()
+    pairs, in_one_text = ngrams(shapes, rows, 2)
+    return np.concatenate(
+        [
+            cells(rows, hashes, FEATURE_BITS),
+            cells(rows, stems, FEATURE_BITS)[stems != hashes],
+            cells(rows, shapes, FEATURE_BITS),
+            cells(rows[: len(pairs)], pairs, FEATURE_BITS)[in_one_text],
+        ]
+    )
 
 
 @dataclass(frozen=True)

@@ -39,7 +39,9 @@ def characters(texts: list[str]) -> Iterator[Characters]:
     """Every character's lower-case code point, kind and text, a bounded number at a time."""
     rows, parts = zip(*((row, piece) for row, text in enumerate(texts) for piece in pieces(text)))
     sizes = np.array([len(part) + 2 for part in parts])
-    for step in steps(sizes, STEP_CHARS):
+    # A step ends wherever a text is cut, so that a text's steps never depend on its neighbours.
+    is_cut = np.diff(rows, append=-1) == 0
+    for step in steps(np.where(is_cut, STEP_CHARS, sizes), STEP_CHARS):
         joined = "".join(f" {part} " for part in parts[step])
         codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.intp)
         present = np.flatnonzero(np.bincount(codes))
@@ -51,14 +53,18 @@ def characters(texts: list[str]) -> Iterator[Characters]:
         )
 
 
-def tokens(texts: list[str], words_only: bool = False) -> Tokens:
-    """The tokens of the texts, whatever their case.
+def token_steps(texts: list[str], words_only: bool = False) -> Iterator[Tokens]:
+    """The tokens of the texts, whatever their case, a bounded number at a time.
 
     A word is a run of letters and digits, or one ideograph or kana. Unless ``words_only``, each
     line break, punctuation mark and symbol is a token too.
     """
-    parts = [_tokens(step, words_only) for step in characters(texts)]
-    return Tokens(*map(np.concatenate, zip(*parts)))
+    return (_tokens(step, words_only) for step in characters(texts))
+
+
+def tokens(texts: list[str], words_only: bool = False) -> Tokens:
+    """All ``token_steps`` together."""
+    return Tokens(*map(np.concatenate, zip(*token_steps(texts, words_only))))
 
 
 def ngrams(values: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from signalbox.llm.batches import text_groups
 from signalbox.llm.examples import MAX_EXAMPLES, Examples, fit_on_sample
 from signalbox.llm.sparse import SparseRows, cells, counted, minimise, most_correlated, sigmoid
-from signalbox.llm.tokens import tokens
+from signalbox.llm.tokens import Tokens, token_steps
 
 FEATURE_BITS = 20
 
@@ -28,10 +28,12 @@ _PRIOR_COUNT = 4
 
 def word_features(texts: list[str]) -> SparseRows:
     """Hashed, damped counts of words and stems. An insult weighs the same in any length of text."""
-    found = tokens(texts, words_only=True)
-    words = cells(found.rows, found.hashes, FEATURE_BITS)
-    stems = cells(found.rows, found.stems, FEATURE_BITS)[found.stems != found.hashes]
-    counts = counted([np.concatenate([words, stems])], len(texts), FEATURE_BITS)
+
+    def word_cells(found: Tokens) -> np.ndarray:
+        stems = cells(found.rows, found.stems, FEATURE_BITS)[found.stems != found.hashes]
+        return np.concatenate([cells(found.rows, found.hashes, FEATURE_BITS), stems])
+
+    counts = counted(map(word_cells, token_steps(texts, words_only=True)), len(texts), FEATURE_BITS)
     return counts.with_values(1 + np.log(counts.values))
 
 

@@ -42,6 +42,13 @@ def test_the_fit_recovers_the_model_that_drew_the_grades():
     assert np.allclose(fitted, [weights, thresholds], atol=0.07)
 
 
+def test_a_texts_features_do_not_depend_on_its_neighbours():
+    long = f"a {'x' * 200_000} {prose(1, 60_000)}"
+    alone, among = quality_features([long]), quality_features([prose(2, 9_000), long, "z"])
+    assert np.array_equal(alone.columns, among.columns[among.rows == 1])
+    assert np.array_equal(alone.values, among.values[among.rows == 1])
+
+
 def test_unseen_texts_get_their_grades_and_tail_probabilities_fall(spark, model):
     docs = documents(spark, [(n, graded_text(n)) for n in range(200, 280)])
     lenient, strict = (
