@@ -151,19 +151,22 @@ def _table_lines(table: Element) -> list[str]:
 
     rows = [parts(row, CELLS) for group in parts(table, ROW_GROUPS) for row in parts(group, {"tr"})]
     grid = _placed(rows)
-    starts, lines = _column_starts(grid), _lines(outside)
-    for cells in grid:
-        height = max((len(cell.lines) for cell in cells), default=0)
-        pieces, widths = [[] for _ in range(height)], [0] * height
-        for cell in cells:
-            for number, text in enumerate(cell.lines):
-                padding = max(
-                    starts[cell.column] - widths[number], _COLUMN_GAP if widths[number] else 0
-                )
-                pieces[number].append(" " * padding + text)
-                widths[number] += padding + len(text)
-        lines += ["".join(line).rstrip(" ") for line in pieces]
-    return lines
+    starts = _column_starts(grid)
+    return _lines(outside) + [line for cells in grid for line in _row_lines(cells, starts)]
+
+
+def _row_lines(cells: list[_Cell], starts: list[int]) -> list[str]:
+    """The lines of the cells side by side. Indentation from inner tables counts as padding."""
+    height = max((len(cell.lines) for cell in cells), default=0)
+    pieces, widths = [[] for _ in range(height)], [0] * height
+    for cell in cells:
+        for number, text in enumerate(cell.lines):
+            indent = len(text) - len(text.lstrip(" "))
+            start = min(starts[cell.column], MAX_TABLE_WIDTH - indent)
+            padding = max(start - widths[number], _COLUMN_GAP if widths[number] else 0)
+            pieces[number].append(" " * padding + text)
+            widths[number] += padding + len(text)
+    return ["".join(line).rstrip(" ") for line in pieces]
 
 
 def _placed(rows: list[list[Element]]) -> list[list[_Cell]]:

@@ -27,7 +27,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN_TEXT = frozenset("iframe noembed noframes noscript script style title".split())
 _UNSEEN = _UNSEEN_TEXT.union("audio canvas datalist desc metadata rp template video".split())
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
-_SCOPES = CELLS | {"caption", "object", "table", "template"}
+_TABLE_SCOPES = frozenset("table template".split())
+_SCOPES = CELLS | _TABLE_SCOPES | {"caption", "object"}
 _FOREIGN = ("math", "svg")
 _WRAPPERS = frozenset("body colgroup head html".split())
 
@@ -37,12 +38,12 @@ _IMPLIED_ENDS = {
     "li": ({"li"}, LISTS | _SCOPES),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup"}, {"select"}),
-    "tr": ({"tr", "caption"}, {"table"}),
+    "tr": ({"tr", "caption"}, _TABLE_SCOPES),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"} | _SCOPES)),
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, {"ruby"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS - HEADINGS)),
-    **dict.fromkeys(CELLS, (CELLS | {"caption"}, {"table"})),
-    **dict.fromkeys(ROW_GROUPS | {"caption"}, (ROW_GROUPS | {"caption"}, {"table"})),
+    **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPES)),
+    **dict.fromkeys(ROW_GROUPS | {"caption"}, (ROW_GROUPS | {"caption"}, _TABLE_SCOPES)),
 }
 
 _MARKUP = re.compile(
@@ -139,12 +140,12 @@ class _TreeBuilder:
             self._close({"p"}, _SCOPES)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if tag == "tr" and self._innermost(ROW_GROUPS) < self._innermost({"table"}):
+        if tag == "tr" and self._innermost(ROW_GROUPS) < self._innermost(_TABLE_SCOPES):
             self.start("tbody")
-        if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
+        if tag in CELLS and self._innermost({"tr"}) < self._innermost(_TABLE_SCOPES):
             self.start("tr")
         if tag in TABLE_PARTS:
-            self._pop_to(self._innermost(ROW_GROUPS | {"table", "tr"}) + 1)
+            self._pop_to(self._innermost(ROW_GROUPS | _TABLE_SCOPES | {"tr"}) + 1)
         self._push(Element(tag, _attributes(attributes) if attributes else {}))
         closes_itself = attributes.endswith("/") and (
             tag in _RAW_TEXT_ENDS or self._innermost(_FOREIGN)
@@ -160,7 +161,7 @@ class _TreeBuilder:
         elif tag == "br":
             self.start(tag)
         elif tag == "table" or tag in TABLE_PARTS:
-            self._close({tag}, {"table"})
+            self._close({tag}, _TABLE_SCOPES)
         elif tag in BLOCKS:
             if not self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES) and tag == "p":
                 self.start(tag)

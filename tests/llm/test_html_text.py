@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from signalbox.llm.html_layout import MAX_TABLE_WIDTH
 from signalbox.llm.html_text import extract_text, page_text
 from signalbox.llm.queries import page_texts
 from signalbox.llm.tables import read_corpus_table
@@ -52,6 +53,7 @@ VISIBILITY = {
     "<style>.ad{display:none}</style><p class=ad style='display:block'>a": "a",
     "<span hidden><div>x</span></div>a": "a",
     "<a title='1 > 0' href=x/>a</a><svg><title>x</title><path/></svg><img alt=x>b": "ab",
+    "<table><tr><td>a<template><tr><td>x</template></table>": "a",
     "a<script>x": "a",
     "a<a href='x": "a",
     "a<!-- x": "a",
@@ -111,6 +113,11 @@ def test_hostile_pages_take_bounded_time_and_space(unit):
     assert time.process_time() - start < 10
 
 
+def test_nested_tables_do_not_multiply_their_padding():
+    _, text = page_text(("<table>" + f"<td>{'x' * 80}" * 5 + "<td>") * 20 + "w<br>" * 100)
+    assert max(map(len, text.split("\n")[1:])) <= MAX_TABLE_WIDTH + 1
+
+
 def test_the_sample_pages_keep_all_their_text(spark, data_dir):
     pages = read_corpus_table(spark, data_dir, "pages").where(F.col("html").endswith(">"))
     both = page_texts(spark, data_dir).join(pages, "page_id").collect()
