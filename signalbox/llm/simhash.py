@@ -68,7 +68,9 @@ def drop_near_duplicates(
     """
     _, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
     kept = groups.select(F.col("first").alias("key"))
-    return packed(docs).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    # Stored keys have nullable fields. Were the join to cast for that, it would shuffle again.
+    rows = packed(docs).withColumn("key", F.col("key").cast(kept.schema["key"].dataType))
+    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def _fingerprints_and_groups(
