@@ -22,7 +22,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the later copies of runs of lines, and drop the documents that this leaves blank."""
-    cut = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    without_text = F.struct("*").withField("text", F.lit("")).alias("document")
+    cut = line_dedup.dedup_lines(docs.select("doc_id", "text", without_text))
     untouched = F.col("removed_lines") == 0
     n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
