@@ -1,7 +1,6 @@
 """What the ingest jobs put in quarantine. The damaged files are made up for the tests."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -49,13 +48,11 @@ def test_a_document_of_over_128_mebibytes_is_read_whole(spark, tmp_path):
     files = read_whole_files(spark, str(tmp_path / "large.json")).withColumn("feed", F.lit("users"))
     output_dir = str(tmp_path / "output")
 
-    # One file is one task, so the four jobs run side by side.
-    with ThreadPoolExecutor() as pool:
-        bookings = pool.submit(ingest.ingest_booking_files, files, output_dir)
-        trips = pool.submit(ingest.ingest_trip_files, files, output_dir, ZONE)
-        statuses = pool.submit(ingest.check_feed_files, files, output_dir)
-        names = discover_schema(parse_feed_files(files)).where("path = 'users[].full_name'")
-    assert_rows(bookings.result().accepted.groupBy(F.length("full_name")).count(), [(2**20, 130)])
-    assert trips.result().accepted.count() == 1
-    assert_rows(statuses.result().accepted.select("status", "n_items"), [("ok", 130)])
+    # Each job needs many times the file's size in memory, so they run one after the other.
+    bookings = ingest.ingest_booking_files(files, output_dir).accepted
+    assert_rows(bookings.groupBy(F.length("full_name")).count(), [(2**20, 130)])
+    assert ingest.ingest_trip_files(files, output_dir, ZONE).accepted.count() == 1
+    statuses = ingest.check_feed_files(files, output_dir).accepted
+    assert_rows(statuses.select("status", "n_items"), [("ok", 130)])
+    names = discover_schema(parse_feed_files(files)).where("path = 'users[].full_name'")
     assert_rows(names.select("json_type", "n_values"), [("string", 130)])
