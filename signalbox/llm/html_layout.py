@@ -2,8 +2,10 @@
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from typing import NamedTuple
 
+from signalbox.llm.html_markers import LIST_STYLES, LIST_TYPES, marker
 from signalbox.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 
 # Limits on padding, so that no page can blow up its text. Text itself is never cut.
@@ -13,6 +15,8 @@ MAX_SPAN = 64
 
 _SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _OWN_LINE = BLOCKS | {"optgroup", "option", "textarea"}
+_BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row"}
+_INLINE_DISPLAYS = {"inline", "inline-block", "inline-flex", "inline-grid", "table-cell"}
 _INDENTED = {"blockquote", "dd"}
 _COLUMN_GAP = 2
 _NO_BREAK_SPACE = "\xa0"
@@ -57,6 +61,15 @@ class _Flow:
         return self.lines
 
 
+@dataclass
+class _Numbering:
+    """The style of the enclosing list, the number of its next item, and the step after that."""
+
+    style: str = "disc"
+    number: int = 1
+    step: int = 1
+
+
 class _Cell(NamedTuple):
     column: int
     end_column: int
@@ -77,12 +90,11 @@ def collapsed(text: str) -> str:
 
 def _lines(element: Element, in_list: bool = False) -> list[str]:
     flow = _Flow(in_list)
-    _lay_out_children(element, flow, None)
+    _lay_out_children(element, flow, _Numbering())
     return flow.finish()
 
 
-def _lay_out_children(parent: Element, flow: _Flow, numbering: list[int] | None) -> None:
-    """``numbering`` holds the next number and the step of the enclosing ordered list, if any."""
+def _lay_out_children(parent: Element, flow: _Flow, numbering: _Numbering) -> None:
     for child in parent.children:
         if isinstance(child, str) and parent.preformatted:
             flow.add_preformatted(child)
@@ -90,13 +102,25 @@ def _lay_out_children(parent: Element, flow: _Flow, numbering: list[int] | None)
             flow.parts.append(child)
         elif child.tag == "br":
             flow.end_line(even_if_empty=True)
-        elif child.tag in _OWN_LINE:
+        elif _is_block(child):
             _lay_out_block(child, flow, numbering)
+        elif child.tag in _OWN_LINE:
+            # Blocks that are styled to stand side by side are kept apart by their margins.
+            flow.parts.append(" ")
+            _lay_out_children(child, flow, _numbering_inside(child, numbering))
+            flow.parts.append(" ")
         else:
             _lay_out_children(child, flow, numbering)
 
 
-def _lay_out_block(block: Element, flow: _Flow, numbering: list[int] | None) -> None:
+def _is_block(element: Element) -> bool:
+    display = element.style.get("display")
+    if element.tag in _OWN_LINE:
+        return element.tag == "table" or display not in _INLINE_DISPLAYS
+    return display in _BLOCK_DISPLAYS
+
+
+def _lay_out_block(block: Element, flow: _Flow, numbering: _Numbering) -> None:
     spaced = block.tag in _SPACED or (block.tag in LISTS and not flow.in_list)
     flow.end_block(spaced)
     if block.tag == "table":
@@ -106,24 +130,29 @@ def _lay_out_block(block: Element, flow: _Flow, numbering: list[int] | None) ->
     elif block.tag in _INDENTED:
         flow.add(_behind("  ", _lines(block, flow.in_list)))
     else:
-        _lay_out_children(block, flow, _numbering(block) if block.tag in LISTS else numbering)
+        _lay_out_children(block, flow, _numbering_inside(block, numbering))
     flow.end_block(spaced)
 
 
-def _numbering(items: Element) -> list[int] | None:
-    if items.tag != "ol":
-        return None
-    if "reversed" in items.attributes:
-        return [_number(items, "start", len(_children(items, {"li"}))), -1]
-    return [_number(items, "start", 1), 1]
+def _numbering_inside(element: Element, outside: _Numbering) -> _Numbering:
+    if element.tag not in LISTS:
+        return outside
+    style = _list_style(element, "decimal" if element.tag == "ol" else "disc")
+    if "reversed" in element.attributes:
+        return _Numbering(style, _number(element, "start", len(_children(element, {"li"}))), -1)
+    return _Numbering(style, _number(element, "start", 1))
+
+
+def _list_style(element: Element, default: str) -> str:
+    declared = element.style.get("list-style-type", "").split()
+    by_attribute = LIST_TYPES.get(element.attributes.get("type"), default)
+    return next((word for word in declared if word in LIST_STYLES), by_attribute)
 
 
-def _marker(item: Element, numbering: list[int] | None) -> str:
-    if numbering is None:
-        return "- "
-    number = _number(item, "value", numbering[0])
-    numbering[0] = number + numbering[1]
-    return f"{number}. "
+def _marker(item: Element, numbering: _Numbering) -> str:
+    number = _number(item, "value", numbering.number)
+    numbering.number = number + numbering.step
+    return marker(_list_style(item, numbering.style), number)
 
 
 def _behind(marker: str, lines: list[str]) -> list[str]:

@@ -15,9 +15,9 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """``pages`` with ``title`` and ``text``, which replace input columns of these names.
 
     Blocks get their own lines, with a blank line around paragraphs, headings, lists and tables.
-    List items get bullets or numbers and are indented by depth, table cells are padded into
-    columns, and preformatted text keeps its white space. Navigation and footers are visible, so
-    they stay.
+    List items get the bullets, numbers or letters of their style and are indented by depth, table
+    cells are padded into columns, and preformatted text keeps its white space. ``display`` can make
+    a block of an inline element, and the reverse. Navigation and footers are visible, so they stay.
 
     Left out are scripts, styles, comments, templates and fallback content, and what is hidden by
     the ``hidden`` attribute or by ``display`` or ``visibility``, inline or in a style element's

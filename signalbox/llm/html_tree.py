@@ -9,6 +9,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
+from signalbox.llm.html_style import StyleRules
+
 # Content nested deeper than this joins its ancestor at this depth.
 MAX_DEPTH = 128
 
@@ -57,23 +59,22 @@ _RAW_TEXT_ENDS = {
     for tag in _UNSEEN_TEXT | {"textarea", "xmp"}
 }
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,}+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 class Element:
-    """An element and its visible ``children``, which are elements and texts."""
+    """An element, its declared ``style``, and its visible ``children``: elements and texts."""
 
-    __slots__ = ("tag", "attributes", "children", "displayed", "visible", "preformatted")
+    __slots__ = ("tag", "attributes", "style", "children", "displayed", "visible", "preformatted")
 
     def __init__(self, tag: str, attributes: dict[str, str]):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.style, self.children = tag, attributes, {}, []
         self.displayed, self.visible, self.preformatted = True, True, False
 
 
 def parse(html: str) -> tuple[Element, str | None]:
     """The root of the visible content, and the text of the page's title if it has one."""
     tokens = list(_tokens(html.lstrip("\ufeff").replace("\r\n", "\n").replace("\0", "")))
-    builder = _TreeBuilder(_style_rules(text for tag, _, _, text in tokens if tag == "style"))
+    builder = _TreeBuilder(StyleRules(text for tag, _, _, text in tokens if tag == "style"))
     for tag, ended_tag, attributes, text in tokens:
         if ended_tag:
             builder.end(ended_tag)
@@ -104,32 +105,10 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in reversed(found)}
 
 
-def _declarations(style: str) -> dict[str, str]:
-    pairs = (declaration.partition(":") for declaration in style.lower().split(";"))
-    return {
-        name.strip(): value.partition("!")[0].strip()
-        for name, _, value in pairs
-        if name.strip() in ("display", "visibility", "white-space")
-    }
-
-
-def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
-    """The declarations of each selector, outside of conditional groups such as ``@media``."""
-    rules = {}
-    for sheet in sheets:
-        parts, depth = re.split("([{}])", _CSS_COMMENT.sub("", sheet)), 0
-        for before, brace, after in zip(parts[::2], parts[1::2], parts[2::2]):
-            if brace == "{" and depth == 0 and (declared := _declarations(after)):
-                for selector in before.rpartition(";")[2].split(","):
-                    rules.setdefault(selector.strip(), {}).update(declared)
-            depth = depth + 1 if brace == "{" else max(0, depth - 1)
-    return rules
-
-
 class _TreeBuilder:
     """The stack of open elements, and each tag's places in it for look-ups in constant time."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
+    def __init__(self, rules: StyleRules):
         self.rules, self.title = rules, None
         self.open, self.places = [Element("body", {})], defaultdict(list)
 
@@ -224,14 +203,8 @@ class _TreeBuilder:
             element.children.append(Element("div", {}))
 
     def _apply_style(self, element: Element, parent: Element) -> None:
-        tag, attributes, style = element.tag, element.attributes, {}
-        if self.rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            qualified = [tag + name for name in classes]
-            for selector in (tag, *classes, *qualified, f"#{attributes.get('id', '')}"):
-                style.update(self.rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
+        tag, attributes = element.tag, element.attributes
+        element.style = style = self.rules.style_of(tag, attributes)
         closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         display = style.get("display", "none" if closed else "")
         element.displayed = parent.displayed and tag not in _UNSEEN and display != "none"

@@ -26,6 +26,15 @@ LAYOUTS = {
     "<ul><li>a<ul><li>b<br>c<li>d</ul><li>e</ul>f": "- a\n  - b\n    c\n  - d\n- e\n\nf",
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value='20'>d</ol>": "9. a\n10. b\n    c\n20. d",
     "<ol reversed><li>a<li>b</ol>": "2. a\n1. b",
+    "<ol type=a start=26><li>x<li>y<li type=I value=1994>z<li value=0>w": (
+        "z. x\naa. y\nMCMXCIV. z\n0. w"
+    ),
+    "<ol type=a style='list-style: inside lower-roman'><li>a<ul><li>b</ul><li>c": (
+        "i. a\n   - b\nii. c"
+    ),
+    "<ul style='list-style-type:none'><li>a<li>b": "a\nb",
+    "<style>li{display:inline-block}</style><ul><li>Home<li>Fares</ul>a": "Home Fares\n\na",
+    "a<span style='display:block'>b</span>c<i style='display:inline'>d</i>": "a\nb\ncd",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>": (
         "term\n  meaning\nnext\n\n  said"
     ),
@@ -51,6 +60,11 @@ VISIBILITY = {
     "<p class='k ad'>x<p id=m>x<p>a<style>.ad, #m {display: none}": "a",
     "<style>@media print {.s {display: none}}</style><p class=s>a": "a",
     "<style>.ad{display:none}</style><p class=ad style='display:block'>a": "a",
+    "<style>.off{display:none} .on{display:block}</style><p class='on off'>a": "a",
+    "<style>.on{display:block} .off{display:none}</style><p class='off on'>x<p>a": "a",
+    "<style>p#m{display:block} #m, p.k{display:none}</style><p id=m class=k>a<p class=k>x": "a",
+    "<style>p{display:none!important} p{display:block}</style>a<p style='display:block'>x": "a",
+    "<p style='display:none; /* shown */ display:block'>a": "a",
     "<span hidden><div>x</span></div>a": "a",
     "<a title='1 > 0' href=x/>a</a><svg><title>x</title><path/></svg><img alt=x>b": "ab",
     "<table><tr><td>a<template><tr><td>x</template></table>": "a",
@@ -89,6 +103,8 @@ def test_pages_read_as_in_a_browser(html, text):
 
 
 TAGS = "a b br caption dd div h1 li ol option p pre table tbody td tr ul".split()
+TAGS += [f"{tag} style=display:inline" for tag in ("li", "ol", "table", "td")]
+TAGS += ["b style=display:block"]
 
 
 @given(
@@ -113,6 +129,14 @@ def test_hostile_pages_take_bounded_time_and_space(unit):
     assert time.process_time() - start < 10
 
 
+def test_a_huge_style_sheet_takes_bounded_time():
+    selectors = ",".join(f".c{number}" for number in range(10_000))
+    sheet = f"{selectors}{{{'display:none;' * 10_000}}}" + ".c1{display:block}" * 10_000
+    start = time.process_time()
+    _, text = page_text(f"<style>{sheet}</style>" + "<p class=c1>w<p class=c2>x" * 10_000)
+    assert text.split() == ["w"] * 10_000 and time.process_time() - start < 10
+
+
 def test_nested_tables_do_not_multiply_their_padding():
     _, text = page_text(("<table>" + f"<td>{'x' * 80}" * 5 + "<td>") * 20 + "w<br>" * 100)
     assert max(map(len, text.split("\n")[1:])) <= MAX_TABLE_WIDTH + 1
