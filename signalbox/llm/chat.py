@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from signalbox.llm.chat_template import ChatTemplate, parse_turns
 from signalbox.llm.prefix_sums import with_total_before
 from signalbox.operators.joins import splittable_join
+from signalbox.operators.ranking import sorted_ranges
 from signalbox.sources.workspace import written_out
 
 PART_BYTES = 2**20
 
 _MARKER_BYTES = 24
-_TURNS_PER_BLOCK = 2**12
 _DIGESTS_PER_BATCH = 2**12
 _DIGEST = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -52,9 +52,8 @@ def format_chats(
 
     @F.arrow_udf("struct<input_ids: array<int>, loss_mask: array<boolean>>")
     def assembled(parts: pa.Array) -> pa.Array:
-        in_order = ([(entry["role"], entry["text"]) for entry in part.as_py()] for part in parts)
         ids, masks = zip(
-            *(template.assemble(part, trained_roles, train_on_end) for part in in_order)
+            *(template.assemble(_turns(part), trained_roles, train_on_end) for part in parts)
         )
         return pa.StructArray.from_arrays(
             [pa.array(ids), pa.array(masks)], ["input_ids", "loss_mask"]
@@ -63,7 +62,7 @@ def format_chats(
     return (
         _with_parts(rows, part_bytes)
         .groupBy("chat", "is_split", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("entry.*", "copies"))).alias("entries"))
         .withColumn("tokens", assembled("entries"))
         .select("chat.conv_id", "is_split", "part", "tokens.*")
     )
@@ -94,15 +93,43 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """``chat, entry, is_split, part``, and how many ``copies`` of the entry that part holds."""
     sizes = rows.groupBy("chat").agg(F.sum("bytes").alias("bytes"))
     long_chats = written_out(sizes.where(F.col("bytes") > part_bytes).select("chat"), "long-chats")
-    block = F.coalesce(F.floor(F.col("entry.turn") / _TURNS_PER_BLOCK), F.lit(2**63 - 1))
-    whole = splittable_join(rows, long_chats, ["chat"], "left_anti")
-    split = splittable_join(rows, long_chats, ["chat"], "left_semi")
-    split = with_total_before(split, F.col("bytes"), ["chat"], block, ["entry"])
-    return whole.selectExpr("chat", "entry", "false AS is_split", "0L AS part").union(
-        split.selectExpr("chat", "entry", "true", f"before DIV {part_bytes:d}")
+    whole = splittable_join(rows, long_chats, ["chat"], "left_anti").selectExpr(
+        "chat", "entry", "false AS is_split", "0L AS part", "1L AS copies"
     )
+    if long_chats.isEmpty():
+        return whole
+    split = _dealt_into_parts(splittable_join(rows, long_chats, ["chat"], "left_semi"), part_bytes)
+    return whole.union(split.selectExpr("chat", "entry", "true", "part", "copies"))
+
+
+def _dealt_into_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Each turn goes to the part in which its first byte lies.
+
+    Repeated rows are counted first, and the rest is cut into sorted ranges of about equal size. So
+    no task sees a whole conversation, even if all its turns have one number, or none.
+    """
+    distinct = sorted_ranges(rows.groupBy("chat", "entry", "bytes").count(), "chat", "entry")
+    size, count, start, part = map(F.col, ("bytes", "count", "before", "part"))
+
+    def copies_before(offset: Column) -> Column:
+        return F.least(count, F.greatest(F.ceil((offset - start) / size), F.lit(0)))
+
+    last_start = start + size * (count - 1)
+    parts = F.sequence(F.floor(start / part_bytes), F.floor(last_start / part_bytes))
+    copies = copies_before((part + 1) * part_bytes) - copies_before(part * part_bytes)
+    return (
+        with_total_before(distinct, size * count, ["chat"], F.col("range_no"), ["place"])
+        .withColumn("part", F.explode(parts))
+        .withColumn("copies", copies)
+        .where(F.col("copies") > 0)
+    )
+
+
+def _turns(part: pa.ListScalar) -> list[tuple[str, str]]:
+    return [(turn["role"], turn["text"]) for turn in part.as_py() for _ in range(turn["copies"])]
 
 
 def _digest(parts: Iterator[pa.StructScalar], template: ChatTemplate) -> tuple:

@@ -77,6 +77,19 @@ def test_a_long_conversation_is_split_into_parts_that_add_up_to_it(spark, templa
     assert_rows(read_back(formatted, template), [digest(1, turns), digest(2, turns[1:2])])
 
 
+def test_a_conversation_of_repeated_and_unnumbered_rows_is_split_like_any_other(spark, template):
+    stored = [(1, 0, "assistant", "again")] * 1_000 + [(1, 1, "user", prose(0, 900))] * 3
+    stored += [(1, None, "user", text) for text in sorted(prose(n, 10) for n in range(200))]
+    turns, parts, start = [row[2:] for row in stored], {}, 0
+    for role, text in turns:
+        parts.setdefault(start // 2_000, []).append((role, text))
+        start += len(f"<|im_start|>{role}\n{text}<|im_end|>\n")
+    formatted = format_chats(table(spark, TURNS, stored[::-1]), template, part_bytes=2_000)
+    decoded = {row.part: template.encoding.decode(row.input_ids) for row in formatted.collect()}
+    assert {part: parse_turns(text) for part, text in decoded.items()} == parts
+    assert_rows(read_back(formatted, template), [digest(1, turns)])
+
+
 def test_the_sample_conversations(spark, data_dir, template):
     stored, chats = read_corpus_table(spark, data_dir, "conversations"), {}
     for row in stored.orderBy("turn").collect():
