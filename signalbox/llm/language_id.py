@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import seeded_uniform
 from signalbox.llm.batches import summed, text_groups
+from signalbox.llm.parameters import read_parameters, write_parameters
 from signalbox.llm.sparse import SparseRows, cells, counted, stacked
 from signalbox.llm.tokens import MARK, Characters, characters, ngrams
 from signalbox.sources.workspace import written_out
@@ -26,6 +27,7 @@ NGRAM_LENGTHS = (1, 2, 3)
 MAX_CENTROIDS = 2048
 
 _KMEANS_STEPS = 10
+_STORED = "lang string, scatter double, vector array<float>"
 
 
 def ngram_counts(texts: list[str]) -> SparseRows:
@@ -85,6 +87,22 @@ class LanguageModel:
             }
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder: a row for the ``idf``, then one per centroid."""
+        centroids = (
+            {"lang": lang, "scatter": scatter, "vector": vector}
+            for lang, scatter, vector in zip(self.languages, self.scatter, self.centroids.T)
+        )
+        write_parameters(spark, [{"vector": self.idf}, *centroids], _STORED, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """A model stored by ``save``."""
+        first, *rows = read_parameters(spark, _STORED, path)
+        idf, scatter = first["vector"], np.array([row["scatter"] for row in rows])
+        centroids = np.array([row["vector"] for row in rows], np.float32).reshape(-1, len(idf))
+        return cls(idf, centroids.T.copy(), [row["lang"] for row in rows], scatter)
+
     def _nearest(self, texts: list[str], tolerance: float) -> pa.Array:
         counts = ngram_counts(texts)
         no_language = np.where([any(map(str.isalpha, text)) for text in texts], -np.inf, np.inf)

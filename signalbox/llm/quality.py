@@ -9,17 +9,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.llm.batches import text_groups
 from signalbox.llm.examples import MAX_EXAMPLES, Examples, fit_on_sample
+from signalbox.llm.parameters import read_parameters, write_parameters
 from signalbox.llm.sparse import SparseRows, cells, counted, minimise, most_correlated, sigmoid
 from signalbox.llm.tokens import Tokens, ngrams, token_steps
 
 FEATURE_BITS = 20
 
 _REPEATED = 1 << 16
+_STORED = (
+    "grades array<double>, thresholds array<double>, columns array<bigint>, weights array<double>"
+)
 
 # The second derivative of one example's loss by its score, once the model fits fairly well.
 _TYPICAL_CURVATURE = 0.05
@@ -81,6 +85,16 @@ class QualityModel:
         """The rows that ``rate`` would keep, unchanged."""
         return docs.where(self._rating(min_grade).tail_probability >= min_probability)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        write_parameters(spark, [vars(self)], _STORED, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """A model stored by ``save``."""
+        (parameters,) = read_parameters(spark, _STORED, path)
+        return cls(**parameters)
+
     def _rating(self, min_grade: float) -> Column:
         @F.arrow_udf("struct<expected_grade: double, tail_probability: double>")
         def rating(texts: pa.Array) -> pa.Array:

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.llm.batches import text_groups
 from signalbox.llm.examples import MAX_EXAMPLES, Examples, fit_on_sample
+from signalbox.llm.parameters import read_parameters, write_parameters
 from signalbox.llm.sparse import SparseRows, cells, counted, minimise, most_correlated, sigmoid
 from signalbox.llm.tokens import Tokens, token_steps
 
@@ -24,6 +25,7 @@ FEATURE_BITS = 20
 # Weights below about this size are penalised by their square, which keeps the lasso smooth.
 _SMOOTHING = 0.01
 _PRIOR_COUNT = 4
+_STORED = "category string, columns array<bigint>, weights array<double>, bias double"
 
 
 def word_features(texts: list[str]) -> SparseRows:
@@ -84,6 +86,17 @@ class ToxicityChain:
             {"is_toxic": toxicity >= threshold, "toxicity": toxicity, **columns}
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the chain in a new folder, with one row per category."""
+        rows = ({"category": name, **vars(link)} for name, link in self.links.items())
+        write_parameters(spark, rows, _STORED, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityChain":
+        """A chain stored by ``save``."""
+        rows = read_parameters(spark, _STORED, path)
+        return cls({row.pop("category"): Link(**row) for row in rows})
+
 
 def fit_toxicity(
     docs: DataFrame,
