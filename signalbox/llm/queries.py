@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.llm import (
+    chat,
     decontamination,
     html_text,
     language_id,
@@ -15,7 +16,9 @@ from signalbox.llm import (
     quality,
     simhash,
     topk_search,
+    toxicity,
 )
+from signalbox.llm.chat_template import ChatTemplate, read_vocabulary
 from signalbox.llm.prefix_sums import with_total_before
 from signalbox.llm.tables import read_corpus_table, read_texts
 from signalbox.operators.ranking import sorted_ranges
@@ -92,6 +95,23 @@ def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model(spark, data_dir).rate(docs, min_grade=READABLE).drop("text")
 
 
+def toxicity_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of every category of toxicity, and whether it is toxic.
+
+    The categories are the columns of the labels beside ``doc_id`` and ``quality``, in their order.
+    """
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    chain = toxicity.fit_toxicity(docs, labels, labels.drop("doc_id", "quality").columns)
+    return chain.score(docs).drop("text")
+
+
+def chat_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's token ids, and the mask of those that the assistant wrote."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return chat.format_chats(turns, ChatTemplate(read_vocabulary()))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's title and visible text."""
     pages = html_text.extract_text(read_texts(spark, data_dir, "pages"))

@@ -3,6 +3,7 @@
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from signalbox.llm.__main__ import main
@@ -17,6 +18,20 @@ def test_a_named_query_is_stored_whole(spark, data_dir, tmp_path, capsys):
     assert stored.count() == read_corpus_table(spark, data_dir, "pages").count()
 
 
+@pytest.mark.parametrize(
+    "name, source, key, column",
+    [
+        ("toxicity_ratings", "documents", "doc_id", "p_toxic"),
+        ("chat_tokens", "conversations", "conv_id", "loss_mask"),
+    ],
+)
+def test_a_query_stores_one_row_per_key(spark, data_dir, tmp_path, name, source, key, column):
+    main([name, "--tables", data_dir, "--save-to", str(tmp_path / name)])
+    stored = spark.read.parquet(str(tmp_path / name)).dropna(subset=column).select(key)
+    keys = read_corpus_table(spark, data_dir, source).select(key).distinct()
+    assert sorted(stored.collect()) == sorted(keys.collect())
+
+
 def test_an_executor_needs_no_copy_of_the_package():
     worker = (
         "import pickle, sys; sys.modules['signalbox'] = None; "
