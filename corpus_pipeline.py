@@ -6,13 +6,15 @@ columns and empty tables, with the results that its operator states.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.llm import decontamination, line_dedup, mixing, queries, simhash
+from signalbox.llm.stage_results import funnel, stored_once
 from signalbox.llm.tables import read_corpus_table, read_texts
-from signalbox.sources.workspace import written_out
+from signalbox.sources.workspace import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +62,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's result is written to the shared folder as Parquet and read from there by the next.
     """
-    docs = read_texts(spark, sf_dir)
+    return run_stages(spark, sf_dir)["mixing"]
+
+
+def run_stages(
+    spark: SparkSession, sf_dir: str, work_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """The ``input`` and each stage's result, as stored in ``work_dir`` or in a new shared folder.
+
+    A run with the ``work_dir`` of a stopped one goes on after the last finished stage. The tables
+    are known by their path alone, so take a new ``work_dir`` once their content has changed.
+    """
+    work_dir = work_dir or new_folder(spark, "pipeline")
+    docs, path = read_texts(spark, sf_dir), sf_dir
+    results = {"input": docs}
     for name, stage in STAGES:
-        docs = written_out(stage(spark, docs, sf_dir), name)
-    return docs
+        path = stored_once(spark, f"{work_dir}/{name}", path, partial(stage, spark, docs, sf_dir))
+        docs = results[name] = spark.read.parquet(path)
+    return results
 
 
 def main() -> None:
@@ -71,9 +87,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
     parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the mix, as Parquet")
+    parser.add_argument("--work-dir", help="shared folder for the stages; name it again to resume")
+    parser.add_argument("--funnel", help="new folder for what each stage kept of each source")
     arguments = parser.parse_args()
     spark = SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
-    run(spark, arguments.tables).write.parquet(arguments.output)
+    results = run_stages(spark, arguments.tables, arguments.work_dir)
+    results["mixing"].write.parquet(arguments.output)
+    if arguments.funnel:
+        funnel(results).write.parquet(arguments.funnel)
 
 
 if __name__ == "__main__":

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from signalbox.llm import stage_results
 from signalbox.llm.tables import read_corpus_table
 from tests.building import table
+from tests.comparing import assert_rows
 from tests.llm.corpus import SCHEMA, assert_clashing_columns_survive, with_clashing_columns
 
 CLEAN, LONG, JUNK, NULL, EMPTY, COPY, QUOTING, NEAR_COPY, LEAK, REPEATED = range(10**6, 10**6 + 10)
@@ -34,8 +36,8 @@ def planted_texts(docs, labels, items):
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, tmp_path_factory):
-    """The pipeline's input, and what each stage handed on."""
+def folder(spark, data_dir, tmp_path_factory):
+    """A folder with the pipeline's tables."""
     folder = str(tmp_path_factory.mktemp("corpus"))
     tables = {
         name: read_corpus_table(spark, data_dir, name)
@@ -47,16 +49,13 @@ def results(spark, data_dir, tmp_path_factory):
     tables["documents"] = with_clashing_columns(tables["documents"].union(planted))
     for name, content in tables.items():
         content.write.parquet(f"{folder}/{name}.parquet")
+    return folder
 
-    handed_on, write = {"input": tables["documents"]}, corpus_pipeline.written_out
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(
-            corpus_pipeline,
-            "written_out",
-            lambda docs, name: handed_on.setdefault(name, write(docs, name)),
-        )
-        assert corpus_pipeline.run(spark, folder) is handed_on["mixing"]
-    return handed_on
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    """The pipeline's input, and what each stage handed on."""
+    return corpus_pipeline.run_stages(spark, folder, f"{folder}/work")
 
 
 def planted_ids(docs):
@@ -99,10 +98,43 @@ def test_the_mix_repeats_and_leaves_out_documents_but_keeps_the_size(results):
     assert_clashing_columns_survive(mixed)
 
 
+def test_a_run_in_a_finished_folder_repeats_no_stage(spark, folder, results, monkeypatch):
+    stages = [(name, lambda *_: pytest.fail("ran again")) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: f"{folder}/work")
+    mix = corpus_pipeline.run(spark, folder)
+    assert sorted(mix.inputFiles()) == sorted(results["mixing"].inputFiles())
+
+
+def test_a_stage_runs_again_after_a_stop_and_for_another_input(spark, tmp_path, stop_at):
+    def stored_rows(input_path, n_rows):
+        path = stage_results.stored_once(
+            spark, str(tmp_path), input_path, lambda: spark.range(n_rows)
+        )
+        return spark.read.parquet(path).count()
+
+    with stop_at(stage_results, "publish_small_text"):
+        stored_rows("one", 1)
+    assert [stored_rows("one", 2), stored_rows("one", 3), stored_rows("other", 4)] == [2, 2, 4]
+
+
+def test_the_funnel_counts_each_source_after_each_stage(spark):
+    docs = table(
+        spark, "source string, n_chars bigint", [("a", 5), ("a", 9), ("b", None), (None, 7)]
+    )
+    assert_rows(
+        stage_results.funnel({"input": docs, "long": docs.where("n_chars > 5")}),
+        [(0, "input", "a", 2, 14), (0, "input", "b", 1, 0), (0, "input", None, 1, 7)]
+        + [(1, "long", "a", 1, 9), (1, "long", None, 1, 7)],
+    )
+
+
 def test_empty_tables_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
     for name in ("documents", "labels", "benchmark"):
         no_rows = read_corpus_table(spark, data_dir, name).limit(0)
         no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/mix"])
+    arguments = [str(tmp_path), f"{tmp_path}/mix", "--funnel", f"{tmp_path}/funnel"]
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", *arguments])
     corpus_pipeline.main()
     assert spark.read.parquet(f"{tmp_path}/mix").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/funnel").isEmpty()
