@@ -64,13 +64,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
-    It is the row with the smallest id, null last; of rows that agree in id and text, any one.
+    It is the row with the smallest id, null last; of rows that agree in id and text, any one. The
+    texts meet only the keys of surplus rows, so they are not shuffled while these are few.
     """
-    _, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
-    kept = groups.select(F.col("first").alias("key"))
-    # Stored keys have nullable fields. Were the join to cast for that, it would shuffle again.
-    rows = packed(docs).withColumn("key", F.col("key").cast(kept.schema["key"].dataType))
-    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    prints, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
+    surplus = written_out(
+        splittable_join(prints, groups.where("group_size > 1"), ["fingerprint"])
+        .groupBy("key", (F.col("key") == F.col("first")).alias("is_first"))
+        .count()
+        .where("NOT is_first OR count > 1"),
+        "surplus",
+    )
+    rows = packed(docs)
+    kept = splittable_join(rows, surplus.select("key"), ["key"], "left_anti")
+    repeated = surplus.where("is_first").select("key")
+    if not repeated.isEmpty():
+        repeats = splittable_join(rows, written_out(repeated, "repeated"), ["key"], "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _fingerprints_and_groups(
