@@ -71,7 +71,7 @@ def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be at least 1")
     lines = written_out(_numbered_lines(docs), "lines")
-    suffixes = suffix_array(lines, _LINE_ID).join(lines.drop(*_LINE_ID), "pos")
+    suffixes = suffix_array(lines, _LINE_ID, carried=["key", "seq", "chars"])
     prefixes = written_out(_decisive_prefixes(suffixes, min_lines, min_chars), "prefixes")
     members = written_out(_with_intervals(prefixes), "intervals")
     intervals = members.groupBy("depth", "interval").agg(
@@ -101,12 +101,10 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["key"])
         .repartitionByRange("key")
         .sortWithinPartitions("key")
-        .select("key", F.posexplode(with_gap).alias("first_line", "line"))
+        .select("key", F.posexplode(with_gap).alias("line_no", "line"))
         .withColumn("pos", F.monotonically_increasing_id())
         .where(F.col("line").isNotNull())
-        .select(
-            "key", "first_line", "pos", (F.col("pos") - F.col("first_line")).alias("seq"), "line.*"
-        )
+        .select("key", "pos", (F.col("pos") - F.col("line_no")).alias("seq"), "line.*")
     )
 
 
@@ -124,7 +122,7 @@ def _decisive_prefixes(suffixes: DataFrame, min_lines: int, min_chars: int) -> D
     return (
         suffixes.withColumn("offset", F.sum("chars").over(in_order) - F.col("chars"))
         .withColumn("needed", needed)
-        .withColumn("depths", depths)
+        .withColumns({"depths": depths, "first_line": (F.col("pos") - F.col("seq")).cast("int")})
         .select("key", "first_line", "pos", "rank", "lcp", F.explode("depths").alias("depth"))
     )
 

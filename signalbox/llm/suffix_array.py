@@ -20,9 +20,12 @@ MAX_TIE_ROWS = 2_000
 
 
 def suffix_array(
-    symbols: DataFrame, symbol: Sequence[str], max_tie_rows: int = MAX_TIE_ROWS
+    symbols: DataFrame,
+    symbol: Sequence[str],
+    carried: Sequence[str] = (),
+    max_tie_rows: int = MAX_TIE_ROWS,
 ) -> DataFrame:
-    """``pos, rank, lcp`` for each suffix whose first symbol occurs more than once.
+    """``pos, rank, lcp`` and the ``carried`` columns of each suffix whose first symbol is repeated.
 
     ``symbols`` is a stored table with one row per symbol of many sequences. ``seq`` names the
     sequence. ``pos`` counts up by one inside it, and skips at least one number between sequences.
@@ -53,7 +56,8 @@ def suffix_array(
             )
         )
         passes.append(suffixes.where("tie_size = 1").select("seq", "pos", "rank", "shared"))
-    return _with_common_prefixes(reduce(DataFrame.union, passes), first_ranks)
+    array = _with_common_prefixes(reduce(DataFrame.union, passes), first_ranks)
+    return array.join(first_ranks.select("pos", *carried), "pos") if carried else array
 
 
 def _stored(suffixes: DataFrame) -> tuple[DataFrame, int]:
@@ -64,11 +68,11 @@ def _stored(suffixes: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _ranks_by_first_symbol(symbols: DataFrame, symbol: Sequence[str], bits: int) -> DataFrame:
-    repeated = symbols.groupBy(*symbol).count().where("count > 1")
+    repeated = written_out(symbols.groupBy(*symbol).count().where("count > 1"), "repeated")
     block = F.shiftright(symbol[0], 64 - bits)
     ranks = with_total_before(repeated, F.col("count"), [], block, symbol)
     ranked = splittable_join(symbols, ranks, symbol)
-    return ranked.selectExpr("seq", "pos", "before AS rank", "count AS tie_size")
+    return ranked.drop(*symbol).withColumnsRenamed({"before": "rank", "count": "tie_size"})
 
 
 def _with_rank_ahead(suffixes: DataFrame, depth: int) -> DataFrame:
