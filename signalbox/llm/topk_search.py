@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from signalbox.functions.evaluation import evaluated_once
+
 # The scores of this many candidates stay in a processor's cache.
 BLOCK_ROWS = 16_384
 
@@ -55,8 +57,9 @@ def top_k(
     with a query scores 0. Integer weights give exact integer scores, or an error if these could
     exceed 64 bits. With ``exclude_self``, no row under a query's own id is its candidate.
 
-    Rows with a null in these columns take no part. Repeated candidates are ranked one after the
-    other. A repeated query is asked once; different queries under one id share one ranking.
+    Rows with a null in these columns or lists, a non-finite weight or lists of unequal length take
+    no part. Repeated candidates are ranked one after the other. A repeated query is asked once;
+    different queries under one id share one ranking. One id or row may make up any share of a side.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be at least 1")
@@ -66,13 +69,14 @@ def top_k(
 
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_blocks = {"candidate": max(1, math.ceil(candidates.count() / block_rows))}
+    candidates = _rankable_copies(candidates, k)
     n_blocks["query"] = math.ceil(max(queries.count() / block_rows, cores / n_blocks["candidate"]))
     # A tile is few bytes but much work, so Spark must not choose the number of tasks by size.
     n_tasks = min(2 * math.prod(n_blocks.values()), _MAX_TASKS)
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_blocks[own]).cast("int"))
+            rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), n_blocks[own]).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
             .repartition(n_tasks, "query", "candidate")
             .groupBy("query", "candidate")
@@ -92,8 +96,20 @@ def top_k(
 
 def _sparse_rows(rows: DataFrame, number: str) -> DataFrame:
     types = {"vec_id": "bigint", "terms": "array<bigint>", "weights": f"array<{number}>"}
-    typed = (F.col(name).cast(kind).alias(name) for name, kind in types.items())
-    return rows.select(*typed).dropna()
+    typed = (evaluated_once(F.col(name).cast(kind)).alias(name) for name, kind in types.items())
+    return rows.select(*typed).where(
+        F.isnotnull("vec_id")
+        & (F.array_size("terms") == F.array_size("weights"))
+        & F.forall("terms", F.isnotnull)
+        & F.forall("weights", lambda weight: F.abs(weight.cast("double")) < math.inf)
+    )
+
+
+def _rankable_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Each row as often as it can appear in a ranking: equal rows fill at most all ``k`` places."""
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    counted = candidates.groupBy(*candidates.columns).count()
+    return counted.withColumn("copy", copies).select(*candidates.columns)
 
 
 def _search_block(asked: pa.Table, block: pa.Table, k: int, exclude_self: bool) -> pa.Table:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from signalbox.llm import topk_search
 from signalbox.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from signalbox.llm.topk_search import top_k
 from tests.building import arrow_table, table
@@ -77,6 +78,38 @@ def test_a_repeated_query_is_asked_once_and_may_find_itself(spark):
     assert rows(top_k(queries, candidates, 3, exclude_self=False)) == [(1, 1, 1, 4), (1, 2, 5, 0)]
 
 
+def test_neither_a_hot_id_nor_a_repeated_row_overfills_a_block(spark, monkeypatch):
+    search_block = topk_search._search_block
+
+    def within_bounds(asked, block, *options):
+        assert max(len(asked), len(block)) < 200
+        return search_block(asked, block, *options)
+
+    monkeypatch.setattr(topk_search, "_search_block", within_bounds)
+    under_one_id = [(1, [0], [weight]) for weight in range(500)]
+    candidates = under_one_id + [(2, [0], [498])] * 500 + [(3, [0], [600])] * 2
+    queries = [(0, [0], [1])] + [(9, [term], [1]) for term in range(1, 500)]
+    sides = (table(spark, SPARSE.format("int"), side) for side in (queries, candidates))
+    best = [(3, 600), (3, 600), (1, 499), (1, 498), (2, 498), (2, 498)]
+    assert_rows(
+        top_k(*sides, k=6, block_rows=100),
+        [(0, n + 1, *found) for n, found in enumerate(best)] + [(9, n + 1, 1, 0) for n in range(6)],
+    )
+
+
+def test_copies_of_one_row_may_fill_a_whole_ranking(spark):
+    vectors = [(0, [0], [1]), (1, [0], [2])] + [(2, [0], [3])] * 9
+    sparse = table(spark, SPARSE.format("int"), vectors)
+    assert_rows(top_k(sparse.where("vec_id = 0"), sparse, 3), [(0, n, 2, 3) for n in (1, 2, 3)])
+
+
+def test_malformed_sparse_rows_take_no_part(spark):
+    vectors = [(1, [0], [2.0]), (2, [0], [3.0]), (3, [0], [None]), (4, [None], [1.0])]
+    vectors += [(5, [0], [math.nan]), (6, [0], [-math.inf]), (7, [0, 1], [9.0])]
+    sparse = table(spark, SPARSE.format("double"), vectors)
+    assert_rows(top_k(sparse, sparse, 3), [(1, 1, 2, 6.0), (2, 1, 1, 6.0)])
+
+
 def test_scores_never_wrap_around(spark):
     huge = table(spark, SPARSE.format("bigint"), [(1, [0], [2**40]), (2, [0], [2**40])])
     with pytest.raises(Exception, match="could exceed 64 bits"):
