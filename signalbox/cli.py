@@ -87,7 +87,7 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest_logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV log files into a typed table, and show the quarantined lines."""
-    return ingest.ingest_log_files(read_whole_files(spark, args.files), args.output).quarantined
+    return ingest.ingest_log_folder(spark, args.files, args.output).quarantined
 
 
 def _ingest_trips(spark: SparkSession, args: Arguments) -> DataFrame:

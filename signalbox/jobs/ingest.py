@@ -1,20 +1,20 @@
 """Load raw files into typed tables, and put aside what cannot be read.
 
-The jobs take one row per file, with ``file_id`` and ``body``: a table of deliveries, or a folder
+Most jobs take one row per file, with ``file_id`` and ``body``: a table of deliveries, or a folder
 read by ``sources.files.read_whole_files``. Each parses its input once and sends accepted and
 quarantined rows to two folders in a single write, which replaces the output of the run before.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.evaluation import evaluated_once
 from signalbox.plans.feed_quality import validate_files
 from signalbox.plans.feeds import flatten_bookings, flatten_trips
 from signalbox.sources.feed_json import feed_documents, parse_feed_files
-from signalbox.sources.log_csv import parse_log_files
+from signalbox.sources.log_csv import parse_log_files, read_numbered_log_csv
 
 _PLACE = ["file_id", "doc_pos", "item_pos"]
 
@@ -28,13 +28,12 @@ class Ingested(NamedTuple):
 
 def ingest_log_files(files: DataFrame, output_dir: str) -> Ingested:
     """Store the good lines of CSV log files as typed logs, and the bad ones with their reason."""
-    is_good = F.col("reason").isNull()
-    lines = parse_log_files(files).withColumn("line", F.when(~is_good, F.col("line")))
-    logs, bad_lines = _store_apart(lines, is_good, f"{output_dir}/logs")
-    return Ingested(
-        logs.select("file_id", "user_id", "logs", "dt"),
-        bad_lines.select("file_id", "line_no", "line", "reason"),
-    )
+    return _store_lines(parse_log_files(files), f"{output_dir}/logs")
+
+
+def ingest_log_folder(spark: SparkSession, path: str, output_dir: str) -> Ingested:
+    """``ingest_log_files`` for the files under ``path``, which may be of any size."""
+    return _store_lines(read_numbered_log_csv(spark, path), f"{output_dir}/logs")
 
 
 def ingest_trip_files(files: DataFrame, output_dir: str, zone: str) -> Ingested:
@@ -72,6 +71,16 @@ def _documents(files: DataFrame, feed: str) -> DataFrame:
     return documents.withColumns({"doc_id": doc_id, feed: evaluated_once(items)})
 
 
+def _store_lines(lines: DataFrame, path: str) -> Ingested:
+    is_good = F.col("reason").isNull()
+    lines = lines.withColumn("line", F.when(~is_good, F.col("line")))
+    logs, bad_lines = _store_apart(lines, is_good, path)
+    return Ingested(
+        logs.select("file_id", "user_id", "logs", "dt"),
+        bad_lines.select("file_id", "line_no", "line", "reason"),
+    )
+
+
 def _store_items(items: DataFrame, path: str) -> Ingested:
     accepted, unreadable = _store_apart(items, F.col("body").isNull(), path)
     return Ingested(accepted.drop("body"), unreadable.select("file_id", "body"))

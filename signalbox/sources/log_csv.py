@@ -1,18 +1,19 @@
 """Logs as CSV: a ``user_id;logs;dt`` header, quotes around awkward fields, times with offsets.
 
-Both readers skip the header wherever it stands, and keep every other record. A good one has a null
+All readers skip the header wherever it stands, and keep every other record. A good one has a null
 ``reason``; a bad one names its first fault (``field_count``, ``user_id`` or ``dt``), so that one
 bad line never fails a load.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.evaluation import evaluated_once
 from signalbox.functions.text import if_written_like
 from signalbox.functions.times import parse_log_time
+from signalbox.sources.workspace import written_out
 
 HEADER = "user_id;logs;dt"
 
@@ -37,9 +38,31 @@ def read_log_csv(
     """
     if multi_line:
         return _read_multi_line(spark, path, zone)
-    text = F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return _parsed(spark.read.text(path, lineSep="\n").select(_file_id(), line.alias("line")), zone)
+    return _parsed(_read_lines(spark, path).where(_is_record()), zone)
+
+
+def read_numbered_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``parse_log_files`` for the files under ``path``; a large one is divided among tasks.
+
+    Only a bad record has a ``line`` and a ``line_no``. The lines are parsed and stored once, each
+    with its place in its stretch of the file. The line counts of the earlier stretches then turn
+    places into numbers, so the good records are never shuffled.
+    """
+    stretch = F.col("_metadata.file_block_start").alias("stretch")
+    lines = _read_lines(spark, path, stretch, F.monotonically_increasing_id().alias("place"))
+    is_bad = F.isnotnull("reason")
+    marked = {"is_record": _is_record(), "line": F.when(is_bad, F.col("line"))}
+    lines = written_out(_parsed(lines, zone=None).withColumns(marked), "log-lines")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("stretch"))
+    shifts = lines.groupBy("file_id", "stretch").agg((last_line_no - F.max("place")).alias("shift"))
+    records = lines.where("is_record")
+    return (
+        records.where(is_bad)
+        .join(shifts, ["file_id", "stretch"])
+        .withColumn("line_no", F.col("place") + F.col("shift"))
+        .unionByName(records.where(~is_bad), allowMissingColumns=True)
+        .select("file_id", "line_no", "line", "user_id", "logs", "dt", "reason")
+    )
 
 
 def parse_log_files(files: DataFrame) -> DataFrame:
@@ -51,7 +74,8 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     lines = files.select(
         "file_id", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
     )
-    return _parsed(lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1), zone=None)
+    lines = lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+    return _parsed(lines.where(_is_record()), zone=None)
 
 
 def write_log_csv(logs: DataFrame, path: str) -> None:
@@ -69,6 +93,16 @@ def _file_id() -> Column:
     return F.col("_metadata.file_path").alias("file_id")
 
 
+def _read_lines(spark: SparkSession, path: str, *further: Column) -> DataFrame:
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return spark.read.text(path, lineSep="\n").select(_file_id(), line.alias("line"), *further)
+
+
+def _is_record() -> Column:
+    return ~F.col("line").isin("", HEADER)
+
+
 def _read_multi_line(spark: SparkSession, path: str, zone: str | None) -> DataFrame:
     records = spark.read.csv(
         path,
@@ -104,8 +138,7 @@ def _parsed(lines: DataFrame, zone: str | None) -> DataFrame:
     well_quoted = F.concat(if_written_like(line, ";".join([_FIELD] * 3)), F.lit(";"))
     quoted_fields = F.regexp_extract_all(well_quoted, F.lit(f"({_FIELD});"))
     fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ";"))
-    records = lines.where(~line.isin("", HEADER))
-    return _typed(records.withColumn("fields", evaluated_once(fields)), zone, unquoted)
+    return _typed(lines.withColumn("fields", evaluated_once(fields)), zone, unquoted)
 
 
 def _typed(

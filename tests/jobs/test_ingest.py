@@ -1,6 +1,8 @@
 """What the ingest jobs put in quarantine. The damaged files are made up for the tests."""
 
+import gzip
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from signalbox.jobs import ingest
 from signalbox.plans.feed_quality import discover_schema
 from signalbox.sources.feed_json import parse_feed_files
 from signalbox.sources.files import read_whole_files
+from signalbox.sources.log_csv import HEADER
 from tests.building import ZONE, booking, document, feed_file, table, trip
 from tests.comparing import assert_rows
 
@@ -42,6 +45,32 @@ def test_a_run_on_repaired_files_empties_the_quarantine(spark, tmp_path, setting
     assert sizes("1;a;\n2;b;") == [2, 0]
 
 
+def test_log_files_that_are_divided_among_tasks_load_like_whole_ones(spark, tmp_path, settings):
+    draw, folder = random.Random(5), tmp_path / "files"
+    kinds = ["{};é;", '{};"a;b";2024-01-10T13:00:00Z', "x{};c;", '{};"cut off', "", HEADER]
+    lines = (draw.choice(kinds).format(n) + draw.choice(["\n", "\r\n"]) for n in range(2_000))
+    body = "".join(lines).encode()
+    folder.mkdir()
+    (folder / "large.csv").write_bytes("\ufeff".encode() + body + b"last")
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(body))
+    (folder / "small.csv").write_text("\n\nthird")
+    whole = ingest.ingest_log_files(read_whole_files(spark, str(folder)), str(tmp_path / "whole"))
+
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
+    divided = ingest.ingest_log_folder(spark, str(folder), str(tmp_path / "divided"))
+    assert len(divided.accepted.inputFiles()) > 10
+    assert_rows(divided.accepted, whole.accepted)
+    assert_rows(divided.quarantined, whole.quarantined)
+    named = divided.quarantined.where("line IN ('third', 'last')").select("line", "line_no")
+    assert_rows(named, [("third", 3), ("last", 2_001)])
+
+
+def test_a_folder_without_log_files_loads_nothing(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    outputs = ingest.ingest_log_folder(spark, str(tmp_path / "files"), str(tmp_path / "output"))
+    assert [output.count() for output in outputs] == [0, 0]
+
+
 def test_a_document_of_over_128_mebibytes_is_read_whole(spark, tmp_path):
     lists = {"users": [{"full_name": "n" * 2**20}] * 130, "trips": [{"platform": "two"}]}
     (tmp_path / "large.json").write_text(json.dumps([lists]))
