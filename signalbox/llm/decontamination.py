@@ -1,11 +1,11 @@
 """Find documents that hold a benchmark item, even an edited or reworded one: seed, then align.
 
-1. Items are cut into overlapping pieces of bounded length, and their word n-grams are counted over
-   the whole corpus. The rare ones become seeds.
-2. The passages around seeds are joined to the pieces that have the same seeds.
-3. Smith-Waterman alignment scores each such pair.
+1. Items are cut into overlapping pieces of bounded length. Their word n-grams that are rare within
+   the benchmark become seeds, however often the corpus holds them.
+2. The distinct passages around seeds are joined to the pieces that have the same seeds.
+3. Smith-Waterman alignment scores each such pair once, for all documents that hold the passage.
 
-The corpus is scanned twice and never shuffled. Of the benchmark, which may be of any size, only
+The corpus is scanned once and never shuffled. Of the benchmark, which may be of any size, only
 Bloom filters of bounded size are broadcast.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.evaluation import with_value
 from signalbox.llm.alignment import MATCH, local_alignments
-from signalbox.llm.passages import corpus_counts, item_pieces, seeded_passages
+from signalbox.llm.passages import item_pieces, seeded_passages
 from signalbox.llm.tables import document_key, packed
 from signalbox.operators.joins import splittable_join
 from signalbox.sources.workspace import written_out
@@ -30,11 +30,9 @@ _PAIRS_PER_STEP = 128
 class MatchPolicy:
     """What is a seed, and what is a copy.
 
-    An n-gram of ``seed_words`` is rare if it occurs at most ``rare_count`` times, or ``rare_rate``
-    times per document. So that an item is found however often it leaked, the rarest n-gram of every
-    ``min_words`` consecutive words is a seed too. N-grams in more than ``template_pieces`` pieces
-    are the benchmark's own boilerplate: they neither seed nor score, unless a piece has nothing
-    else.
+    Every n-gram of ``seed_words`` is a seed, so an item is found however often it leaked. Only
+    n-grams in more than ``template_pieces`` pieces are the benchmark's own boilerplate: they
+    neither seed nor score, unless a piece has nothing else.
 
     An alignment earns 2 per equal word and loses 1 per changed, added or dropped word. It shows a
     copy if it is worth ``sure_words`` equal words, or ``min_share`` of its piece and ``min_words``.
@@ -42,22 +40,11 @@ class MatchPolicy:
     """
 
     seed_words: int = 4
-    rare_count: int = 16
-    rare_rate: float = 0.001
     template_pieces: int = 32
     min_words: int = 8
     sure_words: int = 13
     min_share: float = 0.6
 
-    def seeds(self, grams: Column, n_docs: int) -> Column:
-        """The seeds among a piece's own n-grams, a list of ``occurrences, gram`` in their order."""
-        run = max(1, self.min_words - self.seed_words + 1)
-        starts = F.sequence(F.lit(1), F.greatest(F.size(grams) - run + 1, F.lit(1)))
-        rarest = F.transform(starts, lambda start: F.array_min(F.slice(grams, start, run)))
-        most_occurrences = max(self.rare_count, self.rare_rate * n_docs)
-        rare = F.filter(grams, lambda gram: gram.occurrences <= most_occurrences)
-        return F.array_union(rare.gram, rarest.gram)
-
     def gains(self, words: Column, shared_places: Column) -> Column:
         """What a match of each word earns, given the places at which boilerplate n-grams start."""
 
@@ -120,32 +107,32 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy) -> DataFrame:
     docs = docs.select(document_key(), "text")
     pieces = written_out(item_pieces(items, policy.seed_words), "pieces")
-    pieces = written_out(_with_seeds_and_gains(pieces, docs, policy), "seeded-pieces")
+    pieces = written_out(_with_seeds_and_gains(pieces, policy), "seeded-pieces")
     seeds = pieces.select("piece", F.explode("seeds").alias("gram"))
-    passages = written_out(seeded_passages(docs, seeds, policy.seed_words).distinct(), "passages")
-    passage = ["key", "first_word"]
-    hits = passages.select(*passage, F.explode("grams").alias("gram"))
-    pairs = splittable_join(hits, seeds, ["gram"]).select(*passage, "piece").distinct()
-    pairs = splittable_join(pairs, passages.drop("grams"), passage)
+    passage = F.struct(F.xxhash64("words").alias("high"), F.hash("words").alias("low"))
+    passages = seeded_passages(docs, seeds, policy.seed_words).withColumn("passage", passage)
+    passages = written_out(passages, "passages")
+    hits = passages.select("passage", F.explode("grams").alias("gram")).distinct()
+    pairs = splittable_join(hits, seeds, ["gram"]).select("passage", "piece").distinct()
+    pairs = splittable_join(pairs, passages.select("passage", "words").distinct(), ["passage"])
     pieces = pieces.select("piece", "item_id", "gains", F.col("words").alias("piece_words"))
     copies = _aligned(splittable_join(pairs, pieces, ["piece"])).where(
         F.col("score") >= policy.needed_score(F.col("n_words"))
     )
+    holders = passages.select("passage", "key", "first_word")
+    copies = splittable_join(holders, written_out(copies, "copies"), ["passage"]).withColumns(
+        {edge: F.col("first_word") + F.col(edge) for edge in ("start_word", "end_word")}
+    )
     similarity = (F.col("score") / MATCH / F.col("n_words")).alias("similarity")
     best = F.max(F.struct("score", similarity, "start_word", "end_word")).alias("best")
     return copies.groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
 
 
-def _with_seeds_and_gains(pieces: DataFrame, docs: DataFrame, policy: MatchPolicy) -> DataFrame:
+def _with_seeds_and_gains(pieces: DataFrame, policy: MatchPolicy) -> DataFrame:
     """Add each piece's ``seeds``, and the ``gains`` that matches of its words earn."""
     grams = pieces.select("piece", F.posexplode("grams").alias("place", "gram"))
-    counts = (
-        grams.groupBy("gram")
-        .agg(F.count_distinct("piece").alias("n_pieces"))
-        .join(corpus_counts(docs, grams, policy.seed_words), "gram", "left")
-        .fillna(0, ["occurrences"])
-    )
-    entry = F.struct("place", "n_pieces", F.struct("occurrences", "gram").alias("rarity"))
+    counts = grams.groupBy("gram").agg(F.count_distinct("piece").alias("n_pieces"))
+    entry = F.struct("place", "n_pieces", "gram")
     most_pieces = F.greatest(F.min("n_pieces"), F.lit(policy.template_pieces))
     listed = (
         splittable_join(grams, counts, ["gram"])
@@ -158,23 +145,22 @@ def _with_seeds_and_gains(pieces: DataFrame, docs: DataFrame, policy: MatchPolic
         "piece",
         "item_id",
         "words",
-        with_value(own.rarity, lambda grams: policy.seeds(grams, docs.count())).alias("seeds"),
+        F.array_distinct(own.gram).alias("seeds"),
         with_value(shared_places, lambda at: policy.gains(F.col("words"), at)).alias("gains"),
     )
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
-    """``key, item_id``, the piece's scoring ``n_words``, and ``score, start_word, end_word``."""
+    """``passage, item_id``, the scoring ``n_words``, and ``score, start_word, end_word``."""
     pairs = pairs.withColumn("n_words", F.size(F.array_remove("gains", 0)))
-    kept, added = ["key", "item_id", "n_words"], ["score", "start_word", "end_word"]
+    kept, added = ["passage", "item_id", "n_words"], ["score", "start_word", "end_word"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _PAIRS_PER_STEP):
                 some = batch.slice(start, _PAIRS_PER_STEP)
-                scores, *edges = local_alignments(some["piece_words"], some["gains"], some["words"])
-                found = [scores, *(some["first_word"].to_numpy() + edge for edge in edges)]
-                yield pa.record_batch(some.select(kept).columns + found, kept + added)
+                found = local_alignments(some["piece_words"], some["gains"], some["words"])
+                yield pa.record_batch([*some.select(kept).columns, *found], kept + added)
 
     fields = [pairs.select(kept).schema.toDDL(), *(f"{name} bigint" for name in added)]
     return pairs.mapInArrow(align, ", ".join(fields))

@@ -55,21 +55,6 @@ def item_pieces(items: DataFrame, n: int) -> DataFrame:
     )
 
 
-def corpus_counts(docs: DataFrame, grams: DataFrame, n: int) -> DataFrame:
-    """``gram, occurrences`` in all documents, for at least those of the ``grams`` that occur."""
-    bloom = broadcast_filter(grams, "gram")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = (_Words(group, n) for group in text_groups(batch["text"]))
-            hits = np.concatenate([words.grams[words.hits(bloom.value)] for words in groups])
-            found, counts = np.unique(hits, return_counts=True)
-            yield pa.record_batch({"gram": found.view(np.int64), "count": counts})
-
-    counts = docs.select("text").mapInArrow(count, "gram bigint, count bigint")
-    return counts.groupBy("gram").agg(F.sum("count").alias("occurrences"))
-
-
 def seeded_passages(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
     """``key, first_word, words, grams``: the seeds in one block of words, and the words around."""
     bloom = broadcast_filter(seeds, "gram")

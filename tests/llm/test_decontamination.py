@@ -107,6 +107,21 @@ def test_an_item_in_a_third_of_the_corpus_is_found_but_shared_instructions_are_n
     )
 
 
+def test_an_edited_copy_in_a_third_of_the_corpus_is_found_in_every_holder(spark):
+    words = prose("item", 40).split()
+    edited = " ".join("other" if n % 5 == 4 else word for n, word in enumerate(words))
+    # Five distinct surroundings, each at several places in its documents.
+    texts = [
+        (n, f"{prose(f'lead {n}', n % 4 * 64)} {embedded('' if n % 3 else edited, n % 5)}")
+        for n in range(150)
+    ]
+    leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, [(1, " ".join(words))]))
+    assert_rows(
+        leaks.select("doc_id", "score", "start_word", "end_word"),
+        [(n, 57, n % 4 * 64 + 150, n % 4 * 64 + 189) for n in range(0, 150, 3)],
+    )
+
+
 def test_the_sample_documents(spark, data_dir):
     docs, items = (
         read_corpus_table(spark, data_dir, name).collect() for name in ("documents", "benchmark")
