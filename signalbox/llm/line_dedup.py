@@ -18,20 +18,33 @@ from signalbox.sources.workspace import written_out
 
 MIN_LINES = 1
 MIN_CHARS = 50
+MIN_DOCS = 10
+
+# A line of one word, such as "Yes.", may stand in up to this share of all documents by chance.
+# Each further word makes such a coincidence rarer by at least the factor below.
+_CHANCE_SHARE = 0.01
+_RARER_PER_WORD = 10
+_WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*"
 
 # A line's id is 96 bits of hash: among a trillion lines, two collide with a chance of 1 in 100,000.
 _LINE_ID = ("line_hash", "line_crc")
 
 
 def dedup_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_docs: int = MIN_DOCS,
 ) -> DataFrame:
     """``docs`` (``doc_id, text``) without the runs of lines that also start at an earlier place.
 
     A run counts if it has ``min_lines`` lines and ``min_chars`` characters, one line break per line
-    included. So a short line such as a heading or a closing brace goes only as part of a longer
-    copy. Lines end at ``\\n`` and must be exactly equal. Earlier means a smaller ``doc_id`` (null
-    last), or higher up in the same document. The first occurrence of every line always stays.
+    included. Fewer characters will do if more documents hold the run than chance explains: at least
+    ``min_docs``, and 1 in 100 for a run of one word, 1 in 1,000 for two words, and so on. So a
+    short footer goes, while a blank line or a closing brace goes only as part of a longer copy.
+
+    Lines end at ``\\n`` and must be exactly equal. Earlier means a smaller ``doc_id`` (null last),
+    or higher up in the same document. The first occurrence of every line always stays.
 
     Every row is returned, with ``removed_lines`` and ``removed_runs`` (see ``repeated_runs``),
     which replace input columns of these names. A null text stays null, and a text that loses all
@@ -40,7 +53,7 @@ def dedup_lines(
     """
     run = F.struct("first_line", "n_lines", "origin_doc_id", "origin_line")
     deletions = (
-        _later_copies(docs, min_lines, min_chars)
+        _later_copies(docs, min_lines, min_chars, min_docs)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(run)).alias("runs"), F.sum("new_lines").alias("n_removed"))
     )
@@ -56,22 +69,25 @@ def dedup_lines(
 
 
 def repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_docs: int = MIN_DOCS,
 ) -> DataFrame:
     """The runs that ``dedup_lines`` deletes, none inside another, and where each was first seen.
 
     The columns are ``doc_id, first_line, n_lines, origin_doc_id, origin_line``; lines count from 0.
     """
-    return _later_copies(docs, min_lines, min_chars).select(
+    return _later_copies(docs, min_lines, min_chars, min_docs).select(
         "key.doc_id", "first_line", "n_lines", "origin_doc_id", "origin_line"
     )
 
 
-def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("min_lines and min_chars must be at least 1")
-    lines = written_out(_numbered_lines(docs), "lines")
-    suffixes = suffix_array(lines, _LINE_ID, carried=["key", "seq", "chars"])
+def _later_copies(docs: DataFrame, min_lines: int, min_chars: int, min_docs: int) -> DataFrame:
+    if min(min_lines, min_chars, min_docs) < 1:
+        raise ValueError("min_lines, min_chars and min_docs must be at least 1")
+    lines = written_out(_numbered_lines(docs, min_chars), "lines")
+    suffixes = suffix_array(lines, _LINE_ID, carried=["key", "seq", "chars", "words"])
     prefixes = written_out(_decisive_prefixes(suffixes, min_lines, min_chars), "prefixes")
     members = written_out(_with_intervals(prefixes), "intervals")
     intervals = members.groupBy("depth", "interval").agg(
@@ -79,19 +95,26 @@ def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         F.min("pos").alias("origin"),
         F.min_by("key.doc_id", "pos").alias("origin_doc_id"),
         F.min_by("first_line", "pos").alias("origin_line"),
+        F.max("short_words").alias("short_words"),
+        F.count_distinct(F.when(F.isnotnull("short_words"), F.col("key"))).alias("holders"),
     )
-    copies = splittable_join(members, intervals, ["depth", "interval"]).where("pos > origin")
-    return _outermost(copies)
+    n_docs = lines.where("pos = seq").count()
+    by_chance = n_docs * _CHANCE_SHARE / F.pow(F.lit(_RARER_PER_WORD), F.col("short_words") - 1)
+    is_widespread = F.col("holders") >= F.greatest(by_chance, F.lit(min_docs))
+    counted = intervals.where(F.isnull("short_words") | is_widespread)
+    copies = splittable_join(members, counted.drop("short_words", "holders"), ["depth", "interval"])
+    return _outermost(copies.where("pos > origin"))
 
 
-def _numbered_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with its id and length; ``pos`` follows the order of the corpus."""
+def _numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each line's id, length and, if it is short, word count; ``pos`` follows the corpus order."""
 
     def described(line: Column) -> Column:
         return F.struct(
             F.xxhash64(line).alias("line_hash"),
             F.crc32(line).alias("line_crc"),
             (F.length(line) + 1).alias("chars"),
+            F.when(F.length(line) < min_chars, F.regexp_count(line, F.lit(_WORD))).alias("words"),
         )
 
     with_gap = F.concat("lines", F.array(F.lit(None)))
@@ -112,18 +135,23 @@ def _decisive_prefixes(suffixes: DataFrame, min_lines: int, min_chars: int) -> D
     """Each suffix with every ``depth`` at which its prefix is only just long enough to count.
 
     Such a run would be too short without its first line, or without its last. There are at most two
-    per line on average, and they cover every run that counts, so only their intervals are needed.
+    per line on average, and they cover every run that counts by its length. Shorter prefixes may
+    count by their holders if they have words; they come with the number of these, ``short_words``.
     """
     in_order = Window.partitionBy("seq").orderBy("pos")
     in_reach = Window.partitionBy("seq").orderBy("offset").rangeBetween(0, min_chars - 1)
     falls_short = F.sum("chars").over(in_reach) < min_chars
     needed = F.greatest(F.count("*").over(in_reach) + falls_short.cast("int"), F.lit(min_lines))
-    depths = F.sequence("needed", F.greatest("needed", F.lead("needed").over(in_order)))
+    depths = F.sequence(F.lit(min_lines), F.greatest("needed", F.lead("needed").over(in_order)))
+    words = F.aggregate(F.slice("words", 1, F.col("depth")), F.lit(0), lambda total, n: total + n)
+    short_words = F.when(F.col("depth") < F.col("needed"), words).alias("short_words")
     return (
         suffixes.withColumn("offset", F.sum("chars").over(in_order) - F.col("chars"))
-        .withColumn("needed", needed)
+        .withColumns({"needed": needed, "words": F.collect_list("words").over(in_reach)})
         .withColumns({"depths": depths, "first_line": (F.col("pos") - F.col("seq")).cast("int")})
-        .select("key", "first_line", "pos", "rank", "lcp", F.explode("depths").alias("depth"))
+        .withColumn("depth", F.explode("depths"))
+        .select("key", "first_line", "pos", "rank", "lcp", "depth", short_words)
+        .where("short_words IS DISTINCT FROM 0")
     )
 
 

@@ -7,7 +7,7 @@ from itertools import takewhile
 
 from pyspark.sql import functions as F
 
-from signalbox.llm.line_dedup import dedup_lines, repeated_runs
+from signalbox.llm.line_dedup import MIN_DOCS, dedup_lines, repeated_runs
 from signalbox.llm.prefix_sums import with_total_before
 from signalbox.llm.suffix_array import suffix_array
 from tests.building import table
@@ -26,6 +26,14 @@ def common_prefix(one, other):
 
 def without_later_copies(texts, min_lines, min_chars):
     """Compare every place with every earlier one."""
+
+    def counts(run):
+        joined = "\n".join(run)
+        n_words = len(re.findall(r"\w+", joined))
+        holders = sum(f"\n{joined}\n" in f"\n{text}\n" for text in texts)
+        is_widespread = n_words and holders >= max(MIN_DOCS, len(texts) / 10 ** (n_words + 1))
+        return len(joined) + 1 >= min_chars or is_widespread
+
     earlier, results = [], []
     for text in texts:
         lines, deleted = text.split("\n"), set()
@@ -33,8 +41,9 @@ def without_later_copies(texts, min_lines, min_chars):
             run = max(
                 (common_prefix(lines[start:], other) for other in earlier), key=len, default=[]
             )
-            if len(run) >= min_lines and sum(len(line) + 1 for line in run) >= min_chars:
-                deleted.update(range(start, start + len(run)))
+            for n_lines in range(min_lines, len(run) + 1):
+                if counts(run[:n_lines]):
+                    deleted.update(range(start, start + n_lines))
             earlier.append(lines[start:])
         kept = [line for place, line in enumerate(lines) if place not in deleted]
         results.append(("\n".join(kept), len(deleted)))
@@ -84,6 +93,24 @@ def test_exactly_the_later_copies_of_long_enough_runs_go(
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_short_boilerplate_goes_but_chance_repeats_and_layout_stay(spark):
+    texts, expected = [], []
+    for n in range(1_500):
+        body = [prose(f"first {n}", 12), "", "}", prose(f"second {n}", 12)]
+        if n % 125 == 1:
+            body.insert(0, "Yes.")
+        if n in (4, 7):
+            body += ["So it is.", f"own {n}"] + [f"So it is.\nown {n} {i}" for i in range(10)]
+        added = ["All rights reserved."] if n % 3 == 0 else ["Share"] if n % 30 == 2 else []
+        if n % 126 == 5:
+            added = ["Home", "About", "Contact"]
+        is_first = n in (0, 2, 5)
+        texts.append((n, "\n".join(body + added)))
+        expected.append((n, texts[-1][1], 0) if is_first else (n, "\n".join(body), len(added)))
+    result = dedup_lines(documents(spark, texts))
+    assert_rows(result.select("doc_id", "text", "removed_lines"), expected)
+
+
 def test_runs_are_reported_whole_with_their_first_occurrence(spark):
     passage = f"{prose(1)}\nshort\n{prose(2)}"
     texts = [(9, f"{prose(3)}\n{passage}\nend"), (4, passage), (5, f"short\n{prose(4)}")]
