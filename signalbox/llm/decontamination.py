@@ -32,7 +32,7 @@ class MatchPolicy:
 
     Every n-gram of ``seed_words`` is a seed, so an item is found however often it leaked. Only
     n-grams in more than ``template_pieces`` pieces are the benchmark's own boilerplate: they
-    neither seed nor score, unless a piece has nothing else.
+    neither seed nor score, unless they leave a piece fewer than ``min_words`` words of its own.
 
     An alignment earns 2 per equal word and loses 1 per changed, added or dropped word. It shows a
     copy if it is worth ``sure_words`` equal words, or ``min_share`` of its piece and ``min_words``.
@@ -141,12 +141,12 @@ def _with_seeds_and_gains(pieces: DataFrame, policy: MatchPolicy) -> DataFrame:
     )
     own = F.filter("all", lambda one: one.n_pieces <= F.col("most_pieces"))
     shared_places = F.array_except("all.place", own.place)
-    return pieces.join(listed, "piece").select(
-        "piece",
-        "item_id",
-        "words",
-        F.array_distinct(own.gram).alias("seeds"),
-        with_value(shared_places, lambda at: policy.gains(F.col("words"), at)).alias("gains"),
+    gains = with_value(shared_places, lambda at: policy.gains(F.col("words"), at))
+    seeds = F.when(F.array_contains("gains", 0), own.gram).otherwise(F.col("grams"))
+    return (
+        pieces.join(listed, "piece")
+        .withColumn("gains", gains)
+        .select("piece", "item_id", "words", "gains", F.array_distinct(seeds).alias("seeds"))
     )
 
 

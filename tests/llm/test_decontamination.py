@@ -122,6 +122,17 @@ def test_an_edited_copy_in_a_third_of_the_corpus_is_found_in_every_holder(spark)
     )
 
 
+@pytest.mark.parametrize("n_variants", [32, 33])
+def test_a_new_variant_of_a_question_is_a_leak_of_all_its_variants(spark, n_variants):
+    def variant(number):
+        return f"{prose('opening', 20)} {number} {prose('ending', 19)}"
+
+    items = table(spark, ITEMS, [(n, variant(n)) for n in range(n_variants)])
+    texts = [(1, embedded(variant(999), 1)), (2, embedded(prose("opening", 7), 2))]
+    leaks = find_leaks(documents(spark, texts), items)
+    assert_rows(leaks.select("doc_id", "item_id", "score"), [(1, n, 77) for n in range(n_variants)])
+
+
 def test_the_sample_documents(spark, data_dir):
     docs, items = (
         read_corpus_table(spark, data_dir, name).collect() for name in ("documents", "benchmark")
