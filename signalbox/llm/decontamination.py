@@ -70,7 +70,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy = MatchPol
     a whole piece unchanged), and its ``start_word`` and ``end_word`` in the document, from 0.
 
     Words are compared without case and punctuation. Null texts, and items of fewer words than a
-    seed, match nothing. Equal pieces of several items count under the smallest id. Rows that agree
+    seed, match nothing. A piece that several items share counts for each of them. Rows that agree
     in id and text are one document.
     """
     leaks = _leaks(docs, items, policy)
@@ -107,6 +107,8 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy) -> DataFrame:
     docs = docs.select(document_key(), "text")
     pieces = written_out(item_pieces(items, policy.seed_words), "pieces")
+    owners = pieces.select("piece", "item_id").distinct()
+    pieces = pieces.drop("item_id").distinct()
     pieces = written_out(_with_seeds_and_gains(pieces, policy), "seeded-pieces")
     seeds = pieces.select("piece", F.explode("seeds").alias("gram"))
     passage = F.struct(F.xxhash64("words").alias("high"), F.hash("words").alias("low"))
@@ -115,7 +117,7 @@ def _leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy) -> DataFrame:
     hits = passages.select("passage", F.explode("grams").alias("gram")).distinct()
     pairs = splittable_join(hits, seeds, ["gram"]).select("passage", "piece").distinct()
     pairs = splittable_join(pairs, passages.select("passage", "words").distinct(), ["passage"])
-    pieces = pieces.select("piece", "item_id", "gains", F.col("words").alias("piece_words"))
+    pieces = pieces.select("piece", "gains", F.col("words").alias("piece_words"))
     copies = _aligned(splittable_join(pairs, pieces, ["piece"])).where(
         F.col("score") >= policy.needed_score(F.col("n_words"))
     )
@@ -123,6 +125,7 @@ def _leaks(docs: DataFrame, items: DataFrame, policy: MatchPolicy) -> DataFrame:
     copies = splittable_join(holders, written_out(copies, "copies"), ["passage"]).withColumns(
         {edge: F.col("first_word") + F.col(edge) for edge in ("start_word", "end_word")}
     )
+    copies = splittable_join(copies, owners, ["piece"])
     similarity = (F.col("score") / MATCH / F.col("n_words")).alias("similarity")
     best = F.max(F.struct("score", similarity, "start_word", "end_word")).alias("best")
     return copies.groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
@@ -146,14 +149,14 @@ def _with_seeds_and_gains(pieces: DataFrame, policy: MatchPolicy) -> DataFrame:
     return (
         pieces.join(listed, "piece")
         .withColumn("gains", gains)
-        .select("piece", "item_id", "words", "gains", F.array_distinct(seeds).alias("seeds"))
+        .select("piece", "words", "gains", F.array_distinct(seeds).alias("seeds"))
     )
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
-    """``passage, item_id``, the scoring ``n_words``, and ``score, start_word, end_word``."""
+    """``passage, piece``, the scoring ``n_words``, and ``score, start_word, end_word``."""
     pairs = pairs.withColumn("n_words", F.size(F.array_remove("gains", 0)))
-    kept, added = ["passage", "item_id", "n_words"], ["score", "start_word", "end_word"]
+    kept, added = ["passage", "piece", "n_words"], ["score", "start_word", "end_word"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,7 +38,7 @@ class _Words:
 
 
 def item_pieces(items: DataFrame, n: int) -> DataFrame:
-    """``piece, item_id, words, grams`` of the distinct pieces, which overlap by half."""
+    """``piece, item_id, words, grams`` of pieces that overlap by half; equal ones share an id."""
 
     def overlapping(words: _Words) -> Iterator[tuple]:
         for row, (first, last) in enumerate(pairwise(words.edges)):
@@ -48,11 +48,8 @@ def item_pieces(items: DataFrame, n: int) -> DataFrame:
                     end = min(start + PIECE_WORDS, last)
                     yield row, start, end, slice(start, end - n + 1)
 
-    return (
-        _stretches(items.select("item_id", "text"), "item_id", n, overlapping)
-        .groupBy("words", "grams")
-        .agg(F.min("item_id").alias("item_id"), F.xxhash64("words").alias("piece"))
-    )
+    stretches = _stretches(items.select("item_id", "text"), "item_id", n, overlapping)
+    return stretches.select(F.xxhash64("words").alias("piece"), "item_id", "words", "grams")
 
 
 def seeded_passages(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:

@@ -133,6 +133,14 @@ def test_a_new_variant_of_a_question_is_a_leak_of_all_its_variants(spark, n_vari
     assert_rows(leaks.select("doc_id", "item_id", "score"), [(1, n, 77) for n in range(n_variants)])
 
 
+def test_a_shared_piece_links_a_document_to_every_item_that_has_it(spark):
+    opening = prose("opening", 64)
+    items = [(n, f"{opening} {prose(f'question {n}', 40)}") for n in (1, 2, 3, 3)]
+    docs = documents(spark, [(1, embedded(prose("opening", 30), 1))])
+    leaks = find_leaks(docs, table(spark, ITEMS, items))
+    assert_rows(leaks.select("doc_id", "item_id", "score"), [(1, n, 60) for n in (1, 2, 3)])
+
+
 def test_the_sample_documents(spark, data_dir):
     docs, items = (
         read_corpus_table(spark, data_dir, name).collect() for name in ("documents", "benchmark")
@@ -156,7 +164,7 @@ def test_odd_rows(spark):
             "doc_id", "contaminated", "n_items", "item_id"
         ),
         [(n, False, 0, None) for n in (1, 2, 3, 5)]
-        + [(None, True, 1, None), (4, True, 2, 1), (5, True, 1, 1), (5, True, 1, 1)],
+        + [(None, True, 1, None), (4, True, 3, 1), (5, True, 2, 1), (5, True, 2, 1)],
     )
     kept = drop_contaminated(docs, items)
     assert_rows(kept.select("doc_id"), [(1,), (2,), (3,), (5,)])
