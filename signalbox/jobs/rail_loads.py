refund_report_incremental: store report changes without shuffling them

Symptom: Every load shuffled its new report rows twice after the join, to combine them and then to gather them by week.
Evidence: On 1.0 million bookings those shuffles were 58 of 281 MB and merged only 500 of 859,514 rows; readers combine the rows anyway, and none reads the report by week.
Fix: Write the changes straight from the join. The stored report is now divided into runs of 16 loads, each compacted once; stores divided by week stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 503 s, shuffle 2.61 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 1802 -> 1527 s, shuffle 19.85 -> 13.85 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 4.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 478 -> 472 s, shuffle 2.61 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 203 -> 168 MB.

@@ -1,7 +1,8 @@
 """Keep the current trips, the refund report and the refund lines up to date, load by load.
 
-Trips and the report are divided by the week of the scheduled departure, which is part of every
-key. A load appends its own changes to those weeks, and readers combine each key's changes.
+A load appends its own changes, and readers combine each key's changes. Trips are divided by the
+week of the scheduled departure, which is part of every key. The report is always read whole, so
+its changes are stored in the order of their loads.
 """
 
 import math
@@ -79,7 +80,7 @@ def apply_refund_load(
     last_load = F.greatest("trip_load", "booking_load")
     new_lines = _new_lines(store, *sides).withColumn("last_load", last_load)
     changes = refunds.refund_report(new_lines, keep=["last_load", "sked_dep_time"])
-    store.merge("refund_report", changes, _departure_week(), _combined_rows)
+    store.merge("refund_report", changes, part=None, combine=_combined_rows)
     store.commit(load_no)
 
 

@@ -96,8 +96,18 @@ class LoadStore:
         self._pending[table] = {part: {folder: 0} for part, folder in folders.items()}
         return self._as_written(folders, rows)
 
-    def merge(self, table: str, changes: DataFrame, part: Column, combine: Combine) -> Written:
-        """Upsert at the cost of the changes alone. Readers ``combine`` what they ``read``."""
+    def merge(
+        self, table: str, changes: DataFrame, part: Column | None, combine: Combine
+    ) -> Written:
+        """Upsert at the cost of the changes alone. Readers ``combine`` what they ``read``.
+
+        Without a ``part`` the changes are written as they come, with no shuffle. That suits a table
+        that is read whole, if few changes of a load share a key. Each ``FOLDERS_PER_GENERATION``
+        loads in a row then form a part, so that no load ever rewrites a longer history.
+        """
+        if part is None:
+            own_part = self._committed["version"] // FOLDERS_PER_GENERATION
+            return self._append(table, changes, combine, own_part)
         return self._append(table, _gathered(combine(changes), part), combine)
 
     def commit(self, load_no: int) -> None:
@@ -112,8 +122,10 @@ class LoadStore:
         parts = (part for table in self._committed["tables"].values() for part in table.values())
         return sorted(f"{self._root}/{folder}" for part in parts for folder in part)
 
-    def _append(self, table: str, rows: DataFrame, combine: Combine = lambda rows: rows) -> Written:
-        folders = self._write(table, rows)
+    def _append(
+        self, table: str, rows: DataFrame, combine: Combine = lambda rows: rows, own_part: int = 0
+    ) -> Written:
+        folders = self._write(table, rows, own_part)
         for part, folder in folders.items():
             generations = self._pending.setdefault(table, {}).setdefault(part, {})
             generations[folder] = 0
@@ -133,13 +145,13 @@ class LoadStore:
                 for folder in folders:
                     del generations[folder]
 
-    def _write(self, table: str, rows: DataFrame) -> dict[str, str]:
-        """Write to new folders, and return each part's. An undivided table has just part 0."""
+    def _write(self, table: str, rows: DataFrame, own_part: int = 0) -> dict[str, str]:
+        """Write to new folders, and return each part's. Undivided rows all go to ``own_part``."""
         base = f"{table}/{uuid.uuid4().hex}"
         path = f"{self._root}/{base}"
         if _PART not in rows.columns:
             rows.write.parquet(path)
-            return {"0": base}
+            return {str(own_part): base}
         rows.write.parquet(path, partitionBy=_PART)
         names = (name for name in list_names(self._spark, path) if name.startswith(_PART))
         return {name.removeprefix(f"{_PART}="): f"{base}/{name}" for name in names}

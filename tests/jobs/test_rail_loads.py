@@ -4,7 +4,7 @@ import pytest
 
 from signalbox.jobs import rail_loads
 from signalbox.sources.loads import LoadStore
-from tests.building import ZONE, booking, day, document, table, trip
+from tests.building import ZONE, at, booking, day, document, table, trip
 from tests.comparing import assert_rows
 
 TRIP_LOADS = {
@@ -46,3 +46,44 @@ def test_either_side_waits_for_the_other_and_a_stop_does_no_harm(spark, open_sto
         load(*second),
         [("1", "1:0", 50.0, 15.0, 2), ("2", "1:0", 100.0, 10.0, 1), (None, "2:0", 100.0, 100.0, 2)],
     )
+
+
+@pytest.fixture
+def load_refunds(spark, open_store):
+    """A function that applies a load of both feeds' documents and returns the report."""
+
+    def load(number, trip_docs, booking_docs):
+        feeds = table(spark, "trip_docs", trip_docs), table(spark, "booking_docs", booking_docs)
+        rail_loads.apply_refund_load(open_store(), number, *feeds, ZONE)
+        return rail_loads.current_refund_report(open_store())
+
+    return load
+
+
+def test_the_report_is_written_straight_from_the_join(
+    load_refunds, small_cluster_limits, written_plans
+):
+    load_refunds(1, [document(1, [trip()])], [document(1, [booking()])])
+    above_join, _ = written_plans[-1].split("SortMergeJoin")
+    assert "Exchange" not in above_join and "Sort" not in above_join
+
+
+def test_refund_loads_with_nulls_repeated_ids_and_no_rows(load_refunds):
+    long_ago = at(seconds=30, days=-20_000)
+    gaps = [{name: None} for name in ("station", "platform", "sked_dep_time")]
+    trips = document(1, [trip(late=10), None, *(trip(**gap) for gap in gaps)])
+    bookings = [booking(None), booking("", price=None), None, *(booking(**gap) for gap in gaps)]
+    bookings = document(1, [*bookings, booking("2", departs=long_ago)])
+
+    assert_rows(load_refunds(1, [], []), [])
+    first = [(None, "1:0", 100.0, 40.0, 2), ("", "1:0", None, None, 2)]
+    assert_rows(load_refunds(2, [trips] * 2, [bookings] * 2), first)
+    assert_rows(load_refunds(3, [document(2, [])], [document(2, None)]), first)
+    assert_rows(
+        load_refunds(4, [trips, document(3, [trip(departs=long_ago, late=None)])], []),
+        [(None, "1:0", 100.0, 60.0, 4), ("", "1:0", None, None, 4), ("2", "3:0", 100.0, 200.0, 4)],
+    )
+    assert_rows(
+        load_refunds(5, [], [bookings]),
+        [(None, "1:0", 100.0, 90.0, 5), ("", "1:0", None, None, 5), ("2", "3:0", 100.0, 300.0, 5)],
+    )

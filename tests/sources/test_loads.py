@@ -47,6 +47,27 @@ def test_a_merge_writes_only_its_changes_until_enough_have_piled_up(spark, open_
     assert_rows(first, [(1, 1), (2, 2), (3, 3)])
 
 
+def test_a_merge_without_parts_rewrites_only_the_latest_loads(spark, open_store, monkeypatch):
+    monkeypatch.setattr(loads, "FOLDERS_PER_GENERATION", 2)
+    folders = []
+    for number in range(4):
+        store = open_store()
+        store.merge("sums", table(spark, SCHEMA, [(1, number), (None, 1)]), None, added_up)
+        store.commit(10 * number)
+        folders.append(set(store.live_folders()))
+    assert list(map(len, folders)) == [1, 1, 2, 2]
+    assert folders[1] < folders[3]
+    assert_rows(store.read("sums", SCHEMA), [(1, 1), (None, 2), (1, 5), (None, 2)])
+
+
+def test_a_merge_without_parts_carries_on_a_divided_table(spark, open_store):
+    store = open_store()
+    for number, part in enumerate([F.col("key") % 2, None]):
+        store.merge("sums", table(spark, SCHEMA, [(1, 1), (2, 2)]), part, added_up)
+        store.commit(number)
+    assert_rows(added_up(store.read("sums", SCHEMA)), [(1, 2), (2, 4)])
+
+
 def test_many_appends_leave_few_folders_and_all_rows(spark, open_store, monkeypatch):
     monkeypatch.setattr(loads, "FOLDERS_PER_GENERATION", 2)
     store, sizes = open_store(), []
