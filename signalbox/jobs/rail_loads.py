refund_report_incremental: join only the stored rows a load can match

Symptom: One late trip or booking sent the other feed's whole stored week through the join's shuffle.
Evidence: On 1.0 million bookings the joins of the second and third load shuffled 1,766,774 rows (81 MB) for 560,157 new ones.
Fix: Cut stored rows in the scan to the minutes in which the load has a departure, and pair stored bookings only with new trips of their weeks. The broadcast holds at most one key per minute of a year at any data size. stream_refund_lines shares this join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 503 s, shuffle 2.61 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 1802 -> 1527 s, shuffle 19.85 -> 13.85 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 4.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 478 -> 472 s, shuffle 2.61 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 203 -> 168 MB.

@@ -10,11 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import start_second
+from signalbox.operators.joins import having_keys
 from signalbox.plans import refunds
 from signalbox.plans.feeds import REPORT_ORDER, flatten_bookings, flatten_trips
 from signalbox.plans.refunds import REFUND_TOTAL, SLOT, STANDARD_POLICY, RefundPolicy
-from signalbox.sources.loads import LoadStore, week_part
+from signalbox.sources.loads import LoadStore, Written, week_part
 from signalbox.sources.reports import REFUND_REPORT_SCHEMA
 
 CALL = ["station", "train_no", "sked_dep_time"]
@@ -26,6 +28,7 @@ _TRIP_SCHEMA = (
 )
 _LINE_SCHEMA = "booking_id string, trip_id string, user_id string, price double, refund double"
 _DETAILS = ["trip_id", "trip_date", "platform", "sked_arr_time", "act_arr_time", "act_dep_time"]
+_MINUTES_PER_YEAR = 365 * 24 * 60
 
 
 def apply_trip_load(store: LoadStore, load_no: int, trip_docs: DataFrame, zone: str) -> None:
@@ -136,20 +139,37 @@ def _new_lines(
     """The ``line_totals`` of new bookings with any trip, and of earlier bookings with new trips.
 
     Either side may come first, so both are stored, each by its column ``week``. The two sides of a
-    wanted line lie at most ``weeks_apart`` from each other.
+    wanted line lie at most ``weeks_apart`` from each other. Stored rows are cut to the load's
+    departures inside the scan, so that one late document does not have its whole week shuffled.
     """
 
     def near(weeks: set[int]) -> set[int]:
         return {week + step for week in weeks for step in range(-weeks_apart, weeks_apart + 1)}
 
+    def in_reach(new: Written, table: str) -> DataFrame:
+        return new.rows.where(F.col("week").isin(new.parts & near(store.parts(table))))
+
     def joined(some_trips: DataFrame, some_fares: DataFrame) -> DataFrame:
         return refunds.line_totals(some_trips.drop("week"), some_fares.drop("week"))
 
     new_trips = store.append("trips", trips, F.col("week"))
     new_fares = store.append("fares", fares, F.col("week"))
-    all_trips = store.read("trips", trips.schema, near(new_fares.parts)).union(new_trips.rows)
+    old_trips = store.read("trips", trips.schema, near(new_fares.parts))
     old_fares = store.read("fares", fares.schema, near(new_trips.parts))
-    return joined(all_trips, new_fares.rows).unionByName(joined(new_trips.rows, old_fares))
+    late_trips, late_fares = in_reach(new_trips, "fares"), in_reach(new_fares, "trips")
+    all_trips = _departing_with(old_trips, late_fares).union(new_trips.rows)
+    waiting_fares = _departing_with(old_fares, late_trips)
+    return joined(all_trips, new_fares.rows).unionByName(joined(late_trips, waiting_fares))
+
+
+def _departing_with(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """A first cut of the rows to those that may depart in the same minute as one of ``others``.
+
+    The count of minutes starts anew each year, which bounds the broadcast at any number of rows.
+    """
+    minute = F.pmod(floor_div(F.unix_seconds("sked_dep_time"), 60), _MINUTES_PER_YEAR)
+    minutes = others.select(minute.alias("minute")).distinct()
+    return having_keys(rows.withColumn("minute", minute), minutes, _MINUTES_PER_YEAR).drop("minute")
 
 
 def _departure_week() -> Column:

@@ -3,6 +3,7 @@
 import pytest
 
 from signalbox.jobs import rail_loads
+from signalbox.plans import refunds
 from signalbox.sources.loads import LoadStore
 from tests.building import ZONE, at, booking, day, document, table, trip
 from tests.comparing import assert_rows
@@ -68,6 +69,26 @@ def test_the_report_is_written_straight_from_the_join(
     assert "Exchange" not in above_join and "Sort" not in above_join
 
 
+def test_a_late_document_joins_only_the_stored_rows_of_its_minute(load_refunds, monkeypatch):
+    times = [at(seconds=30 * number) for number in range(40)]
+    trips = [trip(departs=time, late=10) for time in times]
+    load_refunds(1, [document(1, trips)], [document(1, [booking(departs=time) for time in times])])
+
+    joined_rows, line_totals = [], refunds.line_totals
+
+    def counting(some_trips, some_fares):
+        joined_rows.append((some_trips.count(), some_fares.count()))
+        return line_totals(some_trips, some_fares)
+
+    monkeypatch.setattr(refunds, "line_totals", counting)
+    trips = [trip(departs=times[3], late=20), trip(departs=at(days=365))]
+    report = load_refunds(2, [document(2, trips)], [document(2, [booking("2", departs=times[8])])])
+    assert_rows(
+        report.where("last_load = 2"), [("1", "2:0", 100.0, 20.0, 2), ("2", "1:8", 100.0, 10.0, 2)]
+    )
+    assert joined_rows == [(4, 1), (1, 2)]
+
+
 def test_refund_loads_with_nulls_repeated_ids_and_no_rows(load_refunds):
     long_ago = at(seconds=30, days=-20_000)
     gaps = [{name: None} for name in ("station", "platform", "sked_dep_time")]
