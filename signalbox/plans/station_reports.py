@@ -1,6 +1,6 @@
 """Passengers, takings and income after refunds, per station and per trip."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import WEEKDAYS, weekday_name
@@ -35,13 +35,14 @@ def weekday_report(journeys: DataFrame, all_weekdays: bool = False) -> DataFrame
 
     ``trips_cnt`` counts lines, and the other counts are of distinct passengers. A cell without
     lines has zero counts and null amounts. A weekday without lines at any station gets no column,
-    unless ``all_weekdays`` is set, which also saves the pass that looks for such days.
+    unless ``all_weekdays`` is set, which also saves the checkpoint that finds such days.
     """
     cells = _weekday_cells(journeys)
     weekdays = list(WEEKDAYS)
     if not all_weekdays:
-        cells = checkpointed(cells)
-        served = cells.agg(F.collect_set("weekday")).first()[0]
+        seen = Observation()
+        cells = checkpointed(cells.observe(seen, F.collect_set("weekday").alias("weekdays")))
+        served = seen.get["weekdays"]
         weekdays = [weekday for weekday in WEEKDAYS if weekday in served]
     nothing = [0] * len(_CELL_COUNTS) + [None] * len(_CELL_AMOUNTS)
     empty_cell = F.struct(*map(F.lit, nothing)).cast(WEEKDAY_CELL_TYPE)
